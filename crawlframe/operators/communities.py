@@ -50,7 +50,7 @@ def _move_nodes(
     for sweep in count():
         choices = _best_moves(links, proposal, most_nodes, resolution / total_weight)
         # Up to a constant, this is the modularity of the proposal.
-        choices, quality = checkpoint_measuring(choices, F.sum("fit") / total_weight, as_table=True)
+        choices, quality = checkpoint_measuring(choices, F.sum("fit") / total_weight)
         tried.append((quality, choices))
         # Judging two sweeps together keeps one unlucky draw of the moving nodes from ending the search.
         if sweep >= 2 and quality - tried[-3][0] < 2 * min_gain:

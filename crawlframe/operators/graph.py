@@ -65,7 +65,7 @@ def connected_components(graph: Graph) -> DataFrame:
         offers = lookup(links, broadcast_if_small(nearest, bound), ["neighbour"])
         merges.append(broadcast_if_small(checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged"))), bound))
         between = rename_ends(links, merges[-1]).where(F.col("node") != F.col("neighbour")).distinct()
-        links, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)), as_table=True)
+        links, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)))
 
     # Going back down the levels, a merged node that took no part in the next level is a finished component.
     groups = None

@@ -39,12 +39,15 @@ def report_held_out(rows: DataFrame, is_right: Column, measure: str) -> None:
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """Naive Bayes over a column ``words``. Without a ``model`` it had nothing to learn from and suggests nothing."""
+    """Naive Bayes over a column ``words``. Without a ``model`` it had nothing to learn from and suggests nothing.
+
+    It is the complement form (Rennie et al., 2003), which holds up when most labels have few examples.
+    """
 
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: float = 1.0) -> "WordClassifier":
+    def fit(cls, examples: DataFrame) -> "WordClassifier":
         """Learn from rows of ``words`` and ``label``. A text with several labels has a row for each."""
         labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
         if len(labels) > MAX_LABELS:
@@ -56,7 +59,7 @@ class WordClassifier:
             CountVectorizer(
                 inputCol="words", outputCol="_counts", binary=True, vocabSize=min(MAX_WORDS, MAX_WEIGHTS // len(labels))
             ),
-            NaiveBayes(featuresCol="_counts", labelCol="_class", rawPredictionCol="_scores", smoothing=smoothing),
+            NaiveBayes(featuresCol="_counts", labelCol="_class", rawPredictionCol="_scores", modelType="complement"),
         ]
         return cls(Pipeline(stages=stages).fit(examples.select(_all_words(), "label")))
 
@@ -105,11 +108,12 @@ def cluster_vectors(rows: DataFrame, clusters: int) -> tuple[DataFrame, DataFram
     Returns the rows with their ``cluster`` and ``distance`` to its mean, and each ``cluster`` with that ``centre``.
     Equal vectors are fitted once, with their number as weight.
     """
-    points, distinct = checkpoint_measuring(
-        rows.groupBy("vector").count().select(array_to_vector("vector").alias("_point"), "count"), F.count("*")
-    )
+    # Vectors that differ only by floating-point error count as equal.
+    weighted = rows.groupBy(F.transform("vector", lambda value: value.cast("float")).alias("vector")).count()
+    weighted, distinct = checkpoint_measuring(weighted, F.count("*"))
+    points = weighted.withColumn("_point", array_to_vector("vector"))
     assigned = rows.withColumn("_point", array_to_vector("vector"))
-    if distinct == 0:
+    if distinct < 2:
         assigned = assigned.withColumn("cluster", F.lit(0))
     else:
         kmeans = KMeans(featuresCol="_point", weightCol="count", predictionCol="cluster", k=clusters, maxIter=200)

@@ -52,7 +52,7 @@ def follow_chains(pages: DataFrame, starts: DataFrame) -> DataFrame:
     visits, stride = starts.withColumn("page_no", F.lit(1)), 1
     # Each pass begins with the first ``stride`` pages of every chain, and with jumps of ``stride`` pages.
     while True:
-        routes = checkpoint(_look_ahead(jumps, key), as_table=True)
+        routes = checkpoint(_look_ahead(jumps, key))
         landings = F.coalesce(F.concat(F.array("url"), F.slice("ahead", 1, REACH - 1)), F.array("url"))
         extended = (
             lookup(visits, routes, key)

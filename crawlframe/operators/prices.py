@@ -18,8 +18,8 @@ HISTOGRAM_BINS = 20
 
 
 def is_alert(threshold: float = ALERT_THRESHOLD) -> Column:
-    """Whether a book costs strictly more than the threshold."""
-    return F.col("price") > threshold
+    """Whether a book costs strictly more than the threshold. NaN and infinite prices never do."""
+    return (F.col("price") > threshold) & (F.col("price") < float("inf"))
 
 
 def is_out_of_stock() -> Column:

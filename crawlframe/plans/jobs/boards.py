@@ -47,12 +47,12 @@ def job_report(
 
     counts, card_count, job_count, found_count = run_together(
         spark,
-        lambda: checkpoint(postings.count_jobs(jobs, CRAWL_ORDER).orderBy("dimension", "place")),
+        lambda: postings.count_jobs(jobs, CRAWL_ORDER),
         lambda: write_json(matching.drop(*CRAWL_ORDER), output, f"jobs_raw_{stamp}"),
         lambda: write_csv(jobs.orderBy(*CRAWL_ORDER).drop(*CRAWL_ORDER), output, f"jobs_clean_{stamp}"),
         found.count,
     )
-    write_csv(counts, output, f"job_counts_{stamp}")
+    write_csv(counts.orderBy("dimension", "place"), output, f"job_counts_{stamp}")
     report(f"{card_count} postings mention {keyword!r}; they are for {job_count} different jobs.")
     for dimension in ("location", "contract_type"):
         preview(f"Jobs per {dimension}", counts.where(F.col("dimension") == dimension).orderBy("place"))

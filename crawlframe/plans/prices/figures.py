@@ -17,7 +17,7 @@ from crawlframe.sources.tables import LISTING_ORDER, read_listings
 def category_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank each run's categories by mean price across all shops, and save the ranking as CSV."""
     ranking = prices.rank_categories(read_listings(spark, data_dir), ["run_id"])
-    return _saved(ranking.orderBy("run_id", "place"), output_dir, "category_ranking")
+    return _saved(ranking, ["run_id", "place"], output_dir, "category_ranking")
 
 
 def top_categories_per_shop(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
@@ -39,19 +39,19 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_price_by_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean price per rating in each run, also saved as CSV."""
     means = prices.mean_prices(read_listings(spark, data_dir), "rating", ["run_id"])
-    return _saved(means.orderBy("run_id", "rating"), output_dir, "mean_price_by_rating")
+    return _saved(means, ["run_id", "rating"], output_dir, "mean_price_by_rating")
 
 
 def mean_price_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean price per category in each shop, over all runs, also saved as CSV."""
     means = prices.mean_prices(read_listings(spark, data_dir), "category", ["shop"])
-    return _saved(means.orderBy("shop", "category"), output_dir, "mean_price_by_category")
+    return _saved(means, ["shop", "category"], output_dir, "mean_price_by_category")
 
 
 def category_price_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The least, greatest, mean and exact median price of every category, also saved as CSV."""
     spread = prices.price_spread(read_listings(spark, data_dir))
-    return _saved(spread.orderBy("category"), output_dir, "category_price_stats")
+    return _saved(spread, ["category"], output_dir, "category_price_stats")
 
 
 def rating_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def rating_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.scatter_points(read_listings(spark, data_dir))
 
 
-def _saved(summary: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Write a summary as CSV and return it, without going over the listings a second time."""
+def _saved(summary: DataFrame, order: list[str], output_dir: str | None, name: str) -> DataFrame:
+    """Write a summary as sorted CSV and return it, without going over the listings a second time."""
     summary = checkpoint(summary)
-    write_csv(summary, output_folder(summary.sparkSession, output_dir, name), name)
+    write_csv(summary.orderBy(*order), output_folder(summary.sparkSession, output_dir, name), name)
     return summary

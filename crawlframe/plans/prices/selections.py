@@ -7,7 +7,7 @@ from crawlframe.operators.ordering import top_per_group
 from crawlframe.reporting import preview, report
 from crawlframe.sources.files import read_csv, write_csv
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.tables import LISTING_ORDER, read_listings, read_table
+from crawlframe.sources.tables import LISTING_ORDER, read_table
 
 _ALERT_COLUMNS = ("listing_id", "run_id", "shop", "title", "price", "rating")
 _EXPORT_COLUMNS = ("listing_id", "title", "price", "rating", "stock", "category", "detail_url")
@@ -15,7 +15,7 @@ _EXPORT_COLUMNS = ("listing_id", "title", "price", "rating", "stock", "category"
 
 def price_alerts(spark: SparkSession, data_dir: str, *, threshold: float = prices.ALERT_THRESHOLD) -> DataFrame:
     """The listings priced strictly above the threshold. Reports their number and shows the first ten crawled."""
-    alerts = read_listings(spark, data_dir).where(prices.is_alert(threshold))
+    alerts = _alerts(spark, data_dir, threshold)
     if count := alerts.count():
         preview(f"{count} books cost more than {threshold:g}", alerts.orderBy(*LISTING_ORDER).select(*_ALERT_COLUMNS))
     else:
@@ -27,7 +27,7 @@ def first_alerts_per_crawl(
     spark: SparkSession, data_dir: str, *, threshold: float = prices.ALERT_THRESHOLD, top: int = 10
 ) -> DataFrame:
     """The first alerts that each crawl of each shop met, in crawl order: the digest for whoever watches that shop."""
-    alerts = read_listings(spark, data_dir).where(prices.is_alert(threshold)).select(*_ALERT_COLUMNS, "scraped_at")
+    alerts = _alerts(spark, data_dir, threshold).select(*_ALERT_COLUMNS, "scraped_at")
     first = top_per_group(alerts.distinct(), ["run_id", "shop"], LISTING_ORDER, top)
     return first.select("run_id", "shop", "place", "listing_id", "title", "price", "rating")
 
@@ -46,3 +46,7 @@ def books_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     books = read_table(spark, data_dir, "book_listings").select(*_EXPORT_COLUMNS)
     write_csv(books, output, "books")
     return read_csv(spark, f"{output}/books", books.schema)
+
+
+def _alerts(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
+    return read_table(spark, data_dir, "book_listings").where(prices.is_alert(threshold))

@@ -75,7 +75,7 @@ def tag_suggestions(
     examples = checkpoint(texts.select("quote_id", "labels", held_out.alias("held_out"), features.alias("words")))
 
     training = examples.where(~F.col("held_out")).select("words", F.explode("labels").alias("label"))
-    model = WordClassifier.fit(training, 0.1).saved_and_reloaded(output_folder(spark, output_dir, "tag_suggestions"))
+    model = WordClassifier.fit(training).saved_and_reloaded(output_folder(spark, output_dir, "tag_suggestions"))
     # With too few tags in the training texts, the commonest ones fill the list.
     filled = F.slice(F.array_union("suggested", F.slice(vocabulary, 1, count)), 1, count)
     suggestions = model.suggest(examples, count).withColumn("suggested", filled)

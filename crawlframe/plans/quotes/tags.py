@@ -30,10 +30,13 @@ def tag_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1
     One row per ``tag``, with its number of ``quotes``. Its ``community`` is named by the most used tag in it, and has
     ``community_size`` tags. A higher resolution gives smaller themes.
     """
-    tagged = checkpoint(quote_tags(read_table(spark, data_dir, "quote_records")))
+    quotes = read_table(spark, data_dir, "quote_records")
+    tagged = checkpoint(quote_tags(quotes))
     links = checkpoint(cooccurrence(tagged.toDF("owner", "member"))).toDF("src", "dst", "weight")
     found = louvain(undirected(links), resolution).toDF("tag", "number")
-    usage = tagged.groupBy("tag").agg(F.count("*").alias("quotes"))
+    on_lost_texts = quotes.where(F.isnull("text")).select(F.explode(named_tags()).alias("tag"))
+    every_use = tagged.unionByName(on_lost_texts, allowMissingColumns=True)
+    usage = every_use.groupBy("tag").agg(F.count("quote").alias("quotes"))
     # A tag that never meets another is a theme of its own.
     theme = F.struct("number", F.when(F.col("number").isNull(), F.col("tag")).alias("alone"))
     tags = checkpoint(usage.join(found, "tag", "left").withColumn("theme", theme))

@@ -1,29 +1,27 @@
-"""Intermediate results in the shared folder: worked out once, and safe when executors are lost."""
+"""Intermediate results in the shared folder: worked out once, and safe when executors are lost.
+
+They are Parquet tables, so later steps read only the columns they need and Spark knows their true size.
+``DataFrame.checkpoint`` would pass on the size estimate and the inferred constraints of the plan it replaces. In a
+loop of self-joins the former grows until planning stalls, and the latter can break a later union.
+"""
 
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from crawlframe.sources.folders import scratch_folder, shared_folder
-
+from crawlframe.sources.folders import scratch_folder
 
-def checkpoint(rows: DataFrame, as_table: bool = False) -> DataFrame:
-    """Compute the rows now and cut their lineage.
 
-    A plain checkpoint inherits Spark's estimate of its size. In a loop of self-joins that estimate is raised to a
-    power each time, until planning stalls on the arithmetic. Such loops ask for a Parquet table, whose size is known.
-    """
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage. Their order isn't kept."""
     spark = rows.sparkSession
-    if not as_table:
-        shared_folder(spark)
-        return rows.checkpoint()
     table = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def checkpoint_measuring(rows: DataFrame, measure: Column, as_table: bool = False) -> tuple[DataFrame, Any]:
+def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Checkpoint the rows and, in the same pass, work out one aggregate over them."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, measure.alias("measure")), as_table)
+    saved = checkpoint(rows.observe(observation, measure.alias("measure")))
     return saved, observation.get["measure"]

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from crawlframe.session import build_session, session_settings
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward_data
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,12 +41,22 @@ def distributed(spark):
         yield
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
-    """Each of the data sets that every query is checked on."""
-    from tests import awkward_data, support
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables())
 
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = awkward_data.tables() if request.param == "awkward" else {}
-    return support.write_tables(tmp_path_factory.mktemp(request.param), **tables)
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the data sets that every query is checked on."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -3,17 +3,23 @@
 import csv
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import chain, repeat
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import crawlframe
+from crawlframe.sources import keyed_table
 from crawlframe.sources.tables import SCHEMAS
 
 SQL_FILES = {path.stem: path for path in sorted(Path(crawlframe.__file__).parent.rglob("*.sql"))}
@@ -44,11 +50,25 @@ def load(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, query: str) -> pa.Table:
+    """What DuckDB gives for the SQL that lies beside a query."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        return database.sql(sql).to_arrow_table()
+        return database.sql(SQL_FILES[query].read_text(encoding="utf-8")).to_arrow_table()
+
+
+def sql_rows(data_dir: str, query: str) -> list[dict]:
+    return run_sql(data_dir, query).to_pylist()
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Make the enclosed code fail when it has written the rows of its n-th upsert, but not yet committed them."""
+    outcomes = chain([mock.DEFAULT] * (number - 1), repeat(OSError("stopped halfway")))
+    with mock.patch.object(keyed_table, "create_marker", wraps=keyed_table.create_marker, side_effect=outcomes):
+        with pytest.raises(Exception, match="stopped halfway"):
+            yield
 
 
 def joined_parts(folder: Path | str) -> bytes:
@@ -79,7 +99,7 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _plain(value):

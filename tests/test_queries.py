@@ -13,7 +13,7 @@ SCRAPED = sorted(name for name in vars(Scraper) if not name.startswith("_"))
 @pytest.mark.parametrize("name", SQL_FILES)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     result = COMMANDS[name](spark, data_dir)
-    expected = run_sql(data_dir, SQL_FILES[name].read_text(encoding="utf-8"))
+    expected = run_sql(data_dir, name)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result, expected.to_pylist())
 
