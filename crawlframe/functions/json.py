@@ -37,12 +37,6 @@ def as_array(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.isNotNull(), "number")
-    )
+    # The first three letters of a variant's SQL type tell its JSON type; numbers are BIGINT, DECIMAL or DOUBLE.
+    types = "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null,ARR:array,OBJ:object"
+    return F.try_element_at(F.str_to_map(F.lit(types)), F.substring(F.schema_of_variant(value), 1, 3))

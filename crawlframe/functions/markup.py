@@ -17,15 +17,16 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 WHOLE_PAGE = -1
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)
-            | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)
-            | (/?[a-z][^\s/>]*+)({_TAG_BODY})>
-            | /?[a-z].*
-            | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""<(?: [sS](?i:cript(?=[\s/>]) .*? (?:</script(?=[\s/>])[^>]*>?|\Z))
+           | [sS](?i:tyle(?=[\s/>]) .*? (?:</style(?=[\s/>])[^>]*>?|\Z))
+           | (/?+[a-zA-Z][^\s/>]*+)                                                   # a tag: its name,
+             (|[^>=]*+ (?:=\s*+ (?:"[^"]*+"?|'[^']*+'?|[^\s>]*+) [^>=]*+)*+) >        # and its attributes
+           | /?[a-zA-Z].*                                                             # a tag that the page ends in
+           | !-- .*? (?:-->|\Z)
+           | [!?/][^>]*>?                                                             # a doctype or the like
+        )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#[0-9]{1,20}|#[xX][0-9a-fA-F]{1,20}|([a-zA-Z0-9]+))[;=]?")
@@ -46,6 +47,15 @@ class Element:
     text: str | None = None
     inside: "Element | None" = None
 
+    def accepts(self, tag_body: str) -> bool:
+        """Whether the attributes in a start tag meet the conditions on attributes."""
+        classes = (_attribute(tag_body, "class") or "").split()
+        return (
+            (self.has_class is None or self.has_class in classes)
+            and (self.classes is None or self.classes.split() == classes)
+            and (self.attribute is None or _attribute(tag_body, self.attribute[0]) == self.attribute[1])
+        )
+
 
 class Page:
     """One page. Its tags are only indexed once something is sought that the page may hold."""
@@ -84,10 +94,7 @@ class Page:
 
     def attribute(self, at: int, name: str) -> str | None:
         """The value of an element's attribute: ``''`` if it has none, the last one if it is repeated."""
-        for key, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(self._bodies[at])):
-            if key.lower() == name:
-                return _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
-        return None
+        return _attribute(self._bodies[at], name)
 
     def _within(self, matches: list[int], scope: int) -> list[int]:
         if scope == WHOLE_PAGE:
@@ -95,30 +102,21 @@ class Page:
         return matches[bisect_right(matches, scope) : bisect_left(matches, self._ends[scope])]
 
     def _search(self, element: Element) -> list[int]:
-        classes = (element.classes or "").split()
-        token = element.has_class or (classes[0] if classes else "")
+        token = element.has_class or (element.classes or "").partition(" ")[0]
         if self._starts is None:
             if token not in self._html and token not in _decode(self._html):
                 return []
             self._index()
         found = self._starts[element.tag]
-        if token:
-            bodies = self._bodies
-            found = [at for at in found if token in bodies[at] or "&" in bodies[at]]
-        if element.has_class:
-            found = [at for at in found if element.has_class in self._classes(at)]
-        if classes:
-            found = [at for at in found if classes == self._classes(at)]
-        if element.attribute:
-            name, value = element.attribute
-            found = [at for at in found if self.attribute(at, name) == value]
+        if token or element.attribute:
+            # Listings repeat the same start tag many times, so each spelling is judged once.
+            spellings = {self._bodies[at] for at in found}
+            fitting = {body for body in spellings if (token in body or "&" in body) and element.accepts(body)}
+            found = [at for at in found if self._bodies[at] in fitting]
         if element.text is not None:
             found = [at for at in found if self.text(at) == element.text]
         return found
 
-    def _classes(self, at: int) -> list[str]:
-        return (self.attribute(at, "class") or "").split()
-
     def _index(self) -> None:
         pieces = _MARKUP.split(self._html)
         self._texts, tags, bodies = pieces[0::3], pieces[1::3], pieces[2::3]
@@ -144,6 +142,14 @@ class Page:
         self._starts, self._ends, self._bodies = starts, ends, bodies
 
 
+def _attribute(tag_body: str, name: str) -> str | None:
+    for key, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(tag_body)):
+        if key.lower() == name:
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+    return None
+
+
 def _ends_in_bare_value(tag_body: str) -> bool:
     """Tells ``<a href=../>``, where the slash belongs to the value, from the empty element ``<i class="x"/>``."""
     attributes = _ATTRIBUTE.findall(tag_body)

@@ -18,26 +18,22 @@ _MOVING_PERCENT = 70
 
 
 def louvain(graph: Graph, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
-    """The ``community``, a number, of every ``id`` of a graph whose links have a ``weight``.
+    """The ``community``, a number, of every ``id`` of a graph whose links have a ``weight``; null for a lone node.
 
     A higher ``resolution`` gives smaller communities. The search ends when modularity rises by less than
     ``min_gain``. Chance enters only through hashes of the ids, so the same graph always gives the same communities.
     """
-    # Node numbers depend on how the input was partitioned; these don't. A collision would merely tie two nodes.
-    members = graph.nodes.withColumn("community", F.xxhash64("id"))
-    moves, links = members.select("node", "community"), graph.links
-    while True:
-        merged = rename_ends(links, broadcast_if_small(moves, graph.size)).groupBy("node", "neighbour")
-        links, total_weight = checkpoint_measuring(merged.agg(F.sum("weight").alias("weight")), F.sum("weight"))
-        if total_weight is None:
-            break
+    members, links = graph.nodes.withColumnRenamed("node", "community"), graph.links
+    (total_weight,) = links.agg(F.sum("weight")).first()
+    while total_weight:
         moves, gain = _move_nodes(links, graph.size, total_weight, resolution, min_gain)
-        moved = lookup(members, broadcast_if_small(moves.toDF("community", "moved"), graph.size), ["community"])
-        members = moved.select("id", F.coalesce("moved", "community").alias("community"))
+        moves = broadcast_if_small(moves, graph.size)
+        members = lookup(members.withColumnRenamed("community", "node"), moves, ["node"]).drop("node")
         # Each level gains far less than the one before, so after a small gain another one wouldn't reach the minimum.
         if gain < 10 * min_gain:
             break
-    return members.select("id", "community")
+        links = checkpoint(rename_ends(links, moves).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    return members
 
 
 def _move_nodes(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.operators.joins import broadcast_if_small, lookup
@@ -15,7 +15,7 @@ from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 NEIGHBOURS_PER_ROW = 20_000
 
 _LEVELS_PER_FOLD = 32
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -30,17 +30,33 @@ class Graph:
     size: int
 
 
-def undirected(edges: DataFrame) -> Graph:
-    """The graph of the ``src`` and ``dst`` of some edges. Their other columns, such as a weight, go onto the links."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
+def undirected(edges: DataFrame, hash_bits: int = 63) -> Graph:
+    """The graph of the ``src`` and ``dst`` of some edges. Their other columns, such as a weight, go onto the links.
+
+    A node's number is a hash of its id, so the edges are numbered where they lie, without a join. Among billions of
+    ids a few hashes do collide; those ids get negative numbers of their own, and only they are looked up.
+    """
+
+    def hashed(name: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(name), 64 - hash_bits)
+
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    nodes, size = checkpoint_measuring(ids.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
-    numbered = lookup(lookup(edges, nodes.toDF("src", "node"), ["src"]), nodes.toDF("dst", "neighbour"), ["dst"])
-    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = numbered.where(F.col("src") != F.col("dst")).select(
-        F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others
+    is_first = F.row_number().over(Window.partitionBy(hashed("id")).orderBy("id")) == 1
+    numbers = ids.withColumn("node", F.when(is_first, hashed("id"))).withColumn(
+        "node", F.coalesce("node", -1 - F.monotonically_increasing_id())
     )
-    return Graph(nodes, checkpoint(links.distinct()), size)
+    collided = F.col("node") < 0
+    nodes, (size, collisions) = checkpoint_measuring(numbers, F.struct(F.count("*"), F.count_if(collided)))
+
+    links = edges.where(F.col("src") != F.col("dst"))
+    for end, name in (("src", "node"), ("dst", "neighbour")):
+        if collisions:
+            links = lookup(links, nodes.where(collided).toDF(end, name), [end])
+        links = links.withColumn(name, F.coalesce(name, hashed(end)) if collisions else hashed(end)).drop(end)
+    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    others = links.drop("node", "neighbour").columns
+    both_ways = links.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others)
+    return Graph(nodes, checkpoint(both_ways.distinct()), size)
 
 
 def rename_ends(links: DataFrame, new_numbers: DataFrame) -> DataFrame:
@@ -59,11 +75,12 @@ def connected_components(graph: Graph) -> DataFrame:
     links, bound = graph.links, graph.size
     merges = [graph.nodes.withColumnRenamed("node", "merged")]
     while bound > 0:
-        # For a given level this hash is one-to-one on 64-bit numbers, so it can serve as the merged node's number.
-        own, other = (F.xxhash64(F.lit(len(merges)), end) for end in ("node", "neighbour"))
+        # This hash is one-to-one on 64-bit numbers, so it can serve as the merged node's number.
+        own, other = F.xxhash64("node"), F.xxhash64("neighbour")
         nearest = links.groupBy("node").agg(F.min(F.least(own, other))).toDF("neighbour", "merged")
         offers = lookup(links, broadcast_if_small(nearest, bound), ["neighbour"])
-        merges.append(broadcast_if_small(checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged"))), bound))
+        merged = checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged")))
+        merges.append(broadcast_if_small(merged, bound))
         between = rename_ends(links, merges[-1]).where(F.col("node") != F.col("neighbour")).distinct()
         links, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)))
 
@@ -86,13 +103,13 @@ def hops_from(graph: Graph, sources: DataFrame) -> DataFrame:
     """
     start = graph.nodes.join(sources, "id", "left_semi").select("node", F.lit(0).alias("hops"))
     frontier, size = checkpoint_measuring(start, F.count("*"))
-    levels, hops = [frontier], 0
+    levels = [frontier]
     while size > 0:
-        hops += 1
-        leaving = lookup(graph.links, broadcast_if_small(frontier, size), ["node"], "left_semi")
-        known_or_reached = reduce(DataFrame.union, [*levels[-2:], leaving.select("neighbour", F.lit(hops))])
-        nearest = known_or_reached.groupBy("node").agg(F.min("hops").alias("hops"))
-        frontier, size = checkpoint_measuring(nearest.where(F.col("hops") == hops), F.count("*"))
+        leaving = lookup(graph.links, broadcast_if_small(frontier, size), ["node"], "inner")
+        reached = leaving.select(F.col("neighbour").alias("node"), (F.col("hops") + 1).alias("hops"))
+        known = reduce(DataFrame.union, levels[-2:]).withColumn("hops", F.lit(0))
+        nearest = reached.union(known).groupBy("node").agg(F.min("hops").alias("hops"))
+        frontier, size = checkpoint_measuring(nearest.where(F.col("hops") > 0), F.count("*"))
         levels.append(frontier)
         if len(levels) > _LEVELS_PER_FOLD:
             levels = [checkpoint(reduce(DataFrame.union, levels[:-2]).hint("rebalance")), *levels[-2:]]
@@ -126,16 +143,17 @@ def pagerank(
     # A rank's relative error is at most this many times the largest relative residual: after so many steps the
     # damping has worn down even what the largest hub receives.
     horizon = 2 + math.log(highest_degree / (1 - damping) ** 2) / -math.log(damping)
-    rank, previous, improved = F.col("rank"), F.col("previous"), F.col("improved")
-    ranks, weight = degrees.withColumns({"rank": F.lit(1 / (1 - damping)), "previous": F.lit(0.0)}), 1.0
+    rank, previous, improved, weight = map(F.col, ("rank", "previous", "improved", "weight"))
+    # The acceleration weight is a column, so that every step runs the same generated code.
+    next_weight = 1 / (1 - damping**2 * F.when(weight == 1, 1 / 2).otherwise(weight / 4))
+    ranks = degrees.withColumns({"rank": F.lit(1 / (1 - damping)), "previous": F.lit(0.0), "weight": F.lit(1.0)})
     for step in count(1):
         senders = ranks.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).join(adjacency, key)
         ranks = (
             _pass_on_ranks(senders)
             .withColumn("improved", 1 + damping * F.col("received"))
-            .withColumns({"rank": previous + weight * (improved - previous), "previous": rank})
+            .withColumns({"rank": previous + weight * (improved - previous), "previous": rank, "weight": next_weight})
         )
-        weight = 1 / (1 - damping**2 * (1 / 2 if step == 1 else weight / 4))
         if step % _STEPS_PER_CHECKPOINT == 0:
             residuals = F.abs(improved - previous) / F.greatest(previous, F.lit(1.0))
             ranks, residual = checkpoint_measuring(ranks, F.max(residuals))
@@ -150,7 +168,7 @@ def pagerank(
 
 def _pass_on_ranks(senders: DataFrame) -> DataFrame:
     """Add up what each node has ``received``. Its own figures travel in the same shuffle, as a message to itself."""
-    own_figures = ("degree", "rank", "previous")
+    own_figures = ("degree", "rank", "previous", "weight")
     receivers = F.concat(F.array("node"), "neighbours")
     is_own = F.col("index") == 0
     return (

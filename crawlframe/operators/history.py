@@ -52,7 +52,7 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     """
     periods = (
         number_stretches(sightings, ["detail_url"], LISTING_ORDER, "price", "version_no")
-        .groupBy("detail_url", "version_no")
+        .groupBy("detail_url", F.col("version_no").cast("int").alias("version_no"))
         .agg(F.min("price").alias("price"), F.min("scraped_at").alias("valid_from"), F.count("*").alias("sightings"))
     )
     # Each period is sent to its own number and to those of its two neighbours.

@@ -12,9 +12,14 @@ CELL_ROWS = 1000
 BROADCAST_ROWS = 1_000_000
 
 
+def is_small(most_rows: int) -> bool:
+    """Whether a table of a few numeric columns may be broadcast, given a counted bound on its rows."""
+    return most_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(numbers: DataFrame, most_rows: int) -> DataFrame:
-    """Have a table of a few numeric columns broadcast if a counted bound on its rows allows; else it is shuffled."""
-    return F.broadcast(numbers) if most_rows <= BROADCAST_ROWS else numbers
+    """Mark a table of a few numeric columns for broadcast if it ``is_small``; otherwise it is shuffled."""
+    return F.broadcast(numbers) if is_small(most_rows) else numbers
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -126,8 +126,8 @@ def cluster_vectors(rows: DataFrame, clusters: int) -> tuple[DataFrame, DataFram
     centre = vector_to_array(Summarizer.mean(F.col("_point"))).alias("centre")
     centres = checkpoint(assigned.groupBy("cluster").agg(centre))
     distance = euclidean_length(F.zip_with("vector", "centre", lambda own, mean: own - mean))
-    members = assigned.join(F.broadcast(centres), "cluster").select(*rows.columns, "cluster", distance.alias("distance"))
-    return members, centres
+    members = assigned.join(F.broadcast(centres), "cluster")
+    return members.select(*rows.columns, "cluster", distance.alias("distance")), centres
 
 
 def euclidean_length(vector: Column) -> Column:

@@ -1,8 +1,9 @@
 """Positions and running figures within groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into evenly sized slices of the sort order, a
-window runs inside each slice, and what a group carries over from its earlier slices is added afterwards. Only the
-group that a slice begins with can have earlier slices, so the carries number fewer than the slices and are broadcast.
+A window sorts a whole group in one task, so the groups are measured first. If one is too large for that, the rows are
+cut into evenly sized slices of the sort order, the window runs inside each slice, and what a group carries over from
+its earlier slices is added afterwards. Only the group that a slice begins with can have earlier slices, so the
+carries number fewer than the slices and are broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,21 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.operators.joins import lookup
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 
 Order = Sequence[Column | str]
 
+# The largest group that is left to a single task.
+ROWS_PER_WINDOW = 100_000
+
 _SLICE, _CARRY = "_slice", "_carry"
 
 
 def running_total(rows: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
-    sliced = _in_slices(rows, by, order)
-    totals = sliced.groupBy(*by, _SLICE).agg(F.sum(value).alias("_total"))
+    rows, parts = _in_small_parts(rows, by, order)
+    so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn(name, F.sum(value).over(so_far))
+    if _SLICE not in parts:
+        return local
     earlier_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carries = totals.withColumn(_CARRY, F.sum("_total").over(earlier_slices))
-    return _add_carries(sliced.withColumn(name, F.sum(value).over(so_far)), carries, by, name)
+    totals = rows.groupBy(*parts).agg(F.sum(value).alias("_total"))
+    return _add_carries(local, totals.withColumn(_CARRY, F.sum("_total").over(earlier_slices)), parts, name)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str = "place") -> DataFrame:
@@ -35,21 +41,20 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str = "plac
 
 def number_stretches(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``, which starts at 1 in each group and goes up whenever the non-null column ``value`` changes."""
-    in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    changes = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
-    local = (
-        _in_slices(rows, by, order)
-        .withColumn(name, changes.cast("int"))
-        .withColumn(name, F.sum(name).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    ends = local.groupBy(*by, _SLICE).agg(
+    rows, parts = _in_small_parts(rows, by, order)
+    in_order = Window.partitionBy(*parts).orderBy(*order)
+    marked = rows.withColumn(name, (~F.col(value).eqNullSafe(F.lag(value).over(in_order))).cast("int"))
+    local = marked.withColumn(name, F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    if _SLICE not in parts:
+        return local
+    ends = local.groupBy(*parts).agg(
         F.min_by(value, name).alias("_first"), F.max_by(value, name).alias("_last"), F.max(name).alias("_stretches")
     )
     slices = Window.partitionBy(*by).orderBy(_SLICE)
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(slices)).cast("int")
     begun = ends.withColumn("_begun", F.col("_stretches") - continues)
     carries = begun.withColumn(_CARRY, F.sum("_begun").over(slices) - F.col("_stretches"))
-    return _add_carries(local, carries, by, name).withColumn(name, F.col(name).cast("int"))
+    return _add_carries(local, carries, parts, name)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str = "place") -> DataFrame:
@@ -67,12 +72,15 @@ def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count)
 
 
-def _in_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def _in_small_parts(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+    """The rows, and the columns that divide them into parts which one task can sort."""
+    rows, total = checkpoint_measuring(rows, F.count("*"))
+    if total <= ROWS_PER_WINDOW or rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
+        return rows, list(by)
     # The bounds of the slices come from a sample, so they are fixed by a checkpoint before anything relies on them.
-    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())), [*by, _SLICE]
 
 
-def _add_carries(rows: DataFrame, carries: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    needed = carries.where(F.col(_CARRY) != 0).select(*by, _SLICE, _CARRY)
-    carried = lookup(rows, F.broadcast(needed), [*by, _SLICE])
+def _add_carries(rows: DataFrame, carries: DataFrame, parts: list[str], name: str) -> DataFrame:
+    carried = lookup(rows, F.broadcast(carries.where(F.col(_CARRY) != 0).select(*parts, _CARRY)), parts)
     return carried.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(_SLICE, _CARRY)

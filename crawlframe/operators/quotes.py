@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.html import Attribute, Each, Record, Text
 from crawlframe.functions.markup import Element
-from crawlframe.functions.text import digest, is_filled, or_empty, strip, strip_each
+from crawlframe.functions.text import is_filled, or_empty, strip, strip_each
 from crawlframe.functions.urls import resolve_url
 from crawlframe.operators.dedup import keep_first
 from crawlframe.operators.joins import lookup
@@ -52,7 +52,7 @@ def page_quotes(pages: DataFrame) -> DataFrame:
 def page_authors(pages: DataFrame) -> DataFrame:
     """Pages read with ``AUTHOR_PAGE`` as rows of the author cache. A failed page gives four empty details."""
     details = F.struct(*(or_empty(F.when(is_ok(), strip(f"details.{name}"))).alias(name) for name in _DETAILS))
-    return pages.select(F.col("url").alias("author_url"), F.col("fetched_at").alias("cached_at"), details.alias("details"))
+    return pages.select("url", "fetched_at", details).toDF("author_url", "cached_at", "details")
 
 
 def details_or_blank(details: str = "details") -> Column:
@@ -87,14 +87,3 @@ def most_quoted(quotes: DataFrame, order: Sequence[str], count: int) -> DataFram
     """``place``, ``author_name`` and ``quotes`` of the authors with most rows; a tie goes to the one seen first."""
     top = top_per_group(value_counts(quotes, ["author_name"], order), [], commonest_first(), count)
     return top.select("place", "author_name", F.col("count").alias("quotes"))
-
-
-def named_tags() -> Column:
-    """A quote's tags, each once, without null and empty ones."""
-    return F.array_except("tags", F.array(F.lit(""), F.lit(None).cast("string")))
-
-
-def quote_tags(quotes: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``quote``, given as the digest of its text, and a ``tag`` on any of its rows."""
-    with_text = quotes.where(F.col("text").isNotNull()).select(digest("text").alias("quote"), "tags")
-    return with_text.select("quote", F.explode(named_tags()).alias("tag")).distinct()

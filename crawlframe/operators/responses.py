@@ -70,6 +70,7 @@ def record_texts(record_rows: DataFrame) -> DataFrame:
 def field_values(record_rows: DataFrame) -> DataFrame:
     """One row per record and ``field``, with its ``json_type`` and the value in the column that suits the type."""
     value, kind = F.col("value"), F.col("json_type")
+    items = F.when(kind == "array", F.size(as_array(value))).when(kind == "object", F.size(as_object(value)))
     fields = record_rows.select("response_id", "received_at", "pos", F.explode("fields").alias("field", "value"))
     return (
         fields.withColumn("json_type", json_type(value))
@@ -77,7 +78,7 @@ def field_values(record_rows: DataFrame) -> DataFrame:
             {
                 "text_value": F.when(kind.isin("string", "boolean"), value.cast("string")),
                 "number_value": F.when(kind == "number", value.cast("double")),
-                "items": F.when(kind == "array", F.size(as_array(value))).when(kind == "object", F.size(as_object(value))),
+                "items": items,
             }
         )
         .drop("value")

@@ -31,11 +31,10 @@ CARDS = {
 }
 CARD_COLUMNS = ("title", "price", "rating", "stock", "detail_url")
 
-LISTS = {
-    "headings": Each(_HEADING, {"title": Attribute("title", _LINK), "href": Attribute("href", _LINK)}),
-    "prices": Each(_PRICE, Text()),
-    "ratings": Each(Element("p", "star-rating"), Attribute("class")),
-}
+TITLES = {"headings": Each(_HEADING, {"title": Attribute("title", _LINK), "url": Attribute("href", _LINK)})}
+PRICES = {"prices": Each(_PRICE, {"price": Text()})}
+RATINGS = {"ratings": Each(Element("p", "star-rating"), {"rating": Attribute("class")})}
+LISTS = TITLES | PRICES | RATINGS
 
 MENU = {"menu": Each(_MENU_LINK, {"name": Text(), "href": Attribute("href")})}
 
@@ -75,6 +74,18 @@ def with_problems(cards: DataFrame) -> DataFrame:
     return cards.withColumn("problems", F.array_compact(F.array(*map(problem, CARD_COLUMNS))))
 
 
+def list_entries(pages: DataFrame, entries: str) -> DataFrame:
+    """One typed row per element of ``entries``, which is one of the ``LISTS`` or a combination of them."""
+    typed = {
+        "title": strip("title"),
+        "url": resolve_url("page_url", "url"),
+        "price": parse_price("price"),
+        "rating": parse_rating("rating"),
+    }
+    rows = unnest(pages.withColumnRenamed("url", "page_url"), entries)
+    return rows.withColumns({name: column for name, column in typed.items() if name in rows.columns})
+
+
 def books_by_position(pages: DataFrame) -> DataFrame:
     """Pair the n-th heading of pages read with ``LISTS`` with their n-th price and n-th rating, without a shuffle.
 
@@ -82,18 +93,10 @@ def books_by_position(pages: DataFrame) -> DataFrame:
     """
 
     def book(heading: Column, index: Column) -> Column:
-        return heading.withField("price", F.get("prices", index)).withField("rating", F.get("ratings", index))
+        price, rating = F.get("prices", index)["price"], F.get("ratings", index)["rating"]
+        return heading.withField("price", price).withField("rating", rating)
 
-    paired = pages.withColumn("books", F.transform("headings", book)).drop(*LISTS)
-    books = unnest(paired.withColumnRenamed("url", "page_url"), "books").withColumnRenamed("href", "url")
-    return books.withColumns(
-        {
-            "title": strip("title"),
-            "url": resolve_url("page_url", "url"),
-            "price": parse_price("price"),
-            "rating": parse_rating("rating"),
-        }
-    )
+    return list_entries(pages.withColumn("books", F.transform("headings", book)).drop(*LISTS), "books")
 
 
 def is_book_page() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.ordering import first_rows, running_total, top_per_group
+from crawlframe.sources.checkpoints import checkpoint
 
 # Sketches are merged in this many groups first, so that no task has to merge those of all input splits.
 _MERGE_GROUPS = 256
@@ -36,7 +37,7 @@ def describe_by(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     number, times, upto, count = F.col(value), F.col("times"), F.col("upto"), F.col("count")
     tally = rows.groupBy(*by, value).agg(F.count(value).alias("times"))
     running = running_total(tally, by, [value], times, "upto")
-    totals = tally.groupBy(*by).agg(F.sum(times).alias("count"))
+    totals = running.groupBy(*by).agg(F.sum(times).alias("count"))
     covers_middle = ((upto - times) * 2 <= count) & (upto * 2 >= count)
     return (
         lookup(running, totals, by)
@@ -62,7 +63,7 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     def edge(bins_below: Column) -> Column:
         return F.when(bins_below == bins, float(high)).otherwise(low + bins_below * (high - low) / bins)
 
-    place = F.least(1 + F.floor(bins * (F.col(value) - low) / (high - low)), F.lit(bins))
+    place = F.least(1 + F.floor(F.try_divide(bins * (F.col(value) - low), F.lit(high - low))), F.lit(bins))
     every_bin = rows.sparkSession.range(1, 1 if least is None else bins + 1, numPartitions=1)
     marks = values.select(place.alias("bin"), F.lit(1).alias("count")).union(every_bin.withColumn("count", F.lit(0)))
     counts = marks.groupBy(F.col("bin").cast("int").alias("bin")).agg(F.sum("count").alias("count"))
@@ -110,8 +111,10 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
 def sample_per_group(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
     """A uniform sample of ``size`` rows from each group, with the number of rows that each stands for as ``weight``.
 
-    The rows with the least hashes of the unique column ``key`` are drawn, so the order of the input plays no role.
+    Rows with the same ``key`` are copies and count once. The keys with the least hashes are drawn, so the order of the
+    input plays no role. Only keys are shuffled; the other columns are fetched afterwards for the few that were drawn.
     """
-    drawn = top_per_group(rows, by, [F.xxhash64(F.lit(seed), key), key], size, "_draw").drop("_draw")
-    weights = rows.groupBy(*by).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return lookup(drawn, weights, by)
+    keys = rows.select(*by, key).distinct()
+    drawn = top_per_group(keys, by, [F.xxhash64(F.lit(seed), key), key], size)
+    weights = keys.groupBy(*by).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    return lookup(rows, checkpoint(lookup(drawn, weights, by).select(key, "weight")), [key], "inner").distinct()

@@ -17,7 +17,9 @@ from crawlframe.sources.tables import read_table
 _RECORD_ORDER = ("received_at", "response_id", "pos")
 
 
-def api_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY) -> DataFrame:
+def api_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY
+) -> DataFrame:
     """Save the records listed under ``key`` in all responses, and return the first record of each title.
 
     All records go to ``records_csv``, with a column per key that any of them has, and to ``records_json``. Responses
@@ -40,7 +42,9 @@ def api_records(spark: SparkSession, data_dir: str, *, key: str = RECORDS_KEY) -
     return responses.field_values(_records(spark, data_dir, key)).drop("received_at")
 
 
-def api_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY) -> DataFrame:
+def api_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY
+) -> DataFrame:
     """The responses that lack the list of records, unchanged and with the reason; also saved as JSON."""
     rejects = checkpoint(_rejects(spark, data_dir, key))
     write_json(rejects, output_folder(spark, output_dir, "api_rejects"), "rejects")

@@ -23,7 +23,8 @@ def next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each start reaches through next links, numbered in crawl order."""
-    chains = pagination.crawl(spread(read_all_fetches(spark, data_dir)), read_table(spark, data_dir, "crawl_starts"), {})
+    starts = read_table(spark, data_dir, "crawl_starts")
+    chains = pagination.crawl(spread(read_all_fetches(spark, data_dir)), starts, {})
     return chains.select("start_id", "page_no", "kind", F.col("url").alias("page_url"), "fetch_id")
 
 

@@ -1,6 +1,7 @@
 """Postings kept from one run to the next."""
 
 import re
+from collections import defaultdict
 from datetime import UTC, datetime
 from functools import partial
 
@@ -24,8 +25,9 @@ class JobRegister:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = (
-            "title string, company string, location string, last_seen timestamp, per_run map<bigint, bigint>, first "
-            "struct<scraped_at: timestamp, posting_id: bigint, date_posted: string, apply_url: string, description: string>"
+            "title string, company string, location string, last_seen timestamp, per_run map<bigint, bigint>, "
+            "first struct<scraped_at: timestamp, posting_id: bigint, "
+            "date_posted: string, apply_url: string, description: string>"
         )
         self.table = KeyedTable(spark, f"{output_dir}/job_register", schema, JOB_KEY)
 
@@ -54,13 +56,14 @@ class JobRegister:
 
     def read(self) -> DataFrame:
         """Every job's first posting, when it was first and last seen, and in how many postings and runs."""
+        sightings = F.aggregate(F.map_values("per_run"), F.lit(0).cast("bigint"), lambda total, count: total + count)
         return self.table.read().select(
             "first.posting_id",
             *JOB_KEY,
             *(f"first.{name}" for name in _FIRST_POSTING),
             F.col("first.scraped_at").alias("first_seen"),
             "last_seen",
-            F.aggregate(F.map_values("per_run"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("sightings"),
+            sightings.alias("sightings"),
             F.size("per_run").cast("bigint").alias("runs"),
         )
 
@@ -80,14 +83,15 @@ def archive_runs(postings: DataFrame, runs: DataFrame, output_dir: str) -> None:
     The folders of these runs are replaced, and those of other runs left alone. Each write scans only its own runs.
     """
     started = postings.select("run_id").distinct().join(runs, "run_id", "left")
-    run_ids_by_second = started.groupBy(F.unix_seconds("started_at")).agg(F.collect_list("run_id")).collect()
+    run_ids = defaultdict(list)
+    for run_id, second in started.select("run_id", F.unix_seconds("started_at")).collect():
+        run_ids["unknown" if second is None else run_stamp(datetime.fromtimestamp(second, UTC))].append(run_id)
 
-    def save(second: int | None, run_ids: list[int]) -> None:
-        stamp = "unknown" if second is None else run_stamp(datetime.fromtimestamp(second, UTC))
-        rows = postings.where(F.col("run_id").isin(run_ids)).select("posting_id", *RAW_COLUMNS)
+    def save(stamp: str) -> None:
+        rows = postings.where(F.col("run_id").isin(run_ids[stamp])).select("posting_id", *RAW_COLUMNS)
         write_json(rows, output_dir, f"jobs_{stamp}")
 
-    run_together(postings.sparkSession, *(partial(save, *entry) for entry in run_ids_by_second))
+    run_together(postings.sparkSession, *(partial(save, stamp) for stamp in run_ids))
 
 
 def read_archive(spark: SparkSession, output_dir: str) -> DataFrame:

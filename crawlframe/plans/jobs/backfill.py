@@ -44,8 +44,9 @@ class CardBackfill:
         # Unlike the list of days, this range reaches the scan.
         since, until = (datetime.combine(day, time(), UTC) for day in (days[0], days[-1] + timedelta(days=1)))
         in_range = fetches.where((F.col("fetched_at") >= since) & (F.col("fetched_at") < until))
-        pages = _successful(in_range).where(F.col("fetch_day").isin(days)).select("fetch_id", "fetch_day", "url", "html")
-        cards = raw_postings(with_fields(spread(pages), JOB_CARDS).dropDuplicates(["fetch_id"])).drop("page_url")
+        pages = spread(_successful(in_range).where(F.col("fetch_day").isin(days)))
+        parsed = with_fields(pages.select("fetch_id", "fetch_day", "url", "html"), JOB_CARDS)
+        cards = raw_postings(parsed.dropDuplicates(["fetch_id"])).drop("page_url")
         writer = cards.hint("rebalance", "fetch_day").write.partitionBy("fetch_day")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.cards_path)
         self.ledger.upsert(due)

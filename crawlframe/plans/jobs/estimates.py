@@ -27,7 +27,8 @@ def approx_distinct_jobs(spark: SparkSession, data_dir: str, *, precision: int =
         .groupBy("board", "run_id")
         .agg(F.count("*").alias("postings"), F.hll_sketch_agg(job, precision).alias("sketch"))
     )
-    scopes = F.map_from_arrays(F.lit(["board", "run", "all"]), F.array("board", F.col("run_id").cast("string"), F.lit("")))
+    labels = F.array("board", F.col("run_id").cast("string"), F.lit(""))
+    scopes = F.map_from_arrays(F.lit(["board", "run", "all"]), labels)
     return (
         crawls.select(F.explode(scopes).alias("scope", "label"), "postings", "sketch")
         .groupBy("scope", "label")
@@ -49,7 +50,7 @@ def contract_type_model(spark: SparkSession, data_dir: str, output_dir: str | No
         .agg(F.min("posting_id").alias("posting_id"))
         .withColumn("label", named_contract_type("description"))
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("description"))
-        .withColumn("words", words(F.regexp_replace("description", phrases, " ")))
+        .withColumn("words", words(F.regexp_replace("description", phrases, "")))
     )
     output = output_folder(spark, output_dir, "contract_type_model")
     return predict_labels(checkpoint(descriptions.drop("description")), output)

@@ -44,14 +44,16 @@ def job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.count_jobs(jobs, POSTING_ORDER)
 
 
-def search_jobs(spark: SparkSession, data_dir: str, *, city: str | None = None, contract: str | None = None) -> DataFrame:
+def search_jobs(
+    spark: SparkSession, data_dir: str, *, city: str | None = None, contract: str | None = None
+) -> DataFrame:
     """The distinct, cleaned jobs whose location and contract type match regular expressions, ignoring case.
 
     An absent or empty pattern filters nothing. The first ten matches are shown, and marked ``in_preview``.
     """
-    raw = read_table(spark, data_dir, "job_postings")
+    raw = read_table(spark, data_dir, "job_postings").withColumn("job", F.struct(*JOB_KEY))
     # The location is part of a job's name, so that filter can run before the shuffle. The contract type isn't.
-    nearby = postings.clean_postings(raw.withColumn("job", F.struct(*JOB_KEY))).where(postings.matches_search(city, None))
+    nearby = postings.clean_postings(raw).where(postings.matches_search(city, None))
     jobs = keep_first(nearby.select("job", *POSTING_ORDER, *postings.PREVIEW_COLUMNS), ["job"], POSTING_ORDER)
     found, count = checkpoint_measuring(jobs.where(postings.matches_search(None, contract)).drop("job"), F.count("*"))
     first = first_rows(found, POSTING_ORDER, _PREVIEW_ROWS)

@@ -25,7 +25,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, *, rank_error: fl
 def scatter_sample(spark: SparkSession, data_dir: str, *, size: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of the listings of each rating, small enough for an interactive plot."""
     eligible = read_listings(spark, data_dir).where(F.col("rating").isNotNull() & F.col("price").isNotNull())
-    listings = eligible.select("listing_id", "rating", "price", "category", "title").distinct()
+    listings = eligible.select("listing_id", "rating", "price", "category", "title")
     return sample_per_group(listings, ["rating"], "listing_id", size, seed)
 
 

@@ -79,7 +79,8 @@ def author_cache_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     cache = author_cache(spark, output_folder(spark, output_dir, "author_cache_merge"))
     cache.insert_missing(read_table(spark, data_dir, "author_cache"))
-    pages = checkpoint(latest_fetches(read_fetches(spark, data_dir, "quotes"), QUOTE_BLOCKS | AUTHOR_PAGE, any_status()))
+    fetches = read_fetches(spark, data_dir, "quotes")
+    pages = checkpoint(latest_fetches(fetches, QUOTE_BLOCKS | AUTHOR_PAGE, any_status()))
     linked = page_quotes(pages).select("author_url").distinct()
     answered = page_authors(pages.where(F.col("status").isNotNull() & is_filled("url")))
     cache.insert_missing(answered.join(linked, "author_url", "left_semi"))

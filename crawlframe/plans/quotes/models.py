@@ -11,8 +11,8 @@ from crawlframe.operators.learning import (
     is_held_out,
     report_held_out,
 )
-from crawlframe.operators.quotes import named_tags, quote_tags
 from crawlframe.operators.statistics import commonest_values
+from crawlframe.operators.tags import named_tags, quote_tags
 from crawlframe.sources.checkpoints import checkpoint
 from crawlframe.sources.files import save_and_reload, write_parquet
 from crawlframe.sources.folders import output_folder
@@ -41,7 +41,7 @@ def author_clusters(
         .agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("counts"))
         .withColumn("length", euclidean_length(F.map_values("counts")))
     )
-    vector = F.transform(positions, lambda tag: F.coalesce(F.try_element_at("counts", tag) / F.col("length"), F.lit(0.0)))
+    vector = F.transform(positions, lambda tag: F.zeroifnull(F.try_element_at("counts", tag)) / F.col("length"))
     authors = checkpoint(counts.select("author_name", vector.alias("vector")))
     members, centres = cluster_vectors(authors, clusters)
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.text import digest, is_filled
+from crawlframe.functions.text import is_filled
 from crawlframe.operators.communities import louvain
 from crawlframe.operators.graph import undirected
-from crawlframe.operators.joins import grid_join, lookup
-from crawlframe.operators.ordering import top_per_group
-from crawlframe.operators.quotes import named_tags, quote_tags
+from crawlframe.operators.joins import lookup
 from crawlframe.operators.similarity import cooccurrence, jaccard, similar_sets
+from crawlframe.operators.tags import named_tags, quote_authors, quote_tags, tag_links, top_tags
 from crawlframe.sources.checkpoints import checkpoint
 from crawlframe.sources.tables import read_table
 
@@ -32,8 +31,7 @@ def tag_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1
     """
     quotes = read_table(spark, data_dir, "quote_records")
     tagged = checkpoint(quote_tags(quotes))
-    links = checkpoint(cooccurrence(tagged.toDF("owner", "member"))).toDF("src", "dst", "weight")
-    found = louvain(undirected(links), resolution).toDF("tag", "number")
+    found = louvain(undirected(checkpoint(tag_links(tagged))), resolution).toDF("tag", "number")
     on_lost_texts = quotes.where(F.isnull("text")).select(F.explode(named_tags()).alias("tag"))
     every_use = tagged.unionByName(on_lost_texts, allowMissingColumns=True)
     usage = every_use.groupBy("tag").agg(F.count("quote").alias("quotes"))
@@ -49,16 +47,12 @@ def tag_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1
 def author_top_tags(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Each author's main themes: the tags that most of their quotes have."""
     quotes = read_table(spark, data_dir, "quote_records")
-    attributed = quotes.where(F.isnotnull("text") & is_filled("author_name"))
-    authorships = attributed.select(digest("text").alias("quote"), "author_name").distinct()
-    paths = grid_join(authorships, quote_tags(quotes), "quote")
-    counts = paths.groupBy("author_name", "tag").agg(F.count("*").alias("quotes"))
-    leaders = top_per_group(counts, ["author_name"], [F.desc("quotes"), "tag"], top)
+    leaders = top_tags(quote_authors(quotes), checkpoint(quote_tags(quotes)), top)
     return leaders.select("author_name", "place", "tag", "quotes")
 
 
 def similar_authors(spark: SparkSession, data_dir: str, *, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:
     """All pairs of authors whose sets of tags reach a Jaccard similarity, among authors with enough tags."""
     attributed = read_table(spark, data_dir, "quote_records").where(is_filled("author_name"))
-    tag_sets = attributed.select(F.col("author_name").alias("owner"), F.explode(named_tags()).alias("member")).distinct()
+    tag_sets = attributed.select("author_name", F.explode(named_tags())).toDF("owner", "member").distinct()
     return similar_sets(tag_sets, threshold, min_tags).toDF("author_a", "author_b", "shared_tags", "jaccard")

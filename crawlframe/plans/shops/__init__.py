@@ -4,6 +4,9 @@ from crawlframe.plans.shops.catalogues import book_catalogue, full_catalogue
 from crawlframe.plans.shops.categories import category_books, category_report
 from crawlframe.plans.shops.extraction import (
     book_details,
+    book_prices,
+    book_ratings,
+    book_titles,
     card_validation,
     category_links,
     detail_fetch_frontier,
@@ -16,6 +19,9 @@ from crawlframe.plans.shops.market import market_report
 __all__ = [
     "book_catalogue",
     "book_details",
+    "book_prices",
+    "book_ratings",
+    "book_titles",
     "card_validation",
     "category_books",
     "category_links",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators import shop_pages
 from crawlframe.operators.dedup import keep_first, keep_last
 from crawlframe.operators.joins import lookup
-from crawlframe.operators.pages import any_status, current_pages, fetches_of, is_ok, with_fields
+from crawlframe.operators.pages import any_status, current_pages, is_ok, narrowed_to, with_fields
 from crawlframe.operators.pagination import CRAWL_ORDER, follow_chains, linked_pages
 from crawlframe.reporting import preview, report, require_none
 from crawlframe.sources.checkpoints import checkpoint
@@ -26,10 +26,10 @@ def book_catalogue(
     fails the job instead, before the earlier ``catalogue`` is replaced.
     """
     starts, fetches = read_starts(spark, data_dir, "books"), read_fetches(spark, data_dir, "books")
-    listings = current_pages(fetches_of(fetches, starts), shop_pages.LISTS, any_status())
+    listings = current_pages(narrowed_to(fetches, starts), shop_pages.LISTS, any_status())
     books = checkpoint(shop_pages.books_by_position(lookup(starts, listings, ["url"], "inner")))
 
-    book_fetches = fetches_of(fetches, books).select("url", *FETCH_ORDER, "html", F.isnotnull("html").alias("has_body"))
+    book_fetches = narrowed_to(fetches, books).withColumn("has_body", F.isnotnull("html")).drop("host", "status")
     book_pages = keep_last(with_fields(book_fetches, shop_pages.BOOK_PAGE), ["url"], FETCH_ORDER).where("has_body")
     enriched = lookup(books, shop_pages.book_details(book_pages), ["url"])
     catalogue = checkpoint(enriched.select("start_id", "pos", *_BOOK_COLUMNS))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.html import Fields
 from crawlframe.operators import shop_pages
-from crawlframe.operators.pages import current_pages, fetches_of, is_ok
+from crawlframe.operators.pages import current_pages, is_ok, narrowed_to
 from crawlframe.reporting import report, require_none
 from crawlframe.session import run_together
 from crawlframe.sources.checkpoints import checkpoint
@@ -18,14 +19,29 @@ def product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cards(spark, data_dir).select("page_url", "pos", *shop_pages.CARD_COLUMNS)
 
 
+def book_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full title and the address behind every heading on the pages."""
+    return shop_pages.list_entries(_pages(spark, data_dir, shop_pages.TITLES), "headings")
+
+
+def book_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price shown on the pages, inside a card or not."""
+    return shop_pages.list_entries(_pages(spark, data_dir, shop_pages.PRICES), "prices")
+
+
+def book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every star rating shown on the pages, inside a card or not."""
+    return shop_pages.list_entries(_pages(spark, data_dir, shop_pages.RATINGS), "ratings")
+
+
 def listing_books_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's titles, prices and ratings, read as three lists and paired by position."""
-    return shop_pages.books_by_position(current_pages(read_fetches(spark, data_dir, "books"), shop_pages.LISTS))
+    return shop_pages.books_by_position(_pages(spark, data_dir, shop_pages.LISTS))
 
 
 def misaligned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose lists of titles, prices and ratings differ in length, so that pairing them may go wrong."""
-    pages = current_pages(read_fetches(spark, data_dir, "books"), shop_pages.LISTS)
+    pages = _pages(spark, data_dir, shop_pages.LISTS)
     lengths = pages.select("url", *map(F.size, shop_pages.LISTS)).toDF("page_url", "titles", "prices", "ratings")
     titles = F.col("titles")
     return lengths.where((titles > 0) & ((F.col("prices") != titles) | (F.col("ratings") != titles)))
@@ -40,7 +56,7 @@ def book_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's categories, with their addresses and places, from the menu on its start page."""
     starts = read_starts(spark, data_dir, "books")
-    fetches = fetches_of(read_fetches(spark, data_dir, "books"), starts)
+    fetches = narrowed_to(read_fetches(spark, data_dir, "books"), starts)
     return shop_pages.start_categories(current_pages(fetches, shop_pages.MENU, shop_pages.has_usable_menu()), starts)
 
 
@@ -84,5 +100,9 @@ def detail_fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return wanted.where(~is_ok("last_status")).fillna({"attempts": 0})
 
 
+def _pages(spark: SparkSession, data_dir: str, fields: Fields) -> DataFrame:
+    return current_pages(read_fetches(spark, data_dir, "books"), fields)
+
+
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shop_pages.product_cards(current_pages(read_fetches(spark, data_dir, "books"), shop_pages.CARDS))
+    return shop_pages.product_cards(_pages(spark, data_dir, shop_pages.CARDS))

@@ -13,8 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative jobs checkpoint often; this lets Spark drop the checkpoints that nothing refers to any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

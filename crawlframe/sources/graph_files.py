@@ -90,4 +90,5 @@ def _write_document(spark: SparkSession, sections: list[str | DataFrame], output
 
     lines = reduce(DataFrame.unionByName, (as_lines(*entry) for entry in enumerate(sections)))
     # Sorting by a hash as well lets a large section span many part files.
-    write_lines(lines.withColumn("spot", F.xxhash64("line")).orderBy("section", "spot").select("line"), output_dir, name)
+    in_order = lines.withColumn("spot", F.xxhash64("line")).orderBy("section", "spot")
+    write_lines(in_order.select("line"), output_dir, name)

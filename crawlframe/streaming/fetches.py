@@ -5,45 +5,73 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.times import utc_hour
 from crawlframe.operators import shop_pages
+from crawlframe.operators.joins import grid_join
 from crawlframe.operators.pages import is_ok, with_fields
+from crawlframe.sources.checkpoints import checkpoint_measuring
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.tables import stream_table
-from crawlframe.streaming.runner import append_to_table, upsert_into_table
+from crawlframe.sources.keyed_table import KeyedTable
+from crawlframe.sources.tables import spread, stream_table
+from crawlframe.streaming.runner import append_to_table, drop_redeliveries, for_each_batch, upsert_into_table
 
 _TOO_MANY_REQUESTS = 429
+_HOUR = 3_600_000_000
 
 
 def stream_product_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the product cards of every successful fetch to the table ``product_cards``."""
-    cards = _cards(stream_table(spark, data_dir, "shop_pages"))
+    pages = with_fields(_successful(stream_table(spark, data_dir, "shop_pages")), shop_pages.CARDS)
+    # Repeated fetches are dropped after parsing, so that cards are shuffled in place of pages.
+    cards = shop_pages.product_cards(drop_redeliveries(pages.where(F.size("cards") > 0), "fetch_id"))
     columns = ("fetch_id", "pos", "page_url", "fetched_at", *shop_pages.CARD_COLUMNS)
     output = output_folder(spark, output_dir, "stream_product_cards")
     return append_to_table(cards.select(*columns), output, "product_cards")
 
 
-def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each card to ``enriched_cards`` with every fetch of its book's page made in the hour after it.
+class CardEnrichment:
+    """The stored table ``enriched_cards``: each card with every fetch of its book's page in the hour after it.
 
-    Either may arrive first. The clock hour is part of the join key, so the state of a book that is listed or fetched
-    all the time is divided by hour, and a new row is only compared with its neighbours in time.
+    Either may arrive first, and any time late, so both have to be remembered for good. They are kept in a table and
+    not as streaming state: a batch reads just the hours around its own, and can split the work of a busy book.
     """
-    fetches = stream_table(spark, data_dir, "shop_pages")
-    hour = F.expr("INTERVAL 1 HOUR")
-    cards = _cards(fetches).select(
-        "fetch_id", "pos", "fetched_at", "detail_url", "title", "price", utc_hour("fetched_at").alias("card_hour")
-    )
-    pages = shop_pages.book_details(with_fields(_successful(fetches), shop_pages.BOOK_PAGE))
-    details = (
-        pages.select("fetch_id", "url", "fetched_at", "main_category", "stock")
-        .dropDuplicates(["fetch_id"])
-        .withColumnsRenamed({"fetch_id": "detail_fetch_id", "url": "detail_url", "fetched_at": "detail_fetched_at"})
-        .withColumn("card_hour", F.explode(F.array(utc_hour("detail_fetched_at") - hour, utc_hour("detail_fetched_at"))))
-    )
-    in_time = F.col("detail_fetched_at").between(F.col("fetched_at"), F.col("fetched_at") + hour)
-    enriched = cards.join(details, ["detail_url", "card_hour"]).where(in_time)
-    columns = ("fetch_id", "pos", "detail_fetch_id", "detail_url", "title", "price", "main_category", "stock")
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.fetches = KeyedTable(
+            spark,
+            f"{output_dir}/parsed_fetches",
+            "fetch_id bigint, micros bigint, url string, main_category string, stock bigint, "
+            "cards array<struct<title: string, href: string, price_text: string, rating_classes: string, "
+            "stock_text: string>>",
+            ["fetch_id", "micros"],
+        )
+        self.enriched = KeyedTable(
+            spark,
+            f"{output_dir}/enriched_cards",
+            "fetch_id bigint, pos int, detail_fetch_id bigint, detail_url string, title string, price double, "
+            "main_category string, stock bigint",
+            ["fetch_id", "pos", "detail_fetch_id"],
+        )
+
+    def add(self, batch: DataFrame) -> None:
+        """Store the matches that involve a fetch of this batch. Adding a fetch again changes nothing."""
+        pages = with_fields(spread(_successful(batch)), shop_pages.CARDS | shop_pages.BOOK_PAGE)
+        parsed = shop_pages.book_details(pages).withColumn("micros", F.unix_micros("fetched_at"))
+        new, (first, last) = checkpoint_measuring(
+            parsed.to(self.fetches.schema).dropDuplicates(["fetch_id"]), F.struct(F.min("micros"), F.max("micros"))
+        )
+        if first is None:
+            return
+        nearby = self.fetches.read().where(F.col("micros").between(first - _HOUR, last + _HOUR))
+        earlier = nearby.join(new, "fetch_id", "left_anti")
+        self.enriched.upsert(_matches(new, new.union(earlier)).union(_matches(earlier, new)))
+        self.fetches.upsert(new)
+
+
+def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich product cards with their books' pages while both arrive in the same stream of fetches."""
     output = output_folder(spark, output_dir, "stream_card_detail_join")
-    return append_to_table(enriched.select(*columns), output, "enriched_cards")
+    enrichment = CardEnrichment(spark, output)
+    for_each_batch(stream_table(spark, data_dir, "shop_pages"), enrichment.add, output, "enriched_cards")
+    return enrichment.enriched.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +80,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | No
         "fetch_id", "host", utc_hour("fetched_at").alias("hour_start"), "status"
     )
     hours = (
-        fetches.dropDuplicates(["fetch_id"])
+        drop_redeliveries(fetches, "fetch_id")
         .groupBy("host", "hour_start")
         .agg(
             F.count("*").alias("fetches"),
@@ -70,7 +98,18 @@ def _successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(is_ok()).select("fetch_id", "url", "fetched_at", "html")
 
 
-def _cards(fetches: DataFrame) -> DataFrame:
-    """Repeated fetches are dropped after parsing, so that cards are shuffled in place of pages."""
-    listings = with_fields(_successful(fetches), shop_pages.CARDS).where(F.size("cards") > 0)
-    return shop_pages.product_cards(listings.dropDuplicates(["fetch_id"]))
+def _matches(listings: DataFrame, book_pages: DataFrame) -> DataFrame:
+    """Join on url and clock hour, so that a card only meets the fetches of its own hour and the next."""
+    hour = F.floor(F.col("micros") / _HOUR)
+    cards = shop_pages.product_cards(listings.select("fetch_id", "micros", "url", "cards")).select(
+        "fetch_id", "pos", "title", "price", "micros", F.struct("detail_url", hour.alias("hour")).alias("slot")
+    )
+    details = book_pages.withColumn("hour", F.explode(F.array(hour - 1, hour))).select(
+        F.col("fetch_id").alias("detail_fetch_id"),
+        F.col("micros").alias("detail_micros"),
+        "main_category",
+        "stock",
+        F.struct(F.col("url").alias("detail_url"), "hour").alias("slot"),
+    )
+    in_time = (F.col("detail_micros") - F.col("micros")).between(0, _HOUR)
+    return grid_join(cards, details, "slot").where(in_time).withColumn("detail_url", F.col("slot.detail_url"))

@@ -11,7 +11,7 @@ from crawlframe.operators.quotes import QUOTE_COLUMNS, with_authors_by_url
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import LISTING_ORDER, POSTING_ORDER, read_table, stream_table
-from crawlframe.streaming.runner import append_to_table, for_each_batch, upsert_into_table
+from crawlframe.streaming.runner import append_to_table, drop_redeliveries, for_each_batch, upsert_into_table
 
 
 def stream_price_alerts(
@@ -29,7 +29,7 @@ def stream_category_ranking(spark: SparkSession, data_dir: str, output_dir: str
     """Keep the table ``daily_category_prices`` up to date. A late listing updates its own UTC day."""
     listings = _listings(spark, data_dir).where(F.col("category").isNotNull())
     dated = listings.select("listing_id", utc_date("scraped_at").alias("scrape_day"), "category", "price", "rating")
-    daily = prices.category_prices(dated.dropDuplicates(["listing_id"]), ["scrape_day"])
+    daily = prices.category_prices(drop_redeliveries(dated, "listing_id"), ["scrape_day"])
     output = output_folder(spark, output_dir, "stream_category_ranking")
     return upsert_into_table(daily, ["scrape_day", "category"], output, "daily_category_prices")
 
@@ -50,10 +50,11 @@ def pending_lookups(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def stream_quote_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the quotes, with cached author details, to ``quotes``, and queue unknown authors in ``pending_lookups``."""
+    """Append the quotes with their cached author details to ``quotes``, and queue unknown authors for fetching."""
     output = output_folder(spark, output_dir, "stream_quote_enrichment")
     arriving = stream_table(spark, data_dir, "quote_records").select("quote_id", *QUOTE_COLUMNS)
-    quotes = append_to_table(with_authors_by_url(arriving, read_table(spark, data_dir, "author_cache")), output, "quotes")
+    enriched = with_authors_by_url(arriving, read_table(spark, data_dir, "author_cache"))
+    quotes = append_to_table(enriched, output, "quotes")
 
     # The queue follows the written table, so the two agree even if the cache changes in between.
     misses = spark.readStream.schema("author_url string, lookup string").parquet(f"{output}/quotes")

@@ -5,8 +5,10 @@ watermark. Their state is kept in RocksDB, on disk and backed up to the stream's
 extracted fields but never HTML.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +24,20 @@ _STATE_ON_DISK = {
 }
 
 
+def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:
+    """The stream with one row per value of the integer column ``key``, however far apart its copies arrive.
+
+    Spark shuffles every copy to the task that remembers the key, with no step before to combine them. So each task
+    first thins out its own Arrow batches, and a storm of redeliveries doesn't all land in one place.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def append_to_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Append what a stream has available to the Parquet table ``name``, exactly once, and return that table."""
     path = f"{output_dir}/{name}"

@@ -12,6 +12,7 @@ from tests.support import at
 NAN, INFINITY = float("nan"), float("inf")
 NBSP = "\N{NO-BREAK SPACE}"
 TEXTS = ["", " ", "Plain", "plain", f"{NBSP}Plain\n", 'a,"b"\\', "two\r\nlines", "<&>\t'", "Itâ€™s", "苔🦉", "ｚ", "null"]
+PRICES = [None, NAN, INFINITY, -INFINITY, 0.0, -4.0, 0.1 + 0.2, 50.0, 50.0, 50.0, 50.01, 73.25, 1e-7, 199.99]
 STATUSES = [200] * 14 + [203, 302, 404, 429, 500, None]
 
 
@@ -64,7 +65,8 @@ def _log(draw, site):
         sturdy = "/all/" in url or "/loop/" in url
         status = 200 if sturdy else draw.choice(STATUSES)
         body = html if sturdy else draw.choice([html] * 12 + [None, "", html[: html.rfind("<", 0, len(html) // 2)]])
-        rows.append((fetch_id, url.split("/")[2], url, at(draw.choice([0, 30, 60, 60.01, 90, 1439, 3000])), status, body))
+        fetched_at = at(draw.choice([0, 30, 60, 60.01, 90, 1439, 3000]))
+        rows.append((fetch_id, url.split("/")[2], url, fetched_at, status, body))
     return _with_repeats(draw, rows)
 
 
@@ -74,7 +76,9 @@ def _some(draw, *choices):
 
 
 def _pager(href):
-    return "" if href is None else f'<ul><li class="previous"><a href="x">back<LI class="next on"><A HREF="{href}">on</ul>'
+    if href is None:
+        return ""
+    return f'<ul><li class="previous"><a href="x">back<LI class="next on"><A HREF="{href}">on</ul>'
 
 
 def _card(draw):
@@ -164,7 +168,8 @@ def _quote_pages(draw):
     for number in range(7):
         bio = f'<div class="author-description"><p> Life &#{233 + number}; </div>'
         born = '<span class="author-born-date">May</span><span class="author-born-location">in X</span>'
-        yield f"http://q.test/author/{number}", _some(draw, [born], [bio, ""], ["", '<span class="author-death-date">z'])
+        died = '<span class="author-death-date">z'
+        yield f"http://q.test/author/{number}", _some(draw, [born], [bio, ""], ["", died])
 
 
 def _articles():
@@ -201,7 +206,7 @@ def _listing(draw, number):
         draw.choice(["a.test", "a.test", "A.test", "ｚ.test", "🦉.test"]),
         at(run * 700 + draw.choice([0, 0, 1, 2000])),
         draw.choice([None, *TEXTS]),
-        draw.choice([None, NAN, INFINITY, -INFINITY, 0.0, -4.0, 0.1 + 0.2, 50.0, 50.0, 50.0, 50.01, 73.25, 1e-7, 199.99]),
+        draw.choice(PRICES),
         draw.choice([None, -1, 0, 0, 1, 2, 3, 4, 5, 9]),
         draw.choice([None, -1, 0, 0, 3, 2**40]),
         draw.choice([None, "Sea", "Sea", "Sea", "Sea", *TEXTS]),
@@ -218,7 +223,8 @@ def _flat_listings():
 
 def _posting(draw, number):
     descriptions = ["Part-time or FULL-TIME", "part-time contract", "Subcontractor, pythonic", "full time", "thon"]
-    urls = ["https://j.test/a b", "ftp://h", "a+b.c-d://h", "//j.test/x", "mailto:a@j.test", "http:///x", "1a://h", " x://h"]
+    urls = ["https://j.test/a b", "ftp://h", "a+b.c-d://h"]
+    urls += ["//j.test/x", "mailto:a@j.test", "http:///x", "1a://h", " x://h"]
     return (
         number,
         draw.choice([1, 2, 3, 8]),

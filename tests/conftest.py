@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from crawlframe.operators import joins, ordering
 from crawlframe.session import build_session, session_settings
 from tests import awkward_data
 from tests.support import write_tables
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
         "crawlframe tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -34,8 +35,10 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def distributed(spark):
-    """Makes small inputs run as large ones do: in many partitions, and without automatic broadcasts."""
+def distributed(spark, monkeypatch):
+    """Makes small inputs run as large ones do: in many partitions, with groups sliced and tables shuffled."""
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield

@@ -270,6 +270,17 @@ class Scraper:
     def product_cards(self):
         return [(page["url"], *card) for page in self._good("books") for card in cards_on(page)]
 
+    def book_titles(self):
+        return [book[:4] for book in self.listing_books_by_position()]
+
+    def book_prices(self):
+        for page in self._good("books"):
+            yield from ((page["url"], pos, price_of(node)) for pos, node in enumerate(lists_on(page)[1], 1))
+
+    def book_ratings(self):
+        for page in self._good("books"):
+            yield from ((page["url"], pos, stars_of(node)) for pos, node in enumerate(lists_on(page)[2], 1))
+
     def listing_books_by_position(self):
         return [(page["url"], *book) for page in self._good("books") for book in paired_books_on(page)]
 

@@ -79,9 +79,10 @@ def test_the_sample_is_full_fair_and_independent_of_row_order(spark, data_dir, t
 
 def test_price_model_has_no_slope_if_ratings_are_constant_within_categories(spark, tmp_path):
     books = [(10.0, 1, "a"), (50.0, 1, "a"), (7.0, 5, None)]
-    rows = [(n, 1, "s", at(0), "t", price, rating, 1, category, "u") for n, (price, rating, category) in enumerate(books)]
+    rows = [(n, 1, "s", at(0), "t", price, stars, 1, shelf, "u") for n, (price, stars, shelf) in enumerate(books)]
     fitted = prices.price_model(spark, write_tables(tmp_path, book_listings=rows))
-    assert_same_rows(fitted, [(0, "a", 1, 10.0, 30.0, False), (1, "a", 1, 50.0, 30.0, True), (2, None, 5, 7.0, 7.0, False)])
+    expected = [(0, "a", 1, 10.0, 30.0, False), (1, "a", 1, 50.0, 30.0, True), (2, None, 5, 7.0, 7.0, False)]
+    assert_same_rows(fitted, expected)
 
 
 def check_predictions(rows):

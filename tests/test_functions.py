@@ -57,17 +57,16 @@ def evaluate(spark, function, values, value_type="string"):
         (text.words, {"Tea & Café, 2x": ["tea", "café", "2x"], "": [], None: None}),
         (numbers.parse_price, {"£12.50": 12.5, "Â£12.50": 12.5, " +£.5 ": 0.5, "7.": 7.0, "-0": 0.0}),
         (numbers.parse_price, dict.fromkeys(["£1,234.50", "1d", "nan", "1e3", ".", "", "1 2", None])),
-        (numbers.parse_rating, {"star-rating Four": 4, " a\tOne b": 1, "a four": 0, "Four a": 0, "a": None, None: None}),
+        (numbers.parse_rating, {"star-rating Four": 4, " a\tOne b": 1, "a four": 0, "Four a": 0}),
+        (numbers.parse_rating, dict.fromkeys(["star-rating", "", None])),
         (numbers.first_number, {"3 of 12": 3, "In stock": 0, "9" * 19: None, None: None}),
         (numbers.joined_digits, {"3 of 12": 312, "": 0, "0" * 30 + "1": 1, "9 " * 19: None, None: None}),
         (urls.valid_url_or_null, {"ftp://h": "ftp://h", "http://h/a b": "http://h/a b"}),
         (urls.valid_url_or_null, dict.fromkeys(["/x", "//h/x", "mailto:a@h", "http:///x", "x\nhttp://h", "", None])),
         (urls.site_root, {"https://u@h:1/a/b?c": "https://u@h:1/", "http://h?q=/": "http://h/"}),
         (postings.iso_date_text, {"on 2020-02-03T10:00": "2020-02-03", "2021-13-45": "2021-13-45", "3/2/20": None}),
-        (
-            postings.contract_type,
-            {"part-time or FULL-TIME": "Full-Time", "subcontractor": "Contract", "full time": "Unknown", None: "Unknown"},
-        ),
+        (postings.contract_type, {"part-time or FULL-TIME": "Full-Time", "subcontractor": "Contract"}),
+        (postings.contract_type, {"full time": "Unknown", None: "Unknown"}),
         (lambda value: text.contains_keyword(value, "c++ (x)"), {"C++ (X) job": True, "c (x)": False, None: False}),
         (lambda value: text.contains_keyword(value, "café"), {"CAFÉS": True, "cafe": False}),
         (lambda value: text.matches_pattern(value, "haven|^rém"), {"NewHAVEN": True, "RÉMI": True, "a rém": False}),
@@ -90,8 +89,11 @@ def test_finite_and_two_decimals(spark):
     assert written == ["-1.01", "0.00", None, None, None, None]
 
 
+MOSTLY_INVISIBLE = st.characters(max_codepoint=0x3100, categories=["Z", "Cc", "Cf", "Nd"])
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(max_codepoint=0x3100, categories=["Z", "Cc", "Cf", "Nd"]), max_size=4), min_size=40))
+@given(st.lists(st.text(MOSTLY_INVISIBLE, max_size=4), min_size=40))
 def test_strip_agrees_with_python(spark, texts):
     assert evaluate(spark, text.strip, texts) == [value.strip() for value in texts]
 

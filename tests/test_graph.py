@@ -8,7 +8,6 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
-from crawlframe.operators import joins
 from crawlframe.operators.graph import connected_components, hops_from, pagerank, undirected
 from crawlframe.plans import quotes
 from tests.scraper import graph_of
@@ -58,12 +57,6 @@ def exact_pagerank(neighbours):
     return dict(zip(index, np.linalg.solve(np.eye(size) - 0.85 * shares, np.full(size, 0.15) / max(size, 1))))
 
 
-@pytest.fixture
-def large(distributed, monkeypatch):
-    """Treats every graph as too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-
-
 def as_graph(spark, edges):
     return undirected(spark.createDataFrame(edges, "src string, dst string"))
 
@@ -79,7 +72,7 @@ def test_components_of_the_quotes(spark, data_dir):
     assert_same_rows(quotes.graph_components(spark, data_dir), components(quote_neighbours(data_dir)))
 
 
-def test_components_of_long_paths(spark, large):
+def test_components_of_long_paths(spark, distributed):
     edges = path("long", 3000) + path("short", 2) + HUB_AND_TAIL
     assert_same_rows(connected_components(as_graph(spark, edges)), components(neighbours_of(edges)))
 
@@ -90,7 +83,7 @@ def test_pagerank_of_the_quotes(spark, data_dir):
     assert sum(scores.values()) == pytest.approx(1 if scores else 0)
 
 
-def test_pagerank_with_a_divided_hub(spark, large):
+def test_pagerank_with_a_divided_hub(spark, distributed):
     scores = dict(pagerank(as_graph(spark, HUB_AND_TAIL), neighbours_per_row=2).collect())
     assert scores == pytest.approx(exact_pagerank(neighbours_of(HUB_AND_TAIL)), rel=1e-3, abs=0)
 
@@ -104,14 +97,14 @@ def test_hops_from_the_top_author(spark, data_dir):
     assert_same_rows(quotes.graph_hops_from_top_author(spark, data_dir), expected)
 
 
-def test_hops_along_a_long_ring(spark, large):
+def test_hops_along_a_long_ring(spark, distributed):
     edges = [*path("ring", 70), ("ring70", "ring0"), *HUB_AND_TAIL]
     neighbours = neighbours_of(edges)
     found = hops_from(as_graph(spark, edges), spark.createDataFrame([("ring0",)], "id string"))
     assert_same_rows(found, [(node, distances(neighbours, "ring0").get(node)) for node in neighbours])
 
 
-def test_tag_communities_recover_planted_themes(spark, tmp_path, large):
+def test_tag_communities_recover_planted_themes(spark, tmp_path, distributed):
     draw = random.Random(5)
     themes = [[f"{theme}{n}" for n in range(12)] for theme in "abcdef"]
     tag_lists = [draw.sample(draw.choice(themes), 3) for _ in range(600)]

@@ -16,13 +16,14 @@ from crawlframe.operators.joins import grid_join, lookup
 from crawlframe.operators.pagination import follow_chains
 from crawlframe.operators.similarity import cooccurrence, similar_sets
 from crawlframe.operators.statistics import describe_by, frequent_values, histogram
+from crawlframe.operators.tags import top_tags
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("distributed")
 
 _draw = random.Random(3)
 ROWS = [
-    (_draw.choice(["hot", "hot", "hot", None, "", "a", "b", "c", f"rare{turn}"]), turn, _draw.choice([1, 1, 1, 1, 2, 5]))
+    (_draw.choice(["hot"] * 3 + [None, "", "a", "b", "c", f"rare{turn}"]), turn, _draw.choice([1, 1, 1, 1, 2, 5]))
     for turn in _draw.sample(range(5000), 600)
 ]
 
@@ -175,3 +176,20 @@ def test_cooccurrence_with_large_sets(spark):
     sets = dict(itertools.islice(random_sets().items(), 25))
     shared = Counter(pair for members in sets.values() for pair in itertools.combinations(sorted(members), 2))
     assert_same_rows(cooccurrence(memberships(spark, sets), cell_rows=20), [(*pair, n) for pair, n in shared.items()])
+
+
+@pytest.mark.parametrize("wide_tags", [2, 20, 1000])
+def test_top_tags_are_exact_without_expanding_wide_quotes(spark, wide_tags):
+    tags_of = dict(itertools.islice(random_sets().items(), 40)) | {"wide": set(range(100, 400))}
+    wrote = {(quote, f"author{n}") for n in range(60) for quote in _draw.sample([*tags_of, "untagged"], 1 + n % 4)}
+    wrote |= {("wide", f"author{n}") for n in range(40, 70)}
+    counts = defaultdict(Counter)
+    for quote, author in wrote:
+        counts[author].update(tags_of.get(quote, ()))
+    expected = [
+        (author, tag, tally[tag], place)
+        for author, tally in counts.items()
+        for place, tag in enumerate(sorted(tally, key=lambda tag: (-tally[tag], tag))[:3], 1)
+    ]
+    authorships = spark.createDataFrame(sorted(wrote), "quote string, author_name string")
+    assert_same_rows(top_tags(authorships, memberships(spark, tags_of).toDF("quote", "tag"), 3, wide_tags), expected)

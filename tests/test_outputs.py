@@ -44,7 +44,7 @@ def test_csv_and_json_keep_every_text(spark, tmp_path):
     texts = [*TEXTS, None, "\r", "a\r", '""', ' "a" ', "#", "\x00", "\N{LINE SEPARATOR}", "long " * 100_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     assert write_csv(rows, str(tmp_path), "csv") == write_json(rows, str(tmp_path), "json") == len(texts)
-    assert {int(row["id"]): row["text"] for row in csv_rows(tmp_path / "csv")} == {n: t or "" for n, t in enumerate(texts)}
+    assert_same_rows(csv_rows(tmp_path / "csv"), [(str(n), t or "") for n, t in enumerate(texts)])
     assert_same_rows(read_csv(spark, f"{tmp_path}/csv", rows.schema), [(n, t or None) for n, t in enumerate(texts)])
     assert_same_rows(json_rows(tmp_path / "json"), enumerate(texts))
     assert_same_rows(read_json(spark, f"{tmp_path}/json", rows.schema), enumerate(texts))

@@ -59,7 +59,9 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, sample_dir):
 
 
 @pytest.mark.parametrize("query", [prices.scatter_sample, prices.top_categories_per_shop, quotes.author_top_tags])
-def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, query):
+def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, query, monkeypatch):
+    # Without its checkpoint, the drawing of a sample shows in the plan of the result.
+    monkeypatch.setattr("crawlframe.operators.statistics.checkpoint", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_dir)))
 
 

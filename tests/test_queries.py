@@ -10,17 +10,27 @@ from tests.support import SQL_FILES, assert_same_rows, run_sql
 SCRAPED = sorted(name for name in vars(Scraper) if not name.startswith("_"))
 
 
-@pytest.mark.parametrize("name", SQL_FILES)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result = COMMANDS[name](spark, data_dir)
-    expected = run_sql(data_dir, name)
+def check_against_sql(spark, data_dir, name):
+    result, expected = COMMANDS[name](spark, data_dir), run_sql(data_dir, name)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result, expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", SCRAPED)
-def test_query_agrees_with_a_sequential_scraper(spark, data_dir, name):
+def check_against_scraper(spark, data_dir, name):
     rows = COMMANDS[name](spark, data_dir).collect()
     if name == "api_ingest":
         rows = [(*row[:-1], canonical(row.record)) for row in rows]
     assert_same_rows(rows, getattr(Scraper(data_dir), name)())
+
+
+CHECKS = dict.fromkeys(SQL_FILES, check_against_sql) | dict.fromkeys(SCRAPED, check_against_scraper)
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_query_gives_the_right_rows(spark, data_dir, name):
+    CHECKS[name](spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_query_gives_the_right_rows_on_the_paths_for_large_inputs(spark, awkward_dir, distributed, name):
+    CHECKS[name](spark, awkward_dir, name)

@@ -91,7 +91,8 @@ def test_backfill_skips_complete_days_and_redoes_half_written_ones(spark, awkwar
     def files():
         return set(tmp_path.glob("job_cards/fetch_day=*/part-*"))
 
-    fetches, expected = read_table(spark, awkward_dir, "board_pages"), list(Scraper(awkward_dir).resumable_card_backfill())
+    fetches = read_table(spark, awkward_dir, "board_pages")
+    expected = list(Scraper(awkward_dir).resumable_card_backfill())
     backfill = CardBackfill(spark, str(tmp_path))
     (first_day,) = backfill.advance(fetches, 1)
     complete = files()
