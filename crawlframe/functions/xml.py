@@ -1,12 +1,13 @@
-"""Putting arbitrary text into XML attributes."""
+"""Putting arbitrary text into XML attributes, and getting it back."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import as_column
 
-# What has to be escaped in a double-quoted attribute. A parser would turn a bare tab or line break into a space.
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
+# What is escaped in a double-quoted attribute. A parser would turn a bare tab or line break into a space, and without
+# equals signs no value can look like the start of another attribute.
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"} | {mark: f"&#{ord(mark)};" for mark in "\t\n\r="}
 
 # The characters that XML 1.0 can't hold, not even escaped.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
@@ -20,6 +21,15 @@ def escape_attribute(text: Column | str) -> Column:
     return escaped
 
 
+def attribute_value(markup: Column | str, name: str) -> Column:
+    """The text of the attribute ``name``, as written with ``escape_attribute``; null if there is none."""
+    opening = f' {name}="'
+    escaped = text = F.substring_index(F.substring_index(markup, opening, -1), '"', 1)
+    for character, entity in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return F.when(as_column(markup).contains(opening), F.when(as_column(markup).contains("&"), text).otherwise(escaped))
+
+
 def fits_xml(*texts: Column | str) -> Column:
     """Whether XML 1.0 can hold all of the given texts and arrays of texts. Nulls fit."""
     return ~F.concat_ws("", *texts).rlike(_FORBIDDEN)

@@ -1,9 +1,9 @@
 """Components, distances and PageRank on an undirected graph, as loops of joins over numbered nodes."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,57 +125,60 @@ def pagerank(
     without neighbours. Undirected links give that system real eigenvalues, so Chebyshev acceleration applies; it
     needs about a third of the steps of plain iteration.
     """
-    if not 0 < damping < 1:
-        raise ValueError("The damping must lie strictly between 0 and 1.")
+    if not (0 < damping < 1 and tolerance >= 1e-9):
+        raise ValueError("The damping must lie strictly between 0 and 1, and the tolerance must be at least 1e-9.")
     degrees, highest_degree = checkpoint_measuring(
         graph.links.groupBy("node").agg(F.count("*").alias("degree")), F.coalesce(F.max("degree"), F.lit(1))
     )
     parts = F.ceil(F.col("degree") / neighbours_per_row)
     # Without hubs every node has one part, and leaving it out of the key saves a shuffle in each step.
     key = ["node", "part"] if highest_degree > neighbours_per_row else ["node"]
-    adjacency = (
+    adjacency = checkpoint(
         lookup(graph.links, broadcast_if_small(degrees, graph.size), ["node"])
         .withColumn("part", F.pmod(F.xxhash64("neighbour"), parts))
         .groupBy(*key)
         .agg(F.collect_list("neighbour").alias("neighbours"))
-        .persist()
     )
     # A rank's relative error is at most this many times the largest relative residual: after so many steps the
     # damping has worn down even what the largest hub receives.
     horizon = 2 + math.log(highest_degree / (1 - damping) ** 2) / -math.log(damping)
-    rank, previous, improved, weight = map(F.col, ("rank", "previous", "improved", "weight"))
-    # The acceleration weight is a column, so that every step runs the same generated code.
-    next_weight = 1 / (1 - damping**2 * F.when(weight == 1, 1 / 2).otherwise(weight / 4))
+    step = _pagerank_step(adjacency, key, parts, damping)
     ranks = degrees.withColumns({"rank": F.lit(1 / (1 - damping)), "previous": F.lit(0.0), "weight": F.lit(1.0)})
-    for step in count(1):
-        senders = ranks.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).join(adjacency, key)
-        ranks = (
-            _pass_on_ranks(senders)
-            .withColumn("improved", 1 + damping * F.col("received"))
-            .withColumns({"rank": previous + weight * (improved - previous), "previous": rank, "weight": next_weight})
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            residuals = F.abs(improved - previous) / F.greatest(previous, F.lit(1.0))
-            ranks, residual = checkpoint_measuring(ranks, F.max(residuals))
-            if (residual or 0.0) * horizon <= tolerance:
-                break
-    adjacency.unpersist()
-
-    ranked = graph.nodes.join(ranks, "node", "left").select("id", F.coalesce(improved, F.lit(1.0)).alias("rank"))
-    ranked, total = checkpoint_measuring(ranked, F.sum(rank))
-    return ranked.select("id", (rank / (total or 1.0)).alias("score"))
-
-
-def _pass_on_ranks(senders: DataFrame) -> DataFrame:
-    """Add up what each node has ``received``. Its own figures travel in the same shuffle, as a message to itself."""
-    own_figures = ("degree", "rank", "previous", "weight")
-    receivers = F.concat(F.array("node"), "neighbours")
+    residual = math.inf
+    while residual * horizon > tolerance:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ranks = step(ranks)
+        ranks, residual = checkpoint_measuring(ranks, F.zeroifnull(F.max("residual")))
+
+    ranked = graph.nodes.join(ranks, "node", "left").select("id", F.coalesce("previous", F.lit(1.0)).alias("rank"))
+    ranked, total = checkpoint_measuring(ranked, F.sum("rank"))
+    return ranked.select("id", (F.col("rank") / (total or 1.0)).alias("score"))
+
+
+def _pagerank_step(
+    adjacency: DataFrame, key: list[str], parts: Column, damping: float
+) -> Callable[[DataFrame], DataFrame]:
+    """One step: it gives each node a new ``rank``, and keeps the ``previous`` one with that one's ``residual``.
+
+    A node's own figures travel in the same shuffle as what it gives away, as a message to itself. The acceleration
+    ``weight`` is one of them, so that every step runs the same generated code.
+    """
+    figures = ("degree", "rank", "previous", "weight")
+    degree, rank, previous, weight = map(F.col, figures)
+    each_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    receivers = F.posexplode(F.concat(F.array("node"), "neighbours")).alias("index", "node")
     is_own = F.col("index") == 0
-    return (
-        senders.select(*own_figures, F.posexplode(receivers).alias("index", "node"))
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(~is_own, F.col("rank") / F.col("degree"))).alias("received"),
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in own_figures),
-        )
-    )
+    plain_step = (1 + damping * F.sum(F.when(~is_own, rank / degree))).alias("target")
+    own_figures = [F.max(F.when(is_own, F.col(name))).alias(name) for name in figures]
+    updates = {
+        "rank": previous + weight * (F.col("target") - previous),
+        "previous": rank,
+        "weight": 1 / (1 - damping**2 * F.when(weight == 1, 1 / 2).otherwise(weight / 4)),
+        "residual": F.abs(F.col("target") - rank) / F.greatest(rank, F.lit(1.0)),
+    }
+
+    def step(ranks: DataFrame) -> DataFrame:
+        messages = ranks.withColumn("part", each_part).join(adjacency, key).select(*figures, receivers)
+        return messages.groupBy("node").agg(plain_step, *own_figures).withColumns(updates).drop("target")
+
+    return step

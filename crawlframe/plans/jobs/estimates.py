@@ -14,25 +14,26 @@ from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import read_table
 
 
-def approx_distinct_jobs(spark: SparkSession, data_dir: str, *, precision: int = 14) -> DataFrame:
+def approx_distinct_jobs(spark: SparkSession, data_dir: str, *, precision: int = 13) -> DataFrame:
     """Estimate the number of different jobs on each board, in each run and overall, in one pass over the postings.
 
-    Each crawl of a board gets a HyperLogLog sketch with 2 ** ``precision`` registers, by default good to about 1%,
-    and the three scopes merge those. No posting is shuffled.
+    Each crawl of a board gets a theta sketch, which keeps the 2 ** ``precision`` least hashes of its jobs, and the
+    three scopes merge those. By default that is good to about 1%, and neither repeats nor the order of rows move it.
     """
     # The hash passes over nulls, so the flags are what tells a job without a title from one without a company.
     job = F.xxhash64(*JOB_KEY, *map(F.isnull, JOB_KEY))
     crawls = (
         read_table(spark, data_dir, "job_postings")
         .groupBy("board", "run_id")
-        .agg(F.count("*").alias("postings"), F.hll_sketch_agg(job, precision).alias("sketch"))
+        .agg(F.count("*").alias("postings"), F.theta_sketch_agg(job, precision).alias("sketch"))
     )
     labels = F.array("board", F.col("run_id").cast("string"), F.lit(""))
     scopes = F.map_from_arrays(F.lit(["board", "run", "all"]), labels)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", precision))
     return (
         crawls.select(F.explode(scopes).alias("scope", "label"), "postings", "sketch")
         .groupBy("scope", "label")
-        .agg(F.sum("postings").alias("postings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("jobs"))
+        .agg(F.sum("postings").alias("postings"), estimate.alias("jobs"))
     )
 
 

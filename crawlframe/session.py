@@ -13,8 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column operation doubles the time it takes to build a plan.
+    # Recording the call site of every column operation costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the steps of a loop share their generated code, and with it the JVM's compiled version.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -5,14 +5,18 @@ A document is a folder of part files that form one well-formed XML file when joi
 ``vertices`` has ``id`` and ``node_type``, ``edges`` has ``src``, ``dst`` and ``relation``, and all must ``fits_xml``.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.xml import escape_attribute
+from crawlframe.functions.xml import attribute_value, escape_attribute
 from crawlframe.sources.files import write_lines
 
+# Part files are numbered with five digits, and would no longer sort by name beyond that.
+_PARTS_PER_SECTION = 49_000
+
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 # GraphML: a directed graph, with the node type under key d0 and the relation under key d1.
@@ -21,8 +25,8 @@ _GRAPHML_HEAD = f"""{_DECLARATION}
 <key id="d0" for="node" attr.name="type" attr.type="string"/>
 <key id="d1" for="edge" attr.name="relation" attr.type="string"/>
 <graph edgedefault="directed">"""
-_GRAPHML_NODE = '<node id="%s"><data key="d0">%s</data></node>'
-_GRAPHML_EDGE = '<edge source="%s" target="%s"><data key="d1">%s</data></edge>'
+_GRAPHML_NODE = '<node id="{id}"><data key="d0">{node_type}</data></node>'
+_GRAPHML_EDGE = '<edge source="{src}" target="{dst}"><data key="d1">{relation}</data></edge>'
 _GRAPHML_TAIL = "</graph>\n</graphml>"
 
 # GEXF 1.2: a static directed graph, with the node type as attribute 0 and the relation as attribute 1.
@@ -32,29 +36,24 @@ _GEXF_HEAD = f"""{_DECLARATION}
 <attributes class="node" mode="static"><attribute id="0" title="type" type="string"/></attributes>
 <attributes class="edge" mode="static"><attribute id="1" title="relation" type="string"/></attributes>
 <nodes>"""
-_GEXF_NODE = '<node id="%1$s" label="%1$s"><attvalues><attvalue for="0" value="%2$s"/></attvalues></node>'
+_GEXF_NODE = '<node id="{id}" label="{id}"><attvalues><attvalue for="0" value="{node_type}"/></attvalues></node>'
 _GEXF_MIDDLE = "</nodes>\n<edges>"
-_GEXF_EDGE = '<edge id="%s" source="%s" target="%s"><attvalues><attvalue for="1" value="%s"/></attvalues></edge>'
-_GEXF_TAIL = "</edges>\n</graph>\n</gexf>"
-
-_ELEMENT_SCHEMA = (
-    "_id string, _label string, _source string, _target string, data struct<_VALUE: string, _key: string>, "
-    "attvalues struct<attvalue: struct<_for: string, _value: string>>"
+_GEXF_EDGE = (
+    '<edge id="{id}" source="{src}" target="{dst}"><attvalues><attvalue for="1" value="{relation}"/></attvalues></edge>'
 )
+_GEXF_TAIL = "</edges>\n</graph>\n</gexf>"
 
 
 def write_graphml(vertices: DataFrame, edges: DataFrame, output_dir: str, name: str) -> None:
     """Write the graph as one GraphML document."""
-    nodes = _lines(vertices, _GRAPHML_NODE, "id", "node_type")
-    links = _lines(edges, _GRAPHML_EDGE, "src", "dst", "relation")
+    nodes, links = _lines(vertices, _GRAPHML_NODE), _lines(edges, _GRAPHML_EDGE)
     _write_document(edges.sparkSession, [_GRAPHML_HEAD, nodes, links, _GRAPHML_TAIL], output_dir, name)
 
 
 def write_gexf(vertices: DataFrame, edges: DataFrame, output_dir: str, name: str) -> None:
     """Write the graph as one GEXF 1.2 document. An edge's id is a digest of its ends, so it never changes."""
     identified = edges.withColumn("id", F.substring(F.sha2(F.to_json(F.array("src", "dst")), 256), 1, 32))
-    nodes = _lines(vertices, _GEXF_NODE, "id", "node_type")
-    links = _lines(identified, _GEXF_EDGE, "id", "src", "dst", "relation")
+    nodes, links = _lines(vertices, _GEXF_NODE), _lines(identified, _GEXF_EDGE)
     _write_document(edges.sparkSession, [_GEXF_HEAD, nodes, _GEXF_MIDDLE, links, _GEXF_TAIL], output_dir, name)
 
 
@@ -64,31 +63,30 @@ def read_graph(spark: SparkSession, path: str) -> DataFrame:
     ``element`` is ``node`` or ``edge``. A node has its id as ``src`` and an empty ``dst``. ``attribute`` is the node
     type or the relation. ``label`` and ``edge_id`` are null where the document has none.
     """
+    # Spark's XML parser refuses attributes of over half a million characters, and a node's id is a whole text.
     line = F.col("value")
-    is_node = line.startswith("<node ")
-    parsed = F.from_xml(line, _ELEMENT_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})
-    elements = spark.read.text(path, lineSep="\n").where(is_node | line.startswith("<edge ")).withColumn("xml", parsed)
+    is_node, attribute = line.startswith("<node "), partial(attribute_value, line)
+    elements = spark.read.text(path, lineSep="\n").where(is_node | line.startswith("<edge "))
     return elements.select(
         F.when(is_node, "node").otherwise("edge").alias("element"),
-        F.when(is_node, F.col("xml._id")).otherwise(F.col("xml._source")).alias("src"),
-        F.when(is_node, "").otherwise(F.col("xml._target")).alias("dst"),
-        F.col("xml._label").alias("label"),
-        F.coalesce("xml.data._VALUE", "xml.attvalues.attvalue._value").alias("attribute"),
-        F.when(~is_node, F.col("xml._id")).alias("edge_id"),
+        F.when(is_node, attribute("id")).otherwise(attribute("source")).alias("src"),
+        F.when(is_node, "").otherwise(attribute("target")).alias("dst"),
+        attribute("label").alias("label"),
+        F.coalesce(attribute("value"), F.regexp_extract(line, ">([^<]*+)</data>", 1)).alias("attribute"),
+        F.when(~is_node, attribute("id")).alias("edge_id"),
     )
 
 
-def _lines(rows: DataFrame, template: str, *columns: str) -> DataFrame:
-    return rows.select(F.format_string(template, *map(escape_attribute, columns)).alias("line"))
+def _lines(rows: DataFrame, template: str) -> DataFrame:
+    """One line per row, with each ``{column}`` of the template filled in."""
+    pieces = []
+    for literal, column, _, _ in Formatter().parse(template):
+        pieces += [F.lit(literal), escape_attribute(column)] if column else [F.lit(literal)]
+    return rows.select(F.concat(*pieces)).coalesce(_PARTS_PER_SECTION)
 
 
 def _write_document(spark: SparkSession, sections: list[str | DataFrame], output_dir: str, name: str) -> None:
-    def as_lines(number: int, section: str | DataFrame) -> DataFrame:
-        if isinstance(section, str):
-            section = spark.range(1, numPartitions=1).select(F.lit(section).alias("line"))
-        return section.withColumn("section", F.lit(number))
-
-    lines = reduce(DataFrame.unionByName, (as_lines(*entry) for entry in enumerate(sections)))
-    # Sorting by a hash as well lets a large section span many part files.
-    in_order = lines.withColumn("spot", F.xxhash64("line")).orderBy("section", "spot")
-    write_lines(in_order.select("line"), output_dir, name)
+    """A union lines up the partitions of its inputs, so the part files come out in order without any sorting."""
+    one_row = spark.range(1, numPartitions=1)
+    tables = (one_row.select(F.lit(section)) if isinstance(section, str) else section for section in sections)
+    write_lines(reduce(DataFrame.union, tables), output_dir, name)

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Not a whole number of hours from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -10,7 +10,7 @@ import pytest
 
 from crawlframe.operators.learning import WordClassifier, cluster_vectors
 from crawlframe.plans import jobs, prices, quotes
-from tests.support import assert_same_rows, at, load, write_tables
+from tests.support import assert_same_rows, at, load, write_part, write_tables
 
 
 def priced_listings(data_dir):
@@ -51,6 +51,15 @@ def test_distinct_jobs_are_estimated_closely(spark, data_dir):
         assert estimate == pytest.approx(len(set(groups[scope, label])), rel=0.03)
 
 
+def test_estimates_of_many_jobs_ignore_repeats_and_row_order(spark, tmp_path):
+    postings = [(n, n % 2, f"b{n % 3}", at(0), f"job {n}", None, "", "", "", "") for n in range(90_000)]
+    data_dir = write_tables(tmp_path, job_postings=postings)
+    first = jobs.approx_distinct_jobs(spark, data_dir).collect()
+    assert [row.jobs for row in first] == pytest.approx([row.postings for row in first], rel=0.04)
+    write_part(data_dir, "job_postings", postings[::-7], "repeats")
+    assert_same_rows(jobs.approx_distinct_jobs(spark, data_dir).drop("postings"), [(*r[:2], r.jobs) for r in first])
+
+
 def test_frequent_authors_are_found(spark, data_dir):
     counts = Counter(row["author_name"] or "" for row in load(data_dir, "quote_records"))
     found, total = dict(quotes.approx_frequent_authors(spark, data_dir).collect()), counts.total()

@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 from xml.etree import ElementTree
 
-import numpy as np
 import pytest
 
 from crawlframe.operators.graph import connected_components, hops_from, pagerank, undirected
@@ -49,12 +48,15 @@ def components(neighbours):
 
 
 def exact_pagerank(neighbours):
-    index = {node: number for number, node in enumerate(neighbours)}
-    size = len(index)
-    shares = np.zeros((size, size))
-    for node, receivers in neighbours.items():
-        shares[[index[other] for other in receivers or index], index[node]] = 1 / len(receivers or index)
-    return dict(zip(index, np.linalg.solve(np.eye(size) - 0.85 * shares, np.full(size, 0.15) / max(size, 1))))
+    """Plain iteration, carried on until the error is far below any tolerance that is tested."""
+    scores = {node: 1 / len(neighbours) for node in neighbours}
+    for _ in range(150 if scores else 0):
+        for_all = (0.15 + 0.85 * sum(scores[node] for node in scores if not neighbours[node])) / len(scores)
+        scores = {
+            node: for_all + 0.85 * sum(scores[giver] / len(neighbours[giver]) for giver in givers)
+            for node, givers in neighbours.items()
+        }
+    return scores
 
 
 def as_graph(spark, edges):
@@ -174,3 +176,12 @@ def test_gexf_parts_form_one_document(spark, data_dir, tmp_path, distributed):
     assert all(node[1] == node[3] for node in nodes)
     assert len({edge[5] for edge in edges} - {None}) == len(edges)
     assert_same_rows(quotes.gexf_export(spark, data_dir, str(tmp_path)), read_back)
+
+
+@pytest.mark.parametrize("export", [quotes.graphml_export, quotes.gexf_export])
+def test_huge_texts_and_texts_that_look_like_markup_survive(spark, tmp_path, export):
+    text, tags = "é<word> " * 200_000, ["x label=", 'y" value="', "z value=", "&amp;#10;", "</data>", "%s $1 \\"]
+    data_dir = write_tables(tmp_path, quote_records=[(1, 1, "q.test", at(0), text, "a target=", None, tags)])
+    edges = [("a target=", text), *((text, tag) for tag in tags)]
+    nodes = [(node, "") for node in ("a target=", text, *tags)]
+    assert_same_rows(export(spark, data_dir).select("src", "dst"), nodes + edges)
