@@ -97,7 +97,10 @@ def read_html(html: Column | str, fields: Fields) -> Column:
 
     @F.arrow_udf(record.data_type)
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([record.read(Page(page or ""), WHOLE_PAGE) for page in pages.to_pylist()], arrow_type)
+        # Error pages, retries and repeated rows have equal bodies, and each is parsed once per batch.
+        bodies = pages.fill_null("").dictionary_encode()
+        records = [record.read(Page(body), WHOLE_PAGE) for body in bodies.dictionary.to_pylist()]
+        return pa.array(records, arrow_type).take(bodies.indices)
 
     # The mark keeps the optimizer from copying the call into filters on its result, which would parse pages twice.
     return read_pages.asNondeterministic()(F.make_valid_utf8(html))

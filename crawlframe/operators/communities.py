@@ -13,25 +13,27 @@ from crawlframe.operators.graph import Graph, rename_ends
 from crawlframe.operators.joins import broadcast_if_small, lookup
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 
-# All nodes decide at once, so two neighbours could swap places for ever. Letting only some move prevents that.
+# All nodes decide at once, so two neighbours could swap places for ever. Letting only some move makes that rare. After
+# a sweep that gained nothing, it is ruled out: nodes move only to lower numbers, or only to higher ones, in turn.
 _MOVING_PERCENT = 70
 
+# The number of sweeps without a better result after which the nodes are left where they were best.
+_PATIENCE = 4
 
-def louvain(graph: Graph, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
+
+def louvain(graph: Graph, resolution: float = 1.0, min_gain: float = 0.01) -> DataFrame:
     """The ``community``, a number, of every ``id`` of a graph whose links have a ``weight``; null for a lone node.
 
-    A higher ``resolution`` gives smaller communities. The search ends when modularity rises by less than
-    ``min_gain``. Chance enters only through hashes of the ids, so the same graph always gives the same communities.
+    A higher ``resolution`` gives smaller communities. The search ends when all moves together promise less modularity
+    than ``min_gain``. Chance enters only through hashes of the ids, so the same graph gives the same communities.
     """
     members, links = graph.nodes.withColumnRenamed("node", "community"), graph.links
     (total_weight,) = links.agg(F.sum("weight")).first()
-    while total_weight:
+    gain = min_gain
+    while total_weight and gain >= min_gain:
         moves, gain = _move_nodes(links, graph.size, total_weight, resolution, min_gain)
         moves = broadcast_if_small(moves, graph.size)
         members = lookup(members.withColumnRenamed("community", "node"), moves, ["node"]).drop("node")
-        # Each level gains far less than the one before, so after a small gain another one wouldn't reach the minimum.
-        if gain < 10 * min_gain:
-            break
         links = checkpoint(rename_ends(links, moves).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
     return members
 
@@ -42,23 +44,27 @@ def _move_nodes(
     """The ``community`` of each ``node`` after moving them until it stops paying, and the modularity gained."""
     strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))
     proposal = strengths.select("node", "strength", F.col("node").alias("community"))
-    tried = []
+    # The modularity of a proposal, up to a constant, and what it would gain if no move got in another's way.
+    measures = F.struct(F.sum("fit") / total_weight, 2 * F.sum(F.col("best_fit") - F.col("fit")) / total_weight)
+    qualities, tried = [], []
     for sweep in count():
-        choices = _best_moves(links, proposal, most_nodes, resolution / total_weight)
-        # Up to a constant, this is the modularity of the proposal.
-        choices, quality = checkpoint_measuring(choices, F.sum("fit") / total_weight)
-        tried.append((quality, choices))
-        # Judging two sweeps together keeps one unlucky draw of the moving nodes from ending the search.
-        if sweep >= 2 and quality - tried[-3][0] < 2 * min_gain:
-            best_quality, best = max(tried, key=lambda attempt: round(attempt[0], 9))
-            return best.select("node", "community"), best_quality - tried[0][0]
-        may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _MOVING_PERCENT
+        options = _best_moves(links, proposal, most_nodes, resolution / total_weight)
+        choices, (quality, promise) = checkpoint_measuring(options, measures)
+        qualities.append(round(quality, 9))
+        tried.append(choices.select("node", "community"))
+        best = qualities.index(max(qualities))
+        if promise < min_gain or sweep - best == _PATIENCE:
+            return tried[best], qualities[best] - qualities[0]
+        if sweep == best:
+            may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _MOVING_PERCENT
+        else:
+            may_move = (F.col("best") < F.col("community")) == (sweep % 2 == 0)
         community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
         proposal = choices.select("node", "strength", community.alias("community"))
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, most_nodes: int, chance: float) -> DataFrame:
-    """Add to ``nodes`` their ``fit`` in their own community and the community they would fit ``best``.
+    """Add to ``nodes`` their ``fit`` in their own community, the ``best`` one for them and their ``best_fit``.
 
     A node's fit is the weight of its links into a community, less the weight expected by chance.
     """
@@ -79,5 +85,7 @@ def _best_moves(links: DataFrame, nodes: DataFrame, most_nodes: int, chance: flo
     others = F.col("total") - F.when(is_own, F.col("strength")).otherwise(0)
     fit = F.col("weight") - chance * F.col("strength") * others
     return options.groupBy("node", "strength", F.col("own").alias("community")).agg(
-        F.max(F.when(is_own, fit)).alias("fit"), F.max_by("community", F.struct(fit, is_own, "community")).alias("best")
+        F.max(F.when(is_own, fit)).alias("fit"),
+        F.max(fit).alias("best_fit"),
+        F.max_by("community", F.struct(fit, is_own, "community")).alias("best"),
     )

@@ -42,9 +42,8 @@ def undirected(edges: DataFrame, hash_bits: int = 63) -> Graph:
 
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     is_first = F.row_number().over(Window.partitionBy(hashed("id")).orderBy("id")) == 1
-    numbers = ids.withColumn("node", F.when(is_first, hashed("id"))).withColumn(
-        "node", F.coalesce("node", -1 - F.monotonically_increasing_id())
-    )
+    unless_taken = ids.withColumn("node", F.when(is_first, hashed("id")))
+    numbers = unless_taken.withColumn("node", F.coalesce("node", -1 - F.monotonically_increasing_id()))
     collided = F.col("node") < 0
     nodes, (size, collisions) = checkpoint_measuring(numbers, F.struct(F.count("*"), F.count_if(collided)))
 
@@ -72,6 +71,7 @@ def connected_components(graph: Graph) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes that see the same least hash within two links
     merge. The graph shrinks by a constant factor each time, however long its paths are.
     """
+    # No more nodes can be left than there were at first, or than there are links.
     links, bound = graph.links, graph.size
     merges = [graph.nodes.withColumnRenamed("node", "merged")]
     while bound > 0:
@@ -79,9 +79,9 @@ def connected_components(graph: Graph) -> DataFrame:
         own, other = F.xxhash64("node"), F.xxhash64("neighbour")
         nearest = links.groupBy("node").agg(F.min(F.least(own, other))).toDF("neighbour", "merged")
         offers = lookup(links, broadcast_if_small(nearest, bound), ["neighbour"])
-        merged = checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged")))
-        merges.append(broadcast_if_small(merged, bound))
-        between = rename_ends(links, merges[-1]).where(F.col("node") != F.col("neighbour")).distinct()
+        merges.append(checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged"))))
+        renamed = rename_ends(links, broadcast_if_small(merges[-1], bound))
+        between = renamed.where(F.col("node") != F.col("neighbour")).distinct()
         links, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)))
 
     # Going back down the levels, a merged node that took no part in the next level is a finished component.
@@ -107,6 +107,7 @@ def hops_from(graph: Graph, sources: DataFrame) -> DataFrame:
     while size > 0:
         leaving = lookup(graph.links, broadcast_if_small(frontier, size), ["node"], "inner")
         reached = leaving.select(F.col("neighbour").alias("node"), (F.col("hops") + 1).alias("hops"))
+        # Known nodes enter with 0 hops, which wins the minimum and so keeps them out of the next frontier.
         known = reduce(DataFrame.union, levels[-2:]).withColumn("hops", F.lit(0))
         nearest = reached.union(known).groupBy("node").agg(F.min("hops").alias("hops"))
         frontier, size = checkpoint_measuring(nearest.where(F.col("hops") > 0), F.count("*"))

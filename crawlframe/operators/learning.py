@@ -83,6 +83,8 @@ class WordClassifier:
         indexer, *scoring = self.model.stages
         scored = PipelineModel(scoring).transform(texts.select(*kept, _all_words()))
         classes = F.lit(list(indexer.labelsArray[0]))
+        if count == 1:
+            return scored.select(*kept, F.array(F.get(classes, F.col("prediction").cast("int"))).alias("suggested"))
         ranking = F.sort_array(F.arrays_zip(vector_to_array("_scores").alias("score"), classes.alias("label")), False)
         return scored.select(*kept, F.slice(ranking, 1, count)["label"].alias("suggested"))
 

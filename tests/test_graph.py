@@ -79,6 +79,12 @@ def test_components_of_long_paths(spark, distributed):
     assert_same_rows(connected_components(as_graph(spark, edges)), components(neighbours_of(edges)))
 
 
+def test_ids_whose_hashes_collide_stay_apart(spark, distributed):
+    edges = [edge for name in "abcdefgh" for edge in path(name, 5)]
+    graph = undirected(spark.createDataFrame(edges, "src string, dst string"), hash_bits=4)
+    assert_same_rows(connected_components(graph), components(neighbours_of(edges)))
+
+
 def test_pagerank_of_the_quotes(spark, data_dir):
     scores = dict(quotes.graph_pagerank(spark, data_dir).collect())
     assert scores == pytest.approx(exact_pagerank(quote_neighbours(data_dir)), rel=1e-3, abs=0)
@@ -118,6 +124,12 @@ def test_tag_communities_recover_planted_themes(spark, tmp_path, distributed):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [*themes, ["lone"]]))
 
 
+@pytest.mark.parametrize("tags", [["sea", "salt"], ["ink", "pen"], ["a", "b", "c"]])
+def test_the_tags_of_a_single_quote_form_one_theme(spark, tmp_path, tags):
+    data_dir = write_tables(tmp_path, quote_records=[(1, 1, "q.test", at(0), "text", "Ann", "", tags)])
+    assert_same_rows(quotes.tag_communities(spark, data_dir), [(tag, min(tags), len(tags), 1) for tag in tags])
+
+
 def test_tag_communities_cover_every_tag_and_are_named_by_their_commonest(spark, data_dir):
     uses = {(q["text"], tag) for q in recorded_quotes(data_dir) for tag in q["tags"] or [] if tag}
     usage = {tag: 0 for _, tag in uses} | Counter(tag for text, tag in uses if text is not None)
