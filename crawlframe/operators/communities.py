@@ -13,9 +13,9 @@ from crawlframe.operators.graph import Graph, rename_ends
 from crawlframe.operators.joins import broadcast_if_small, lookup
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 
-# All nodes decide at once, so two neighbours could swap places for ever. Letting only some move makes that rare. After
-# a sweep that gained nothing, it is ruled out: nodes move only to lower numbers, or only to higher ones, in turn.
-_MOVING_PERCENT = 70
+# All nodes decide at once, so two neighbours could swap places for ever. Every move to a heavier community is made, but
+# only this share of those to a lighter one. After a sweep that gained nothing, the two directions take turns.
+_DOWNHILL_PERCENT = 40
 
 # The number of sweeps without a better result after which the nodes are left where they were best.
 _PATIENCE = 4
@@ -55,10 +55,8 @@ def _move_nodes(
         best = qualities.index(max(qualities))
         if promise < min_gain or sweep - best == _PATIENCE:
             return tried[best], qualities[best] - qualities[0]
-        if sweep == best:
-            may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _MOVING_PERCENT
-        else:
-            may_move = (F.col("best") < F.col("community")) == (sweep % 2 == 0)
+        is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _DOWNHILL_PERCENT
+        may_move = F.col("uphill") | is_drawn if sweep == best else F.col("uphill") == (sweep % 2 == 0)
         community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
         proposal = choices.select("node", "strength", community.alias("community"))
 
@@ -66,7 +64,8 @@ def _move_nodes(
 def _best_moves(links: DataFrame, nodes: DataFrame, most_nodes: int, chance: float) -> DataFrame:
     """Add to ``nodes`` their ``fit`` in their own community, the ``best`` one for them and their ``best_fit``.
 
-    A node's fit is the weight of its links into a community, less the weight expected by chance.
+    A node's fit is the weight of its links into a community, less the weight expected by chance. A move is ``uphill``
+    if it leads to a heavier community.
     """
     of_neighbour = nodes.select(F.col("node").alias("neighbour"), "community")
     outward = lookup(
@@ -84,8 +83,10 @@ def _best_moves(links: DataFrame, nodes: DataFrame, most_nodes: int, chance: flo
     is_own = F.col("community") == F.col("own")
     others = F.col("total") - F.when(is_own, F.col("strength")).otherwise(0)
     fit = F.col("weight") - chance * F.col("strength") * others
+    rank, heft = F.struct(fit, is_own, "community"), F.struct("total", "community")
     return options.groupBy("node", "strength", F.col("own").alias("community")).agg(
         F.max(F.when(is_own, fit)).alias("fit"),
         F.max(fit).alias("best_fit"),
-        F.max_by("community", F.struct(fit, is_own, "community")).alias("best"),
+        F.max_by("community", rank).alias("best"),
+        (F.max_by(heft, rank) > F.max(F.when(is_own, heft))).alias("uphill"),
     )

@@ -34,8 +34,6 @@ class KeyedTable:
         """The current rows. With ``columns``, only the keys and those are read."""
         wanted = [name for name in self.schema.names if columns is None or name in (*self.keys, *columns)]
         live = self._live_commits()
-        if not live:
-            return self.spark.range(0).select(*(F.lit(None).cast(self.schema[n].dataType).alias(n) for n in wanted))
         stored_schema = StructType(list(self.schema)).add(_VERSION, "integer")
         rows = self.spark.read.schema(stored_schema).parquet(*map(self._folder, live))
         if len(live) > 1:
