@@ -1 +1 @@
-"""DataFrame transformations. They take tables and return tables, and know nothing of where those are stored."""
+"""DataFrame transformations. Those that loop, or that measure their input first, run jobs when they are called."""

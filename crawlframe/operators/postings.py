@@ -14,6 +14,7 @@ from crawlframe.operators.ordering import numbered
 from crawlframe.operators.pages import unnest
 from crawlframe.operators.statistics import commonest_first, value_counts
 
+# What postings have to mention, unless a job is given another keyword.
 KEYWORD = "python"
 
 # The columns that together name a job.
@@ -22,6 +23,7 @@ RAW_COLUMNS = (*JOB_KEY, "date_posted", "apply_url", "description")
 CLEAN_COLUMNS = (*RAW_COLUMNS, "contract_type")
 PREVIEW_COLUMNS = (*JOB_KEY, "contract_type", "date_posted")
 
+# The tags and class names by which job boards mark up a posting.
 JOB_CARDS = {
     "cards": Each(
         Element("div", "card-content"),

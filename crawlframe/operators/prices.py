@@ -13,6 +13,7 @@ from crawlframe.functions.aggregates import correlation, weighted_mean
 from crawlframe.operators.ordering import numbered
 from crawlframe.operators.statistics import describe_by, histogram
 
+# The default price, in pounds, above which a book raises an alert, and the default number of price bins.
 ALERT_THRESHOLD = 50.0
 HISTOGRAM_BINS = 20
 
@@ -33,7 +34,10 @@ def dearest_first() -> list[Column]:
 
 
 def category_prices(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per category, the number of priced books and their mean, least, greatest and rating-weighted mean price."""
+    """Per category, the number of priced books and their mean, least, greatest and rating-weighted mean price.
+
+    The columns have the French names under which the rankings are published.
+    """
     return (
         books.where(F.col("category").isNotNull())
         .groupBy(*by, "category")

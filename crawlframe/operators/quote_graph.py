@@ -14,6 +14,7 @@ from crawlframe.functions.xml import fits_xml
 from crawlframe.operators.dedup import keep_last
 from crawlframe.sources.checkpoints import checkpoint
 
+# The relations of the edges from an author to a quote, and from a quote to a tag.
 WROTE, HAS_TAG = "wrote", "has_tag"
 
 

@@ -15,6 +15,7 @@ from crawlframe.operators.ordering import top_per_group
 from crawlframe.operators.pages import is_ok, unnest
 from crawlframe.operators.statistics import commonest_first, value_counts
 
+# The tags and class names by which quotation sites mark up a quote and, below, an author's page.
 QUOTE_BLOCKS = {
     "quotes": Each(
         Element("div", "quote"),

@@ -7,6 +7,7 @@ from crawlframe.functions.json import allow_repeated_keys, as_array, as_object,
 from crawlframe.functions.text import is_filled
 from crawlframe.operators.statistics import commonest_values
 
+# The top-level key under which the search API lists its results.
 RECORDS_KEY = "apps"
 
 # A wide table has a column for at most this many keys; rarer ones share the column OTHER_FIELDS.

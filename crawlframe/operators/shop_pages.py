@@ -11,6 +11,7 @@ from crawlframe.functions.urls import resolve_url
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.pages import is_error, unnest
 
+# The tags and class names by which shops mark up their pages.
 _HEADING = Element("h3")
 _LINK = Element("a")
 _PRICE = Element("p", "price_color")

@@ -72,7 +72,7 @@ def author_cache(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def author_cache_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the authors that quotes on the stored pages link to to a stored copy of the cache, and return that.
+    """Add the newly met authors of the quotes on the stored pages to a stored copy of the cache, and return it.
 
     Known authors stay as they are. One whose page failed is cached as blank; one whose page never answered is left
     out, so that a later run can try again.

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide that partition, unless this is set.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the call site of every column operation costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets the steps of a loop share their generated code, and with it the JVM's compiled version.

@@ -14,6 +14,8 @@ from crawlframe.sources.tables import spread, stream_table
 from crawlframe.streaming.runner import append_to_table, drop_redeliveries, for_each_batch, upsert_into_table
 
 _TOO_MANY_REQUESTS = 429
+
+# An hour in microseconds, the unit of the column ``micros``.
 _HOUR = 3_600_000_000
 
 
@@ -35,6 +37,7 @@ class CardEnrichment:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
+        # The time is part of the key so that a filter on it reaches the files.
         self.fetches = KeyedTable(
             spark,
             f"{output_dir}/parsed_fetches",

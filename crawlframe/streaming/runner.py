@@ -5,6 +5,7 @@ watermark. Their state is kept in RocksDB, on disk and backed up to the stream's
 extracted fields but never HTML.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams that are started from several threads take turns.
+_STARTING = threading.Lock()
+
 
 def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:
     """The stream with one row per value of the integer column ``key``, however far apart its copies arrive.
@@ -62,6 +66,6 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None], output_
 
 
 def _drain(rows: DataFrame, writer: DataStreamWriter, output_dir: str, name: str) -> None:
-    with session_settings(rows.sparkSession, _STATE_ON_DISK):
+    with _STARTING, session_settings(rows.sparkSession, _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(availableNow=True).start()
     query.awaitTermination()

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from crawlframe.operators import joins, ordering
-from crawlframe.session import build_session, session_settings
+from crawlframe.session import build_session
 from tests import awkward_data
-from tests.support import write_tables
+from tests.support import as_if_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +36,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def distributed(spark, monkeypatch):
-    """Makes small inputs run as large ones do: in many partitions, with groups sliced and tables shuffled."""
-    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+def distributed(spark):
+    with as_if_large(spark):
         yield
 
 

@@ -14,11 +14,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import crawlframe
+from crawlframe.operators import joins, ordering
+from crawlframe.session import session_settings
 from crawlframe.sources import keyed_table
 from crawlframe.sources.tables import SCHEMAS
 
@@ -62,6 +64,18 @@ def sql_rows(data_dir: str, query: str) -> list[dict]:
     return run_sql(data_dir, query).to_pylist()
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs run as large ones do: in many partitions, with groups sliced and tables shuffled."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with (
+        session_settings(spark, settings),
+        mock.patch.object(ordering, "ROWS_PER_WINDOW", 1),
+        mock.patch.object(joins, "BROADCAST_ROWS", 0),
+    ):
+        yield
+
+
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[None]:
     """Make the enclosed code fail when it has written the rows of its n-th upsert, but not yet committed them."""

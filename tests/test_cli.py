@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +22,11 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and "usage: crawlframe" in capsys.readouterr().out
 
 
+def test_the_list_of_commands_is_complete():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "COMMANDS.md").read_text("utf-8"), re.MULTILINE)
+    assert listed == list(cli.COMMANDS)
+
+
 def test_a_query_takes_options_and_saves_its_result(run, awkward_dir, tmp_path):
     run("top_authors", awkward_dir, "--top", 3, "--output-dir", tmp_path)
     assert sorted(pq.read_table(tmp_path / "top_authors")["place"].to_pylist()) == [1, 2, 3]

@@ -1,11 +1,14 @@
 """Every query with one right answer gives it, on sample data, on awkward data and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlframe.cli import COMMANDS
 from tests.scraper import Scraper, canonical
-from tests.support import SQL_FILES, assert_same_rows, run_sql
+from tests.support import SQL_FILES, as_if_large, assert_same_rows, run_sql
 
 SCRAPED = sorted(name for name in vars(Scraper) if not name.startswith("_"))
 
@@ -26,11 +29,18 @@ def check_against_scraper(spark, data_dir, name):
 CHECKS = dict.fromkeys(SQL_FILES, check_against_sql) | dict.fromkeys(SCRAPED, check_against_scraper)
 
 
-@pytest.mark.parametrize("name", CHECKS)
-def test_query_gives_the_right_rows(spark, data_dir, name):
-    CHECKS[name](spark, data_dir, name)
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward-as-if-large", "empty"])
+def checks(request, spark):
+    """Starts the selected checks for one data set, a few at a time, since a small query leaves most cores idle."""
+    data_set, _, manner = request.param.partition("-")
+    data_dir = request.getfixturevalue(f"{data_set}_dir")
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with as_if_large(spark) if manner else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(CHECKS[name], spark, data_dir, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_query_gives_the_right_rows_on_the_paths_for_large_inputs(spark, awkward_dir, distributed, name):
-    CHECKS[name](spark, awkward_dir, name)
+def test_query_gives_the_right_rows(checks, name):
+    checks[name].result()
