@@ -9,11 +9,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.reporting import report
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.folders import require_replaceable
 
 # A classifier goes to every executor and has a weight per label and word, so its vocabulary is sized to this many.
 MAX_WEIGHTS = 10_000_000
@@ -67,6 +68,7 @@ class WordClassifier:
         """Save the model as the folder ``model``, replacing an earlier one, and return it as read back."""
         if self.model is None:
             return self
+        require_replaceable(SparkSession.active(), f"{output_dir}/model", ("metadata", "stages"))
         self.model.write().overwrite().save(f"{output_dir}/model")
         return WordClassifier.load(output_dir)
 

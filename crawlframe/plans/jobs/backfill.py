@@ -48,7 +48,7 @@ class CardBackfill:
         parsed = with_fields(pages.select("fetch_id", "fetch_day", "url", "html"), JOB_CARDS)
         cards = raw_postings(parsed.dropDuplicates(["fetch_id"])).drop("page_url")
         writer = cards.hint("rebalance", "fetch_day").write.partitionBy("fetch_day")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.cards_path)
+        writer.option("partitionOverwriteMode", "DYNAMIC").mode("overwrite").parquet(self.cards_path)
         self.ledger.upsert(due)
         return days
 

@@ -1,8 +1,8 @@
 """Exports as CSV, JSON Lines, text and Parquet.
 
-Every writer fills the folder ``name`` inside ``output_dir`` with UTF-8 part files, replaces an earlier export of that
-name, leaves the rest of ``output_dir`` alone and returns the number of rows written. Sorted rows keep their order
-when the parts are read by name.
+Every writer fills the folder ``name`` inside ``output_dir`` with UTF-8 part files and returns the number of rows
+written. It replaces an earlier export of that name, but refuses a folder that holds anything else. Sorted rows keep
+their order when the parts are read by name.
 """
 
 import re
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crawlframe.sources.folders import require_replaceable
+
 # CSV as other tools expect it. Spark's defaults escape with backslashes and trim the values.
 _CSV_DIALECT = {
     "header": "true",
@@ -61,7 +63,8 @@ def save_and_reload(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 def _export(rows: DataFrame, output_dir: str, name: str, file_format: str, options: Mapping[str, str]) -> int:
     if not re.fullmatch(r"[^\W_][\w-]*", name):
         raise ValueError(f"An export needs a plain folder name of its own, not {name!r}.")
-    written = Observation()
+    folder, written = f"{output_dir}/{name}", Observation()
+    require_replaceable(rows.sparkSession, folder)
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.format(file_format).options(**options).mode("overwrite").save(f"{output_dir}/{name}")
+    counted.write.format(file_format).options(**options).mode("overwrite").save(folder)
     return written.get["rows"]

@@ -50,6 +50,13 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
 
+def require_replaceable(spark: SparkSession, folder: str, own_names: tuple[str, ...] = ("part-",)) -> None:
+    """Raise ``FileExistsError`` unless a folder is absent or holds only markers and names that begin as given."""
+    foreign = [name for name in list_folder(spark, folder) if not name.startswith((*own_names, "_"))]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, so it isn't an earlier output that may be replaced.")
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists, so that a table without files reads as empty."""
     files, path = _open(spark, folder)

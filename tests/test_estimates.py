@@ -142,6 +142,7 @@ def test_classifiers_beat_the_commonest_label_on_held_out_rows(spark, data_root,
 
 def test_a_saved_classifier_scores_new_texts(spark, tmp_path):
     examples = spark.createDataFrame([(["tide"], "sea"), (["oven"], "food")], "words array<string>, label string")
+    WordClassifier.fit(examples.limit(1)).saved_and_reloaded(str(tmp_path))
     WordClassifier.fit(examples).saved_and_reloaded(str(tmp_path))
     texts = spark.createDataFrame([(1, ["oven", "unseen"]), (2, ["tide"])], "id int, words array<string>")
     suggestions = WordClassifier.load(str(tmp_path)).suggest(texts, 3)

@@ -62,6 +62,15 @@ def test_an_export_replaces_only_its_own_folder(spark, tmp_path):
     assert folders(tmp_path) == {"notes.txt", "numbers"}
 
 
+@pytest.mark.parametrize("existing", ["books", "books/draft.txt", "books/.settings"])
+def test_an_export_refuses_to_replace_what_is_no_export(spark, tmp_path, existing):
+    (tmp_path / existing).parent.mkdir(exist_ok=True)
+    (tmp_path / existing).write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "books")
+    assert (tmp_path / existing).read_text() == "kept"
+
+
 def test_book_catalogue_is_saved_in_order(spark, awkward_dir, tmp_path, distributed, capsys):
     books = sorted(shops.book_catalogue(spark, awkward_dir, str(tmp_path)).collect(), key=lambda row: row[:2])
     saved = [tuple(row.values()) for row in csv_rows(tmp_path / "catalogue")]
