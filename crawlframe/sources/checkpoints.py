@@ -6,18 +6,23 @@ loop of self-joins the former grows until planning stalls, and the latter can br
 """
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from crawlframe.sources.folders import scratch_folder
+from crawlframe.sources.folders import remove_scratch_folder, scratch_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage. Their order isn't kept."""
     spark = rows.sparkSession
-    table = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    saved = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[saved] = folder
+    return saved
 
 
 def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -25,3 +30,10 @@ def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     saved = checkpoint(rows.observe(observation, measure.alias("measure")))
     return saved, observation.get["measure"]
+
+
+def release(*superseded: DataFrame) -> None:
+    """Free the files of checkpoints that nothing will read again. Any other DataFrame is left alone."""
+    for saved in superseded:
+        if folder := _FOLDERS.pop(saved, None):
+            remove_scratch_folder(saved.sparkSession, folder)

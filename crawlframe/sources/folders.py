@@ -11,6 +11,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # How the time of a run appears in the names of its outputs: YYYYMMDD_HHMMSS.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_OWN_SCRATCH_FOLDERS: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
@@ -30,9 +32,18 @@ def scratch_folder(spark: SparkSession) -> str:
     files, path = _open(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _OWN_SCRATCH_FOLDERS.add(folder)
     return folder
 
 
+def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``scratch_folder`` created in this run. Any other path raises ``KeyError``."""
+    _OWN_SCRATCH_FOLDERS.remove(folder)
+    files, path = _open(spark, folder)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: the caller's folder, or else a new one under the shared folder."""
     return output_dir or f"{shared_folder(spark)}/outputs/{job}-{uuid.uuid4().hex}"

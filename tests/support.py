@@ -24,7 +24,11 @@ from crawlframe.session import session_settings
 from crawlframe.sources import keyed_table
 from crawlframe.sources.tables import SCHEMAS
 
-SQL_FILES = {path.stem: path for path in sorted(Path(crawlframe.__file__).parent.rglob("*.sql"))}
+SQL_FILES = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in sorted((Path(crawlframe.__file__).parent / package).rglob("*.sql"))
+}
 
 
 def at(minutes: float) -> datetime:
