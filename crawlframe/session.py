@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,6 +46,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark frees an action's shuffle files when it ends, not at some later clean-up.
+
+    That suits a series of steps which each store their result: the disks then hold one step's shuffles at a time.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that small outputs don't leave the cluster idle, and return results."""
     with ThreadPoolExecutor(max_workers=8) as pool:

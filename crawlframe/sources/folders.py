@@ -55,6 +55,12 @@ def run_stamp(run_time: datetime | None = None) -> str:
     return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime(STAMP_FORMAT)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme, host and working folder that Spark would assume for it."""
+    files, path = _open(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     files, path = _open(spark, folder)
