@@ -26,8 +26,9 @@ LOOKALIKES = {
 # The signs that are put between the letters of a word.
 SPACERS = " .-_*"
 
-# The costs of the channel, in nats. One step of a pattern, as in "i d i o t" or "sooo", is likelier than a lone one.
-_LOOKALIKE_COST, _PATTERN_COST, _LONE_COST = 3.0, 0.5, 6.0
+# The costs of the channel, in nats. An insertion that is part of a pattern, as in "w o r d" or "sooo", is likelier
+# than a lone one, and a lone space is nearly always meant.
+_LOOKALIKE_COST, _PATTERN_COST, _LONE_COST, _LONE_SPACE_COST = 3.0, 0.5, 6.0, 10.0
 
 # The model's alphabet: space, the letters a to z, and five classes. Naming one member of a class has a cost too.
 _SPACE, _OTHER_LETTER, _DIGIT, _STOP, _MARK = 0, 27, 28, 29, 30
@@ -83,7 +84,8 @@ class Deobfuscator:
         costs = np.where(readings > 0, np.float32(_LOOKALIKE_COST), np.float32(np.inf))
         costs[:, _AS_WRITTEN] = self.member_costs[symbols[places]]
         droppable = np.flatnonzero((may_drop & doubtful)[places])
-        costs[droppable, _DROPPED] = np.where(in_pattern[places[droppable]], _PATTERN_COST, _LONE_COST)
+        lone_costs = np.where(symbols[places[droppable]] == _SPACE, _LONE_SPACE_COST, _LONE_COST)
+        costs[droppable, _DROPPED] = np.where(in_pattern[places[droppable]], _PATTERN_COST, lone_costs)
 
         states = sum(symbols[starts - back].astype(np.int64) << _BITS * (back - 1) for back in range(1, _CONTEXT + 1))
         choices = _viterbi(self.log_chances, states, lengths, self.symbols.take(readings, mode="clip"), costs)

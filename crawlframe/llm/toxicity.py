@@ -21,7 +21,7 @@ from crawlframe.operators.ordering import first_rows, top_per_group
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 
 SAMPLE_ROWS = 30_000
-TRAINING = Ftrl(alpha=0.3, beta=1.0, l1=0.1, l2=0.1, epochs=4)
+TRAINING = Ftrl(alpha=1.0, beta=0.2, l1=0.02, l2=0.05, epochs=4)
 
 _STEM_BYTES = (4, 6, 8)
 _CUE_BITS = 21
