@@ -100,9 +100,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return (
         parts.groupBy(*_TEXT)
         .agg(
-            F.max("n_tokens").alias("n_tokens"),
+            per_copy("n_tokens").cast("long").alias("n_tokens"),
             per_copy("n_known").cast("long").alias("n_known"),
-            (per_copy("add_one") - F.max("n_tokens") * all_words).alias("base_score"),
+            (per_copy("add_one") - per_copy("n_tokens") * all_words).alias("base_score"),
             (per_copy("within_class") - per_copy("cost") * COST_UNIT).alias("score"),
         )
         .drop("text_hash")
