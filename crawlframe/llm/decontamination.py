@@ -100,7 +100,7 @@ class _BenchmarkBlock:
 
     def __init__(self, items: pa.Table, window: int):
         words = Words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        self.item_ids = items["item_id"].combine_chunks()
+        self.item_ids, self.window = items["item_id"].combine_chunks(), window
         self.vocabulary = words.spellings().unique()
         self.offsets, self.tokens = self._tokens(words)
         self.items = owners_of(self.offsets).astype(np.int32)
@@ -165,10 +165,11 @@ class _BenchmarkBlock:
                 windows.append(np.unique(found[:, whole], axis=1))
 
         starts, counts, widths, items = np.concatenate(windows, axis=1)
-        slots = ranges(starts, counts)
+        slots, widths, items = ranges(starts, counts), np.repeat(widths, counts), np.repeat(items, counts)
         lengths = np.cumsum(steps)[slots]
         innermost = np.searchsorted(np.concatenate(range_keys), lengths * size + slots, "right") - 1
-        sources = np.concatenate(range_sources)[innermost]
-        order = np.argsort(suffixes[slots])
-        columns = suffixes[slots], np.repeat(widths, counts), np.repeat(items, counts), lengths, sources
-        return tuple(column[order] for column in columns)
+        # A match of less than a full window only counts where it is all of an item.
+        sources = np.where(lengths < self.window, self.offsets[items], np.concatenate(range_sources)[innermost])
+        lengths = np.where(lengths < self.window, widths, lengths)
+        order = np.lexsort((sources, -lengths, suffixes[slots]))
+        return tuple(column[order] for column in (suffixes[slots], widths, items, lengths, sources))
