@@ -82,8 +82,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for reservation in ("", RESERVATION[1])
     ]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({*NOTICE_NAMES, *dict(whole)})]
-    notices = table([(name, alias) for name, aliases in NOTICE_NAMES.items() for alias in (name, *aliases)])
-    for words in (("", "the", "a"), NOTICE_VERBS, NOTICE_SUBJECTS):
+    names = [(name, alias) for name, aliases in NOTICE_NAMES.items() for alias in (name, *aliases)]
+    notices = table(names + [(name, f"a {alias}") for name, alias in names if name.startswith("CC")])
+    for words in (("", "the"), NOTICE_VERBS, NOTICE_SUBJECTS):
         longer = [F.concat_ws(" ", F.lit(word), "text") for word in words]
         notices = notices.select("license_id", F.explode(F.array(*longer)).alias("text"))
     return table([*titled, *tags, RESERVATION]).union(notices)
