@@ -62,7 +62,7 @@ RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]+-----)?"),
     SecretRule("prefixed_token", r"(?:gh[pousr]_|xox[abprs]-|[sr]k_live_)[A-Za-z0-9-]{20,}"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 4),
+    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]++)(?=@)", 1, 4),
 )
 
 
