@@ -97,6 +97,9 @@ class PieceModel:
             texts.append(text.removeprefix(self.prefix) if first_kind == _NORMAL else text)
         return pa.array(texts, pa.string())
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_prefix_table"}
+
     @cached_property
     def _prefix_table(self) -> "PrefixTable":
         return PrefixTable(self)
