@@ -1,7 +1,7 @@
-"""One whole row per key, chosen by an explicit order.
+"""One whole row per key.
 
-Both operators are aggregates, so every task reduces its own rows before the shuffle and a hot key costs one row per
-task. They also work on streams. Null keys equal each other.
+These operators are aggregates, so every task reduces its own rows before the shuffle and a hot key costs one row per
+task. Null keys equal each other.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.operators.joins import mark_possible
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes first by ``order`` for each key."""
@@ -20,6 +22,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _keep(rows, keys, order, F.max_by)
 
 
+def drop_redelivered(log: DataFrame, key: str) -> DataFrame:
+    """A stored log without the copies of rows that came more than once under one ``key``.
+
+    Those keys are found from their column alone. Only rows that may have one of them are shuffled.
+    """
+    marked = mark_possible(log, log.groupBy(key).count().where(F.col("count") > 1), key, "_may_repeat")
+    repeated = marked.where("_may_repeat").dropDuplicates([key])
+    return marked.where("NOT _may_repeat").union(repeated).drop("_may_repeat")
+
+
 def _keep(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

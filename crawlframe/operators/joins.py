@@ -1,6 +1,7 @@
 """Joins that keep a hot key from landing in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ CELL_ROWS = 1000
 # A table of a few numeric columns takes some tens of megabytes at this many rows.
 BROADCAST_ROWS = 1_000_000
 
+# With so many keys in each 64-bit block, a Bloom filter still rules out five in six of all other keys.
+_KEYS_PER_BLOCK = 16
+
 
 def is_small(most_rows: int) -> bool:
     """Whether a table of a few numeric columns may be broadcast, given a counted bound on its rows."""
@@ -35,6 +39,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def mark_possible(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: true if a row's ``key`` is among those of ``wanted``, and mostly false if not. No row is shuffled.
+
+    The test is a Bloom filter of at most ``BROADCAST_ROWS`` 64-bit blocks, however many keys are wanted.
+    """
+    block = F.pmod(F.xxhash64(key), F.lit(max(BROADCAST_ROWS, 1)))
+    # A shift of a 64-bit number only heeds the last six bits of the distance.
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.hash(key), 6 * n)) for n in range(4))
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
+    return tested.withColumn(name, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)).drop("_block", "_bits")
+
+
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All the rows whose ``key`` is among those of ``wanted``, and few others, to spare costly work on the rest.
+
+    A Bloom filter thins out the rows where they are read. If it is too full to do that well, an exact join follows.
+    """
+    possible = mark_possible(rows, wanted, key, "_possible").where("_possible").drop("_possible")
+    if is_small(-(-wanted.count() // _KEYS_PER_BLOCK)):
+        return possible
+    return lookup(possible, wanted.select(key).distinct(), [key], "left_semi")
+
+
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Inner join on a key that both sides may hold many times.
 
