@@ -40,3 +40,23 @@ def json_type(value: Column | str) -> Column:
     # The first three letters of a variant's SQL type tell its JSON type; numbers are BIGINT, DECIMAL or DOUBLE.
     types = "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null,ARR:array,OBJ:object"
     return F.try_element_at(F.str_to_map(F.lit(types)), F.substring(F.schema_of_variant(value), 1, 3))
+
+
+def describe(value: Column) -> Column:
+    """A value's ``json_type``, its ``text``, and for an array or object its number of ``items``.
+
+    The text of a string is the string itself, that of null is null, and that of any other value is its JSON.
+    """
+
+    def described(kind: Column) -> Column:
+        items = F.when(kind == "array", F.size(as_array(value))).when(kind == "object", F.size(as_object(value)))
+        return F.struct(kind.alias("json_type"), value.cast("string").alias("text"), items.alias("items"))
+
+    return F.transform(F.array(json_type(value)), described)[0]
+
+
+def may_change_when_parsed(text: Column) -> Column:
+    """Whether a JSON text may hold a value that a variant can't: an exponent, over 38 digits, half a surrogate pair."""
+    high, low = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
+    lone_surrogate = text.contains("\\u") & text.rlike(rf"{high}(?!{low})|{low}(?<![^\\]{high}{low})")
+    return lone_surrogate | text.rlike(r"\d(?:[eE][+-]?\d++\s*+[,\]}]|[\d.]{38})")

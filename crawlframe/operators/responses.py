@@ -1,39 +1,63 @@
-"""Stored API responses: telling usable ones from the rest, and flattening records whose fields aren't known."""
+"""Stored API responses: telling usable ones from the rest, and flattening records whose fields aren't known.
 
+Bodies are parsed in the JVM. Its parser has limits on depth and length, and rounds some numbers, so the bodies that it
+refuses or might alter are read by an exact parser in Python instead. No other body leaves the JVM.
+"""
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from crawlframe.functions.json import allow_repeated_keys, as_array, as_object, json_type, parse_whole_json
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from crawlframe.functions import exact_json
+from crawlframe.functions.exact_json import Document
+from crawlframe.functions.json import (
+    allow_repeated_keys,
+    as_array,
+    as_object,
+    describe,
+    may_change_when_parsed,
+    parse_whole_json,
+)
 from crawlframe.functions.text import is_filled
-from crawlframe.operators.statistics import commonest_values
 
 # The top-level key under which the search API lists its results.
 RECORDS_KEY = "apps"
 
-# A wide table has a column for at most this many keys; rarer ones share the column OTHER_FIELDS.
-MAX_COLUMNS = 1000
-OTHER_FIELDS = "_other_fields"
+_EXACT_READING = (
+    "reason string, elements array<struct<record: string, "
+    "fields: map<string, struct<json_type: string, text: string, items: int>>>>"
+)
+
+# The parser travels with the function, so executors don't need the library installed.
+cloudpickle.register_pickle_by_value(exact_json)
 
 
 def triage(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
-    """Add ``elements``, the array under the top-level ``key`` of ``body``, and the ``reason`` to set a response aside.
+    """Add the ``reason`` to set a response aside, and for ``records`` the array under the top-level ``key`` of ``body``.
 
     The reason is ``empty``, ``invalid_json``, ``not_object`` or ``missing_key``. It is null for a response that has
-    the key, whatever its value; ``elements`` is null unless that is an array.
+    the key, whatever its value. The array is in ``elements`` or in ``exact_elements``, according to who parsed it.
     """
     allow_repeated_keys(responses.sparkSession)
-    document, members = F.col("_document"), F.col("_members")
+    body, document, members = F.col("body"), F.col("_document"), F.col("_members")
     reason = (
-        F.when(~is_filled("body"), "empty")
-        .when(document.isNull(), "invalid_json")
+        F.when(~is_filled(body), "empty")
+        .when(document.isNull(), F.col("_exact.reason"))
         .when(members.isNull(), "not_object")
         .when(~F.map_contains_key(members, key), "missing_key")
     )
+    elements = as_array(F.try_element_at(members, F.lit(key)))
+    # Exploding a single value keeps the optimizer from parsing the body again for the Python function's argument.
+    parsed = F.explode(F.array(F.when(~may_change_when_parsed(body), parse_whole_json(body))))
     return (
-        responses.withColumn("_document", parse_whole_json("body"))
+        responses.withColumn("_document", parsed)
+        .withColumn("_exact", _read_exactly(F.when(document.isNull(), body), key))
         .withColumn("_members", as_object(document))
-        .withColumns({"reason": reason, "elements": as_array(F.try_element_at(members, F.lit(key)))})
-        .drop("_document", "_members")
+        .withColumns({"reason": reason, "elements": elements, "exact_elements": F.col("_exact.elements")})
+        .drop("_document", "_exact", "_members")
     )
 
 
@@ -42,60 +66,96 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
+def without_accepted_bodies(triaged: DataFrame) -> DataFrame:
+    """The responses with only what ``records`` and ``rejects`` need of them, for a job that stores them to do both."""
+    return triaged.withColumn("body", F.when(is_rejected(), F.col("body")))
+
+
 def rejects(triaged: DataFrame) -> DataFrame:
     """The responses that were set aside, with the reason and the unchanged body."""
     return triaged.where(is_rejected()).select("response_id", "search_term", "reason", "body")
 
 
 def records(triaged: DataFrame) -> DataFrame:
-    """One row per element that is an object: ``pos``, from 1 among all elements, and ``fields``, a map of variants."""
-    elements = triaged.select("response_id", "received_at", F.posexplode_outer("elements").alias("index", "element"))
-    objects = elements.select(
-        "response_id", "received_at", (F.col("index") + 1).alias("pos"), as_object("element").alias("fields")
+    """One row per element that is an object, with its ``pos``, from 1 among all elements.
+
+    ``record`` is JSON text of the same value, and ``fields`` maps each key to what ``describe`` says of its value.
+    """
+    either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("elements", "exact_elements")))
+    elements = triaged.select("response_id", "received_at", F.posexplode_outer(either).alias("index", "element"))
+    members, exact = F.col("members"), F.col("element.exact_elements")
+    return (
+        elements.withColumn("members", F.explode(F.array(as_object("element.elements"))))
+        .where(members.isNotNull() | exact.isNotNull())
+        .select(
+            "response_id",
+            "received_at",
+            (F.col("index") + 1).alias("pos"),
+            F.coalesce(F.to_json(members), exact["record"]).alias("record"),
+            F.coalesce(F.transform_values(members, lambda _, value: describe(value)), exact["fields"]).alias("fields"),
+        )
     )
-    return objects.where(F.col("fields").isNotNull())
 
 
 def record_texts(record_rows: DataFrame) -> DataFrame:
-    """``records`` with the ``title``, if it is a string, the ``field_count`` and the whole ``record`` as JSON text."""
+    """``records`` with the ``title``, if it is a string, and the ``field_count`` in place of the fields."""
     title = F.try_element_at("fields", F.lit("title"))
-    return record_rows.withColumns(
-        {
-            "title": F.when(json_type(title) == "string", title.cast("string")),
-            "field_count": F.size("fields"),
-            "record": F.to_json("fields"),
-        }
-    ).drop("fields")
+    return record_rows.select(
+        *record_rows.drop("record", "fields").columns,
+        F.when(title["json_type"] == "string", title["text"]).alias("title"),
+        F.size("fields").alias("field_count"),
+        "record",
+    )
 
 
 def field_values(record_rows: DataFrame) -> DataFrame:
     """One row per record and ``field``, with its ``json_type`` and the value in the column that suits the type."""
-    value, kind = F.col("value"), F.col("json_type")
-    items = F.when(kind == "array", F.size(as_array(value))).when(kind == "object", F.size(as_object(value)))
-    fields = record_rows.select("response_id", "received_at", "pos", F.explode("fields").alias("field", "value"))
-    return (
-        fields.withColumn("json_type", json_type(value))
-        .withColumns(
-            {
-                "text_value": F.when(kind.isin("string", "boolean"), value.cast("string")),
-                "number_value": F.when(kind == "number", value.cast("double")),
-                "items": items,
-            }
-        )
-        .drop("value")
-    )
-
-
-def wide_table(texts: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """The JSON objects in the column ``record`` with one text column per key, commonest first.
-
-    Strings appear as they are and other values as JSON. Keys beyond ``max_columns`` aren't lost: they go, as one JSON
-    object, into a last column. Column names may differ only in case, so address the columns by position.
+    kind, text = F.col("value.json_type"), F.col("value.text")
+    fields = record_rows.select("response_id", "received_at", "pos", F.explode_outer("fields").alias("field", "value"))
+    typed = {
+        "json_type": kind,
+        "text_value": F.when(kind.isin("string", "boolean"), text),
+        "number_value": F.when(kind == "number", text.cast("double")),
+        "items": F.col("value.items"),
+    }
+    return fields.where(F.col("field").isNotNull()).withColumns(typed).drop("value")
+
+
+def wide_table(record_rows: DataFrame) -> DataFrame:
+    """``records`` with one text column for every key that any of them has, commonest first. They are read twice.
+
+    The keys are collected, since they are the table's header. Column names may differ only in case, so address the
+    columns by position.
     """
-    maps = texts.select(as_object(F.parse_json("record")).alias("fields"))
-    found = commonest_values(maps.select(F.explode(F.map_keys("fields")).alias("key")), "key", max_columns + 1)
-    keys = found[:max_columns]
-    columns = [F.try_element_at("fields", F.lit(key)).cast("string").alias(key) for key in keys]
-    if len(found) > max_columns or not found:
-        columns.append(F.to_json(F.map_filter("fields", lambda key, _: ~key.isin(keys))).alias(OTHER_FIELDS))
-    return maps.select(*columns)
+    counts = record_rows.select(F.explode(F.map_keys("fields")).alias("key")).groupBy("key").count()
+    keys = [key for key, _ in sorted(counts.collect(), key=lambda row: (-row["count"], row["key"]))]
+    return record_rows.select(*(F.try_element_at("fields", F.lit(key))["text"].alias(key) for key in keys))
+
+
+def _read_exactly(body: Column, key: str) -> Column:
+    """The ``reason`` to set a body aside, or else its ``elements``, of which those that are no objects are null."""
+    data_type = StructType.fromDDL(_EXACT_READING)
+    arrow_type = to_arrow_type(data_type)
+
+    def read(text: str) -> tuple[str | None, list]:
+        try:
+            document = Document(text)
+        except ValueError:
+            return "invalid_json", []
+        members = document.fields(document.root)
+        if members is None or key not in members:
+            return "not_object" if members is None else "missing_key", []
+
+        def record(element: object) -> tuple | None:
+            if (fields := document.fields(element)) is None:
+                return None
+            return document.source(element), [(name, document.describe(value)) for name, value in fields.items()]
+
+        return None, list(map(record, document.elements(members[key])))
+
+    @F.arrow_udf(data_type)
+    def read_bodies(bodies: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else read(text) for text in bodies.to_pylist()], arrow_type)
+
+    # The mark keeps the optimizer from copying the call into filters on its result.
+    return read_bodies.asNondeterministic()(F.make_valid_utf8(body))

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.json import json_type
 from crawlframe.operators import responses
-from crawlframe.operators.dedup import keep_first
+from crawlframe.operators.dedup import drop_redelivered, keep_first
 from crawlframe.operators.responses import RECORDS_KEY
 from crawlframe.reporting import report
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 from crawlframe.sources.files import write_csv, write_json, write_lines
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import read_table
@@ -26,15 +25,17 @@ def api_ingest(
     that lack the list go to ``rejects`` unchanged.
     """
     output = output_folder(spark, output_dir, "api_ingest")
-    records = checkpoint(responses.record_texts(_records(spark, data_dir, key)))
+    triaged = checkpoint(responses.without_accepted_bodies(_triaged(spark, data_dir, key)))
+    records = checkpoint(responses.records(triaged))
     saved, rejected, _ = run_together(
         spark,
         lambda: write_lines(records.select("record"), output, "records_json"),
-        lambda: write_json(_rejects(spark, data_dir, key), output, "rejects"),
+        lambda: write_json(responses.rejects(triaged), output, "rejects"),
         lambda: write_csv(responses.wide_table(records), output, "records_csv"),
     )
+    release(triaged)
     report(f"{saved} records saved; {rejected} responses set aside.")
-    return keep_first(records, ["title"], _RECORD_ORDER).drop("received_at")
+    return keep_first(responses.record_texts(records), ["title"], _RECORD_ORDER).drop("received_at")
 
 
 def api_records(spark: SparkSession, data_dir: str, *, key: str = RECORDS_KEY) -> DataFrame:
@@ -46,14 +47,16 @@ def api_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY
 ) -> DataFrame:
     """The responses that lack the list of records, unchanged and with the reason; also saved as JSON."""
-    rejects = checkpoint(_rejects(spark, data_dir, key))
+    triaged = responses.triage(read_table(spark, data_dir, "api_responses"), key)
+    # Repeats are dropped last here, so that only the few rejected bodies are shuffled.
+    rejects = checkpoint(responses.rejects(triaged).distinct())
     write_json(rejects, output_folder(spark, output_dir, "api_rejects"), "rejects")
     return rejects
 
 
 def api_field_profile(spark: SparkSession, data_dir: str, *, key: str = RECORDS_KEY) -> DataFrame:
     """Which keys the records have: with which JSON types, in what share of the records, and from when to when."""
-    keys = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
+    keys = F.map_entries(F.transform_values("fields", lambda _, value: value["json_type"]))
     # A null entry for each record, empty ones included, lets the same pass count the records.
     entries = _records(spark, data_dir, key).select("received_at", F.inline(F.concat(keys, F.array(F.lit(None)))))
     counts = entries.groupBy(F.col("key").alias("field"), F.col("value").alias("json_type")).agg(
@@ -65,11 +68,9 @@ def api_field_profile(spark: SparkSession, data_dir: str, *, key: str = RECORDS_
     return profile.select("field", "json_type", "records", share.alias("share"), "first_seen", "last_seen")
 
 
-def _records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    distinct = read_table(spark, data_dir, "api_responses").dropDuplicates(["response_id"])
-    return responses.records(responses.triage(distinct, key))
+def _triaged(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return responses.triage(drop_redelivered(read_table(spark, data_dir, "api_responses"), "response_id"), key)
 
 
-def _rejects(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    """Repeats are dropped last here, so that only the few rejected bodies are shuffled."""
-    return responses.rejects(responses.triage(read_table(spark, data_dir, "api_responses"), key)).distinct()
+def _records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return responses.records(_triaged(spark, data_dir, key))

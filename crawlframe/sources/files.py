@@ -25,7 +25,12 @@ _CSV_DIALECT = {
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> int:
-    """Write CSV with a header, even if there are no rows. Null and ``''`` both become an empty field."""
+    """Write CSV with a header, even if there are no rows. Null and ``''`` both become an empty field.
+
+    A table without columns gives an empty file.
+    """
+    if not rows.columns:
+        return write_lines(rows.select(F.lit("")).limit(0), output_dir, name)
     return _export(rows, output_dir, name, "csv", {**_CSV_DIALECT, "emptyValue": ""})
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import responses
+from crawlframe.operators.dedup import drop_redelivered
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, release
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import stream_table
@@ -29,8 +30,8 @@ class ResponseStore:
 
     def add(self, batch: DataFrame, key: str) -> None:
         """Route a batch of responses, parsing each body once."""
-        triaged = responses.triage(batch.dropDuplicates(["response_id"]), key)
-        triaged = checkpoint(triaged.withColumn("body", F.when(responses.is_rejected(), F.col("body"))))
+        triaged = responses.triage(drop_redelivered(batch, "response_id"), key)
+        triaged = checkpoint(responses.without_accepted_bodies(triaged))
         run_together(
             batch.sparkSession,
             lambda: self.records.upsert(responses.record_texts(responses.records(triaged))),
@@ -38,6 +39,7 @@ class ResponseStore:
         )
         # Written last, so that a response never shows as accepted before its records are there.
         self.accepted.upsert(triaged.where(~responses.is_rejected()))
+        release(triaged)
 
     def account(self) -> DataFrame:
         """Every stored response's ``outcome`` and its number of stored ``records``."""
