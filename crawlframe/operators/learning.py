@@ -1,28 +1,16 @@
-"""Models that fill gaps in scraped records: a text classifier, k-means, and a price regression."""
+"""Models that fill gaps in scraped records: labels from words, k-means, and a price regression."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.operators.classifier import WordClassifier
 from crawlframe.reporting import report
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
-from crawlframe.sources.folders import require_replaceable
-
-# A classifier goes to every executor and has a weight per label and word, so its vocabulary is sized to this many.
-MAX_WEIGHTS = 10_000_000
-MAX_WORDS = 2**18
-MAX_LABELS = 10_000
-
-# Every text gets this word, which no real word equals, so that a text without words is still scored.
-_ALWAYS = " "
 
 _CLUSTERING_ATTEMPTS = 5
 
@@ -38,59 +26,6 @@ def report_held_out(rows: DataFrame, is_right: Column, measure: str) -> None:
     report(f"{measure}: {right / count:.1%} of {count} held out." if count else f"{measure}: nothing was held out.")
 
 
-@dataclass(frozen=True)
-class WordClassifier:
-    """Naive Bayes over a column ``words``. Without a ``model`` it had nothing to learn from and suggests nothing.
-
-    It is the complement form (Rennie et al., 2003), which holds up when most labels have few examples.
-    """
-
-    model: PipelineModel | None
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "WordClassifier":
-        """Learn from rows of ``words`` and ``label``. A text with several labels has a row for each."""
-        labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"More than {MAX_LABELS} different labels: the column doesn't hold classes.")
-        if not labels:
-            return cls(None)
-        stages = [
-            StringIndexerModel.from_labels(labels, inputCol="label", outputCol="_class"),
-            CountVectorizer(
-                inputCol="words", outputCol="_counts", binary=True, vocabSize=min(MAX_WORDS, MAX_WEIGHTS // len(labels))
-            ),
-            NaiveBayes(featuresCol="_counts", labelCol="_class", rawPredictionCol="_scores", modelType="complement"),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples.select(_all_words(), "label")))
-
-    def saved_and_reloaded(self, output_dir: str) -> "WordClassifier":
-        """Save the model as the folder ``model``, replacing an earlier one, and return it as read back."""
-        if self.model is None:
-            return self
-        require_replaceable(SparkSession.active(), f"{output_dir}/model", ("metadata", "stages"))
-        self.model.write().overwrite().save(f"{output_dir}/model")
-        return WordClassifier.load(output_dir)
-
-    @classmethod
-    def load(cls, output_dir: str) -> "WordClassifier":
-        """The classifier that was saved to a folder."""
-        return cls(PipelineModel.load(f"{output_dir}/model"))
-
-    def suggest(self, texts: DataFrame, count: int) -> DataFrame:
-        """Replace ``words`` by ``suggested``, the ``count`` likeliest labels, best first. Needs no shuffle."""
-        kept = [name for name in texts.columns if name != "words"]
-        if self.model is None:
-            return texts.select(*kept, F.array().cast("array<string>").alias("suggested"))
-        indexer, *scoring = self.model.stages
-        scored = PipelineModel(scoring).transform(texts.select(*kept, _all_words()))
-        classes = F.lit(list(indexer.labelsArray[0]))
-        if count == 1:
-            return scored.select(*kept, F.array(F.get(classes, F.col("prediction").cast("int"))).alias("suggested"))
-        ranking = F.sort_array(F.arrays_zip(vector_to_array("_scores").alias("score"), classes.alias("label")), False)
-        return scored.select(*kept, F.slice(ranking, 1, count)["label"].alias("suggested"))
-
-
 def predict_labels(texts: DataFrame, output_dir: str) -> DataFrame:
     """Replace ``words`` by the ``predicted`` label, learnt from the rows that have a ``label`` and aren't ``held_out``.
 
@@ -102,10 +37,6 @@ def predict_labels(texts: DataFrame, output_dir: str) -> DataFrame:
     return predictions
 
 
-def _all_words() -> Column:
-    return F.array_append("words", _ALWAYS).alias("words")
-
-
 def cluster_vectors(rows: DataFrame, clusters: int) -> tuple[DataFrame, DataFrame]:
     """K-means over the array column ``vector``, which is read twice.
 
@@ -124,8 +55,11 @@ def cluster_vectors(rows: DataFrame, clusters: int) -> tuple[DataFrame, DataFram
         # A cluster can run empty on the way. Another seed and a longer search for starting points mend that.
         for attempt in range(_CLUSTERING_ATTEMPTS):
             model = kmeans.setParams(seed=attempt, initSteps=2 + 2 * attempt, tol=1e-3).fit(points)
-            if sum(size > 0 for size in model.summary.clusterSizes) == min(clusters, distinct):
+            filled = sum(size > 0 for size in model.summary.clusterSizes)
+            if filled == min(clusters, distinct):
                 break
+        else:
+            report(f"Only {filled} of {clusters} clusters have members, after {_CLUSTERING_ATTEMPTS} attempts.")
         assigned = model.transform(assigned)
     centre = vector_to_array(Summarizer.mean(F.col("_point"))).alias("centre")
     centres = checkpoint(assigned.groupBy("cluster").agg(centre))

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import is_filled, words
-from crawlframe.operators.learning import (
-    WordClassifier,
-    cluster_vectors,
-    euclidean_length,
-    is_held_out,
-    report_held_out,
-)
+from crawlframe.operators.classifier import WordClassifier
+from crawlframe.operators.learning import cluster_vectors, euclidean_length, is_held_out, report_held_out
 from crawlframe.operators.statistics import commonest_values
 from crawlframe.operators.tags import named_tags, quote_tags
 from crawlframe.sources.checkpoints import checkpoint

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from crawlframe.operators.learning import WordClassifier, cluster_vectors
+from crawlframe.operators.classifier import WordClassifier
+from crawlframe.operators.learning import cluster_vectors
 from crawlframe.plans import jobs, prices, quotes
 from tests.support import assert_same_rows, at, load, write_part, write_tables
 
@@ -149,6 +150,21 @@ def test_a_saved_classifier_scores_new_texts(spark, tmp_path):
     assert_same_rows(suggestions, [(1, ["food", "sea"]), (2, ["sea", "food"])])
 
 
+def test_thirteen_thousand_categories_are_learnt_from_their_rare_words(spark, tmp_path):
+    listings = [(n, 1, "s", at(0), f"book a{n} b{n}", 1.0, 1, 1, f"category {n}", "u") for n in range(13_000)]
+    rows = prices.category_from_title(spark, write_tables(tmp_path, book_listings=listings)).collect()
+    check_predictions(rows)
+    assert len(rows) == 13_000 and share(row.predicted == row.label for row in rows if not row.held_out) > 0.999
+
+
+def test_scoring_labels_in_blocks_changes_nothing(spark):
+    rows = [(n, [f"w{n % 7}", f"v{n % 11}", f"u{n % 3}"], f"label {n % 9}") for n in range(60)]
+    texts = spark.createDataFrame(rows, "id int, words array<string>, label string")
+    in_blocks = WordClassifier.fit(texts, counts_per_block=50)
+    assert in_blocks.counts.select("block").distinct().count() == 3
+    assert_same_rows(in_blocks.suggest(texts, 4), WordClassifier.fit(texts).suggest(texts, 4).collect())
+
+
 def text_tags(data_dir):
     """The least id and the tags of each text, and the hundred commonest tags."""
     texts = {}
