@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.batches import in_batches
-from crawlframe.operators.dedup import keep_last
 from crawlframe.operators.pages import is_error, is_ok, url_statuses
 from crawlframe.reporting import report, require_none
 from crawlframe.sources.checkpoints import checkpoint
@@ -47,9 +46,7 @@ def page_store(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def merge_fetches(store: KeyedTable, fetches: DataFrame) -> None:
     """Store the fetches that are later than their url's stored one. The stored HTML is neither read nor rewritten."""
-    stored = store.read(FETCH_ORDER).select("url", F.struct(*FETCH_ORDER).alias("stored"))
-    candidates = keep_last(fetches, ["url"], FETCH_ORDER).join(stored, "url", "left")
-    store.upsert(candidates.where(F.col("stored").isNull() | (F.struct(*FETCH_ORDER) > F.col("stored"))))
+    store.merge(fetches, FETCH_ORDER, keep_latest=True)
 
 
 def page_store_upsert(

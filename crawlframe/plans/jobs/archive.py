@@ -45,7 +45,8 @@ class JobRegister:
                 F.min(F.struct(*POSTING_ORDER, *_FIRST_POSTING)).alias("first"),
             )
         )
-        stored = self.table.read().select(*JOB_KEY, F.struct("last_seen", "per_run", "first").alias("stored"))
+        known = F.struct("last_seen", "per_run", "first").alias("stored")
+        stored = self.table.read(touched_by=seen).select(*JOB_KEY, known)
         all_runs = F.map_zip_with("per_run", "stored.per_run", lambda _, new, old: F.greatest(new, old))
         merged = {
             "last_seen": F.greatest("last_seen", "stored.last_seen"),

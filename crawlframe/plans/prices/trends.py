@@ -22,6 +22,7 @@ class PriceHistory:
             f"{output_dir}/price_sightings",
             "detail_url string, listing_id bigint, scraped_at timestamp, price double",
             ["detail_url", "listing_id"],
+            divided_by=["detail_url"],
         )
         self.periods = KeyedTable(
             spark,
@@ -34,13 +35,14 @@ class PriceHistory:
     def merge(self, listings: DataFrame) -> None:
         """Add a batch of listings. Merging it again, also after a stop halfway, gives the same history.
 
-        Only the batch's books are worked out anew, and only their periods from the batch's first sighting on are
-        written. More sightings never make fewer periods, so no stored row has to go.
+        Only the parts that hold the batch's books are read, only those books are worked out anew, and only their
+        periods from the batch's first sighting on are written. More sightings never make fewer periods, so no stored
+        row has to go.
         """
         seen = listings.select(*self.sightings.schema.names).dropna()
         self.sightings.upsert(seen.distinct())
         touched = seen.groupBy("detail_url").agg(F.min("scraped_at").alias("since"))
-        periods = price_periods(lookup(self.sightings.read(), touched, ["detail_url"], "left_semi"))
+        periods = price_periods(lookup(self.sightings.read(touched_by=seen), touched, ["detail_url"], "left_semi"))
         unaffected = F.coalesce(F.col("valid_to") < F.col("since"), F.lit(False))
         self.periods.upsert(lookup(periods, touched, ["detail_url"]).where(~unaffected))
 

@@ -55,10 +55,11 @@ def run_stamp(run_time: datetime | None = None) -> str:
     return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime(STAMP_FORMAT)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """A location with the scheme, host and working folder that Spark would assume for it."""
+def full_uri(spark: SparkSession, location: str, encoded: bool = True) -> str:
+    """A location with the scheme, host and working folder that Spark would assume for it, percent-encoded or not."""
     files, path = _open(spark, location)
-    return files.makeQualified(path).toUri().toASCIIString()
+    qualified = files.makeQualified(path)
+    return qualified.toUri().toASCIIString() if encoded else qualified.toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:

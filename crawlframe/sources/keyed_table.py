@@ -1,18 +1,20 @@
-"""Upserts on plain Parquet, for the tables that last from one run to the next."""
+"""Upserts on bucketed Parquet, for the tables that last from one run to the next."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlframe.operators.dedup import keep_last
+from crawlframe.operators.dedup import keep_first, keep_last
 from crawlframe.operators.joins import lookup
-from crawlframe.sources.folders import create_marker, list_folder
+from crawlframe.sources.folders import create_marker, full_uri, list_folder
 
 _VERSION = "_version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class KeyedTable:
@@ -21,48 +23,111 @@ class KeyedTable:
     An upsert writes only its own rows, to a new folder, and then adds a marker under ``commits``. Reading takes each
     key's row from the newest marked folder that has it. A write that stops halfway leaves no marker, so the table
     stays as it was and the write can simply be repeated. After ``compact_after`` upserts the rows are folded into a
-    snapshot, which keeps reads short. Nothing is ever deleted; see ``superseded``.
+    snapshot, which begins a new generation of folders. Nothing is ever deleted; see ``superseded``.
+
+    All folders of a generation are bucketed alike on ``divided_by``, by default the keys, into as many parts as the
+    session had shuffle partitions when it began. So all versions of a key meet in one task and reading shuffles
+    nothing, and a merge reads only the parts that its batch touches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        divided_by: Sequence[str] | None = None,
+        compact_after: int = 32,
     ):
-        self.spark, self.path, self.keys, self.compact_after = spark, path, list(keys), compact_after
+        self.spark, self.path, self.compact_after = spark, path, compact_after
+        self.keys, self.divided_by = list(keys), list(divided_by or keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. With ``columns``, only the keys and those are read."""
+    def read(self, columns: Sequence[str] | None = None, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``columns``, only the keys and those are read.
+
+        With ``touched_by``, only the parts are read in which that table's values of ``divided_by`` would be stored.
+        """
         wanted = [name for name in self.schema.names if columns is None or name in (*self.keys, *columns)]
         live = self._live_commits()
-        stored_schema = StructType(list(self.schema)).add(_VERSION, "integer")
-        rows = self.spark.read.schema(stored_schema).parquet(*map(self._folder, live))
-        if len(live) > 1:
-            rows = keep_last(rows.select(*wanted, _VERSION), self.keys, [_VERSION])
-        return rows.select(*wanted)
+        if not live or (len(live) == 1 and touched_by is None):
+            return self.spark.read.schema(self.schema).parquet(*map(self._folder, live)).select(*wanted)
+        rows = self._scan(live, touched_by).select(*wanted, _VERSION)
+        return (self._newest(rows) if len(live) > 1 else rows).select(*wanted)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing those stored under the same keys. No key may occur twice in ``rows``."""
-        self._commit(rows, _CHANGES)
+        self._commit(rows, self._live_commits())
         if len(self._live_commits()) > self.compact_after:
             self.compact()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of the rows whose keys aren't stored yet. No key may occur twice in ``rows``."""
-        self.upsert(lookup(rows, self.read([]), self.keys, "left_anti"))
+        self.upsert(lookup(rows, self.read([], touched_by=rows), self.keys, "left_anti"))
+
+    def merge(self, rows: DataFrame, order: Sequence[str], keep_latest: bool) -> None:
+        """Keep each key's latest, or else earliest, row by ``order``, of these and the stored one.
+
+        Late and repeated rows do no harm. Of the stored rows, only the keys and the order are read.
+        """
+        best = (keep_last if keep_latest else keep_first)(rows, self.keys, order)
+        if self._live_commits():
+            stored = self.read(order, touched_by=rows).select(*self.keys, F.struct(*order).alias("_stored"))
+            new, old = F.struct(*order), F.col("_stored")
+            best = lookup(best, stored, self.keys).where(old.isNull() | (new > old if keep_latest else new < old))
+        self.upsert(best)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one snapshot, which reads without a shuffle."""
-        self._commit(self.read(), _SNAPSHOT)
+        """Rewrite the current rows as one snapshot."""
+        self._commit(self.read(), [])
 
     def superseded(self) -> list[str]:
         """The folders that the latest snapshot has replaced. They may be removed once nothing is reading them."""
         live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if commit < live[0]]
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        version = len(self._commits()) + 1
-        commit = f"{version:09d}-{uuid.uuid4().hex}-{kind}"
-        rows.to(self.schema).withColumn(_VERSION, F.lit(version)).write.parquet(self._folder(commit))
+    def _scan(self, live: list[str], touched_by: DataFrame | None) -> DataFrame:
+        """All versions of the rows. Spark applies filters on a file's path and name when it lists the files."""
+        generation, _, parts, _ = live[0].split("-")
+        stored_schema = StructType(list(self.schema)).add(_VERSION, "integer")
+        folder = full_uri(self.spark, f"{self.path}/data/{generation}", encoded=False)
+        with _passing_table(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({stored_schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY (`{'`, `'.join(self.divided_by)}`) INTO {parts} BUCKETS "
+                "OPTIONS (recursiveFileLookup 'true') LOCATION {folder}",
+                folder=folder,
+            )
+            rows = self.spark.table(name).where(F.col("_metadata.file_path").rlike("|".join(live)))
+        if touched_by is None:
+            return rows
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.divided_by)
+        touched = [part for (part,) in touched_by.select(F.pmod(F.hash(*typed), F.lit(int(parts)))).distinct().collect()]
+        return rows.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(touched))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Replaced rows are found from keys and versions alone, so the other columns are neither sorted nor held."""
+        versions = rows.groupBy(*self.keys).agg(F.min(_VERSION).alias("_oldest"), F.max(_VERSION).alias("_newest"))
+        replaced = versions.where("_oldest < _newest").withColumnsRenamed({key: f"_of_{key}" for key in self.keys})
+        # Only plain equality on the bucket columns lets a join use the buckets. Rows with a null there go another way.
+        same_part = [F.col(name) == F.col(f"_of_{name}") for name in self.divided_by]
+        same_key = F.struct(*self.keys) == F.struct(*(F.col(f"_of_{key}").alias(key) for key in self.keys))
+        is_older = F.when(same_key, F.col(_VERSION) < F.col("_newest"))
+        has_null = reduce(or_, map(F.isnull, self.divided_by))
+        kept = rows.where(~has_null).join(replaced.hint("shuffle_hash"), [*same_part, is_older], "left_anti")
+        return kept.union(keep_last(rows.where(has_null), self.keys, [_VERSION]))
+
+    def _commit(self, rows: DataFrame, builds_on: list[str]) -> None:
+        """A commit is named after its generation, its version, its number of parts, and at random."""
+        version = f"{len(self._commits()) + 1:09d}"
+        generation, parts = version, self.spark.conf.get("spark.sql.shuffle.partitions")
+        if builds_on:
+            generation, _, parts, _ = builds_on[0].split("-")
+        commit = f"{generation}-{version}-{parts}-{uuid.uuid4().hex}"
+        stored = rows.to(self.schema).withColumn(_VERSION, F.lit(int(version))).repartition(int(parts), *self.divided_by)
+        folder = full_uri(self.spark, self._folder(commit), encoded=False)
+        with _passing_table(rows.sparkSession) as name:
+            stored.write.bucketBy(int(parts), self.divided_by).saveAsTable(name, "parquet", path=folder)
         create_marker(self.spark, f"{self.path}/commits/{commit}")
 
     def _commits(self) -> list[str]:
@@ -70,8 +135,17 @@ class KeyedTable:
 
     def _live_commits(self) -> list[str]:
         commits = self._commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        return [commit for commit in commits if commit.partition("-")[0] == commits[-1].partition("-")[0]]
 
     def _folder(self, commit: str) -> str:
-        return f"{self.path}/data/{commit}"
+        return f"{self.path}/data/{commit.partition('-')[0]}/{commit}"
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows of buckets only through its catalogue. Its files outlast it."""
+    name = f"crawlframe_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.times import utc_hour
+from crawlframe.functions.times import utc_date, utc_hour
 from crawlframe.operators import shop_pages
 from crawlframe.operators.joins import grid_join
 from crawlframe.operators.pages import is_ok, with_fields
-from crawlframe.sources.checkpoints import checkpoint_measuring
+from crawlframe.sources.checkpoints import checkpoint_measuring, release
+from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import spread, stream_table
-from crawlframe.streaming.runner import append_to_table, drop_redeliveries, for_each_batch, upsert_into_table
+from crawlframe.streaming.runner import for_each_batch, keep_summarised
 
 _TOO_MANY_REQUESTS = 429
 
@@ -21,12 +22,11 @@ _HOUR = 3_600_000_000
 
 def stream_product_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the product cards of every successful fetch to the table ``product_cards``."""
-    pages = with_fields(_successful(stream_table(spark, data_dir, "shop_pages")), shop_pages.CARDS)
+    output, fetches = output_folder(spark, output_dir, "stream_product_cards"), stream_table(spark, data_dir, "shop_pages")
+    cards = DailyLog(spark, f"{output}/product_cards", _cards(fetches).schema, ["fetch_id", "pos"], "fetch_day")
     # Repeated fetches are dropped after parsing, so that cards are shuffled in place of pages.
-    cards = shop_pages.product_cards(drop_redeliveries(pages.where(F.size("cards") > 0), "fetch_id"))
-    columns = ("fetch_id", "pos", "page_url", "fetched_at", *shop_pages.CARD_COLUMNS)
-    output = output_folder(spark, output_dir, "stream_product_cards")
-    return append_to_table(cards.select(*columns), output, "product_cards")
+    for_each_batch(fetches, lambda batch: cards.add(_cards(spread(batch))), output, "product_cards")
+    return cards.read().drop("fetch_day")
 
 
 class CardEnrichment:
@@ -67,6 +67,7 @@ class CardEnrichment:
         earlier = nearby.join(new, "fetch_id", "left_anti")
         self.enriched.upsert(_matches(new, new.union(earlier)).union(_matches(earlier, new)))
         self.fetches.upsert(new)
+        release(new)
 
 
 def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,21 +81,27 @@ def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``fetch_health`` up to date: the fetches and failures of each host in each UTC hour."""
     fetches = stream_table(spark, data_dir, "shop_pages").select(
-        "fetch_id", "host", utc_hour("fetched_at").alias("hour_start"), "status"
-    )
-    hours = (
-        drop_redeliveries(fetches, "fetch_id")
-        .groupBy("host", "hour_start")
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count_if(~is_ok()).alias("failed"),
-            F.count_if(F.col("status") == _TOO_MANY_REQUESTS).alias("throttled"),
-            F.count_if(F.col("status").isNull()).alias("unanswered"),
-        )
-        .withColumn("failure_rate", F.col("failed") / F.col("fetches"))
+        "fetch_id", "host", utc_hour("fetched_at").alias("hour_start"), "status", utc_date("fetched_at").alias("fetch_day")
     )
     output = output_folder(spark, output_dir, "stream_fetch_health")
-    return upsert_into_table(hours, ["host", "hour_start"], output, "fetch_health")
+    log = DailyLog(spark, f"{output}/fetches", fetches.schema, ["fetch_id"], "fetch_day")
+    return keep_summarised(fetches, log, _hourly_health, ["host", "hour_start"], output, "fetch_health")
+
+
+def _hourly_health(fetches: DataFrame) -> DataFrame:
+    hours = fetches.groupBy("host", "hour_start").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(~is_ok()).alias("failed"),
+        F.count_if(F.col("status") == _TOO_MANY_REQUESTS).alias("throttled"),
+        F.count_if(F.col("status").isNull()).alias("unanswered"),
+    )
+    return hours.withColumn("failure_rate", F.col("failed") / F.col("fetches"))
+
+
+def _cards(fetches: DataFrame) -> DataFrame:
+    cards = shop_pages.product_cards(with_fields(_successful(fetches), shop_pages.CARDS))
+    columns = ("fetch_id", "pos", "page_url", "fetched_at", *shop_pages.CARD_COLUMNS)
+    return cards.select(*columns, utc_date("fetched_at").alias("fetch_day"))
 
 
 def _successful(fetches: DataFrame) -> DataFrame:

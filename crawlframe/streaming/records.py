@@ -1,17 +1,19 @@
 """Streams over scraped book listings, job postings and quotes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.numbers import finite
 from crawlframe.functions.times import utc_date
 from crawlframe.operators import postings, prices
-from crawlframe.operators.dedup import keep_first
 from crawlframe.operators.quotes import QUOTE_COLUMNS, with_authors_by_url
+from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import LISTING_ORDER, POSTING_ORDER, read_table, stream_table
-from crawlframe.streaming.runner import append_to_table, drop_redeliveries, for_each_batch, upsert_into_table
+from crawlframe.streaming.runner import append_to_table, for_each_batch, keep_earliest, keep_summarised
 
 
 def stream_price_alerts(
@@ -22,16 +24,17 @@ def stream_price_alerts(
     alerting = _listings(spark, data_dir).where(F.col("detail_url").isNotNull() & prices.is_alert(threshold))
     alerts = alerting.select(*book, "listing_id", "shop", "scraped_at", "title", "price", "rating")
     output = output_folder(spark, output_dir, "stream_price_alerts")
-    return upsert_into_table(keep_first(alerts, book, LISTING_ORDER), book, output, "price_alerts")
+    return keep_earliest(alerts, book, LISTING_ORDER, output, "price_alerts")
 
 
 def stream_category_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_category_prices`` up to date. A late listing updates its own UTC day."""
     listings = _listings(spark, data_dir).where(F.col("category").isNotNull())
     dated = listings.select("listing_id", utc_date("scraped_at").alias("scrape_day"), "category", "price", "rating")
-    daily = prices.category_prices(drop_redeliveries(dated, "listing_id"), ["scrape_day"])
     output = output_folder(spark, output_dir, "stream_category_ranking")
-    return upsert_into_table(daily, ["scrape_day", "category"], output, "daily_category_prices")
+    log = DailyLog(spark, f"{output}/listings", dated.schema, ["listing_id"], "scrape_day")
+    summarise = partial(prices.category_prices, by=["scrape_day"])
+    return keep_summarised(dated, log, summarise, ["scrape_day", "category"], output, "daily_category_prices")
 
 
 def stream_job_dedup(
@@ -40,8 +43,8 @@ def stream_job_dedup(
     """Keep in ``jobs`` the earliest posting, cleaned, of every job that mentions a keyword."""
     matching = stream_table(spark, data_dir, "job_postings").where(postings.mentions(keyword))
     clean = postings.clean_postings(matching).select(*postings.CLEAN_COLUMNS, *POSTING_ORDER)
-    jobs = keep_first(clean, postings.JOB_KEY, POSTING_ORDER).drop("scraped_at")
-    return upsert_into_table(jobs, postings.JOB_KEY, output_folder(spark, output_dir, "stream_job_dedup"), "jobs")
+    output = output_folder(spark, output_dir, "stream_job_dedup")
+    return keep_earliest(clean, postings.JOB_KEY, POSTING_ORDER, output, "jobs").drop("scraped_at")
 
 
 def pending_lookups(spark: SparkSession, output_dir: str) -> KeyedTable:

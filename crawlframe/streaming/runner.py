@@ -1,71 +1,61 @@
 """Starting streams and their sinks.
 
 Crawl logs deliver rows days late and sometimes twice, and neither may change a result. So no stream here has a
-watermark. Their state is kept in RocksDB, on disk and backed up to the stream's checkpoint, and holds ids, totals and
-extracted fields but never HTML.
+watermark, and none keeps streaming state, which could then only grow. What must be remembered is in stored tables, of
+which a batch reads just the days or parts that it touches. Every sink may be given a batch again after a failure.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from crawlframe.session import session_settings
+from crawlframe.operators.joins import lookup
+from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.keyed_table import KeyedTable
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A stream copies the session's settings as it starts, so streams that are started from several threads take turns.
-_STARTING = threading.Lock()
-
-
-def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:
-    """The stream with one row per value of the integer column ``key``, however far apart its copies arrive.
-
-    Spark shuffles every copy to the task that remembers the key, with no step before to combine them. So each task
-    first thins out its own Arrow batches, and a storm of redeliveries doesn't all land in one place.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
-
 
 def append_to_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Append what a stream has available to the Parquet table ``name``, exactly once, and return that table."""
     path = f"{output_dir}/{name}"
-    _drain(rows, rows.writeStream.format("parquet").option("path", path), output_dir, name)
+    _drain(rows.writeStream.format("parquet").option("path", path), output_dir, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def upsert_into_table(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> DataFrame:
-    """Keep the keyed table ``name`` equal to a streaming aggregate, and return that table.
+def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], output_dir: str, name: str) -> DataFrame:
+    """Keep in the table ``name`` the stream's first row by ``order`` for each key, and return that table."""
+    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", rows.schema.toNullable(), keys)
+    for_each_batch(rows, lambda batch: table.merge(batch, order, keep_latest=False), output_dir, name)
+    return table.read()
+
+
+def keep_summarised(
+    rows: DataFrame,
+    log: DailyLog,
+    summarise: Callable[[DataFrame], DataFrame],
+    groups: Sequence[str],
+    output_dir: str,
+    name: str,
+) -> DataFrame:
+    """Keep the table ``name`` equal to ``summarise`` of the stream's distinct rows, and return that table.
 
-    Each batch writes only the groups it changed. They are whole results, so a replayed batch does no harm.
+    The summary has one row for each value of ``groups``, and no group spans two days of the ``log``. A batch writes only
+    the groups that it has rows in, each worked out whole from the log.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{output_dir}/{name}", aggregate.schema.toNullable(), keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    _drain(aggregate, writer, output_dir, name)
+    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", summarise(rows).schema.toNullable(), groups)
+
+    def update(batch: DataFrame) -> None:
+        table.upsert(lookup(summarise(log.add(batch)), batch.select(*groups).distinct(), groups, "left_semi"))
+
+    for_each_batch(rows, update, output_dir, name)
     return table.read()
 
 
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None], output_dir: str, name: str) -> None:
+def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], object], output_dir: str, name: str) -> None:
     """Pass what a stream has available to ``handle``, which may be given a batch again after a failure."""
-    _drain(rows, rows.writeStream.foreachBatch(lambda batch, _: handle(batch)), output_dir, name)
+    _drain(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)), output_dir, name)
 
 
-def _drain(rows: DataFrame, writer: DataStreamWriter, output_dir: str, name: str) -> None:
-    with _STARTING, session_settings(rows.sparkSession, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(availableNow=True).start()
+def _drain(writer: DataStreamWriter, output_dir: str, name: str) -> None:
+    query = writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(availableNow=True).start()
     query.awaitTermination()

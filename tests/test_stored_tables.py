@@ -1,8 +1,10 @@
 """Tables that last across runs: batches in any order, batches merged twice, and merges that stop halfway."""
 
 import random
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +14,10 @@ from crawlframe.plans.crawl.fetches import merge_fetches, page_store
 from crawlframe.plans.jobs.archive import JobRegister, archive_runs, read_archive
 from crawlframe.plans.jobs.backfill import CardBackfill
 from crawlframe.plans.prices.trends import PriceHistory
+from crawlframe.session import session_settings
 from crawlframe.sources import folders
+from crawlframe.sources.checkpoints import checkpoint, release
+from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import read_listings, read_table
 from tests.scraper import Scraper
@@ -53,6 +58,39 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), new_rows.collect())
 
 
+def test_a_small_batch_reads_only_the_parts_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "a table's folder"), "id bigint, turn int", ["id"])
+    for turn in (1, 2):
+        table.upsert(spark.range(400).withColumn("turn", F.lit(turn)))
+    batch = spark.range(7, 8).withColumn("turn", F.lit(3))
+    untouched = [part for part in tmp_path.rglob("part-*") if 7 not in pq.read_table(part)["id"].to_pylist()]
+    assert len(untouched) == 2 * 7
+    for part in untouched:
+        # Made-up damage, so that reading this part would fail.
+        part.write_bytes(b"unreadable")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table.merge(batch, ["turn"], keep_latest=True)
+        assert_same_rows(table.read(touched_by=batch).where("turn <> 2"), [(7, 3)])
+
+
+def test_a_daily_log_finishes_a_partial_append_and_leaves_other_days_alone(spark, tmp_path):
+    rows = spark.range(9).withColumn("day", F.date_from_unix_date((F.col("id") % 3).cast("int")))
+    log = DailyLog(spark, str(tmp_path), rows.schema, ["id"], "day")
+    log.add(rows.where("id < 5"))
+    assert_same_rows(log.add(rows.union(rows).where("id % 3 = 1")).select("id"), [(1,), (4,), (7,)])
+    assert sorted(row.id for row in log.read().collect()) == [0, 1, 2, 3, 4, 7]
+
+
+def test_only_own_checkpoints_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), checkpoint(spark.range(3))
+    own_file = Path(own.inputFiles()[0].removeprefix("file:"))
+    release(given, own)
+    assert given.count() == 3 and not own_file.exists()
+    with pytest.raises(KeyError):
+        folders.remove_scratch_folder(spark, str(tmp_path))
+
+
 def test_page_store_ignores_the_order_of_batches(spark, awkward_dir, tmp_path):
     for batch in shuffled_batches(read_table(spark, awkward_dir, "shop_pages")):
         merge_fetches(page_store(spark, str(tmp_path)), batch)

@@ -46,6 +46,7 @@ def test_stream_resumes_without_losing_or_repeating_output(spark, awkward_dir, t
         if delivery == 1:
             lose_last_commits(output)
     assert_same_rows(result, expected_rows(awkward_dir, name))
+    assert not list(output.glob("progress/*/state"))
 
     if name == "stream_quote_enrichment":
         missed = {(row.author_url,) for row in result.collect() if row.lookup == "miss"}
