@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators.graph import Graph, rename_ends
 from crawlframe.operators.joins import broadcast_if_small, lookup
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 
 # All nodes decide at once, so two neighbours could swap places for ever. Every move to a heavier community is made, but
 # only this share of those to a lighter one. After a sweep that gained nothing, the two directions take turns.
@@ -34,7 +34,10 @@ def louvain(graph: Graph, resolution: float = 1.0, min_gain: float = 0.01) -> Da
         moves, gain = _move_nodes(links, graph.size, total_weight, resolution, min_gain)
         moves = broadcast_if_small(moves, graph.size)
         members = lookup(members.withColumnRenamed("community", "node"), moves, ["node"]).drop("node")
-        links = checkpoint(rename_ends(links, moves).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = checkpoint(rename_ends(links, moves).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        if links is not graph.links:
+            release(links)
+        links = merged
     return members
 
 
@@ -51,10 +54,11 @@ def _move_nodes(
         options = _best_moves(links, proposal, most_nodes, resolution / total_weight)
         choices, (quality, promise) = checkpoint_measuring(options, measures)
         qualities.append(round(quality, 9))
-        tried.append(choices.select("node", "community"))
+        tried.append(choices)
         best = qualities.index(max(qualities))
+        release(*(earlier for at, earlier in enumerate(tried[:-1]) if at != best))
         if promise < min_gain or sweep - best == _PATIENCE:
-            return tried[best], qualities[best] - qualities[0]
+            return tried[best].select("node", "community"), qualities[best] - qualities[0]
         is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _DOWNHILL_PERCENT
         may_move = F.col("uphill") | is_drawn if sweep == best else F.col("uphill") == (sweep % 2 == 0)
         community = F.when(may_move, F.col("best")).otherwise(F.col("community"))

@@ -5,16 +5,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.joins import broadcast_if_small, lookup
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.operators.numbering import HASH_BITS, Numbering
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 
 # The neighbours of a node with more than this many are divided among several rows, and so among several tasks.
 NEIGHBOURS_PER_ROW = 20_000
 
-_LEVELS_PER_FOLD = 32
+_HOPS_PER_CHECKPOINT = 8
 _STEPS_PER_CHECKPOINT = 3
 
 
@@ -30,28 +31,14 @@ class Graph:
     size: int
 
 
-def undirected(edges: DataFrame, hash_bits: int = 63) -> Graph:
-    """The graph of the ``src`` and ``dst`` of some edges. Their other columns, such as a weight, go onto the links.
-
-    A node's number is a hash of its id, so the edges are numbered where they lie, without a join. Among billions of
-    ids a few hashes do collide; those ids get negative numbers of their own, and only they are looked up.
-    """
-
-    def hashed(name: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(name), 64 - hash_bits)
-
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    is_first = F.row_number().over(Window.partitionBy(hashed("id")).orderBy("id")) == 1
-    unless_taken = ids.withColumn("node", F.when(is_first, hashed("id")))
-    numbers = unless_taken.withColumn("node", F.coalesce("node", -1 - F.monotonically_increasing_id()))
-    collided = F.col("node") < 0
-    nodes, (size, collisions) = checkpoint_measuring(numbers, F.struct(F.count("*"), F.count_if(collided)))
-
+def undirected(edges: DataFrame, hash_bits: int = HASH_BITS) -> Graph:
+    """The graph of the ``src`` and ``dst`` of some edges. Their other columns, such as a weight, go onto the links."""
+    ids, size = checkpoint_measuring(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), F.count("*"))
+    numbering = Numbering(ids, hash_bits)
+    nodes = numbering.add(ids, "node", F.col("id"))
     links = edges.where(F.col("src") != F.col("dst"))
     for end, name in (("src", "node"), ("dst", "neighbour")):
-        if collisions:
-            links = lookup(links, nodes.where(collided).toDF(end, name), [end])
-        links = links.withColumn(name, F.coalesce(name, hashed(end)) if collisions else hashed(end)).drop(end)
+        links = numbering.add(links, name, F.col(end)).drop(end)
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     others = links.drop("node", "neighbour").columns
     both_ways = links.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others)
@@ -82,7 +69,10 @@ def connected_components(graph: Graph) -> DataFrame:
         merges.append(checkpoint(offers.groupBy("node").agg(F.min("merged").alias("merged"))))
         renamed = rename_ends(links, broadcast_if_small(merges[-1], bound))
         between = renamed.where(F.col("node") != F.col("neighbour")).distinct()
-        links, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)))
+        contracted, bound = checkpoint_measuring(between, F.least(F.count("*"), F.lit(bound)))
+        if links is not graph.links:
+            release(links)
+        links = contracted
 
     # Going back down the levels, a merged node that took no part in the next level is a finished component.
     groups = None
@@ -92,6 +82,7 @@ def connected_components(graph: Graph) -> DataFrame:
             merged, group = lookup(merged, groups.toDF("merged", "group"), ["merged"]), F.coalesce("group", group)
         groups = merged.withColumn("group", group).drop("merged")
     members = checkpoint(groups)
+    release(*merges)
     components = members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("nodes"))
     return lookup(members, components, ["group"]).drop("group")
 
@@ -99,22 +90,30 @@ def connected_components(graph: Graph) -> DataFrame:
 def hops_from(graph: Graph, sources: DataFrame) -> DataFrame:
     """For every ``id``, the ``hops`` on a shortest path from any ``id`` in ``sources``; null if there is none.
 
-    A breadth-first search. A link can lead back one level at most, so each step consults only the last two levels.
+    A breadth-first search of several hops per checkpoint. After each checkpoint the links of the nodes that are done
+    with are dropped, so a deep search works on ever less of the graph.
     """
-    start = graph.nodes.join(sources, "id", "left_semi").select("node", F.lit(0).alias("hops"))
-    frontier, size = checkpoint_measuring(start, F.count("*"))
-    levels = [frontier]
-    while size > 0:
-        leaving = lookup(graph.links, broadcast_if_small(frontier, size), ["node"], "inner")
-        reached = leaving.select(F.col("neighbour").alias("node"), (F.col("hops") + 1).alias("hops"))
-        # Known nodes enter with 0 hops, which wins the minimum and so keeps them out of the next frontier.
-        known = reduce(DataFrame.union, levels[-2:]).withColumn("hops", F.lit(0))
-        nearest = reached.union(known).groupBy("node").agg(F.min("hops").alias("hops"))
-        frontier, size = checkpoint_measuring(nearest.where(F.col("hops") > 0), F.count("*"))
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_FOLD:
-            levels = [checkpoint(reduce(DataFrame.union, levels[:-2]).hint("rebalance")), *levels[-2:]]
-    return graph.nodes.join(reduce(DataFrame.union, levels), "node", "left").select("id", "hops")
+    node, neighbour, hops = F.col("node"), F.col("neighbour"), F.col("hops")
+    # A link from each node to itself carries what is known through a hop, so a hop uses its input just once.
+    links = graph.links.select("node", "neighbour").union(graph.nodes.select("node", "node"))
+    frontier = graph.nodes.join(sources, "id", "left_semi").select("node", F.lit(0).alias("hops"))
+    levels, depth = [frontier], 0
+    while True:
+        reached = frontier
+        for hop in range(depth, depth + _HOPS_PER_CHECKPOINT):
+            offers = lookup(links, reached, ["node"], "inner").where((node == neighbour) | (hops == hop))
+            reached = offers.groupBy(neighbour.alias("node")).agg(F.min(hops + (node != neighbour).cast("int")))
+            reached = reached.toDF("node", "hops")
+        reached, deepest = checkpoint_measuring(reached, F.max("hops"))
+        levels.append(reached.where(hops > depth))
+        depth += _HOPS_PER_CHECKPOINT
+        if deepest != depth:
+            release(links)
+            return graph.nodes.join(reduce(DataFrame.union, levels), "node", "left").select("id", "hops")
+        frontier, done = reached.where(hops == depth), reached.where(hops < depth).select("node")
+        open_links = lookup(lookup(links, done, ["node"], "left_anti"), done.toDF("neighbour"), ["neighbour"], "left_anti")
+        earlier, links = links, checkpoint(open_links)
+        release(earlier)
 
 
 def pagerank(
@@ -147,12 +146,15 @@ def pagerank(
     ranks = degrees.withColumns({"rank": F.lit(1 / (1 - damping)), "previous": F.lit(0.0), "weight": F.lit(1.0)})
     residual = math.inf
     while residual * horizon > tolerance:
+        earlier = ranks
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = step(ranks)
         ranks, residual = checkpoint_measuring(ranks, F.zeroifnull(F.max("residual")))
+        release(earlier)
 
     ranked = graph.nodes.join(ranks, "node", "left").select("id", F.coalesce("previous", F.lit(1.0)).alias("rank"))
     ranked, total = checkpoint_measuring(ranked, F.sum("rank"))
+    release(degrees, adjacency, ranks)
     return ranked.select("id", (F.col("rank") / (total or 1.0)).alias("score"))
 
 

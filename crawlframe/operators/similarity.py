@@ -56,7 +56,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
     differing_bits = reduce(
         add, (F.bit_count(small["signature"][at].bitwiseXOR(large["signature"][at])) for at in range(_SIGNATURE_WORDS))
     )
-    candidates = (
+    candidates = checkpoint(
         grid_join(prefixes("small", 2 * lower / (1 + lower)), prefixes("large", lower), "member", cell_rows)
         .where(F.least(small["remaining"], large["remaining"]) >= needed)
         .where(differing_bits <= small["size"] + large["size"] - 2 * needed)
@@ -66,7 +66,8 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
         .distinct()
     )
     members = sets.select("owner", "member")
-    in_both = candidates.join(members, "owner").join(members.toDF("other", "member"), ["other", "member"])
+    offered = grid_join(candidates, members, "owner", cell_rows)
+    in_both = lookup(offered, members.toDF("other", "member"), ["other", "member"], "left_semi")
     overlaps = in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     return overlaps.select(
         F.least("owner", "other").alias("a"),

@@ -3,12 +3,14 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
 
 from crawlframe.operators.graph import connected_components, hops_from, pagerank, undirected
 from crawlframe.plans import quotes
+from crawlframe.sources import checkpoints
 from tests.scraper import graph_of
 from tests.support import assert_same_rows, at, joined_parts, json_rows, load, sql_rows, write_tables
 
@@ -108,7 +110,10 @@ def test_hops_from_the_top_author(spark, data_dir):
 def test_hops_along_a_long_ring(spark, distributed):
     edges = [*path("ring", 70), ("ring70", "ring0"), *HUB_AND_TAIL]
     neighbours = neighbours_of(edges)
-    found = hops_from(as_graph(spark, edges), spark.createDataFrame([("ring0",)], "id string"))
+    graph = as_graph(spark, edges)
+    with mock.patch.object(checkpoints, "scratch_folder", wraps=checkpoints.scratch_folder) as new_table:
+        found = hops_from(graph, spark.createDataFrame([("ring0",)], "id string"))
+    assert new_table.call_count < 10
     assert_same_rows(found, [(node, distances(neighbours, "ring0").get(node)) for node in neighbours])
 
 
