@@ -39,7 +39,7 @@ class Attribute:
     data_type = StringType()
 
     def __init__(self, name: str, *path: Element):
-        self.name, self.path = name, path
+        self.name, self.path = name.lower(), path
 
     def read(self, page: Page, scope: int) -> str | None:
         found = page.descend(self.path, scope)

@@ -34,10 +34,11 @@ _ENTITY = re.compile(r"&(?:#[0-9]{1,20}|#[xX][0-9a-fA-F]{1,20}|([a-zA-Z0-9]+))[;
 
 @dataclass(frozen=True, eq=False)
 class Element:
-    """Which elements to look for: those with the lower-case ``tag`` that meet every other condition given.
+    """Which elements to look for: those with the ``tag`` that meet every other condition given.
 
     ``has_class`` is one whole token of the class list and ``classes`` the entire list in order. ``attribute`` is a
     name with its exact value and ``text`` the exact, unstripped text. ``inside`` is an ancestor at any depth.
+    Tag and attribute names may be given in any case.
     """
 
     tag: str
@@ -47,6 +48,11 @@ class Element:
     text: str | None = None
     inside: "Element | None" = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "tag", self.tag.lower())
+        if self.attribute:
+            object.__setattr__(self, "attribute", (self.attribute[0].lower(), self.attribute[1]))
+
     def accepts(self, tag_body: str) -> bool:
         """Whether the attributes in a start tag meet the conditions on attributes."""
         classes = (_attribute(tag_body, "class") or "").split()

@@ -128,3 +128,8 @@ def test_the_caller_chooses_container_and_fields(spark, tmp_path):
     fields = {"key": Text(Element("td", "k")), "cells": Each(Element("td"), Text())}
     records = selector_extraction(spark, data_dir, Element("tr"), fields)
     assert_same_rows(records, [(1, 1, "a", ["a", long_text + "c", "c"]), (1, 2, None, ["c"])])
+
+
+def test_sought_names_may_be_given_in_any_case():
+    page = Page('<h1><a REL="next" href="x">Go</a></h1>')
+    assert Attribute("HREF", Element("H1"), Element("A", attribute=("Rel", "next"))).read(page, WHOLE_PAGE) == "x"
