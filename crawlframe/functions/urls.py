@@ -35,6 +35,11 @@ def resolve_url(base: Column | str, href: Column | str) -> Column:
     return F.transform(F.array(F.concat(inherited, href)), tidy)[0]
 
 
+def base_address(base_url: str | None, page_url: str) -> Column:
+    """What a page's links are resolved against: a fixed ``base_url`` if there is one, or else the page's own url."""
+    return F.lit(base_url) if base_url else F.col(page_url)
+
+
 def site_root(url: Column | str) -> Column:
     """The scheme and authority of an address, followed by ``/``."""
     return F.concat(F.regexp_extract(url, _ORIGIN, 0), F.lit("/"))

@@ -11,7 +11,6 @@ from crawlframe.functions.html import Attribute, Each, Fields, read_html
 from crawlframe.functions.markup import Element
 from crawlframe.functions.urls import is_valid_url, resolve_url, site_root
 from crawlframe.operators.dedup import keep_last
-from crawlframe.operators.joins import is_small
 from crawlframe.sources.tables import FETCH_ORDER
 
 
@@ -69,18 +68,6 @@ def current_pages(fetches: DataFrame, fields: Fields, readable: Column | None =
     return latest_fetches(fetches, fields, readable).where(readable).select(*page_key(fetches), *fields)
 
 
-def narrowed_to(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the fetches of the urls in ``wanted``, to spare parsing a whole log for a small part of it.
-
-    The log is only narrowed if the hashes of those urls are few enough to broadcast: shuffling the HTML to join it
-    would cost about as much as parsing it.
-    """
-    if not is_small(wanted.count()):
-        return fetches
-    hashes = wanted.select(F.xxhash64("url").alias("_wanted"))
-    return fetches.join(F.broadcast(hashes), F.xxhash64("url") == F.col("_wanted"), "left_semi")
-
-
 def links(fetches: DataFrame) -> DataFrame:
     """Every link of the current pages, resolved against its page (``url``) and against the site (``root_url``)."""
     pages = current_pages(fetches, {"links": Each(Element("a"), {"href": Attribute("href")})})

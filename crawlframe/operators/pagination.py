@@ -1,70 +1,100 @@
 """Following next-page links through a table of stored pages.
 
-A crawler takes one step per page. Here all chains are walked at once over a table of bare links, and every pass
-multiplies the distance covered by ``REACH``, so a chain of a million pages takes five passes.
+A crawler takes one step per page. Here all chains are walked at once, over a table of links between page numbers.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.html import Attribute, Fields
 from crawlframe.functions.markup import Element
-from crawlframe.functions.urls import resolve_url
+from crawlframe.functions.urls import base_address, resolve_url
+from crawlframe.operators.chains import walk_chains
 from crawlframe.operators.dedup import keep_last
 from crawlframe.operators.joins import lookup
+from crawlframe.operators.numbering import HASH_BITS, Numbering
 from crawlframe.operators.pages import is_ok, latest_fetches, page_key
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 
 NEXT_LINK = Attribute("href", Element("li", "next"), Element("a"))
 
 # The order in which a crawler meets the records of paginated sites.
 CRAWL_ORDER = ("start_id", "page_no", "pos")
 
-_DOUBLINGS = 4
-REACH = 2**_DOUBLINGS
-
 
-def linked_pages(fetches: DataFrame, fields: Fields | None = None, readable: Column | None = None) -> DataFrame:
-    """``latest_fetches`` with ``next_url``, the absolute address of the page's next link, or null."""
+def linked_pages(
+    fetches: DataFrame, fields: Fields | None = None, readable: Column | None = None, base_url: str | None = None
+) -> DataFrame:
+    """``latest_fetches`` with ``next_url``: the page's next link, resolved against ``base_url`` or the page, or null."""
     pages = latest_fetches(fetches, {**(fields or {}), "next_url": NEXT_LINK}, readable)
-    return pages.withColumn("next_url", resolve_url("url", "next_url"))
+    return pages.withColumn("next_url", resolve_url(base_address(base_url, "url"), "next_url"))
 
 
-def crawl(fetches: DataFrame, starts: DataFrame, fields: Fields, readable: Column | None = None) -> DataFrame:
+def crawl(fetches: DataFrame, starts: DataFrame, fields: Fields, base_url: str | None = None) -> DataFrame:
     """The pages reached from each start, with ``fields`` read from them in the same pass as the links.
 
-    A chain stops before a page that isn't ``readable``, by default one without status 200.
+    A chain stops before a page without status 200.
     """
-    readable = is_ok() if readable is None else readable
-    return follow_chains(checkpoint(linked_pages(fetches, fields, readable).where(readable)), starts)
+    return follow_chains(checkpoint(linked_pages(fetches, fields, base_url=base_url).where(is_ok())), starts)
 
 
-def follow_chains(pages: DataFrame, starts: DataFrame) -> DataFrame:
+def follow_chains(pages: DataFrame, starts: DataFrame, hash_bits: int = HASH_BITS) -> DataFrame:
     """One row per start and page on its chain, with the columns of both and ``page_no`` from 1.
 
     ``pages`` has one row per ``url`` with its ``next_url``; it is read several times. ``starts`` has the ``url`` of
     each first page, and other columns that tell the starts apart. A chain ends after a page without a link, and
     before a url that isn't in ``pages`` or that this start has visited.
     """
-    key = page_key(pages)
-    identity = [name for name in starts.columns if name != "url"]
-    jumps = pages.where(F.col("next_url").isNotNull()).select(*key, F.array("next_url").alias("ahead"))
-    visits, stride = starts.withColumn("page_no", F.lit(1)), 1
-    # Each pass begins with the first ``stride`` pages of every chain, and with jumps of ``stride`` pages.
+    site = page_key(pages)[:-1]
+
+    def address(url: str) -> Column:
+        return F.concat_ws(" ", *site, url)
+
+    linked = pages.where(F.col("next_url").isNotNull())
+    addresses = (rows.select(address(url)) for rows, url in ((pages, "url"), (linked, "next_url"), (starts, "url")))
+    numbering = Numbering(reduce(DataFrame.union, addresses), hash_bits)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return numbering.add(rows, "page", address("url"))
+
+    links = numbering.add(numbered(linked), "target", address("next_url")).select("page", "target")
+    visits = walk_chains(numbered(starts).drop(*site, "url"), links)
+    chains = lookup(visits, numbered(pages), ["page"], "inner")
+    return chains.select(*starts.columns, "page_no", *pages.drop(*starts.columns).columns)
+
+
+def follow_chains_from_bases(pages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Like ``follow_chains``, where each start has a ``base`` of its own against which it resolves every ``next_href``.
+
+    Where a link leads then depends on who follows it, so there is no one table of links. Instead each page gets a guess,
+    the guessed chains are walked at once, and each start keeps its chain as far as its own base agrees. If it goes on
+    to another page from there, it is walked again from that page. The guesses decide the speed, never the result.
+    """
+    key, identity = page_key(pages), starts.drop("url").columns
+    guesses = checkpoint(_guessed_links(pages.select(*key, "next_href")))
+    pending, legs = starts.withColumn("pages_before", F.lit(0)), []
+    page_no, target = F.col("page_no"), resolve_url("base", "next_href")
     while True:
-        routes = checkpoint(_look_ahead(jumps, key))
-        landings = F.coalesce(F.concat(F.array("url"), F.slice("ahead", 1, REACH - 1)), F.array("url"))
-        extended = (
-            lookup(visits, routes, key)
-            .select(*identity, "page_no", F.posexplode(landings).alias("jumps", "url"))
-            .groupBy(*identity, "url")
-            .agg(F.min(F.col("page_no") + F.col("jumps") * stride).alias("page_no"))
+        steps = follow_chains(guesses, pending).select(
+            *identity,
+            "url",
+            (page_no + F.col("pages_before")).alias("page_no"),
+            F.when(target != F.col("next_url"), target).alias("turns_to"),
         )
-        visits, longest = checkpoint_measuring(extended, F.max("page_no"))
-        stride *= REACH
-        if (longest or 0) < stride:
-            return lookup(visits, pages, key, "inner")
-        jumps = routes.where(F.size("ahead") == REACH).withColumn("ahead", F.slice("ahead", REACH, 1))
+        visited = reduce(DataFrame.union, legs, steps.limit(0)).select(*identity, "url", F.lit(True).alias("is_repeat"))
+        steps = checkpoint(lookup(steps, visited, [*identity, "url"]))
+        last = F.min(F.when(F.col("is_repeat"), page_no - 1).when(F.col("turns_to").isNotNull(), page_no)).alias("last")
+        agreed = lookup(steps, steps.groupBy(*identity).agg(last), identity).where(page_no <= F.coalesce("last", page_no))
+        leg, turns = checkpoint_measuring(agreed.drop("is_repeat", "last"), F.count("turns_to"))
+        legs.append(leg)
+        release(steps)
+        if not turns:
+            release(guesses)
+            return lookup(reduce(DataFrame.union, legs).drop("turns_to"), pages, key, "inner")
+        pending = leg.dropna(subset="turns_to").select(*identity, "turns_to", "page_no")
+        pending = pending.toDF(*identity, "url", "pages_before")
 
 
 def chain_endings(chains: DataFrame, pages: DataFrame, starts: DataFrame) -> DataFrame:
@@ -94,12 +124,14 @@ def chain_endings(chains: DataFrame, pages: DataFrame, starts: DataFrame) -> Dat
     )
 
 
-def _look_ahead(jumps: DataFrame, key: list[str]) -> DataFrame:
-    """Extend each page's ``ahead`` from its next landing place to its next ``REACH``, or as many as there are."""
-    routes = jumps
-    for _ in range(_DOUBLINGS):
-        ends = routes.withColumn("via", F.element_at("ahead", -1))
-        onward = routes.withColumnsRenamed({"url": "via", "ahead": "beyond"})
-        joined = lookup(ends, onward, ["via" if name == "url" else name for name in key])
-        routes = joined.select(*key, F.coalesce(F.concat("ahead", "beyond"), "ahead").alias("ahead"))
-    return routes
+def _guessed_links(pages: DataFrame) -> DataFrame:
+    """Add ``next_url``: the link as read from its page or, if that is no page, from the nearest folder where it is."""
+    key = page_key(pages)
+    depths = F.sequence(F.lit(0), F.regexp_count("url", F.lit("/")))
+    folder = F.concat(F.call_function("substring_index", "url", F.lit("/"), F.size(depths) - F.col("up")), F.lit("/"))
+    readings = pages.dropna(subset="next_href").withColumn("up", F.explode(depths))
+    base = F.when(F.col("up") == 0, F.col("url")).otherwise(folder)
+    readings = readings.select(*key, "up", resolve_url(base, "next_href").alias("next_url"))
+    stored = pages.select(*key, F.lit(True)).toDF(*key[:-1], "next_url", "is_stored")
+    nearest = F.min_by("next_url", F.struct(F.col("is_stored").isNull(), "up")).alias("next_url")
+    return lookup(pages, lookup(readings, stored, [*key[:-1], "next_url"]).groupBy(*key).agg(nearest), key)

@@ -17,6 +17,8 @@ from crawlframe.operators.statistics import describe_by, histogram
 ALERT_THRESHOLD = 50.0
 HISTOGRAM_BINS = 20
 
+SPREAD_COLUMNS = ("category", "priced", "min_price", "max_price", "mean_price", "median_price")
+
 
 def is_alert(threshold: float = ALERT_THRESHOLD) -> Column:
     """Whether a book costs strictly more than the threshold. NaN and infinite prices never do."""
@@ -59,7 +61,7 @@ def rank_categories(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def price_spread(books: DataFrame) -> DataFrame:
     """Per category, the number of priced books and their least, greatest, mean and exact median price."""
     figures = describe_by(books.where(F.col("category").isNotNull()), ["category"], "price")
-    return figures.toDF("category", "priced", "min_price", "max_price", "mean_price", "median_price")
+    return figures.toDF(*SPREAD_COLUMNS)
 
 
 def mean_prices(books: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -73,14 +75,19 @@ def rating_counts(books: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return books.where(F.col("rating").isNotNull()).groupBy(*by, "rating").agg(F.count("*").alias("books"))
 
 
-def market_totals(books: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def market_figures(threshold: float = ALERT_THRESHOLD) -> list[Column]:
     """The numbers of books, of books out of stock and of alerts, and the correlation of rating and price."""
-    return books.groupBy(*by).agg(
+    return [
         F.count("*").alias("books"),
         F.count_if(is_out_of_stock()).alias("out_of_stock"),
         F.count_if(is_alert(threshold)).alias("alerts"),
         correlation("rating", "price").alias("correlation"),
-    )
+    ]
+
+
+def market_totals(books: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """The ``market_figures`` of each group."""
+    return books.groupBy(*by).agg(*market_figures(threshold))
 
 
 def price_bins(books: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.text import or_empty
 from crawlframe.functions.xml import fits_xml
 from crawlframe.operators.dedup import keep_last
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 
 # The relations of the edges from an author to a quote, and from a quote to a tag.
 WROTE, HAS_TAG = "wrote", "has_tag"
@@ -70,6 +70,24 @@ def build_graph(quotes: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Dat
     return checkpoint(build_vertices(edges)), edges
 
 
+def build_graph_and_export(quotes: DataFrame, order: Sequence[str]) -> tuple[tuple[DataFrame, DataFrame], ...]:
+    """``build_graph`` of all quotes and of those that are ``is_exportable``, with one shuffle of the edges for both."""
+    # As the last part of a unique order, the flag decides nothing.
+    settings = edge_settings(quotes.withColumn("fits", is_exportable()), [*order, "fits"])
+    setting = F.struct("set_at", "relation")
+    both = settings.groupBy("src", "dst").agg(
+        F.max(setting).alias("last"), F.max(F.when(F.col("set_at.fits"), setting)).alias("exported")
+    )
+    both, differing = checkpoint_measuring(both, F.count_if(~F.col("last.set_at.fits")))
+
+    def graph(name: str) -> tuple[DataFrame, DataFrame]:
+        edges = both.where(F.col(name).isNotNull()).select("src", "dst", f"{name}.*")
+        return checkpoint(build_vertices(edges)), edges
+
+    whole = graph("last")
+    return whole, graph("exported") if differing else whole
+
+
 def is_exportable() -> Column:
     """Whether an XML document can hold a quote's text, author and tags."""
     return fits_xml("text", "author_name", "tags")

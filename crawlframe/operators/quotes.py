@@ -38,13 +38,16 @@ _DETAILS = {
 AUTHOR_PAGE = {"details": Record(_DETAILS)}
 
 
-def page_quotes(pages: DataFrame) -> DataFrame:
-    """One row per quote of pages read with ``QUOTE_BLOCKS``. The author's address is the block's first link."""
+def page_quotes(pages: DataFrame, base: Column | str = "page_url") -> DataFrame:
+    """One row per quote of pages read with ``QUOTE_BLOCKS``.
+
+    The author's address is the block's first link, resolved against ``base``.
+    """
     return unnest(pages.withColumnRenamed("url", "page_url"), "quotes").withColumns(
         {
             "text": strip("text"),
             "author_name": or_empty(strip("author_name")),
-            "author_url": or_empty(resolve_url("page_url", "author_url")),
+            "author_url": or_empty(resolve_url(base, "author_url")),
             "tags": strip_each("tags"),
         }
     )

@@ -49,15 +49,18 @@ BOOK_PAGE = {
 DETAIL_COLUMNS = ("main_category", "sub_category", "description", "stock", "img_url")
 
 
-def product_cards(pages: DataFrame) -> DataFrame:
-    """One typed row per card of pages read with ``CARDS``. A missing or unreadable field is null; the row stays."""
+def product_cards(pages: DataFrame, base: Column | str = "page_url") -> DataFrame:
+    """One typed row per card of pages read with ``CARDS``, with its link resolved against ``base``.
+
+    A missing or unreadable field is null; the row stays.
+    """
     cards = unnest(pages.withColumnRenamed("url", "page_url"), "cards")
     return cards.withColumns(
         {
             "price": parse_price("price_text"),
             "rating": parse_rating("rating_classes"),
             "stock": joined_digits("stock_text"),
-            "detail_url": resolve_url("page_url", "href"),
+            "detail_url": resolve_url(base, "href"),
         }
     )
 

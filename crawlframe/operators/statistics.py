@@ -51,13 +51,14 @@ def describe_by(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int, bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
     """``bin``, ``lo``, ``hi`` and ``count`` for equal-width bins over the range of a column.
 
-    Empty bins are kept and the last one includes the maximum. A constant column spans half a unit either way.
+    Empty bins are kept and the last one includes the maximum. A constant column spans half a unit either way. A
+    caller that already knows the least and the greatest value passes them as ``bounds``, which saves a scan.
     """
     values = rows.select(value).where(F.col(value).isNotNull())
-    least, greatest = values.agg(F.min(value), F.max(value)).first()
+    least, greatest = bounds or values.agg(F.min(value), F.max(value)).first()
     low, high = (least, greatest) if least != greatest else ((least or 0.0) - 0.5, (least or 0.0) + 0.5)
 
     def edge(bins_below: Column) -> Column:

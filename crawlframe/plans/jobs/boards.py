@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.urls import base_address
 from crawlframe.operators import postings
 from crawlframe.operators.dedup import keep_first
 from crawlframe.operators.pages import current_pages
@@ -31,16 +32,18 @@ def job_report(
     keyword: str = postings.KEYWORD,
     city: str | None = None,
     contract: str | None = None,
+    base_url: str | None = None,
 ) -> DataFrame:
     """Walk the job boards, and clean, de-duplicate and count the postings that mention a keyword.
 
     Saves, under the stamp of the run, the matching cards as JSON (``jobs_raw``), and as CSV the first card of each
     job (``jobs_clean``) and their numbers per location and contract type (``job_counts``). The ``city`` and
-    ``contract`` patterns only choose what is shown.
+    ``contract`` patterns only choose what is shown. Links are resolved against ``base_url``, or else their page.
     """
     output, stamp = output_folder(spark, output_dir, "job_report"), run_stamp(run_time)
-    pages = crawl(read_fetches(spark, data_dir, "jobs"), read_starts(spark, data_dir, "jobs"), postings.JOB_CARDS)
-    cards = postings.raw_postings(pages).select(*CRAWL_ORDER, *postings.RAW_COLUMNS)
+    fetches, starts = read_fetches(spark, data_dir, "jobs"), read_starts(spark, data_dir, "jobs")
+    pages = crawl(fetches, starts, postings.JOB_CARDS, base_url)
+    cards = postings.raw_postings(pages, base_address(base_url, "page_url")).select(*CRAWL_ORDER, *postings.RAW_COLUMNS)
     matching = checkpoint(cards.where(postings.mentions(keyword)))
     jobs = checkpoint(keep_first(postings.clean_postings(matching), postings.JOB_KEY, CRAWL_ORDER))
     found = jobs.where(postings.matches_search(city, contract))

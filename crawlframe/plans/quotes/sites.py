@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.urls import base_address
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.pages import any_status, current_pages, latest_fetches
 from crawlframe.operators.pagination import CRAWL_ORDER, follow_chains, linked_pages
-from crawlframe.operators.quote_graph import build_graph, is_exportable
+from crawlframe.operators.quote_graph import build_graph_and_export, is_exportable
 from crawlframe.operators.quotes import (
     AUTHOR_PAGE,
     QUOTE_BLOCKS,
@@ -19,6 +20,7 @@ from crawlframe.operators.quotes import (
     with_authors_by_name,
     with_authors_by_url,
 )
+from crawlframe.operators.validation import judge_starts, require_passed
 from crawlframe.reporting import preview, report
 from crawlframe.session import run_together
 from crawlframe.sources.checkpoints import checkpoint
@@ -40,10 +42,20 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_corpus(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime | None = None,
+    base_url: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Walk the quotation sites and save every quote as nested JSON, with author details looked up once per name."""
-    quotes, authors = _crawl(spark, data_dir)
+    """Walk the quotation sites and save every quote as nested JSON, with author details looked up once per name.
+
+    Links are resolved against ``base_url``, or else their page. In strict mode a quote without a text fails the job
+    before anything is written.
+    """
+    quotes, authors = _checked_crawl(spark, data_dir, base_url, strict)
     corpus = with_authors_by_name(quotes, authors, CRAWL_ORDER)
     saved = write_json(corpus, output_folder(spark, output_dir, "quote_corpus"), f"quotes_{run_stamp(run_time)}")
     report(f"{saved} quotes saved.")
@@ -51,20 +63,26 @@ def quote_corpus(
 
 
 def quote_graph(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime | None = None,
+    base_url: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Walk the quotation sites and build the graph of authors, quotes and tags; returns its edges with typed ends.
 
     Saves, under one stamp, the graph as GraphML and as GEXF and the quotes as nested JSON, with author details looked
-    up by address. The two XML documents leave out the quotes that hold characters which XML forbids.
+    up by address. The two XML documents leave out the quotes that hold characters which XML forbids. ``base_url`` and
+    ``strict`` are as for ``quote_corpus``.
     """
     output, stamp = output_folder(spark, output_dir, "quote_graph"), run_stamp(run_time)
-    quotes, authors = _crawl(spark, data_dir)
-    vertices, edges = build_graph(quotes, CRAWL_ORDER)
-    unfit = quotes.where(~is_exportable()).count()
-    exported = build_graph(quotes.where(is_exportable()), CRAWL_ORDER) if unfit else (vertices, edges)
-    saved, *_ = run_together(
+    quotes, authors = _checked_crawl(spark, data_dir, base_url, strict)
+    (vertices, edges), exported = build_graph_and_export(quotes, CRAWL_ORDER)
+    unfit, saved, *_ = run_together(
         spark,
+        quotes.where(~is_exportable()).count,
         lambda: write_json(with_authors_by_url(quotes, authors).drop("lookup"), output, f"quotes_full_{stamp}"),
         lambda: write_graphml(*exported, output, f"quotes_graphml_{stamp}"),
         lambda: write_gexf(*exported, output, f"quotes_gexf_{stamp}"),
@@ -77,8 +95,27 @@ def quote_graph(
     return typed
 
 
-def _crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def judge_quote_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each start would pass ``quote_corpus`` in strict mode."""
+    return _judged(spark, data_dir, _crawl(spark, data_dir, None)[0])
+
+
+def _crawl(spark: SparkSession, data_dir: str, base_url: str | None) -> tuple[DataFrame, DataFrame]:
     """The quotes along every start's chain, and every page read as an author's. Each page is parsed once for both."""
-    pages = checkpoint(linked_pages(read_fetches(spark, data_dir, "quotes"), QUOTE_BLOCKS | AUTHOR_PAGE, any_status()))
+    fetches = read_fetches(spark, data_dir, "quotes")
+    pages = checkpoint(linked_pages(fetches, QUOTE_BLOCKS | AUTHOR_PAGE, any_status(), base_url))
     reached = follow_chains(pages.select("url", "next_url", *QUOTE_BLOCKS), read_starts(spark, data_dir, "quotes"))
-    return checkpoint(page_quotes(reached).select(*CRAWL_ORDER, *QUOTE_COLUMNS)), page_authors(pages)
+    quotes = page_quotes(reached, base_address(base_url, "page_url"))
+    return quotes.select(*CRAWL_ORDER, "page_url", *QUOTE_COLUMNS), page_authors(pages)
+
+
+def _checked_crawl(spark: SparkSession, data_dir: str, base_url: str | None, strict: bool) -> tuple[DataFrame, DataFrame]:
+    quotes, authors = _crawl(spark, data_dir, base_url)
+    quotes = checkpoint(quotes)
+    if strict:
+        require_passed(_judged(spark, data_dir, quotes))
+    return quotes.drop("page_url"), authors
+
+
+def _judged(spark: SparkSession, data_dir: str, quotes: DataFrame) -> DataFrame:
+    return judge_starts(read_starts(spark, data_dir, "quotes"), quotes, ["text"], CRAWL_ORDER)

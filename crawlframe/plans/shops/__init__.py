@@ -14,7 +14,7 @@ from crawlframe.plans.shops.extraction import (
     misaligned_listings,
     product_cards,
 )
-from crawlframe.plans.shops.market import market_report
+from crawlframe.plans.shops.market import catalogue_market_report, market_report
 
 __all__ = [
     "book_catalogue",
@@ -23,6 +23,7 @@ __all__ = [
     "book_ratings",
     "book_titles",
     "card_validation",
+    "catalogue_market_report",
     "category_books",
     "category_links",
     "category_report",

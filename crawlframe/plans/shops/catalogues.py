@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import shop_pages
 from crawlframe.operators.dedup import keep_first, keep_last
-from crawlframe.operators.joins import lookup
-from crawlframe.operators.pages import any_status, current_pages, is_ok, narrowed_to, with_fields
+from crawlframe.operators.joins import lookup, narrow
+from crawlframe.operators.pages import any_status, current_pages, is_ok, with_fields
 from crawlframe.operators.pagination import CRAWL_ORDER, follow_chains, linked_pages
 from crawlframe.reporting import preview, report, require_none
 from crawlframe.sources.checkpoints import checkpoint
@@ -26,10 +26,10 @@ def book_catalogue(
     fails the job instead, before the earlier ``catalogue`` is replaced.
     """
     starts, fetches = read_starts(spark, data_dir, "books"), read_fetches(spark, data_dir, "books")
-    listings = current_pages(narrowed_to(fetches, starts), shop_pages.LISTS, any_status())
+    listings = current_pages(narrow(fetches, starts, "url"), shop_pages.LISTS, any_status())
     books = checkpoint(shop_pages.books_by_position(lookup(starts, listings, ["url"], "inner")))
 
-    book_fetches = narrowed_to(fetches, books).withColumn("has_body", F.isnotnull("html")).drop("host", "status")
+    book_fetches = narrow(fetches, books, "url").withColumn("has_body", F.isnotnull("html")).drop("host", "status")
     book_pages = keep_last(with_fields(book_fetches, shop_pages.BOOK_PAGE), ["url"], FETCH_ORDER).where("has_body")
     enriched = lookup(books, shop_pages.book_details(book_pages), ["url"])
     catalogue = checkpoint(enriched.select("start_id", "pos", *_BOOK_COLUMNS))
@@ -49,13 +49,19 @@ def full_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Cards often say "In stock" without a number, which reads as 0, so the card's stock only counts as a fallback.
     """
+    output = output_folder(spark, output_dir, "full_catalogue")
+    return save_and_reload(catalogued_books(spark, data_dir), output, "full_catalogue")
+
+
+def catalogued_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``full_catalogue``, not yet saved."""
     fetches = read_fetches(spark, data_dir, "books")
     pages = checkpoint(linked_pages(fetches, shop_pages.CARDS | shop_pages.BOOK_PAGE).where(is_ok()))
     reached = follow_chains(pages.select("url", "next_url", "cards"), read_starts(spark, data_dir, "books"))
     cards = shop_pages.product_cards(reached).where(F.col("href").isNotNull())
     books = keep_first(cards.select(*CRAWL_ORDER, *shop_pages.CARD_COLUMNS), ["detail_url"], CRAWL_ORDER)
     details = shop_pages.book_details(pages.where(shop_pages.is_book_page()).select("url", *shop_pages.BOOK_PAGE))
-    catalogue = (
+    return (
         books.withColumnRenamed("stock", "card_stock")
         .join(details, F.col("detail_url") == F.col("url"), "left")
         .select(
@@ -71,4 +77,3 @@ def full_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None =
             "img_url",
         )
     )
-    return save_and_reload(catalogue, output_folder(spark, output_dir, "full_catalogue"), "full_catalogue")

@@ -1,78 +1,90 @@
 """Walking every category of every shop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe.operators import shop_pages
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.pages import is_ok
 from crawlframe.operators.pagination import chain_endings, follow_chains, linked_pages
-from crawlframe.operators.prices import rank_categories
+from crawlframe.operators.prices import category_prices, dearest_first
+from crawlframe.operators.validation import judge_starts, require_passed
 from crawlframe.reporting import preview, report
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 from crawlframe.sources.files import write_csv
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import read_fetches, read_starts
 
-_BOOK_ORDER = ("start_id", "category", "page_no", "pos")
+_BOOK_FIELDS = ("title", "price", "rating")
+_BOOK_COLUMNS = ("start_id", "category", "page_no", "pos", *_BOOK_FIELDS)
+
+
+class CategoryWalk:
+    """The shops' current ``pages``, parsed once for cards and menus, and the ``chains`` of all their ``categories``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        fields, usable = shop_pages.CARDS | shop_pages.MENU, shop_pages.has_usable_menu()
+        parsed = checkpoint(linked_pages(read_fetches(spark, data_dir, "books"), fields, usable))
+        self.starts = read_starts(spark, data_dir, "books")
+        self.pages = parsed.select("url", "status", "next_url", "cards")
+        menus = shop_pages.start_categories(parsed, self.starts).withColumnRenamed("name", "category")
+        self.categories, self.category_count = checkpoint_measuring(menus, F.count("*"))
+        self.chains = follow_chains(self.pages.where(is_ok()), self.categories)
+
+    def books(self) -> DataFrame:
+        """The books along the chains, with their ``page_url`` and their category's ``place`` in the menu."""
+        return shop_pages.product_cards(self.chains).select(*_BOOK_COLUMNS, "place", "page_url")
+
+    def failed_pages(self) -> DataFrame:
+        """The pages at which a walk stopped. A failed start page has no category."""
+        failed_walks = (
+            chain_endings(self.chains, self.pages, self.categories)
+            .where(F.col("ending").isin("failed", "missing"))
+            .select("start_id", "category", F.col("stop_url").alias("url"), F.col("stop_status").alias("status"))
+        )
+        failed_starts = self._start_pages().where(F.col("fault").isNotNull()).drop("fault")
+        return failed_walks.unionByName(failed_starts, allowMissingColumns=True)
+
+    def judged(self, books: DataFrame) -> DataFrame:
+        """Whether each start passes in strict mode, given the walk's ``books``."""
+        return judge_starts(self._start_pages(), books, _BOOK_FIELDS, ["place", "page_no", "pos"])
+
+    def _start_pages(self) -> DataFrame:
+        fault = F.when(~shop_pages.has_usable_menu(), "status")
+        return lookup(self.starts, self.pages, ["url"]).select("start_id", "url", "status", fault.alias("fault"))
 
 
 def category_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books along the page chain of every category in every shop's menu, labelled with that category."""
-    pages, categories = _pages_and_categories(spark, data_dir)
-    return _books(follow_chains(pages.where(is_ok()), categories))
+    return CategoryWalk(spark, data_dir).books().select(*_BOOK_COLUMNS)
 
 
-def category_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = 10) -> DataFrame:
+def category_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = 10, strict: bool = False
+) -> DataFrame:
     """Walk every category of each shop, and rank the shop's categories by mean price.
 
     Saves as CSV ``books_by_category``, the ``category_ranking``, its first places as ``top_categories``, and the
-    ``failed_pages`` at which a walk stopped. A failed start page, which has no category, doesn't stop the others.
+    ``failed_pages`` at which a walk stopped. A failed start page doesn't stop the others. In strict mode it fails the
+    job before anything is written, as does a card without title, price or rating.
     """
-    output = output_folder(spark, output_dir, "category_report")
-    pages, categories = _pages_and_categories(spark, data_dir)
-    categories = checkpoint(categories)
-    chains = checkpoint(follow_chains(pages.where(is_ok()), categories))
-    books = _books(chains)
-
-    start_pages = lookup(read_starts(spark, data_dir, "books"), pages, ["url"])
-    failed_starts = start_pages.where(~shop_pages.has_usable_menu()).select("start_id", "url", "status")
-    failed_walks = (
-        chain_endings(chains, pages, categories)
-        .where(F.col("ending").isin("failed", "missing"))
-        .select("start_id", "category", F.col("stop_url").alias("url"), F.col("stop_status").alias("status"))
-    )
-    ranking, failures = run_together(
-        spark,
-        lambda: checkpoint(rank_categories(books, ["start_id"])),
-        lambda: checkpoint(failed_walks.unionByName(failed_starts, allowMissingColumns=True)),
-    )
+    output, walk = output_folder(spark, output_dir, "category_report"), CategoryWalk(spark, data_dir)
+    books, failures = run_together(spark, lambda: checkpoint(walk.books()), lambda: checkpoint(walk.failed_pages()))
+    if strict:
+        require_passed(walk.judged(books))
+    # A start has only the categories of one page's menu, so a plain window can rank them.
+    place = F.row_number().over(Window.partitionBy("start_id").orderBy(*dearest_first()))
+    ranking = checkpoint(category_prices(books, ["start_id"]).withColumn("place", place))
     leaders = ranking.where(F.col("place") <= top).orderBy("start_id", "place")
-    category_count, book_count, failure_count, *_ = run_together(
+    book_count, failure_count, *_ = run_together(
         spark,
-        categories.count,
-        lambda: write_csv(books, output, "books_by_category"),
+        lambda: write_csv(books.select(*_BOOK_COLUMNS), output, "books_by_category"),
         lambda: write_csv(failures, output, "failed_pages"),
         lambda: write_csv(ranking.orderBy("start_id", "place"), output, "category_ranking"),
         lambda: write_csv(leaders, output, "top_categories"),
     )
-    report(f"{category_count} categories and {book_count} books found; {failure_count} pages failed.")
+    report(f"{walk.category_count} categories and {book_count} books found; {failure_count} pages failed.")
     preview("Failed pages", failures.orderBy("start_id", "category"))
     preview(f"First {top} categories of each shop, in full under top_categories", leaders, 5 * top)
     return ranking
-
-
-def _pages_and_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All current pages with their cards, and the first url of every category. Each page is parsed once for both."""
-    fields, usable = shop_pages.CARDS | shop_pages.MENU, shop_pages.has_usable_menu()
-    pages = checkpoint(linked_pages(read_fetches(spark, data_dir, "books"), fields, usable))
-    categories = shop_pages.start_categories(pages, read_starts(spark, data_dir, "books"))
-    return (
-        pages.select("url", "status", "next_url", "cards"),
-        categories.select("start_id", F.col("name").alias("category"), "url"),
-    )
-
-
-def _books(chains: DataFrame) -> DataFrame:
-    return shop_pages.product_cards(chains).select(*_BOOK_ORDER, "title", "price", "rating")

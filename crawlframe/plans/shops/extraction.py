@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.html import Fields
 from crawlframe.operators import shop_pages
-from crawlframe.operators.pages import current_pages, is_ok, narrowed_to
+from crawlframe.operators.joins import narrow
+from crawlframe.operators.pages import current_pages, is_ok
 from crawlframe.reporting import report, require_none
 from crawlframe.session import run_together
 from crawlframe.sources.checkpoints import checkpoint
@@ -56,7 +57,7 @@ def book_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's categories, with their addresses and places, from the menu on its start page."""
     starts = read_starts(spark, data_dir, "books")
-    fetches = narrowed_to(read_fetches(spark, data_dir, "books"), starts)
+    fetches = narrow(read_fetches(spark, data_dir, "books"), starts, "url")
     return shop_pages.start_categories(current_pages(fetches, shop_pages.MENU, shop_pages.has_usable_menu()), starts)
 
 

@@ -1,67 +1,119 @@
-"""The book market report, straight from the shops' listing pages."""
+"""Reports on the book market, straight from the shops' pages."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.urls import base_address
 from crawlframe.operators import prices, shop_pages
 from crawlframe.operators.pagination import CRAWL_ORDER, crawl
+from crawlframe.operators.statistics import histogram
+from crawlframe.operators.validation import judge_starts, require_passed
+from crawlframe.plans.shops.catalogues import catalogued_books
 from crawlframe.reporting import preview, report
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 from crawlframe.sources.files import write_csv
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import read_fetches, read_starts
 
 
 def market_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = prices.ALERT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    threshold: float = prices.ALERT_THRESHOLD,
+    base_url: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Walk the shops' listings and report on prices, ratings and stock, with alerts for books above the threshold.
 
     Saves the books, the grouped prices and the tables behind the histogram and the scatter plot as CSV. Returns the
     figures as rows of ``section``, ``item`` (a rating or a bin, else 0) and ``figure``. Listing pages name no
-    categories, so the two tables by category have only their header; ``full_catalogue`` finds the real ones.
+    categories, so the two tables by category have only their header; ``catalogue_market_report`` has the real ones.
+
+    Links are resolved against ``base_url``, or else their page. In strict mode a card that lacks any field fails the
+    job before anything is written.
     """
-    output = output_folder(spark, output_dir, "market_report")
-    pages = crawl(read_fetches(spark, data_dir, "books"), read_starts(spark, data_dir, "books"), shop_pages.CARDS)
-    cards = shop_pages.product_cards(pages).withColumn("category", F.lit(None).cast("string"))
-    crawled = checkpoint(cards.select(*CRAWL_ORDER, "title", "price", "rating", "stock", "category", "detail_url"))
-    books = crawled.drop(*CRAWL_ORDER)
+    output, starts = output_folder(spark, output_dir, "market_report"), read_starts(spark, data_dir, "books")
+    pages = crawl(read_fetches(spark, data_dir, "books"), starts, shop_pages.CARDS, base_url)
+    cards = shop_pages.product_cards(pages, base_address(base_url, "page_url"))
+    # The totals and the range of the prices are measured while the books are stored.
+    measures = F.struct(F.struct(*prices.market_figures(threshold)), F.struct(F.min("price"), F.max("price")))
+    crawled, (totals, bounds) = checkpoint_measuring(
+        cards.select(*CRAWL_ORDER, "page_url", *shop_pages.CARD_COLUMNS), measures
+    )
+    if strict:
+        require_passed(judge_listings(starts, crawled))
 
-    totals, ratings, means, bins = run_together(
+    nothing = F.lit(None).cast("string")
+    books = crawled.select("title", "price", "rating", "stock", nothing.alias("category"), "detail_url")
+    per_rating = F.count("*").alias("books"), F.count("price").alias("priced"), F.avg("price").alias("mean_price")
+    ratings, bins = run_together(
         spark,
-        lambda: checkpoint(prices.market_totals(books, threshold=threshold)),
-        lambda: checkpoint(prices.rating_counts(books)),
-        lambda: checkpoint(prices.mean_prices(books, "rating")),
-        lambda: checkpoint(prices.price_bins(books)),
+        lambda: checkpoint(books.dropna(subset="rating").groupBy("rating").agg(*per_rating)),
+        lambda: checkpoint(histogram(books, "price", prices.HISTOGRAM_BINS, bounds).withColumnRenamed("count", "books")),
     )
+
+    def header(*columns: str) -> DataFrame:
+        return books.limit(0).select(*(nothing.alias(name) for name in columns))
+
+    # There are at most six ratings and a fixed number of bins, so one task can put them in order.
+    by_rating = ratings.coalesce(1).sortWithinPartitions("rating")
     exports = {
         "books": books,
         "out_of_stock_books": books.where(prices.is_out_of_stock()),
-        "mean_price_by_rating": means.orderBy("rating"),
-        "mean_price_by_category": prices.mean_prices(books, "category").orderBy("category"),
-        "price_stats_by_category": prices.price_spread(books).orderBy("category"),
-        "rating_counts": ratings.orderBy("rating"),
-        "price_histogram": bins.orderBy("bin"),
+        "mean_price_by_rating": by_rating.drop("books"),
+        "mean_price_by_category": header("category", "priced", "mean_price"),
+        "price_stats_by_category": header(*prices.SPREAD_COLUMNS),
+        "rating_counts": by_rating.select("rating", "books"),
+        "price_histogram": bins.coalesce(1).sortWithinPartitions("bin"),
         "rating_price_points": prices.scatter_points(books),
     }
     run_together(spark, *(partial(write_csv, table, output, name) for name, table in exports.items()))
 
-    summary = totals.first()
-    correlation = "undefined" if summary.correlation is None else f"{summary.correlation:.2f}"
-    report(f"{summary.books} books, {summary.out_of_stock} out of stock. Rating and price correlate: {correlation}.")
+    correlation = "undefined" if totals.correlation is None else f"{totals.correlation:.2f}"
+    report(f"{totals.books} books, {totals.out_of_stock} out of stock. Rating and price correlate: {correlation}.")
     alerts = crawled.where(prices.is_alert(threshold)).orderBy(*CRAWL_ORDER).select("title", "price", "rating")
-    preview(f"{summary.alerts} books cost more than {threshold:g}", alerts)
-
-    def section(name: str, table: DataFrame, item: str | None, figure: str) -> DataFrame:
-        return table.select(F.lit(name), item or F.lit(0), F.col(figure).cast("double"))
+    preview(f"{totals.alerts} books cost more than {threshold:g}", alerts)
 
+    one_row = spark.range(1, numPartitions=1)
     sections = [
-        *(section(name, totals, None, name) for name in totals.columns),
-        section("rating_count", ratings, "rating", "books"),
-        section("mean_price", means.where(F.col("priced") > 0), "rating", "mean_price"),
-        section("histogram", bins, "bin", "books"),
+        *(one_row.select(F.lit(name), F.lit(0), F.lit(figure).cast("double")) for name, figure in totals.asDict().items()),
+        ratings.select(F.lit("rating_count"), "rating", "books"),
+        ratings.where(F.col("priced") > 0).select(F.lit("mean_price"), "rating", "mean_price"),
+        bins.select(F.lit("histogram"), "bin", "books"),
     ]
     return reduce(DataFrame.union, sections).toDF("section", "item", "figure")
+
+
+def judge_listings(starts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Whether each start passes ``market_report`` in strict mode, given the cards along its chain."""
+    return judge_starts(starts, cards, ["title", "detail_url", "price", "rating", "stock"], CRAWL_ORDER)
+
+
+def catalogue_market_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = prices.ALERT_THRESHOLD
+) -> DataFrame:
+    """Walk the shops and report prices, stock and alerts by the real category that each book's own page gives.
+
+    A book counts once, however often it is reached. Saves as CSV all ``books``, the ``out_of_stock_books``, the
+    ``category_figures`` and the ``rating_price_points`` of the scatter plot. Books without a category are in the lists
+    and the totals, but in no row of the figures.
+    """
+    output = output_folder(spark, output_dir, "catalogue_market_report")
+    books, uncategorised = checkpoint_measuring(catalogued_books(spark, data_dir), F.count_if(F.isnull("category")))
+    counts = prices.market_totals(books, ["category"], threshold)
+    columns = "category", "books", *prices.SPREAD_COLUMNS[1:], "out_of_stock", "alerts"
+    figures, book_count, sold_out, _ = run_together(
+        spark,
+        lambda: checkpoint(prices.price_spread(books).join(counts, "category").select(*columns)),
+        lambda: write_csv(books, output, "books"),
+        lambda: write_csv(books.where(prices.is_out_of_stock()), output, "out_of_stock_books"),
+        lambda: write_csv(prices.scatter_points(books), output, "rating_price_points"),
+    )
+    write_csv(figures.orderBy("category"), output, "category_figures")
+    report(f"{book_count} books, {sold_out} out of stock, {uncategorised} without a category.")
+    return figures

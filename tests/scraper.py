@@ -9,6 +9,7 @@ import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
@@ -176,8 +177,8 @@ def author_on(page):
     return tuple(node.stripped or "" for node in (tree.first("div", "author-description"), *spans))
 
 
-def next_on(page, from_root=False):
-    base = urljoin(page["url"], "/") if from_root else page["url"]
+def next_on(page, from_root=False, base=None):
+    base = base or (urljoin(page["url"], "/") if from_root else page["url"])
     return link(base, parse(page["html"]).first("li", "next").first("a"))
 
 
@@ -198,8 +199,8 @@ def json_type(value):
 
 
 class Scraper:
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, base_url=None):
+        self.data_dir, self.base_url = data_dir, base_url
         self.fetches = {kind: self._distinct(table, "fetch_id", "fetched_at") for kind, table in LOGS.items()}
         self.sites = defaultdict(dict, {kind: {f["url"]: f for f in log} for kind, log in self.fetches.items()})
         self.starts = sorted(tuple(start.values()) for start in load(data_dir, "crawl_starts"))
@@ -213,17 +214,18 @@ class Scraper:
     def _good_fetches(self, kind):
         return [fetch for fetch in self.fetches[kind] if fetch["status"] == 200]
 
-    def _walk(self, kind, url, any_status=False, from_root=False):
+    def _walk(self, kind, url, any_status=False, from_root=False, base=None):
         visited = {}
         while url in self.sites[kind] and url not in visited and (any_status or self.sites[kind][url]["status"] == 200):
             visited[url] = self.sites[kind][url]
-            url = next_on(visited[url], from_root)
+            url = next_on(visited[url], from_root, base)
         return list(visited.values()), url
 
     def _crawl(self, kind, records_on, any_status=False):
         for start_id, start_kind, url in self.starts:
             if start_kind == kind:
-                for page_no, page in enumerate(self._walk(kind, url, any_status)[0], 1):
+                for page_no, page in enumerate(self._walk(kind, url, any_status, base=self.base_url)[0], 1):
+                    page = {**page, "url": self.base_url or page["url"]}
                     yield from ((start_id, page_no, *record) for record in records_on(page))
 
     def _start_pages(self):
@@ -259,6 +261,38 @@ class Scraper:
     def root_based_chain_endings(self):
         return self.chain_endings(from_root=True)
 
+    def base_url_crawl(self):
+        readers = {"books": (cards_on, 1, 5), "jobs": (jobs_on, 1, 5), "quotes": (quotes_on, 2, 3)}
+        for start_id, kind, url in self.starts:
+            base = self.base_url or url
+            for page_no, page in enumerate(self._walk(kind, url, kind == "quotes", base=base)[0], 1):
+                records_on, label, target = readers[kind]
+                for record, as_usual in zip(records_on({**page, "url": base}), records_on(page)):
+                    found = record[label], record[target] or None, record[target] != as_usual[target]
+                    yield start_id, page_no, record[0], kind, page["url"], *found
+
+    def crawl_strict_check(self):
+        def judge(pages, records_on, required):
+            records = [(page["url"], record) for page in pages for record in records_on(page)]
+            gaps = [([name for name, at in required.items() if record[at] is None], url, record[0]) for url, record in records]
+            faults = [(names[0], url, pos) for names, url, pos in gaps if names]
+            return len(records), len(faults), not faults, *(faults[0] if faults else [None] * 3)
+
+        menus = list(self.category_links())
+        for start_id, kind, url in self.starts:
+            if kind == "quotes":
+                yield "quote_corpus", start_id, *judge(self._walk(kind, url, True)[0], quotes_on, {"text": 1})
+            if kind != "books":
+                continue
+            required = {"title": 1, "detail_url": 5, "price": 2, "rating": 3, "stock": 4}
+            yield "market_report", start_id, *judge(self._walk(kind, url)[0], cards_on, required)
+            status = self.sites[kind].get(url, {}).get("status")
+            if status is None or 400 <= status <= 599:
+                yield "category_report", start_id, 0, 0, False, "status", url, None
+            else:
+                pages = [page for owner, _, first, _ in menus if owner == start_id for page in self._walk(kind, first)[0]]
+                yield "category_report", start_id, *judge(pages, cards_on, {"title": 1, "price": 2, "rating": 3})
+
     def selector_extraction(self):
         for page in load(self.data_dir, "pages"):
             for pos, body in enumerate(parse(page["html"]).all("body"), 1):
@@ -331,6 +365,17 @@ class Scraper:
             category, _, summary, stock, cover = details.get(url, [None] * 5)
             yield url, *card, url in details, category or None, card[3] if stock is None else stock, summary, cover
 
+    def catalogue_market_report(self):
+        shelves = defaultdict(list)
+        for _, _, price, _, _, _, category, stock, _, _ in self.full_catalogue():
+            shelves[category].append((price, stock))
+        shelves.pop(None, None)
+        for category, books in shelves.items():
+            prices = [price for price, _ in books if price is not None]
+            spread = [figure(prices) if prices else None for figure in (min, max, statistics.fmean, statistics.median)]
+            counts = sum(stock == 0 for _, stock in books), sum(price > 50 for price in prices)
+            yield category, len(books), len(prices), *spread, *counts
+
     def category_books(self):
         for start_id, name, url, _ in self.category_links():
             for page_no, page in enumerate(self._walk("books", url)[0], 1):
@@ -430,7 +475,7 @@ class Scraper:
         """Each response with the reason to reject it and its numbered records."""
         for response in self._distinct("api_responses", "response_id", "received_at"):
             try:
-                document = json.loads(response["body"] or "", parse_constant=int)
+                document = json.loads(response["body"] or "", parse_constant=int, parse_float=Decimal)
             except ValueError:
                 yield response, "invalid_json" if response["body"] else "empty", []
                 continue
@@ -463,11 +508,11 @@ class Scraper:
         return [(*key, len(times), len(times) / len(records), min(times), max(times)) for key, times in seen.items()]
 
     def api_ingest(self):
-        """The record is given as JSON with sorted keys and all numbers as floats, so that equal values compare."""
+        """The record is given in its ``canonical`` form."""
         firsts = {}
         for response, pos, record in self._records():
             title = record["title"] if isinstance(record.get("title"), str) else None
-            firsts.setdefault(title, (response["response_id"], pos, title, len(record), canonical(json.dumps(record))))
+            firsts.setdefault(title, (response["response_id"], pos, title, len(record), canonical(record)))
         return firsts.values()
 
     def stream_api_ingest(self):
@@ -475,5 +520,10 @@ class Scraper:
             yield response["response_id"], "rejected" if reason else "accepted", len(records)
 
 
-def canonical(json_text):
-    return json.dumps(json.loads(json_text, parse_int=float), sort_keys=True)
+def canonical(value):
+    """A text that is the same for equal JSON values. Numbers, read as ``Decimal``, compare to their last digit."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{canonical(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(canonical, value)) + "]"
+    return str(value.as_integer_ratio()) if json_type(value) == "number" else json.dumps(value)

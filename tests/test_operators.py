@@ -4,19 +4,22 @@ import itertools
 import random
 import statistics
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframe.operators import ordering
+from crawlframe.operators import chains, joins
 from crawlframe.operators.batches import in_batches
 from crawlframe.operators.dedup import keep_first, keep_last
 from crawlframe.operators.joins import grid_join, lookup
-from crawlframe.operators.pagination import follow_chains
+from crawlframe.operators.pagination import follow_chains, follow_chains_from_bases
 from crawlframe.operators.similarity import cooccurrence, similar_sets
 from crawlframe.operators.statistics import describe_by, frequent_values, histogram
 from crawlframe.operators.tags import top_tags
+from crawlframe.sources.checkpoints import checkpoint_measuring
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("distributed")
@@ -130,19 +133,54 @@ def walk(links, url):
     return visited.items()
 
 
-def check_chains(spark, links, first_urls):
+def check_chains(spark, links, first_urls, **options):
     pages = spark.createDataFrame(list(links.items()), "url string, next_url string")
     starts = spark.createDataFrame(list(enumerate(first_urls)), "start_id int, url string")
     expected = [(start, *visit) for start, url in enumerate(first_urls) for visit in walk(links, url)]
-    assert_same_rows(follow_chains(pages, starts).select("start_id", "url", "page_no"), expected)
+    assert_same_rows(follow_chains(pages, starts, **options).select("start_id", "url", "page_no"), expected)
 
 
-def test_chains_through_random_links_with_cycles_merges_and_dead_ends(spark):
+@pytest.mark.parametrize(("broadcast_rows", "hash_bits"), [(10**6, 63), (280, 6), (0, 63)])
+def test_chains_through_random_links_with_cycles_merges_and_dead_ends(spark, monkeypatch, broadcast_rows, hash_bits):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     links = {str(page): _draw.choice([None, *[str(_draw.randrange(330))] * 40]) for page in range(300)}
-    check_chains(spark, links | {"self": "self"}, [*links, "self", "self", "never fetched"])
+    check_chains(spark, links | {"self": "self"}, [*links, "self", "self", "never fetched"], hash_bits=hash_bits)
 
 
-def test_long_chains_and_cycles_of_awkward_lengths(spark):
+def test_the_loop_carries_numbers_and_only_unfinished_chains(spark, distributed, monkeypatch):
+    passes = []
+
+    def recording(rows, measure):
+        saved, measured = checkpoint_measuring(rows, measure)
+        assert {kind for _, kind in saved.dtypes} <= {"int", "bigint"}
+        if "page_no" in saved.columns:
+            passes.append(saved.count())
+        return saved, measured
+
+    monkeypatch.setattr(chains, "checkpoint_measuring", recording)
+    links = {f"long/{page}": f"long/{page + 1}" for page in range(10)} | {f"short/{site}": None for site in range(100)}
+    check_chains(spark, links, ["long/0", *(f"short/{site}" for site in range(100))])
+    assert passes == [102, 4, 8, 11]
+
+
+def test_chains_from_bases_of_their_own(spark):
+    hrefs = {f"http://a/deep/{page}/": f"deep/{page + 1}/" for page in range(300)} | {"http://a/": "deep/0/"}
+    hrefs |= {"http://b/x/1": "../y/2", "http://b/y/2": "3", "http://b/y/3": None, "http://b/x/3": "/y/4"}
+    hrefs |= {"http://b/y/4": "?p=5", "http://b/x/1?p=5": "3"}
+    firsts = ["http://a/", "http://a/deep/5/", "http://b/x/1", "http://b/y/2", "http://never/"]
+    pages = spark.createDataFrame(list(hrefs.items()), "url string, next_href string")
+    starts = spark.createDataFrame([(url, url) for url in firsts], "base string, url string")
+    expected = [
+        (base, *visit)
+        for base in firsts
+        for visit in walk({url: href and urljoin(base, href) for url, href in hrefs.items()}, base)
+    ]
+    assert_same_rows(follow_chains_from_bases(pages, starts).select("base", "url", "page_no"), expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10**6, 9700])
+def test_long_chains_and_cycles_of_awkward_lengths(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     links = {}
     for length in (15, 16, 17, 255, 256, 257, 4100):
         links |= {f"line{length}/{page}": f"line{length}/{page + 1}" for page in range(length)}

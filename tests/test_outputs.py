@@ -7,7 +7,6 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from crawlframe.operators.responses import OTHER_FIELDS, wide_table
 from crawlframe.plans import api, crawl, jobs, prices, quotes, shops
 from crawlframe.reporting import DataQualityError
 from crawlframe.sources.files import read_csv, read_json, write_csv, write_json
@@ -85,6 +84,51 @@ def test_strict_mode_fails_on_faulty_input_only(spark, awkward_dir, sound_dir, j
         job(spark, awkward_dir, strict=True)
 
 
+@pytest.mark.parametrize(
+    ("job", "fault"),
+    [
+        (shops.category_report, "'start_id': 1, 'page_url': 'http://s/', 'pos': 2, 'fault': 'price'"),
+        (shops.market_report, "'start_id': 1, 'page_url': 'http://s/', 'pos': 2, 'fault': 'price'"),
+        (quotes.quote_corpus, "'start_id': 2, 'page_url': 'http://q/', 'pos': 2, 'fault': 'text'"),
+        (quotes.quote_graph, "'start_id': 2, 'page_url': 'http://q/', 'pos': 2, 'fault': 'text'"),
+    ],
+)
+def test_a_strict_crawl_names_its_fault_and_writes_nothing(spark, tmp_path, job, fault):
+    def sites(name, second_card, second_quote):
+        listing = '<ul class="nav-list"><ul><li><a href="/">All</a></li></ul></ul>' + SOUND_LISTING + second_card
+        return write_tables(
+            tmp_path / name,
+            crawl_starts=[(1, "books", "http://s/"), (2, "quotes", "http://q/")],
+            shop_pages=[(1, "s", "http://s/", at(0), 200, listing)],
+            quote_pages=[(1, "q", "http://q/", at(0), 200, f'<div class="quote"><span class="text">Hm</div>{second_quote}')],
+        )
+
+    sound, output = sites("sound", "", ""), tmp_path / "out"
+    assert_same_rows(job(spark, sound, str(output), strict=True), getattr(Scraper(sound), job.__name__)())
+    written = set(output.rglob("*"))
+    with pytest.raises(DataQualityError, match=fault):
+        job(spark, sites("faulty", SOUND_LISTING.replace("5.00", "Ask"), '<div class="quote">'), str(output), strict=True)
+    assert set(output.rglob("*")) == written
+
+
+@pytest.mark.parametrize(
+    "job", [crawl.base_url_crawl, shops.market_report, jobs.job_report, quotes.quote_corpus, quotes.quote_graph]
+)
+def test_a_crawl_takes_a_base_address(spark, tmp_path, job):
+    def page(number):
+        posting = f'<div class="card-content"><h2 class="title">Python {number}</h2><a href="apply">Apply</a></div>'
+        quote = f'<div class="quote"><span class="text">Q{number}</span><a href="author/ann">Ann</a></div>'
+        html = f'{SOUND_LISTING}{posting}{quote}<li class="next"><a href="list/{number + 1}">'
+        return number, "s", f"http://s/site/list/{number}", at(0), 200, html
+
+    starts = [(number, kind, "http://s/site/list/1") for number, kind in enumerate(("books", "jobs", "quotes"))]
+    pages = list(map(page, (1, 2, 3)))
+    data_dir = write_tables(tmp_path, crawl_starts=starts, shop_pages=pages, board_pages=pages, quote_pages=pages)
+    expected, by_default = (list(getattr(Scraper(data_dir, base), job.__name__)()) for base in ("http://s/site/", None))
+    assert expected != by_default
+    assert_same_rows(job(spark, data_dir, base_url="http://s/site/"), expected)
+
+
 def test_every_card_is_either_sound_or_quarantined(spark, awkward_dir, tmp_path):
     faulty = {row[:2] for row in shops.card_validation(spark, awkward_dir, str(tmp_path)).collect()}
     cards = Scraper(awkward_dir).product_cards()
@@ -203,11 +247,33 @@ def test_api_ingest_saves_all_records_and_the_rejects(spark, tmp_path):
     assert_same_rows(json_rows(tmp_path / "rejects"), [(1, None, "missing_key", bodies[1])])
 
 
-def test_rare_keys_share_a_column_instead_of_being_lost(spark):
-    texts = spark.createDataFrame([('{"a": "x", "b": 1}',), ('{"a": "y", "c": {"d": null}}',)], "record string")
-    table = wide_table(texts, max_columns=1)
-    assert table.columns == ["a", OTHER_FIELDS]
-    assert_same_rows(table, [("x", '{"b":1}'), ("y", '{"c":{"d":null}}')])
+def test_every_key_gets_a_csv_column(spark, tmp_path):
+    records = [{f"key {number}": number for number in range(first, first + 400)} for first in (0, 400, 800)]
+    data_dir = write_tables(tmp_path / "in", api_responses=[(1, None, at(0), json.dumps({"apps": records}))])
+    api.api_ingest(spark, data_dir, str(tmp_path))
+    saved = csv_rows(tmp_path / "records_csv")
+    assert [len(row) for row in saved] == [1200] * 3
+    assert [{key: int(value) for key, value in row.items() if value} for row in saved] == records
+
+
+def test_catalogue_market_report_saves_its_tables(spark, awkward_dir, tmp_path, capsys):
+    figures = sorted(shops.catalogue_market_report(spark, awkward_dir, str(tmp_path)).collect())
+    books = list(Scraper(awkward_dir).full_catalogue())
+    sold_out, uncategorised = [book[:1] for book in books if book[7] == 0], sum(book[6] is None for book in books)
+    assert [row["category"] for row in csv_rows(tmp_path / "category_figures")] == [row.category for row in figures]
+    assert_same_rows([(row["detail_url"],) for row in csv_rows(tmp_path / "books")], [book[:1] for book in books])
+    assert_same_rows([(row["detail_url"],) for row in csv_rows(tmp_path / "out_of_stock_books")], sold_out)
+    assert sum(int(p["books"]) for p in csv_rows(tmp_path / "rating_price_points")) == sum(None not in b[2:4] for b in books)
+    assert f"{len(books)} books, {len(sold_out)} out of stock, {uncategorised} without a" in capsys.readouterr().out
+
+
+def test_the_field_audit_is_saved_and_names_the_last_filled_run(spark, tmp_path, capsys):
+    listings = [(run, run, "s", at(run), "Tide", 5.0, 3, stock, None, "u") for run, stock in enumerate([4, 2, 0, None], 1)]
+    crawl.field_coverage_audit(spark, write_tables(tmp_path / "in", book_listings=listings * 2), str(tmp_path))
+    stock = [tuple(row.values())[2:] for row in pq.read_table(tmp_path / "field_coverage").to_pylist() if row["field"] == "stock"]
+    filled, blank = ("stock", 1, 1, False), ("stock", 1, 0, True)
+    assert_same_rows(stock, [(1, *filled, None), (2, *filled, 1), (3, *blank, 2), (4, *blank, 2)])
+    assert "|books|category|4|4|" in capsys.readouterr().out.replace(" ", "")
 
 
 @pytest.mark.parametrize(

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframe.operators.joins import lookup
+from crawlframe.operators import pages
+from crawlframe.operators.joins import lookup, mark_possible
 from crawlframe.plans import api, crawl, jobs, prices, quotes, shops
 from crawlframe.session import session_settings
+from crawlframe.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -53,9 +55,35 @@ def test_columns_and_filters_reach_the_scan(spark, sample_dir, query, columns, p
     assert pushed in re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
 
 
-def test_json_is_parsed_once_and_in_the_jvm(spark, sample_dir):
+def test_json_is_parsed_once_and_first_in_the_jvm(spark, sample_dir):
     plan = plan_of(api.api_records(spark, sample_dir))
-    assert re.findall("parseJson|EvalPython", plan) == ["parseJson"]
+    assert re.findall("parseJson|EvalPython", plan) == ["EvalPython", "parseJson"]
+
+
+def test_only_responses_that_came_twice_are_shuffled(spark, sample_dir):
+    log = read_table(spark, sample_dir, "api_responses")
+    repeated = log.groupBy("response_id").count().where("count > 1")
+    marked = mark_possible(log, repeated, "response_id", "may_repeat").where("may_repeat")
+    assert 0 < marked.count() == repeated.agg(F.sum("count")).first()[0] < 0.1 * log.count()
+
+
+@pytest.mark.parametrize(("query", "most_parsed"), [(shops.category_links, 0.15), (shops.book_catalogue, 0.75)])
+def test_a_large_log_is_pruned_before_it_is_parsed(spark, sample_dir, distributed, monkeypatch, query, most_parsed):
+    parsed, with_fields = [], pages.with_fields
+
+    def counting(rows, fields):
+        parsed.append(rows.count())
+        return with_fields(rows, fields)
+
+    monkeypatch.setattr(pages, "with_fields", counting)
+    monkeypatch.setattr("crawlframe.plans.shops.catalogues.with_fields", counting)
+    query(spark, sample_dir)
+    assert 0 < sum(parsed) <= most_parsed * read_table(spark, sample_dir, "shop_pages").count()
+
+
+def test_reading_the_page_store_shuffles_nothing(spark, sample_dir, distributed):
+    plan = plan_of(crawl.page_store_upsert(spark, sample_dir))
+    assert "ShuffledHashJoin" in plan and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("query", [prices.scatter_sample, prices.top_categories_per_shop, quotes.author_top_tags])

@@ -1,12 +1,15 @@
 """Every query with one right answer gives it, on sample data, on awkward data and on empty tables."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crawlframe.cli import COMMANDS
+from tests.columns import assert_columns
 from tests.scraper import Scraper, canonical
 from tests.support import SQL_FILES, as_if_large, assert_same_rows, run_sql
 
@@ -20,9 +23,9 @@ def check_against_sql(spark, data_dir, name):
 
 
 def check_against_scraper(spark, data_dir, name):
-    rows = COMMANDS[name](spark, data_dir).collect()
+    rows = assert_columns(name, COMMANDS[name](spark, data_dir)).collect()
     if name == "api_ingest":
-        rows = [(*row[:-1], canonical(row.record)) for row in rows]
+        rows = [(*row[:-1], canonical(json.loads(row.record, parse_float=Decimal))) for row in rows]
     assert_same_rows(rows, getattr(Scraper(data_dir), name)())
 
 
@@ -44,3 +47,8 @@ def checks(request, spark):
 @pytest.mark.parametrize("name", CHECKS)
 def test_query_gives_the_right_rows(checks, name):
     checks[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in CHECKS])
+def test_every_other_query_has_its_stated_columns(spark, empty_dir, name):
+    assert_columns(name, COMMANDS[name](spark, empty_dir))
