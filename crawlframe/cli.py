@@ -5,7 +5,7 @@ Every query and job of the library is a command, and its keyword parameters are
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,11 +25,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str, datetime | None: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one sub-command per query or job."""
-    parser = argparse.ArgumentParser(prog="crawlframe", description="Run a query or job over stored crawl tables.")
+    parser = argparse.ArgumentParser(prog="crawlframe", description="Run a query or job over stored tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -45,11 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> None:
     """Run the command that the arguments name, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(functions).parse_args(argv))
     name = options.pop("command")
-    function = COMMANDS[name]
+    function = functions[name]
     save_to = None if "output_dir" in inspect.signature(function).parameters else options.pop("output_dir")
     result = function(build_session(f"crawlframe {name}"), **options)
     if save_to:
