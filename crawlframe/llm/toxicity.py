@@ -40,7 +40,7 @@ class Lexicon:
     features: np.ndarray
 
     def __call__(self, texts: pa.Array) -> SparseRows:
-        """The density of each cue in each text."""
+        """The square root of each cue's density in each text, so that a long text doesn't drown a toxic passage."""
         words = Words(texts, NOT_ALPHANUMERIC)
         features = self.features[_hashed_cues(words)]
         _, found = np.nonzero(features)
@@ -49,7 +49,7 @@ class Lexicon:
         keys, counts = runs(np.sort(np.concatenate((first_keys[:-1], hits))))
         owners, features = np.divmod(keys, 1 << _CUE_BITS)
         densities = np.where(features > 0, 100 * counts / (words.counts[owners] + _PRIOR_WORDS), 1)
-        return SparseRows(np.searchsorted(keys, first_keys), features, densities.astype(np.float32))
+        return SparseRows(np.searchsorted(keys, first_keys), features, np.sqrt(densities, dtype=np.float32))
 
 
 @dataclass(frozen=True)
