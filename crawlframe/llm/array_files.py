@@ -1,13 +1,13 @@
 """Named arrays in one file of a shared folder, written and memory-mapped by tasks."""
 
-import tempfile
+import mmap
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
+from pyarrow.fs import FileSystem, LocalFileSystem
 
 from crawlframe.llm.arrays import to_lists
 
@@ -24,16 +24,19 @@ def save_arrays(arrays: Mapping[str, np.ndarray], uri: str) -> None:
 
 @contextmanager
 def mapped_arrays(uri: str) -> Iterator[dict[str, np.ndarray]]:
-    """The arrays as views of the memory-mapped file. A remote file is first copied to the task's own disk."""
+    """The arrays as views of the memory-mapped file. A remote file can't be mapped, so it fills an anonymous map."""
     files, path = _locate(uri)
-    with ExitStack() as stack:
-        if not isinstance(files, LocalFileSystem):
-            copy = f"{stack.enter_context(tempfile.TemporaryDirectory())}/arrays"
-            copy_files(path, copy, source_filesystem=files)
-            path = copy
-        record = pa.ipc.open_file(stack.enter_context(pa.memory_map(path))).get_batch(0)
+    with pa.memory_map(path) if isinstance(files, LocalFileSystem) else _fetched(files, path) as source:
+        record = pa.ipc.open_file(source).get_batch(0)
         yield {name: record[name].values.to_numpy() for name in record.schema.names}
 
 
+def _fetched(files: FileSystem, path: str) -> pa.BufferReader:
+    with files.open_input_file(path) as remote:
+        pages = mmap.mmap(-1, remote.size())
+        remote.readinto(pages)
+    return pa.BufferReader(pa.py_buffer(pages))
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
