@@ -108,15 +108,15 @@ def pack_rows(table: np.ndarray, starts: np.ndarray) -> pa.Array:
     return to_binaries(offsets[np.append(starts * table.shape[1], len(numbers))], data)
 
 
-def unpack_rows(packed: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The table of ``width`` columns, and the starts of its groups of rows, that ``pack_rows`` was given."""
-    offsets, data = from_binaries(packed)
+def unpack_rows(packed: pa.Array, width: int) -> np.ndarray:
+    """The table of ``width`` columns that ``pack_rows`` was given."""
+    _, data = from_binaries(packed)
     ends = np.flatnonzero(data < 0x80)
     numbers, sizes = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
     for back in range(1, sizes.max(initial=0)):
         longer = np.flatnonzero(sizes > back)
         numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 0x7F
-    return numbers.reshape(-1, width), np.searchsorted(ends, offsets[:-1]) // width
+    return numbers.reshape(-1, width)
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:

@@ -12,8 +12,8 @@ def whole_text() -> Column:
 
 
 def text_hash() -> Column:
-    """A number that tells apart different texts stored under one ``doc_id``."""
-    return F.hash(whole_text()).alias("text_hash")
+    """A hash of ``doc_id`` and ``text``, which tells apart different texts stored under one id."""
+    return F.hash("doc_id", whole_text()).alias("text_hash")
 
 
 def fold(folds: int) -> Column:

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.arrays import offsets_of, owners_of, pack_rows, run_heads, to_lists, unpack_rows
@@ -23,7 +24,7 @@ from crawlframe.llm.columns import text_hash, whole_text
 from crawlframe.llm.ngram_training import build_tries, by_shard
 from crawlframe.llm.ngram_trie import COST_UNIT, cost_of, mapped_trie
 from crawlframe.llm.ngram_vocabulary import WordClasses, count_words, tokens_of
-from crawlframe.llm.tasks import in_chunks, map_texts, share
+from crawlframe.llm.tasks import gathered, in_chunks, map_texts, share
 from crawlframe.operators.joins import lookup
 from crawlframe.session import freeing_shuffles
 from crawlframe.sources.checkpoints import checkpoint, release
@@ -34,8 +35,8 @@ TOKENS_PER_SHARD = 2_500_000
 # What is taken off the count of each bigram and of each trigram, and given to shorter contexts.
 DISCOUNTS = (0.8, 0.9)
 
-# So many bytes of packed trigrams are looked up at a time.
-_LOOKUP_BYTES = 1 << 20
+# So many bytes of packed trigrams are looked up at a time, and so many partial costs are added up at a time.
+_LOOKUP_BYTES = _COSTS_PER_SUM = 1 << 20
 
 _TEXT = ["doc_id", "text_hash"]
 
@@ -93,7 +94,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with freeing_shuffles(docs.sparkSession):
         parts = _word_figures(docs, model).unionByName(_trigram_costs(docs, model), allowMissingColumns=True)
 
-    def per_copy(name: str):
+    def per_copy(name: str) -> Column:
         return F.sum(name) / F.sum("copies")
 
     all_words = math.log10(model.tokens + model.words + 1)
@@ -150,8 +151,14 @@ def _word_figures(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``cost`` of a text's trigrams in each shard that it has any in."""
-    shared, tries_uri = model.classes, full_uri(docs.sparkSession, f"{model.folder}/tries")
+    """The ``cost`` of each text's trigrams, in one row or a few.
+
+    A text has only a few trigrams in any one shard. So texts travel in bundles, there and back: a row holds lists of
+    keys and figures for all texts of a chunk that are bound for the same place.
+    """
+    spark = docs.sparkSession
+    shared, tries_uri = model.classes, full_uri(spark, f"{model.folder}/tries")
+    destinations = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -162,18 +169,44 @@ def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
             shards, places = np.divmod(np.sort(shards.astype(np.int64) << 32 | rooted), 1 << 32)
             owners = owners_of(offsets)[places]
             firsts = np.flatnonzero(run_heads(shards) | run_heads(owners))
-            rows = chunk.select(_TEXT).take(owners[firsts]).append_column("shard", pa.array(shards[firsts]))
-            yield rows.append_column("packed", pack_rows(trigrams.take(places, 0), firsts).cast(pa.binary()))
+            sizes = pa.array(np.diff(firsts, append=len(owners)), pa.int32())
+            bundles = _bundled(chunk.select(_TEXT).take(owners[firsts]).append_column("size", sizes), shards[firsts])
+            packed = pack_rows(trigrams.take(places, 0), np.flatnonzero(run_heads(shards)))
+            yield bundles.append_column("packed", packed.cast(pa.binary()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in by_shard(batches):
+        for shard, bundles in by_shard(batches):
             with mapped_trie(f"{tries_uri}/{shard}.arrow") as trie:
-                for chunk in in_chunks(rows, _LOOKUP_BYTES, "packed"):
-                    trigrams, firsts = unpack_rows(chunk["packed"], 3)
-                    costs = np.add.reduceat(trie.costs(*trigrams.T, shared.value.unigram_codes), firsts)
-                    yield chunk.select(_TEXT).append_column("cost", pa.array(costs))
-
-    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash int"
+                for chunk in in_chunks(bundles, _LOOKUP_BYTES, "packed"):
+                    costs = trie.costs(*unpack_rows(chunk["packed"], 3).T, shared.value.unigram_codes)
+                    texts = _unbundled(chunk, "size")
+                    costs = np.add.reduceat(costs, offsets_of(texts["size"].to_numpy())[:-1])
+                    bound_for = texts["text_hash"].to_numpy() % destinations
+                    order = np.argsort(bound_for)
+                    yield _bundled(texts.select(_TEXT).append_column("cost", pa.array(costs)).take(order), bound_for[order])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered((_unbundled(batch, "cost") for batch in batches), len, _COSTS_PER_SUM):
+            sums = pa.Table.from_batches(rows).group_by(_TEXT, use_threads=False).aggregate([("cost", "sum")])
+            yield from sums.select([*_TEXT, "cost_sum"]).rename_columns([*_TEXT, "cost"]).to_batches()
+
+    def delivered(bundles: DataFrame) -> DataFrame:
+        return bundles.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    bundle = f"shard int, doc_id array<{id_type}>, text_hash array<int>"
     texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
-    routed = texts.mapInArrow(route, f"{key}, shard long, packed binary").hint("rebalance", "shard")
-    return routed.sortWithinPartitions("shard").mapInArrow(look_up, f"{key}, cost long")
+    questions = texts.mapInArrow(route, f"{bundle}, size array<int>, packed binary")
+    answers = delivered(questions).mapInArrow(look_up, f"{bundle}, cost array<long>")
+    return delivered(answers).mapInArrow(add_up, f"doc_id {id_type}, text_hash int, cost long")
+
+
+def _bundled(rows: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal ``shards``, with every column as a list."""
+    firsts = np.flatnonzero(run_heads(shards))
+    lists = {name: to_lists(np.append(firsts, len(shards)), rows[name]) for name in rows.schema.names}
+    return pa.record_batch({"shard": shards[firsts].astype(np.int32), **lists})
+
+
+def _unbundled(bundles: pa.RecordBatch, figure: str) -> pa.RecordBatch:
+    return pa.record_batch({name: pc.list_flatten(bundles[name]) for name in (*_TEXT, figure)})

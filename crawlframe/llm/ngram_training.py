@@ -115,7 +115,7 @@ def _count_rows(classes: WordClasses, keys: np.ndarray, counts: np.ndarray) -> I
 def _added_up(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of one shard's rows, sorted, and their total counts. Repeats don't pile up in memory."""
     keys = counts = np.empty(0, np.int64)
-    tables = (unpack_rows(batch["packed"], 4)[0] for batch in in_chunks(rows, column="packed"))
+    tables = (unpack_rows(batch["packed"], 4) for batch in in_chunks(rows, column="packed"))
     records = ((trigram_keys(table), table[:, 3].copy()) for table in tables)
     for arrived in gathered(records, lambda record: len(record[0]), TOKENS_PER_TALLY):
         keys, counts = (np.concatenate(column) for column in zip((keys, counts), *arrived))
