@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.arrays import NOT_ALPHANUMERIC, Words, owners_of, ranges, run_heads, to_lists
@@ -57,7 +57,7 @@ def find_contamination(
         block = share(docs.sparkSession, _BenchmarkBlock(items, window))
         return map_texts(docs, lambda texts: block.value.search(texts), _FOUND, ("doc_id", text_hash()), SHARD_BYTES)
 
-    def united(name: str):
+    def united(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
     found = reduce(DataFrame.union, map(search, _blocks(benchmark, block_bytes)))

@@ -14,8 +14,8 @@ class EliasFano(NamedTuple):
     """A sequence that never falls, in about ``2 + log2(last / count)`` bits per number.
 
     The low bits of each number are packed into ``lows``. The rest is unary in ``highs``: a one per number, and a zero
-    before each possible value. ``ones`` and ``zeros`` count both before each 64-bit word. All are plain arrays, which may
-    be views of a mapped file. ``shape`` holds the number of low bits and the last number.
+    before each possible value. ``ones`` and ``zeros`` count both before each 64-bit word. All are plain arrays, which
+    may be views of a mapped file. ``shape`` holds the number of low bits and the last number.
     """
 
     shape: np.ndarray

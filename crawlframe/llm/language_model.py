@@ -72,7 +72,8 @@ def train_language_model(
         count_words(docs).write.parquet(f"{folder}/words")
         model = _open_model(spark, folder, tokens_per_shard)
         create_folder(spark, f"{folder}/tries")
-        trigrams = build_tries(docs, model.classes, full_uri(spark, f"{folder}/tries"), discounts, model.has_split_roots)
+        tries_uri = full_uri(spark, f"{folder}/tries")
+        trigrams = build_tries(docs, model.classes, tries_uri, discounts, model.has_split_roots)
     settings = F.lit(tokens_per_shard).alias("tokens_per_shard"), F.lit(trigrams).alias("trigrams")
     spark.range(0, 1, 1, 1).select(*settings).write.json(f"{folder}/settings")
     return model
@@ -183,7 +184,8 @@ def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     costs = np.add.reduceat(costs, offsets_of(texts["size"].to_numpy())[:-1])
                     bound_for = texts["text_hash"].to_numpy() % destinations
                     order = np.argsort(bound_for)
-                    yield _bundled(texts.select(_TEXT).append_column("cost", pa.array(costs)).take(order), bound_for[order])
+                    answers = texts.select(_TEXT).append_column("cost", pa.array(costs))
+                    yield _bundled(answers.take(order), bound_for[order])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered((_unbundled(batch, "cost") for batch in batches), len, _COSTS_PER_SUM):

@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical text. All of it runs in the JVM.
 
-The canonical form leaves out what doesn't change a licence: case, white space, punctuation, comment marks, list numbers,
-copyright lines and variant spellings. Any other change gives another digest, so an altered licence is never mistaken
-for the original.
+The canonical form leaves out what doesn't change a licence: case, white space, punctuation, comment marks, list
+numbers, copyright lines and variant spellings. Any other change gives another digest, so an altered licence is never
+mistaken for the original.
 """
 
 from functools import reduce
@@ -98,10 +98,10 @@ def canonical_digest(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, each of its paragraphs and each of its lines among ``known`` licences.
 
-    ``known`` has ``license_id`` and ``text``, and is the built-in catalogue by default; rows with a null are ignored. The
-    result has ``doc_id``, the ``text_digest``, the sorted ids of all ``licenses`` found, and ``is_license`` if the entire
-    text is one. Licences with the same text are all reported. A null or empty text has no digest and no licence. Rows
-    with the same id, null included, and the same text give one row. Only digests are shuffled.
+    ``known`` has ``license_id`` and ``text``, and is the built-in catalogue by default; rows with a null are ignored.
+    The result has ``doc_id``, the ``text_digest``, the sorted ids of all ``licenses`` found, and ``is_license`` if the
+    entire text is one. Licences with the same text are all reported. A null or empty text has no digest and no licence.
+    Rows with the same id, null included, and the same text give one row. Only digests are shuffled.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     named = known.select(canonical_digest(whole_text()).alias("digest"), "license_id").dropna().distinct()

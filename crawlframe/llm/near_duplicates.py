@@ -34,11 +34,11 @@ _SHINGLES_PER_TEXT = 1000
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), cell_shingles: int = CELL_SHINGLES
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, the least id linked to it as ``component_id``, and ``kept`` if its own.
+    """For every row: ``doc_id``, ``n_shingles``, the least id it reaches as ``component_id``, and if it is ``kept``.
 
-    Words are separated by ASCII white space, with A to Z in lower case. A text that is null or has no word is linked
-    with nothing. Rows that share an id are one document, linked through any of its texts. A row without id can't be
-    named by a link; it has no component and is kept.
+    A document is kept if that id is its own. Words are separated by ASCII white space, with A to Z in lower case. A
+    text that is null or has no word is linked with nothing. Rows that share an id are one document, linked through any
+    of its texts. A row without id can't be named by a link; it has no component and is kept.
     """
 
     def sketch(texts: pa.Array) -> list:
@@ -86,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """``pivot``, ``row``, ``doc_id`` and ``n_shingles`` for each distinct set in each neighbourhood, pivots included."""
+    """``pivot``, ``row``, ``doc_id`` and ``n_shingles`` of the distinct sets in each neighbourhood, pivots too."""
     distinct_sets = sketches.groupBy("digest", "n_shingles", "buckets").agg(
         F.min("row").alias("row"), F.min_by("doc_id", "row").alias("doc_id")
     )

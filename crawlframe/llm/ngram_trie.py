@@ -56,7 +56,8 @@ class Level(NamedTuple):
     def of(cls, parents: np.ndarray, labels: np.ndarray, parent_count: int) -> "Level":
         """The level of children that are sorted by parent and label."""
         gaps = np.where(run_heads(parents), labels + 1, np.diff(labels, prepend=0))
-        return cls(EliasFano.of(offsets_of(np.bincount(parents, minlength=parent_count))), EliasFano.of(offsets_of(gaps)))
+        children = np.bincount(parents, minlength=parent_count)
+        return cls(EliasFano.of(offsets_of(children)), EliasFano.of(offsets_of(gaps)))
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each parent's child of that label, or -1 if it has none, and its rank among its siblings."""
@@ -87,7 +88,8 @@ class Trie(NamedTuple):
     def of(cls, keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discounts: tuple[float, float]) -> "Trie":
         """Smooth the counts of sorted, distinct trigram keys by interpolated absolute discounting.
 
-        A shard with only some of a root's contexts gets that root's full bigram counts as trigrams that begin with id 0.
+        A shard with only some of a root's contexts gets that root's full bigram counts as trigrams that begin with id
+        0.
         """
         first_root = keys[:1] >> 2 * ID_BITS
         keys = keys - (first_root << 2 * ID_BITS)

@@ -53,14 +53,18 @@ class ChatTemplate:
 def format_preferences(
     turns: DataFrame, pairs: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
-    """Render pairs (``pair_id``, ``chosen_id``, ``rejected_id``) of conversations (``conv_id``, ``turn``, ``role``, ``text``).
+    """Render each pair of a chosen and a rejected conversation as one prompt and two completions.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``pairs`` has ``pair_id``, ``chosen_id`` and
+    ``rejected_id``.
 
     The longest run of opening turns that agree in role and text is rendered once as ``prompt``, and has
     ``prompt_turns`` turns. What follows on each side is ``chosen`` and ``rejected``. ``chosen_mask`` and
     ``rejected_mask`` are their trained spans in code points, ends exclusive. ``differs`` is false for equal sides.
 
-    A pair has one row, of ``part`` 0. Only a conversation of more than ``turns_per_row`` turns goes on in further parts,
-    so that none has to fit in a task; joining the parts' texts gives the whole, and masks count within their part.
+    A pair has one row, of ``part`` 0. Only a conversation of more than ``turns_per_row`` turns goes on in further
+    parts, so that none has to fit in a task; joining the parts' texts gives the whole, and masks count within their
+    part.
 
     Turns are compared by their order, not their numbers. Ties are ordered by role and text, and null numbers come last.
     Repeated turns and pairs count once. A null role is ``unknown`` and a null text is empty. Turns without ``conv_id``

@@ -103,8 +103,8 @@ def find_secrets(
 ) -> DataFrame:
     """For every row, repeated or with null keys: the ``keys``, such as path and revision, ``blob`` and ``findings``.
 
-    A finding has a ``kind``, the ``start`` and exclusive ``end`` of the match in code points, and the ``value_start`` of
-    the secret in it. Findings are ordered by start and then as the rules are. A null text is the empty blob and has
+    A finding has a ``kind``, the ``start`` and exclusive ``end`` of the match in code points, and the ``value_start``
+    of the secret in it. Findings are ordered by start and then as the rules are. A null text is the empty blob and has
     none. Without ``ledger_dir``, the ledger lasts only as long as the application.
     """
     addressed = versions.select(F.struct(*keys).alias("row"), _blob())

@@ -15,7 +15,7 @@ _MATRIX_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``shingle_words``-word shingles have ``percent`` Jaccard similarity or more.
+    """Two texts are linked if their sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     There are as many bands of ``band_rows`` hash values as it takes for a pair just at the threshold to share none with
     a probability of at most ``miss_rate``. For more similar pairs it is far smaller.

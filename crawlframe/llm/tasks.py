@@ -54,7 +54,7 @@ def map_texts(
     keep: Sequence[Column | str] = ("doc_id",),
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """For every row, the ``keep`` columns and then those of ``schema``, which ``compute`` gives for a chunk of texts."""
+    """For every row, the ``keep`` columns and those of ``schema``, which ``compute`` gives for a chunk of texts."""
     rows = docs.select(*keep, whole_text().alias("text"))
     result = StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, frame
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "row count kept score ids blob findings text_hash label lines digest n_words redacted shard a.b".split()
+CLASHING_COLUMNS = """
+    row count kept score ids blob findings text_hash label lines digest n_words redacted shard a.b
+""".split()
 
 
 @pytest.fixture(scope="session")

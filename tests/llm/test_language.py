@@ -16,8 +16,14 @@ LABELLED = "doc_id long, text string, lang string"
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [(n, prose(n, 3 + n % 20, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa"] * 200 + ["bb"] * 60 + ["cc"])]
-    return frame(spark, [*rows, rows[0], (None, "ka lo", "aa"), (900, None, "dd"), (901, "123", "dd"), (902, "x", None)], LABELLED)
+    rows = [
+        (n, prose(n, 3 + n % 20, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa"] * 200 + ["bb"] * 60 + ["cc"])
+    ]
+    return frame(
+        spark,
+        [*rows, rows[0], (None, "ka lo", "aa"), (900, None, "dd"), (901, "123", "dd"), (902, "x", None)],
+        LABELLED,
+    )
 
 
 @pytest.fixture(scope="module")

@@ -65,15 +65,22 @@ class PlainModel:
 def classmates():
     """Two pairs of different words that share a class."""
     words, first = [f"w{number}" for number in range(8000)], {}
-    pairs = [(first[own], word) for word, own in zip(words, classes_of(" ".join(words))) if first.setdefault(own, word) != word]
+    pairs = [
+        (first[own], word)
+        for word, own in zip(words, classes_of(" ".join(words))) if first.setdefault(own, word) != word
+    ]
     return pairs[:2]
 
 
 @pytest.mark.parametrize("tokens_per_shard", [10**6, 400])
 def test_scores_match_plain_python_however_the_model_is_sharded(spark, odd_docs, tokens_per_shard, tmp_path):
     (head, rare), (known, unseen) = classmates()
-    texts = [prose(seed, 60, "ka lo mi") for seed in range(80)] + ["la " * 900, f"{head} {rare} {head} {known}", None] * 2
-    train_language_model(frame(spark, list(enumerate(texts))), str(tmp_path / "a model"), tokens_per_shard=tokens_per_shard)
+    texts = [prose(seed, 60, "ka lo mi") for seed in range(80)] + [
+        "la " * 900, f"{head} {rare} {head} {known}", None
+    ] * 2
+    train_language_model(
+        frame(spark, list(enumerate(texts))), str(tmp_path / "a model"), tokens_per_shard=tokens_per_shard
+    )
     model = load_language_model(spark, str(tmp_path / "a model"))
     assert model.has_split_roots == (len(list(tmp_path.glob("*/tries/*.arrow"))) > 10) == (tokens_per_shard == 400)
 
@@ -84,13 +91,17 @@ def test_scores_match_plain_python_however_the_model_is_sharded(spark, odd_docs,
 
 def test_a_model_of_nothing_still_scores(spark, no_docs):
     rows = [(1, "ka lo"), (2, None)]
-    assert_same_rows(score_texts(frame(spark, rows), train_language_model(no_docs)), [PlainModel([]).row(*r) for r in rows])
+    assert_same_rows(
+        score_texts(frame(spark, rows), train_language_model(no_docs)), [PlainModel([]).row(*r) for r in rows]
+    )
 
 
 def test_word_order_counts(spark):
     sentences = [f"the {animal} sat on the {thing}" for animal in ("cat", "dog", "hen") for thing in ("mat", "box")]
     model = train_language_model(frame(spark, list(enumerate(sentences[:-1]))))
-    fluent, jumbled = sorted(score_texts(frame(spark, [(1, sentences[-1]), (2, "box the on hen the sat")]), model).collect())
+    fluent, jumbled = sorted(
+        score_texts(frame(spark, [(1, sentences[-1]), (2, "box the on hen the sat")]), model).collect()
+    )
     assert fluent.base_score == pytest.approx(jumbled.base_score) and fluent.score > fluent.base_score > jumbled.score
 
 

@@ -18,7 +18,11 @@ CASES = [
     (textwrap.indent(textwrap.fill(MIT.upper(), 16), " * ").replace("\n", "\r\n"), ["MIT"], True),
     (MIT.replace("sublicense", "sub-licence").replace("COPYRIGHT HOLDERS", "copyright\nowners"), ["MIT"], True),
     (MIT.replace('"Software"', "“Software”").replace(" and ", " & "), ["MIT"], True),
-    ("© Example Ltd\nAll rights reserved.\n" + re.sub(r"\d\.", "*", BSD), ["All-Rights-Reserved", "BSD-3-Clause"], True),
+    (
+        "© Example Ltd\nAll rights reserved.\n" + re.sub(r"\d\.", "*", BSD),
+        ["All-Rights-Reserved", "BSD-3-Clause"],
+        True,
+    ),
     (MIT + "The Software shall not be sold.", [], False),
     (MIT.replace("without restriction", "with restriction"), [], False),
     (f"{prose(1, 30)}\n\n{textwrap.indent(MPL, '# ')}#\n{prose(2, 30)}", ["MPL-2.0"], False),

@@ -37,11 +37,15 @@ def test_any_text_is_encoded_as_by_the_library(model, library, texts):
 @thorough
 @given(st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999), max_size=12), min_size=1, max_size=4))
 def test_any_ids_are_decoded_as_by_the_library(model, library, id_lists):
-    assert model.decode(pa.array(id_lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in id_lists]
+    assert model.decode(
+        pa.array(id_lists, pa.list_(pa.int32()))
+    ).to_pylist() == [library.decode(ids) for ids in id_lists]
 
 
 def test_ties_between_equal_scores_go_as_in_the_library(model, library):
-    texts = [start + sign * size + end for size in range(70) for sign in " -a" for start in ("", "x") for end in ("", "the")]
+    texts = [
+        start + sign * size + end for size in range(70) for sign in " -a" for start in ("", "x") for end in ("", "the")
+    ]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 

@@ -37,7 +37,9 @@ def model(spark):
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     predicted = {row.doc_id: row.predicted for row in toxicity_scores(spark, data_dir).where("held_out").collect()}
-    outcomes = [(row["toxic"], predicted[row["doc_id"]]) for row in load(data_dir, "labels") if row["doc_id"] in predicted]
+    outcomes = [
+        (row["toxic"], predicted[row["doc_id"]]) for row in load(data_dir, "labels") if row["doc_id"] in predicted
+    ]
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) >= 0.88 and caught / (caught + outcomes.count((0, 1))) >= 0.95
 
@@ -90,7 +92,9 @@ def test_odd_rows_all_get_a_score(odd_docs, model):
 
 def test_a_text_is_restored_alike_alone_and_among_others(model):
     texts = ["a1" * 5000, "n i t", "w i t", "", "1", "oo", "o", "a " * 3000]
-    assert model.deobfuscator(pa.array(texts)).to_pylist() == [model.deobfuscator(pa.array([t]))[0].as_py() for t in texts]
+    assert model.deobfuscator(pa.array(texts)).to_pylist() == [
+        model.deobfuscator(pa.array([t]))[0].as_py() for t in texts
+    ]
 
 
 def test_without_labels_nothing_is_toxic(spark, odd_docs, no_docs):
