@@ -42,6 +42,9 @@ _TABLE_SIZE = 0x3100
 # No word is this long. In a longer doubtful stretch, three characters in so many are read as written.
 _LONGEST_STRETCH = 256
 
+# The stretches that are searched together have about so many characters, which bounds the memory for their paths.
+_SLOTS_PER_SEARCH = 1 << 16
+
 _AS_WRITTEN, _DROPPED = 0, 3
 
 
@@ -76,27 +79,38 @@ class Deobfuscator:
 
         may_swap, may_drop, in_pattern = self._doubts(entries, symbols, is_letter, repeats)
         starts, lengths, doubtful = _stretches(may_swap | may_drop)
-        places = ranges(starts, lengths)
-
-        readings = np.zeros((len(places), 4), np.uint32)
-        readings[:, _AS_WRITTEN] = characters[places]
-        readings[:, 1:3] = self.lookalikes[entries[places]] * (may_swap & doubtful)[places, None]
-        costs = np.where(readings > 0, np.float32(_LOOKALIKE_COST), np.float32(np.inf))
-        costs[:, _AS_WRITTEN] = self.member_costs[symbols[places]]
-        droppable = np.flatnonzero((may_drop & doubtful)[places])
-        lone_costs = np.where(symbols[places[droppable]] == _SPACE, _LONE_SPACE_COST, _LONE_COST)
-        costs[droppable, _DROPPED] = np.where(in_pattern[places[droppable]], _PATTERN_COST, lone_costs)
-
-        states = sum(symbols[starts - back].astype(np.int64) << _BITS * (back - 1) for back in range(1, _CONTEXT + 1))
-        choices = _viterbi(self.log_chances, states, lengths, self.symbols.take(readings, mode="clip"), costs)
-
-        restored = characters.copy()
-        restored[places] = readings[np.arange(len(places)), choices]
-        dropped = places[choices == _DROPPED]
+        may_swap, may_drop = may_swap & doubtful, may_drop & doubtful
+        restored, is_dropped = characters.copy(), np.zeros_like(doubtful)
+        batches = np.flatnonzero(run_heads(np.cumsum(lengths) // _SLOTS_PER_SEARCH))
+        for first, stop in pairwise([*batches, len(starts)]):
+            places = ranges(starts[first:stop], lengths[first:stop])
+            columns = (column[places] for column in (characters, may_swap, may_drop, in_pattern))
+            readings, costs = self._lattice(*columns)
+            before = (symbols[starts[first:stop] - 1 - back].astype(np.int64) for back in range(_CONTEXT))
+            states = sum(symbol << _BITS * back for back, symbol in enumerate(before))
+            read_as = self.symbols.take(readings, mode="clip")
+            choices = _viterbi(self.log_chances, states, lengths[first:stop], read_as, costs)
+            restored[places], is_dropped[places] = readings[np.arange(len(places)), choices], choices == _DROPPED
+
+        dropped = np.flatnonzero(is_dropped)
         joined = np.delete(restored, dropped).tobytes().decode("utf-32-le")
         bounds = pairwise(offsets - np.searchsorted(dropped, offsets))
         return pa.array([joined[start + _CONTEXT : end - _CONTEXT] for start, end in bounds], pa.string())
 
+    def _lattice(
+        self, characters: np.ndarray, may_swap: np.ndarray, may_drop: np.ndarray, in_pattern: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The four readings of each character (as written, two letters, nothing), and their costs in the channel."""
+        symbols = self.symbols.take(characters, mode="clip")
+        readings = np.zeros((len(characters), 4), np.uint32)
+        readings[:, _AS_WRITTEN] = characters
+        readings[:, 1:3] = self.lookalikes.take(characters, 0, mode="clip") * may_swap[:, None]
+        costs = np.where(readings > 0, np.float32(_LOOKALIKE_COST), np.float32(np.inf))
+        costs[:, _AS_WRITTEN] = self.member_costs[symbols]
+        cases = [~may_drop, in_pattern, symbols == _SPACE]
+        costs[:, _DROPPED] = np.select(cases, [np.inf, _PATTERN_COST, _LONE_SPACE_COST], _LONE_COST)
+        return readings, costs
+
     def _doubts(
         self, entries: np.ndarray, symbols: np.ndarray, is_letter: np.ndarray, repeats: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 import math
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -24,8 +24,8 @@ _MERGE_TYPE = 2
 # How a vocabulary writes a space. In a text, this sign and a space are the same.
 SPACE_SIGN = "\u2581"
 
-_CACHED_SEGMENTS = 1 << 18
-_CACHED_PAIRS = 1 << 18
+# A task remembers the results for so many pairs of pieces, and for so many segments of up to so many bytes.
+_CACHED_PAIRS, _CACHED_SEGMENTS, _CACHED_BYTES = 1 << 18, 1 << 18, 64
 
 
 class PieceModel:
@@ -82,7 +82,7 @@ class PieceModel:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = to_binaries(cuts, data).dictionary_encode()
-        encoded = pa.array(list(map(self._prefix_table.encode, segments.dictionary.to_numpy(False))), pa.large_binary())
+        encoded = pa.array(self._prefix_table.encode(segments.dictionary.to_numpy(False)), pa.large_binary())
         byte_offsets, ids = from_binaries(encoded.take(segments.indices))
         return to_lists(byte_offsets[np.searchsorted(cuts, text_offsets)] // 4, ids.view("<i4"))
 
@@ -120,10 +120,13 @@ class PrefixTable:
             self._automaton.add_word(spelling, spelling)
         self._automaton.make_automaton()
         self.compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
-        self.encode = lru_cache(_CACHED_SEGMENTS)(self._encode)
+        self._remembered = lru_cache(_CACHED_SEGMENTS)(self._encode)
+
+    def encode(self, segments: Iterable[bytes]) -> list[bytes]:
+        """The ids of each segment, as 32-bit numbers."""
+        return [self._remembered(one) if len(one) <= _CACHED_BYTES else self._encode(one) for one in segments]
 
     def _encode(self, segment: bytes) -> bytes:
-        """The ids of a segment, as 32-bit numbers."""
         text, compatible = segment.decode(), self.compatible
         # A prefix that no longer piece fits ends in its last character, whether or not that is in the vocabulary.
         last_pieces = ["", *text]
