@@ -70,7 +70,7 @@ def format_preferences(
     Repeated turns and pairs count once. A null role is ``unknown`` and a null text is empty. Turns without ``conv_id``
     belong to no pair, and a side that is null or has no turns is an empty conversation.
     """
-    role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
+    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
     distinct = turns.select("conv_id", "turn", role, whole_text().alias("text")).dropna(subset="conv_id").distinct()
     placed = numbered(distinct, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("role", "text").alias("turn"))))["turn"]

@@ -1,7 +1,8 @@
-"""The tables of a corpus. Each is a Parquet file or folder named ``<table>.parquet``, read with a declared schema."""
+"""The tables of a corpus. Each is a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The usual schemas. A table may have more columns, or other types for item ids and labels, so it is read as stored.
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -12,4 +13,4 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
