@@ -33,7 +33,8 @@ class Graph:
 
 def undirected(edges: DataFrame, hash_bits: int = HASH_BITS) -> Graph:
     """The graph of the ``src`` and ``dst`` of some edges. Their other columns, such as a weight, go onto the links."""
-    ids, size = checkpoint_measuring(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), F.count("*"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    ids, size = checkpoint_measuring(ends.distinct(), F.count("*"))
     numbering = Numbering(ids, hash_bits)
     nodes = numbering.add(ids, "node", F.col("id"))
     links = edges.where(F.col("src") != F.col("dst"))
@@ -111,8 +112,8 @@ def hops_from(graph: Graph, sources: DataFrame) -> DataFrame:
             release(links)
             return graph.nodes.join(reduce(DataFrame.union, levels), "node", "left").select("id", "hops")
         frontier, done = reached.where(hops == depth), reached.where(hops < depth).select("node")
-        open_links = lookup(lookup(links, done, ["node"], "left_anti"), done.toDF("neighbour"), ["neighbour"], "left_anti")
-        earlier, links = links, checkpoint(open_links)
+        leaving = lookup(links, done, ["node"], "left_anti")
+        earlier, links = links, checkpoint(lookup(leaving, done.toDF("neighbour"), ["neighbour"], "left_anti"))
         release(earlier)
 
 

@@ -1,6 +1,6 @@
 """64-bit numbers for texts, so that loops needn't shuffle the texts themselves."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.operators.joins import broadcast_if_small, lookup
@@ -13,23 +13,25 @@ class Numbering:
     """Gives different numbers to the different values of a one-column table, in which values may repeat.
 
     A value's number is its hash, so rows are numbered where they lie, without a join. Among billions of values a few
-    hashes do collide; those values get negative numbers of their own, and only they are looked up.
+    hashes do collide, which a second hash shows; those values get negative numbers, and only they are looked up.
     """
 
     def __init__(self, values: DataFrame, hash_bits: int = HASH_BITS):
         self._hash_bits = hash_bits
-        hashed = values.toDF("_value").withColumn("_hash", self._hash(F.col("_value"))).distinct()
-        is_later = F.row_number().over(Window.partitionBy("_hash").orderBy("_value")) > 1
-        collided = hashed.withColumn("_is_later", is_later).where("_is_later")
-        own_numbers = collided.select("_value", (-1 - F.monotonically_increasing_id()).alias("_own"))
+        hashed = values.withColumns(self._hashes(values[0]))
+        sharing = hashed.groupBy("_hash").agg(F.sort_array(F.collect_set("_check")).alias("checks"))
+        collided = sharing.select("_hash", F.explode(F.slice("checks", 2, F.size("checks"))).alias("_check"))
+        own_numbers = collided.withColumn("_own", -1 - F.monotonically_increasing_id())
         self._collided, self._collisions = checkpoint_measuring(own_numbers, F.count("*"))
 
     def add(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The rows with the number of ``value``, which must be among those numbered, as the column ``name``."""
+        hashes = self._hashes(value)
         if not self._collisions:
-            return rows.withColumn(name, self._hash(value))
-        found = lookup(rows.withColumn("_value", value), broadcast_if_small(self._collided, self._collisions), ["_value"])
-        return found.withColumn(name, F.coalesce("_own", self._hash(value))).drop("_value", "_own")
+            return rows.withColumn(name, hashes["_hash"])
+        found = lookup(rows.withColumns(hashes), broadcast_if_small(self._collided, self._collisions), list(hashes))
+        return found.withColumn(name, F.coalesce("_own", "_hash")).drop("_own", *hashes)
 
-    def _hash(self, value: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(value), 64 - self._hash_bits)
+    def _hashes(self, value: Column) -> dict[str, Column]:
+        number = F.shiftrightunsigned(F.xxhash64(value), 64 - self._hash_bits)
+        return {"_hash": number, "_check": F.xxhash64(F.hash(value), value)}

@@ -27,7 +27,7 @@ CRAWL_ORDER = ("start_id", "page_no", "pos")
 def linked_pages(
     fetches: DataFrame, fields: Fields | None = None, readable: Column | None = None, base_url: str | None = None
 ) -> DataFrame:
-    """``latest_fetches`` with ``next_url``: the page's next link, resolved against ``base_url`` or the page, or null."""
+    """``latest_fetches`` with ``next_url``: any next link, resolved against ``base_url`` or else the page."""
     pages = latest_fetches(fetches, {**(fields or {}), "next_url": NEXT_LINK}, readable)
     return pages.withColumn("next_url", resolve_url(base_address(base_url, "url"), "next_url"))
 
@@ -68,9 +68,10 @@ def follow_chains(pages: DataFrame, starts: DataFrame, hash_bits: int = HASH_BIT
 def follow_chains_from_bases(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """Like ``follow_chains``, where each start has a ``base`` of its own against which it resolves every ``next_href``.
 
-    Where a link leads then depends on who follows it, so there is no one table of links. Instead each page gets a guess,
-    the guessed chains are walked at once, and each start keeps its chain as far as its own base agrees. If it goes on
-    to another page from there, it is walked again from that page. The guesses decide the speed, never the result.
+    Where a link leads then depends on who follows it, so there is no one table of links. Instead each page gets a
+    guess, the guessed chains are walked at once, and each start keeps its chain as far as its own base agrees. If it
+    goes on to another page from there, it is walked again from that page. The guesses decide the speed, never the
+    result.
     """
     key, identity = page_key(pages), starts.drop("url").columns
     guesses = checkpoint(_guessed_links(pages.select(*key, "next_href")))
@@ -86,7 +87,8 @@ def follow_chains_from_bases(pages: DataFrame, starts: DataFrame) -> DataFrame:
         visited = reduce(DataFrame.union, legs, steps.limit(0)).select(*identity, "url", F.lit(True).alias("is_repeat"))
         steps = checkpoint(lookup(steps, visited, [*identity, "url"]))
         last = F.min(F.when(F.col("is_repeat"), page_no - 1).when(F.col("turns_to").isNotNull(), page_no)).alias("last")
-        agreed = lookup(steps, steps.groupBy(*identity).agg(last), identity).where(page_no <= F.coalesce("last", page_no))
+        ended = lookup(steps, steps.groupBy(*identity).agg(last), identity)
+        agreed = ended.where(page_no <= F.coalesce("last", page_no))
         leg, turns = checkpoint_measuring(agreed.drop("is_repeat", "last"), F.count("turns_to"))
         legs.append(leg)
         release(steps)

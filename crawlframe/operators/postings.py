@@ -40,7 +40,10 @@ JOB_CARDS = {
 
 
 def raw_postings(pages: DataFrame, base: Column | str = "page_url") -> DataFrame:
-    """One row per card of pages read with ``JOB_CARDS``, its link resolved against ``base``. What it lacks is ``''``."""
+    """One row per card of pages read with ``JOB_CARDS``, with its link resolved against ``base``.
+
+    What a card lacks is ``''``.
+    """
     fields = {name: strip(name) for name in RAW_COLUMNS} | {"apply_url": resolve_url(base, "apply_url")}
     cards = unnest(pages.withColumnRenamed("url", "page_url"), "cards")
     return cards.withColumns({name: or_empty(field) for name, field in fields.items()})

@@ -90,9 +90,9 @@ def market_totals(books: DataFrame, by: Sequence[str] = (), threshold: float = A
     return books.groupBy(*by).agg(*market_figures(threshold))
 
 
-def price_bins(books: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def price_bins(books: DataFrame, bins: int = HISTOGRAM_BINS, bounds: tuple | None = None) -> DataFrame:
     """The number of ``books`` in each of some equal-width price bins."""
-    return histogram(books, "price", bins).withColumnRenamed("count", "books")
+    return histogram(books, "price", bins, bounds).withColumnRenamed("count", "books")
 
 
 def scatter_points(books: DataFrame) -> DataFrame:

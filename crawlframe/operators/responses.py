@@ -36,10 +36,11 @@ cloudpickle.register_pickle_by_value(exact_json)
 
 
 def triage(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
-    """Add the ``reason`` to set a response aside, and for ``records`` the array under the top-level ``key`` of ``body``.
+    """Add the ``reason`` to set a response aside, and the array under the top-level ``key`` of ``body``.
 
     The reason is ``empty``, ``invalid_json``, ``not_object`` or ``missing_key``. It is null for a response that has
-    the key, whatever its value. The array is in ``elements`` or in ``exact_elements``, according to who parsed it.
+    the key, whatever its value. The array is in ``elements`` or in ``exact_elements``, according to who parsed it, and
+    ``records`` reads either.
     """
     allow_repeated_keys(responses.sparkSession)
     body, document, members = F.col("body"), F.col("_document"), F.col("_members")

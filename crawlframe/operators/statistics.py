@@ -51,7 +51,7 @@ def describe_by(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def histogram(rows: DataFrame, value: str, bins: int, bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int, bounds: tuple | None = None) -> DataFrame:
     """``bin``, ``lo``, ``hi`` and ``count`` for equal-width bins over the range of a column.
 
     Empty bins are kept and the last one includes the maximum. A constant column spans half a unit either way. A

@@ -9,10 +9,11 @@ from crawlframe.reporting import require_none
 
 
 def judge_starts(starts: DataFrame, records: DataFrame, required: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For every ``start_id``: its ``records``, the ``faulty`` ones with a null in ``required``, and if it has ``passed``.
+    """For every ``start_id``: its ``records``, the ``faulty`` ones among them, and whether it has ``passed``.
 
-    Otherwise ``page_url`` and ``pos`` locate its first faulty record by ``order``, and ``fault`` names that record's
-    first null field. A start that comes with a ``fault`` of its own fails with that, at its ``url``.
+    A faulty record has a null in ``required``. ``page_url`` and ``pos`` locate the start's first faulty record by
+    ``order``, and ``fault`` names that record's first null field. A start that comes with a ``fault`` of its own fails
+    with that, at its ``url``.
     """
     fault = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in required))
     first = F.min(F.when(fault.isNotNull(), F.struct(F.struct(*order), fault.alias("fault"), "page_url", "pos")))

@@ -46,13 +46,14 @@ def crawl_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_coverage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """In how many records of each crawl of each site each field is filled, to find the fields that a scraper has lost.
 
-    A crawl is ``blank`` in a field that none of its records has, and ``last_filled_run_id`` tells when the site last had
-    it. Null, ``''``, an empty list, a price that isn't finite, and a rating or stock of 0 count as not filled. The audit
-    is saved as the table ``field_coverage``.
+    A crawl is ``blank`` in a field that none of its records has, and ``last_filled_run_id`` tells when the site last
+    had it. Null, ``''``, an empty list, a price that isn't finite, and a rating or stock of 0 count as not filled. The
+    audit is saved as the table ``field_coverage``.
     """
     crawls = reduce(DataFrame.union, (_filled_fields(spark, data_dir, kind) for kind in _SCRAPED))
     # The window holds one row per run.
-    earlier_runs = Window.partitionBy("kind", "host", "field").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = Window.partitionBy("kind", "host", "field").orderBy("run_id")
+    earlier_runs = runs.rowsBetween(Window.unboundedPreceding, -1)
     last_filled = F.max(F.when(F.col("filled") > 0, F.col("run_id"))).over(earlier_runs)
     audit = crawls.withColumns({"blank": F.col("filled") == 0, "last_filled_run_id": last_filled})
     audit = save_and_reload(audit, output_folder(spark, output_dir, "field_coverage_audit"), "field_coverage")

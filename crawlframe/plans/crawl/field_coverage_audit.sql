@@ -1,7 +1,8 @@
 WITH flags AS (
     SELECT 'books' AS kind, shop AS host, run_id, listing_id AS id,
            unnest(['title', 'price', 'rating', 'stock', 'category', 'detail_url']) AS field,
-           unnest([title <> '', isfinite(price), rating <> 0, stock <> 0, category <> '', detail_url <> '']) AS has_value
+           unnest([title <> '', isfinite(price), rating <> 0, stock <> 0, category <> '', detail_url <> ''])
+               AS has_value
     FROM book_listings
     UNION
     SELECT 'jobs', board, run_id, posting_id,

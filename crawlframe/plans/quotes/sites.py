@@ -109,7 +109,9 @@ def _crawl(spark: SparkSession, data_dir: str, base_url: str | None) -> tuple[Da
     return quotes.select(*CRAWL_ORDER, "page_url", *QUOTE_COLUMNS), page_authors(pages)
 
 
-def _checked_crawl(spark: SparkSession, data_dir: str, base_url: str | None, strict: bool) -> tuple[DataFrame, DataFrame]:
+def _checked_crawl(
+    spark: SparkSession, data_dir: str, base_url: str | None, strict: bool
+) -> tuple[DataFrame, DataFrame]:
     quotes, authors = _crawl(spark, data_dir, base_url)
     quotes = checkpoint(quotes)
     if strict:

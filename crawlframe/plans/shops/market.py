@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crawlframe.functions.urls import base_address
 from crawlframe.operators import prices, shop_pages
 from crawlframe.operators.pagination import CRAWL_ORDER, crawl
-from crawlframe.operators.statistics import histogram
 from crawlframe.operators.validation import judge_starts, require_passed
 from crawlframe.plans.shops.catalogues import catalogued_books
 from crawlframe.reporting import preview, report
@@ -54,7 +53,7 @@ def market_report(
     ratings, bins = run_together(
         spark,
         lambda: checkpoint(books.dropna(subset="rating").groupBy("rating").agg(*per_rating)),
-        lambda: checkpoint(histogram(books, "price", prices.HISTOGRAM_BINS, bounds).withColumnRenamed("count", "books")),
+        lambda: checkpoint(prices.price_bins(books, bounds=bounds)),
     )
 
     def header(*columns: str) -> DataFrame:
@@ -79,9 +78,9 @@ def market_report(
     alerts = crawled.where(prices.is_alert(threshold)).orderBy(*CRAWL_ORDER).select("title", "price", "rating")
     preview(f"{totals.alerts} books cost more than {threshold:g}", alerts)
 
-    one_row = spark.range(1, numPartitions=1)
+    figures = F.map_from_arrays(F.lit(list(totals.asDict())), F.lit(list(totals)).cast("array<double>"))
     sections = [
-        *(one_row.select(F.lit(name), F.lit(0), F.lit(figure).cast("double")) for name, figure in totals.asDict().items()),
+        spark.range(1, numPartitions=1).select(F.explode(figures)).select("key", F.lit(0), "value"),
         ratings.select(F.lit("rating_count"), "rating", "books"),
         ratings.where(F.col("priced") > 0).select(F.lit("mean_price"), "rating", "mean_price"),
         bins.select(F.lit("histogram"), "bin", "books"),

@@ -11,10 +11,11 @@ from crawlframe.sources.folders import create_folder
 
 
 class DailyLog:
-    """Append-only Parquet, with a folder for each value of the date column ``day``. ``keys`` name a row and aren't null.
+    """Append-only Parquet, with a folder for each value of the date column ``day``.
 
-    Copies of a row have the same day, so a batch is compared only with the keys of the days that it touches. An append
-    that stops halfway has stored some whole rows, and repeating it stores the others.
+    ``keys`` name a row and aren't null. Copies of a row have the same day, so a batch is compared only with the keys of
+    the days that it touches. An append that stops halfway has stored some whole rows, and repeating it stores the
+    others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], day: str):

@@ -70,12 +70,11 @@ class KeyedTable:
 
         Late and repeated rows do no harm. Of the stored rows, only the keys and the order are read.
         """
-        best = (keep_last if keep_latest else keep_first)(rows, self.keys, order)
-        if self._live_commits():
-            stored = self.read(order, touched_by=rows).select(*self.keys, F.struct(*order).alias("_stored"))
-            new, old = F.struct(*order), F.col("_stored")
-            best = lookup(best, stored, self.keys).where(old.isNull() | (new > old if keep_latest else new < old))
-        self.upsert(best)
+        # On a tie the stored row wins, so that nothing is written.
+        stored = self.read(order, touched_by=rows).withColumn("_rank", F.lit(1 if keep_latest else -1))
+        rivals = rows.to(self.schema).withColumn("_rank", F.lit(0)).unionByName(stored, allowMissingColumns=True)
+        winners = (keep_last if keep_latest else keep_first)(rivals, self.keys, [*order, "_rank"])
+        self.upsert(winners.where(F.col("_rank") == 0))
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot."""
@@ -102,7 +101,8 @@ class KeyedTable:
         if touched_by is None:
             return rows
         typed = (F.col(name).cast(self.schema[name].dataType) for name in self.divided_by)
-        touched = [part for (part,) in touched_by.select(F.pmod(F.hash(*typed), F.lit(int(parts)))).distinct().collect()]
+        buckets = touched_by.select(F.pmod(F.hash(*typed), F.lit(int(parts))))
+        touched = [part for (part,) in buckets.distinct().collect()]
         return rows.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(touched))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -124,10 +124,11 @@ class KeyedTable:
         if builds_on:
             generation, _, parts, _ = builds_on[0].split("-")
         commit = f"{generation}-{version}-{parts}-{uuid.uuid4().hex}"
-        stored = rows.to(self.schema).withColumn(_VERSION, F.lit(int(version))).repartition(int(parts), *self.divided_by)
+        stored = rows.to(self.schema).withColumn(_VERSION, F.lit(int(version)))
+        writer = stored.repartition(int(parts), *self.divided_by).write.bucketBy(int(parts), self.divided_by)
         folder = full_uri(self.spark, self._folder(commit), encoded=False)
         with _passing_table(rows.sparkSession) as name:
-            stored.write.bucketBy(int(parts), self.divided_by).saveAsTable(name, "parquet", path=folder)
+            writer.saveAsTable(name, "parquet", path=folder)
         create_marker(self.spark, f"{self.path}/commits/{commit}")
 
     def _commits(self) -> list[str]:

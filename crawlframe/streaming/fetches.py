@@ -22,7 +22,8 @@ _HOUR = 3_600_000_000
 
 def stream_product_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the product cards of every successful fetch to the table ``product_cards``."""
-    output, fetches = output_folder(spark, output_dir, "stream_product_cards"), stream_table(spark, data_dir, "shop_pages")
+    output = output_folder(spark, output_dir, "stream_product_cards")
+    fetches = stream_table(spark, data_dir, "shop_pages")
     cards = DailyLog(spark, f"{output}/product_cards", _cards(fetches).schema, ["fetch_id", "pos"], "fetch_day")
     # Repeated fetches are dropped after parsing, so that cards are shuffled in place of pages.
     for_each_batch(fetches, lambda batch: cards.add(_cards(spread(batch))), output, "product_cards")
@@ -80,9 +81,8 @@ def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``fetch_health`` up to date: the fetches and failures of each host in each UTC hour."""
-    fetches = stream_table(spark, data_dir, "shop_pages").select(
-        "fetch_id", "host", utc_hour("fetched_at").alias("hour_start"), "status", utc_date("fetched_at").alias("fetch_day")
-    )
+    hour, day = utc_hour("fetched_at").alias("hour_start"), utc_date("fetched_at").alias("fetch_day")
+    fetches = stream_table(spark, data_dir, "shop_pages").select("fetch_id", "host", hour, "status", day)
     output = output_folder(spark, output_dir, "stream_fetch_health")
     log = DailyLog(spark, f"{output}/fetches", fetches.schema, ["fetch_id"], "fetch_day")
     return keep_summarised(fetches, log, _hourly_health, ["host", "hour_start"], output, "fetch_health")

@@ -39,8 +39,8 @@ def keep_summarised(
 ) -> DataFrame:
     """Keep the table ``name`` equal to ``summarise`` of the stream's distinct rows, and return that table.
 
-    The summary has one row for each value of ``groups``, and no group spans two days of the ``log``. A batch writes only
-    the groups that it has rows in, each worked out whole from the log.
+    The summary has one row for each value of ``groups``, and no group spans two days of the ``log``. A batch writes
+    only the groups that it has rows in, each worked out whole from the log.
     """
     table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", summarise(rows).schema.toNullable(), groups)
 

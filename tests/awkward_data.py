@@ -190,7 +190,8 @@ def _responses(draw):
     bodies += ['{"Apps": []}', '{"a": {"apps": []}}', '{"apps": null}', '{"apps": "[{}]"}', '{"apps": {"title": "x"}}']
     bodies += ['{"apps": [{"title": "old"}], "apps": [{"title": 1, "title": "new", "o": {"k": 1, "k": 2}}]}']
     bodies += [' {"\\u0061pps": [3, null, [], {}, {"title": "Pl\\u0061in", "": 1e2, "n": 12345678901.50}]}\n']
-    bodies += ['{"apps": [7, {"title": "exact", "big": 1e400, "tiny": -1E-400,\n"long": [%s, 0.%s]}]}' % (("9" * 43,) * 2)]
+    numbers = f'"big": 1e400, "tiny": -1E-400,\n"long": [{"9" * 43}, 0.{"9" * 43}]'
+    bodies += ['{"apps": [7, {"title": "exact", ' + numbers + "}]}"]
     values = [*TEXTS, "12", 12, -0.25, True, False, None, [], [1, [2]], {}, {"a": None, "A": {"b": 1}}]
     for _ in range(25):
         keys = ["title", "title", "Title", "a.b", "a b", "é`", "pos"]

@@ -274,7 +274,10 @@ class Scraper:
     def crawl_strict_check(self):
         def judge(pages, records_on, required):
             records = [(page["url"], record) for page in pages for record in records_on(page)]
-            gaps = [([name for name, at in required.items() if record[at] is None], url, record[0]) for url, record in records]
+            gaps = [
+                ([name for name, at in required.items() if record[at] is None], url, record[0])
+                for url, record in records
+            ]
             faults = [(names[0], url, pos) for names, url, pos in gaps if names]
             return len(records), len(faults), not faults, *(faults[0] if faults else [None] * 3)
 
@@ -290,7 +293,9 @@ class Scraper:
             if status is None or 400 <= status <= 599:
                 yield "category_report", start_id, 0, 0, False, "status", url, None
             else:
-                pages = [page for owner, _, first, _ in menus if owner == start_id for page in self._walk(kind, first)[0]]
+                pages = [
+                    page for owner, _, first, _ in menus if owner == start_id for page in self._walk(kind, first)[0]
+                ]
                 yield "category_report", start_id, *judge(pages, cards_on, {"title": 1, "price": 2, "rating": 3})
 
     def selector_extraction(self):

@@ -100,14 +100,21 @@ def test_a_strict_crawl_names_its_fault_and_writes_nothing(spark, tmp_path, job,
             tmp_path / name,
             crawl_starts=[(1, "books", "http://s/"), (2, "quotes", "http://q/")],
             shop_pages=[(1, "s", "http://s/", at(0), 200, listing)],
-            quote_pages=[(1, "q", "http://q/", at(0), 200, f'<div class="quote"><span class="text">Hm</div>{second_quote}')],
+            quote_pages=[
+                (1, "q", "http://q/", at(0), 200, f'<div class="quote"><span class="text">Hm</div>{second_quote}')
+            ],
         )
 
     sound, output = sites("sound", "", ""), tmp_path / "out"
     assert_same_rows(job(spark, sound, str(output), strict=True), getattr(Scraper(sound), job.__name__)())
     written = set(output.rglob("*"))
     with pytest.raises(DataQualityError, match=fault):
-        job(spark, sites("faulty", SOUND_LISTING.replace("5.00", "Ask"), '<div class="quote">'), str(output), strict=True)
+        job(
+            spark,
+            sites("faulty", SOUND_LISTING.replace("5.00", "Ask"), '<div class="quote">'),
+            str(output),
+            strict=True,
+        )
     assert set(output.rglob("*")) == written
 
 
@@ -263,14 +270,21 @@ def test_catalogue_market_report_saves_its_tables(spark, awkward_dir, tmp_path,
     assert [row["category"] for row in csv_rows(tmp_path / "category_figures")] == [row.category for row in figures]
     assert_same_rows([(row["detail_url"],) for row in csv_rows(tmp_path / "books")], [book[:1] for book in books])
     assert_same_rows([(row["detail_url"],) for row in csv_rows(tmp_path / "out_of_stock_books")], sold_out)
-    assert sum(int(p["books"]) for p in csv_rows(tmp_path / "rating_price_points")) == sum(None not in b[2:4] for b in books)
+    assert sum(
+        int(p["books"]) for p in csv_rows(tmp_path / "rating_price_points")
+    ) == sum(None not in b[2:4] for b in books)
     assert f"{len(books)} books, {len(sold_out)} out of stock, {uncategorised} without a" in capsys.readouterr().out
 
 
 def test_the_field_audit_is_saved_and_names_the_last_filled_run(spark, tmp_path, capsys):
-    listings = [(run, run, "s", at(run), "Tide", 5.0, 3, stock, None, "u") for run, stock in enumerate([4, 2, 0, None], 1)]
+    listings = [
+        (run, run, "s", at(run), "Tide", 5.0, 3, stock, None, "u") for run, stock in enumerate([4, 2, 0, None], 1)
+    ]
     crawl.field_coverage_audit(spark, write_tables(tmp_path / "in", book_listings=listings * 2), str(tmp_path))
-    stock = [tuple(row.values())[2:] for row in pq.read_table(tmp_path / "field_coverage").to_pylist() if row["field"] == "stock"]
+    stock = [
+        tuple(row.values())[2:]
+        for row in pq.read_table(tmp_path / "field_coverage").to_pylist() if row["field"] == "stock"
+    ]
     filled, blank = ("stock", 1, 1, False), ("stock", 1, 0, True)
     assert_same_rows(stock, [(1, *filled, None), (2, *filled, 1), (3, *blank, 2), (4, *blank, 2)])
     assert "|books|category|4|4|" in capsys.readouterr().out.replace(" ", "")
