@@ -20,27 +20,42 @@ from crawlframe.sources.folders import list_folder, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality policy for web text rejects. Null and empty texts are among them."""
+    """Drop the documents that the quality policy for web text rejects.
+
+    Null and empty texts are among them. Each row is judged by its own text, so repeated rows stay or go together.
+    """
     return keep_acceptable(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% similarity of five-word shingles, and one of its repeated rows."""
+    """Keep the least id of each group linked by 80% similarity of five-word shingles.
+
+    Of repeated rows, one stays. A text that is null or has no word, and a row without id, is in no group and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Each row is judged by its own text, whether its id is repeated or null.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and correct ``n_chars`` where a text changes. No document is dropped."""
+    """Replace every secret with a placeholder, and correct ``n_chars`` where a text changes.
+
+    No row is dropped, and one without secrets stays exactly as it is, nulls included.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids`` of its text, and their number as ``n_tokens``."""
+    """``doc_id``, the SentencePiece ``ids`` of its text, and their number as ``n_tokens``, for every row.
+
+    A null or empty text has no ids.
+    """
     return encode_documents(docs, load_pieces()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
