@@ -58,13 +58,13 @@ def find_contamination(
         return map_texts(docs, lambda texts: block.value.search(texts), _FOUND, ("doc_id", text_hash()), SHARD_BYTES)
 
     def united(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+        return F.sort_array(F.flatten(F.collect_set(name))).alias(name)
 
     found = reduce(DataFrame.union, map(search, _blocks(benchmark, block_bytes)))
     return (
         found.groupBy("doc_id", "text_hash", "n_words")
         .agg(united("spans"), united("item_ids"), united("matches"))
-        .withColumns({"spans": merged_spans(F.col("spans")), "item_ids": F.array_compact("item_ids")})
+        .withColumns({"spans": merged_spans(F.col("spans")), "item_ids": F.array_compact(F.array_distinct("item_ids"))})
         .withColumn("n_hit", total(F.transform("spans", lambda span: span["end"] - span["start"])))
     )
 

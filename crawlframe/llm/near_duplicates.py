@@ -153,9 +153,10 @@ def _confirmed_links(sides: DataFrame, texts: DataFrame, similarity: Similarity,
         ids = own["doc_id"].to_numpy()
         return pa.table({"node": ids, "neighbour": ids[roots]}).filter(ids != ids[roots])
 
-    cells = F.array_union(
+    other_left_blocks = F.filter(indices(F.col("left_blocks")), lambda block: ~block.eqNullSafe(own_block("left")))
+    cells = F.concat(
         F.transform(indices(F.col("right_blocks")), lambda block: cell(own_block("left"), block)),
-        F.transform(indices(F.col("left_blocks")), lambda block: cell(block, own_block("right"))),
+        F.transform(other_left_blocks, lambda block: cell(block, own_block("right"))),
     )
     gridded = lookup(sides, sides.groupBy("pivot").agg(blocks("left"), blocks("right")), ["pivot"])
     placed = gridded.join(texts, "row").withColumn("cell", F.explode(F.array_compact(cells)))

@@ -153,8 +153,11 @@ def _with_findings(
         rank = F.array_position(wanted, finding["rule_version"])
         return F.struct(finding["start"].alias("start"), rank.alias("rank"), finding.alias("finding"))
 
-    recorded = F.array_distinct(F.flatten(F.collect_set("findings")))
-    current = F.filter(F.sort_array(F.transform(recorded, ranked)), lambda entry: entry["rank"] > 0)["finding"]
+    def current_once(ordered: Column) -> Column:
+        # Two runs may have recorded the same finding. ``array_distinct`` would take quadratic time on structs.
+        return F.filter(ordered, lambda entry, at: (entry["rank"] > 0) & ~entry.eqNullSafe(F.get(ordered, at - 1)))
+
+    current = let(F.sort_array(F.transform(F.flatten(F.collect_set("findings")), ranked)), current_once)["finding"]
     entries = _read_ledger(versions, ledger_dir).where(F.size("findings") > 0)
     per_blob, size = checkpoint_measuring(
         entries.groupBy("blob").agg(current.alias("findings")), F.sum(F.size("findings") + 1)
