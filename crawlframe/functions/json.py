@@ -3,6 +3,9 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's JSON reader refuses to go this deep, and its variant functions can overflow the stack a little earlier.
+_READER_DEPTH, _SAFE_DEPTH = 1000, 200
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Have the session's JSON parser keep the last value of a repeated key instead of refusing the document."""
@@ -60,3 +63,10 @@ def may_change_when_parsed(text: Column) -> Column:
     high, low = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
     lone_surrogate = text.contains("\\u") & text.rlike(rf"{high}(?!{low})|{low}(?<![^\\]{high}{low})")
     return lone_surrogate | text.rlike(r"\d(?:[eE][+-]?\d++\s*+[,\]}]|[\d.]{38})")
+
+
+def may_be_too_deep(text: Column) -> Column:
+    """Whether a JSON text may be nested too deeply for a variant. If so, further brackets make the reader refuse it."""
+    opening, closing = (F.lit(bracket * (_READER_DEPTH - _SAFE_DEPTH)) for bracket in "[]")
+    has_many_brackets = F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH
+    return has_many_brackets & F.json_array_length(F.concat(opening, text, closing)).isNull()

@@ -18,6 +18,7 @@ from crawlframe.functions.json import (
     as_array,
     as_object,
     describe,
+    may_be_too_deep,
     may_change_when_parsed,
     parse_whole_json,
 )
@@ -51,8 +52,9 @@ def triage(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
         .when(~F.map_contains_key(members, key), "missing_key")
     )
     elements = as_array(F.try_element_at(members, F.lit(key)))
+    is_ordinary = ~may_change_when_parsed(body) & ~may_be_too_deep(body)
     # Exploding a single value keeps the optimizer from parsing the body again for the Python function's argument.
-    parsed = F.explode(F.array(F.when(~may_change_when_parsed(body), parse_whole_json(body))))
+    parsed = F.explode(F.array(F.when(is_ordinary, parse_whole_json(body))))
     return (
         responses.withColumn("_document", parsed)
         .withColumn("_exact", _read_exactly(F.when(document.isNull(), body), key))
