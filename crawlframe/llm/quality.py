@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.columns import indices, let, total, whole_text
+from crawlframe.llm.columns import let, total, whole_text
 
-REPEAT_WINDOW = 8
+# A repeated passage has eight words. Their hash is made from those of two, and then of four.
+_DOUBLINGS = 3
+REPEAT_WINDOW = 2**_DOUBLINGS
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -151,21 +153,37 @@ def _measurements(parts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together. Most texts repeat none, and a hash set spares them the sort."""
+    """Windows are hashed, and only those whose hash repeats are compared word by word. Most texts have none."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.window == F.get(ordered, at - 1).window) | (entry.window == F.get(ordered, at + 1).window)
+    def doubled(width: int) -> Callable[[Column], Column]:
+        return lambda parts: F.zip_with(parts, F.slice(parts, width + 1, F.size(parts)), lambda a, b: F.xxhash64(a, b))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def keyed(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
+
+    def spelled_out(start: Column) -> Column:
+        return keyed(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)), start)
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        steps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return total(F.transform(steps, lambda step: F.least(step, F.lit(REPEAT_WINDOW))))
+
+    def count(hashes: Column) -> Column:
+        suspects = _starts_with_twins(F.transform(hashes, keyed))
+        repeated = _starts_with_twins(F.transform(suspects, spelled_out))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(repeated, covered))
+
+    hashed = reduce(let, (doubled(2**level) for level in range(_DOUBLINGS)), words)
+    return let(F.slice(hashed, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))), count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
-    starts = indices(F.size(words) - (REPEAT_WINDOW - 1))
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))), count)
+def _starts_with_twins(windows: Column) -> Column:
+    """The ``start``, in order, of each window whose ``key`` another has too. Sorting brings those together."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(window: Column, at: Column) -> Column:
+            return (window.key == F.get(ordered, at - 1).key) | (window.key == F.get(ordered, at + 1).key)
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    return let(F.sort_array(windows), with_twins)
