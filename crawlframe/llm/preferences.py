@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.columns import running, whole_text
-from crawlframe.operators.joins import lookup
+from crawlframe.operators.joins import broadcast_if_small, lookup
 from crawlframe.operators.ordering import numbered
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint_measuring
 
 TURNS_PER_ROW = 1024
 UNKNOWN_ROLE = "unknown"
@@ -85,11 +85,15 @@ def format_preferences(
     joined = lookup(sides, blocks, ["conv_id"]).fillna({"part": 0})
     side_by_side = joined.groupBy(*_PAIR, "part").agg(turns_of("chosen"), turns_of("rejected"))
     agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    compared = checkpoint(side_by_side.withColumn("first_difference", F.array_position(agreeing, False)))
-
+    difference = F.nullif(F.array_position(agreeing, False), F.lit(0))
     earlier_turns = F.col("part").cast("long") * turns_per_row
-    fork = F.min(earlier_turns + F.col("first_difference") - 1).alias("fork")
-    forks = compared.where(F.col("first_difference") > 0).groupBy(*_PAIR).agg(fork)
+    compared, long_pairs = checkpoint_measuring(
+        side_by_side.withColumn("fork", earlier_turns + difference - 1), F.count_if(F.col("part") == 1)
+    )
+
+    # The sides part after ``fork`` turns. Only the few pairs with several parts must learn that from another row.
+    forks = compared.groupBy(*_PAIR).agg(F.min("fork").alias("first_fork"), F.max("part").alias("last_part"))
+    forks = broadcast_if_small(forks.where(F.col("last_part") > 0), long_pairs)
     shared = F.greatest(F.least(F.col("fork") - earlier_turns, F.size("chosen")), F.lit(0)).cast("int")
 
     def completion(side: str) -> list[Column]:
@@ -98,6 +102,7 @@ def format_preferences(
 
     return (
         lookup(compared, forks, _PAIR)
+        .withColumn("fork", F.coalesce("first_fork", "fork"))
         .withColumn("prompt_turns", shared)
         .select(
             *_PAIR,
