@@ -22,7 +22,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """A test on the struct of a text's measurements. Stored ledgers rely on ``bit``, so a changed rule gets a new one."""
+    """A test on a text's measurements. Stored ledgers rely on ``bit``, so a changed rule gets a new one."""
 
     bit: int
     name: str
@@ -71,9 +71,9 @@ POLICIES = (BASE_POLICY, WEB_POLICY, PROSE_POLICY)
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """For every row, repeated or without id: ``doc_id``, the text's measurements and its ``failed_bits``.
 
-    Words are separated by ASCII white space. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an
-    earlier one. ``n_repeat_words`` counts words inside any eight-word window that the text holds more than once. A null
-    or empty text measures 0 throughout and fails only ``too_few_words``. Nothing is shuffled.
+    Words are separated by ASCII white space. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to
+    an earlier one. ``n_repeat_words`` counts words inside any eight-word window that the text holds more than once. A
+    null or empty text measures 0 throughout and fails only ``too_few_words``. Nothing is shuffled.
     """
     return docs.select("doc_id", F.inline(F.array(_ledger_entry())))
 
@@ -90,8 +90,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
 def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
     """For every policy and rule: the ``documents``, those ``failing`` the rule, and those that the policy has ``kept``.
 
-    ``kept_if_toggled`` is what it would keep without that rule, or with it if the rule isn't ``enforced``. The ledger is
-    first reduced to one row per pattern of bits, so further policies cost next to nothing. An empty one gives no rows.
+    ``kept_if_toggled`` is what it would keep without that rule, or with it if the rule isn't ``enforced``. The ledger
+    is first reduced to one row per pattern of bits, so further policies cost next to nothing. An empty one gives no
+    rows.
     """
     trials = [
         F.struct(
