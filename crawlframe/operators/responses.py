@@ -69,30 +69,28 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
-def without_accepted_bodies(triaged: DataFrame) -> DataFrame:
-    """The responses with only what ``records`` and ``rejects`` need of them, for a job that stores them to do both."""
-    return triaged.withColumn("body", F.when(is_rejected(), F.col("body")))
-
-
 def rejects(triaged: DataFrame) -> DataFrame:
     """The responses that were set aside, with the reason and the unchanged body."""
     return triaged.where(is_rejected()).select("response_id", "search_term", "reason", "body")
 
 
-def records(triaged: DataFrame) -> DataFrame:
+def records(triaged: DataFrame, with_rejects: bool = False) -> DataFrame:
     """One row per element that is an object, with its ``pos``, from 1 among all elements.
 
     ``record`` is JSON text of the same value, and ``fields`` maps each key to what ``describe`` says of its value.
+    ``with_rejects`` also keeps the rows and columns that ``rejects`` needs, so that a job can store both in one pass.
     """
     either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("elements", "exact_elements")))
-    elements = triaged.select("response_id", "received_at", F.posexplode_outer(either).alias("index", "element"))
+    kept = ["response_id", "received_at", *(["search_term", "reason", "body"] if with_rejects else [])]
+    responses = triaged.withColumn("body", F.when(is_rejected(), F.col("body")))
+    elements = responses.select(*kept, F.posexplode_outer(either).alias("index", "element"))
     members, exact = F.col("members"), F.col("element.exact_elements")
+    is_record = members.isNotNull() | exact.isNotNull()
     return (
         elements.withColumn("members", F.explode(F.array(as_object("element.elements"))))
-        .where(members.isNotNull() | exact.isNotNull())
+        .where(is_record | is_rejected() if with_rejects else is_record)
         .select(
-            "response_id",
-            "received_at",
+            *kept,
             (F.col("index") + 1).alias("pos"),
             F.coalesce(F.to_json(members), exact["record"]).alias("record"),
             F.coalesce(F.transform_values(members, lambda _, value: describe(value)), exact["fields"]).alias("fields"),
@@ -104,7 +102,9 @@ def record_texts(record_rows: DataFrame) -> DataFrame:
     """``records`` with the ``title``, if it is a string, and the ``field_count`` in place of the fields."""
     title = F.try_element_at("fields", F.lit("title"))
     return record_rows.select(
-        *record_rows.drop("record", "fields").columns,
+        "response_id",
+        "received_at",
+        "pos",
         F.when(title["json_type"] == "string", title["text"]).alias("title"),
         F.size("fields").alias("field_count"),
         "record",

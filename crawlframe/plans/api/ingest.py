@@ -8,10 +8,10 @@ from crawlframe.operators.dedup import drop_redelivered, keep_first
 from crawlframe.operators.responses import RECORDS_KEY
 from crawlframe.reporting import report
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 from crawlframe.sources.files import write_csv, write_json, write_lines
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.tables import read_table
+from crawlframe.sources.tables import read_table, spread
 
 _RECORD_ORDER = ("received_at", "response_id", "pos")
 
@@ -25,15 +25,14 @@ def api_ingest(
     that lack the list go to ``rejects`` unchanged.
     """
     output = output_folder(spark, output_dir, "api_ingest")
-    triaged = checkpoint(responses.without_accepted_bodies(_triaged(spark, data_dir, key)))
-    records = checkpoint(responses.records(triaged))
+    stored = checkpoint(responses.records(_triaged(spark, data_dir, key), with_rejects=True))
+    records = stored.where(~responses.is_rejected())
     saved, rejected, _ = run_together(
         spark,
         lambda: write_lines(records.select("record"), output, "records_json"),
-        lambda: write_json(responses.rejects(triaged), output, "rejects"),
+        lambda: write_json(responses.rejects(stored), output, "rejects"),
         lambda: write_csv(responses.wide_table(records), output, "records_csv"),
     )
-    release(triaged)
     report(f"{saved} records saved; {rejected} responses set aside.")
     return keep_first(responses.record_texts(records), ["title"], _RECORD_ORDER).drop("received_at")
 
@@ -69,7 +68,8 @@ def api_field_profile(spark: SparkSession, data_dir: str, *, key: str = RECORDS_
 
 
 def _triaged(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    return responses.triage(drop_redelivered(read_table(spark, data_dir, "api_responses"), "response_id"), key)
+    log = spread(read_table(spark, data_dir, "api_responses"))
+    return responses.triage(drop_redelivered(log, "response_id"), key)
 
 
 def _records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
