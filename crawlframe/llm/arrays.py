@@ -55,6 +55,20 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def distinct_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of 64-bit numbers that aren't negative, sorted, and the place of each number among them."""
+    place_bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(numbers, return_inverse=True)
+    # Sorting numbers that carry their places in their spare bits is several times as fast as sorting the places.
+    tagged = numbers << place_bits | np.arange(len(numbers))
+    tagged.sort()
+    ordered, back = tagged >> place_bits, np.empty_like(tagged)
+    heads = run_heads(ordered)
+    back[tagged & (1 << place_bits) - 1] = np.cumsum(heads) - 1
+    return ordered[np.flatnonzero(heads)], back
+
+
 def lower_bounds(
     value_at: Callable[[np.ndarray], np.ndarray], starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
@@ -63,10 +77,16 @@ def lower_bounds(
     ``value_at`` is also asked for the start of an empty range; its answer there is ignored.
     """
     places, sizes = starts.copy(), ends - starts
-    for _ in range(int(sizes.max(initial=1) - 1).bit_length()):
-        halves = sizes >> 1
-        places += halves * (value_at(places + halves) < wanted)
-        sizes -= halves
+    # Most ranges are short and a few are long, so searches that have come down to one place drop out on the way.
+    going = np.flatnonzero(sizes > 1)
+    while len(going):
+        own_places, own_sizes, own_wanted = places[going], sizes[going], wanted[going]
+        while 2 * np.count_nonzero(unfinished := own_sizes > 1) > len(going):
+            halves = own_sizes >> 1
+            own_places += halves * (value_at(own_places + halves) < own_wanted)
+            own_sizes -= halves
+        places[going], sizes[going] = own_places, own_sizes
+        going = going[unfinished]
     return places + sizes * (value_at(places) < wanted)
 
 

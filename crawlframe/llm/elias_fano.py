@@ -45,13 +45,26 @@ class EliasFano(NamedTuple):
         """Successor search: the first place with a number that is as large, or -1 unless it is that very number."""
         low_bits, last = self.shape
         high, low = np.minimum(numbers, last) >> low_bits, numbers & ((1 << low_bits) - 1)
-        starts, ends = (self._select(zero, ones=False) - zero for zero in (high, high + 1))
+        opening = self._select(high, ones=False)
+        starts, ends = opening - high, self._next_zero(opening, high) - high - 1
         places = lower_bounds(self._lows_at, starts, ends, low)
         return np.where((numbers <= last) & (places < ends) & (self._lows_at(places) == low), places, -1)
 
     def _lows_at(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.shape[0]
-        return eight_bytes_at(self.lows)[bits >> 3].view(np.int64) >> (bits & 7) & ((1 << self.shape[0]) - 1)
+        lows = eight_bytes_at(self.lows)[bits >> 3].view(np.int64)
+        bits &= 7
+        lows >>= bits
+        lows &= (1 << self.shape[0]) - 1
+        return lows
+
+    def _next_zero(self, places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Where in ``highs`` the zeros after those of the given places and ranks are. Nearly all share their word."""
+        later = ~self.highs[places >> 6] >> (places & 63).view(np.uint64) >> 1
+        found = places + np.bitwise_count(later ^ (later - 1))
+        beyond = np.flatnonzero(later == 0)
+        found[beyond] = self._select(ranks[beyond] + 1, ones=False)
+        return found
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where in ``highs`` the ones, or else the zeros, with the given ranks are."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from crawlframe.llm.array_files import mapped_arrays, save_arrays
-from crawlframe.llm.arrays import offsets_of, run_heads, runs
+from crawlframe.llm.arrays import distinct_numbers, offsets_of, run_heads, runs
 from crawlframe.llm.elias_fano import EliasFano
 
 # A probability is stored as a byte whose square is its cost. So much of log10 probability is one unit of cost.
@@ -61,7 +61,7 @@ class Level(NamedTuple):
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each parent's child of that label, or -1 if it has none, and its rank among its siblings."""
-        sought, back = np.unique(parents << ID_BITS | labels, return_inverse=True)
+        sought, back = distinct_numbers(parents << ID_BITS | labels)
         nodes, repeats = runs(sought >> ID_BITS)
         firsts = self.pointers.at(nodes)
         starts, ends, bases = (
@@ -96,7 +96,7 @@ class Trie(NamedTuple):
         root_count, last_id = int(keys[-1] >> 2 * ID_BITS) + 1, 2**ID_BITS - 1
         is_trigram = keys & last_id << ID_BITS > 0
 
-        pairs, pair_of = np.unique(keys >> 2 * ID_BITS << ID_BITS | keys & last_id, return_inverse=True)
+        pairs, pair_of = distinct_numbers(keys >> 2 * ID_BITS << ID_BITS | keys & last_id)
         pair_counts = np.bincount(pair_of, counts if is_trigram.all() else counts * ~is_trigram)
         roots, words = pairs >> ID_BITS, pairs & last_id
         pair_chances, root_backoffs = _discounted(roots, pair_counts, unigrams[words], discounts[0])
@@ -120,10 +120,12 @@ class Trie(NamedTuple):
         costs = np.where(pairs >= 0, cost_of(self.follower_chances[pairs]), backed_off)
 
         contexts, _ = self.contexts.find(roots, befores)
-        costs[contexts >= 0] += cost_of(self.context_backoffs[contexts[contexts >= 0]])
+        known = np.flatnonzero(contexts >= 0)
+        costs[known] += cost_of(self.context_backoffs[contexts[known]])
         possible = np.flatnonzero((pairs >= 0) & (contexts >= 0))
         thirds, _ = self.thirds.find(contexts[possible], ranks[possible])
-        costs[possible[thirds >= 0]] = cost_of(self.third_chances[thirds[thirds >= 0]])
+        seen = np.flatnonzero(thirds >= 0)
+        costs[possible[seen]] = cost_of(self.third_chances[thirds[seen]])
         return costs
 
 
