@@ -11,7 +11,7 @@ from crawlframe.session import run_together
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
 from crawlframe.sources.files import write_csv, write_json, write_lines
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.tables import read_table, spread
+from crawlframe.sources.tables import has_few_splits, read_table, spread
 
 _RECORD_ORDER = ("received_at", "response_id", "pos")
 
@@ -68,7 +68,10 @@ def api_field_profile(spark: SparkSession, data_dir: str, *, key: str = RECORDS_
 
 
 def _triaged(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    log = spread(read_table(spark, data_dir, "api_responses"))
+    log = read_table(spark, data_dir, "api_responses")
+    if has_few_splits(log):
+        # A small log is shuffled anyway, and can lose its repeats on the way.
+        return responses.triage(spread(log, "response_id").dropDuplicates(["response_id"]), key)
     return responses.triage(drop_redelivered(log, "response_id"), key)
 
 

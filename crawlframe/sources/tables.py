@@ -74,13 +74,18 @@ def read_all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, logs)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave some cores idle."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans stay as they are and aren't shuffled.
 
-    Pages compress well and are costly to parse, so a few megabytes are already worth spreading.
+    Pages compress well and are costly to parse, so a few megabytes are already worth spreading. Rows are dealt by
+    ``keys`` if there are any, so that grouping by those needs no second shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys) if has_few_splits(scan) else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from crawlframe.operators.joins import lookup, mark_possible
 from crawlframe.plans import api, crawl, jobs, prices, quotes, shops
 from crawlframe.session import session_settings
 from crawlframe.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -60,6 +60,17 @@ def test_json_is_parsed_once_and_first_in_the_jvm(spark, sample_dir):
     assert re.findall("parseJson|EvalPython", plan) == ["EvalPython", "parseJson"]
 
 
+def test_a_response_log_gives_the_same_records_in_few_splits_and_in_many(spark, awkward_dir, request):
+    few = api.api_records(spark, awkward_dir)
+    assert plan_of(few).count("Exchange") == 1
+    expected = few.collect()
+    request.getfixturevalue("many_splits")
+    many = api.api_records(spark, awkward_dir)
+    assert "REPARTITION" not in plan_of(many)
+    assert re.findall("parseJson|EvalPython", plan_of(many)) == ["EvalPython", "parseJson"]
+    assert_same_rows(many, expected)
+
+
 def test_only_responses_that_came_twice_are_shuffled(spark, sample_dir):
     log = read_table(spark, sample_dir, "api_responses")
     repeated = log.groupBy("response_id").count().where("count > 1")
