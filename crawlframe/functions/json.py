@@ -6,6 +6,18 @@ from pyspark.sql import functions as F
 # Spark's JSON reader refuses to go this deep, and its variant functions can overflow the stack a little earlier.
 _READER_DEPTH, _SAFE_DEPTH = 1000, 200
 
+# The first three letters of a variant's SQL type tell its JSON type; numbers are BIGINT, DECIMAL or DOUBLE.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Have the session's JSON parser keep the last value of a repeated key instead of refusing the document."""
@@ -40,9 +52,8 @@ def as_array(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    # The first three letters of a variant's SQL type tell its JSON type; numbers are BIGINT, DECIMAL or DOUBLE.
-    types = "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null,ARR:array,OBJ:object"
-    return F.try_element_at(F.str_to_map(F.lit(types)), F.substring(F.schema_of_variant(value), 1, 3))
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def describe(value: Column) -> Column:
