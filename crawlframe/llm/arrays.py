@@ -121,7 +121,7 @@ def pack_rows(table: np.ndarray, starts: np.ndarray) -> pa.Array:
     for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
         sizes += numbers >= 1 << bits
     offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1] + 8, np.uint8)
+    data = np.empty(offsets[-1] + 9, np.uint8)
     # Later bytes go first. Those that a short number writes beyond its end are overwritten by the numbers after it.
     for byte in reversed(range(sizes.max(initial=0))):
         data[byte:][offsets[:-1]] = (numbers >> 7 * byte).astype(np.uint8) | (sizes > byte + 1).view(np.uint8) << 7

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from crawlframe.llm.arrays import offsets_of, owners_of, pack_rows, run_heads, to_lists, unpack_rows
 from crawlframe.llm.columns import text_hash, whole_text
 from crawlframe.llm.ngram_training import build_tries, by_shard
-from crawlframe.llm.ngram_trie import COST_UNIT, cost_of, mapped_trie
-from crawlframe.llm.ngram_vocabulary import WordClasses, count_words, tokens_of
+from crawlframe.llm.ngram_trie import COST_UNIT, Shard, cost_column, cost_of, mapped_trie
+from crawlframe.llm.ngram_vocabulary import COMMON_WORDS, Vocabulary, count_words, tokens_of
 from crawlframe.llm.tasks import gathered, in_chunks, map_texts, share
 from crawlframe.operators.joins import lookup
 from crawlframe.session import freeing_shuffles
@@ -46,11 +46,13 @@ class LanguageModel:
     """A stored model, with the number of ``tokens`` it was trained on and of distinct ``words`` among them."""
 
     folder: str
-    classes: Broadcast
+    vocabulary: Broadcast
     tokens: int
     words: int
     unknown: float
+    total_weight: int
     has_split_roots: bool
+    rare_shards: range
 
 
 def train_language_model(
@@ -58,11 +60,13 @@ def train_language_model(
     model_dir: str | None = None,
     discounts: tuple[float, float] = DISCOUNTS,
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    common_words: int = COMMON_WORDS,
 ) -> LanguageModel:
     """Learn from the ``text`` of every row, repeated ones included. How the model is sharded doesn't change its scores.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end; a null text has only
     the end. ``model_dir`` must not hold a model yet. Without it, the model lasts only as long as the application.
+    ``common_words`` bounds how many words are broadcast. The others are joined, which gives the same scores.
     """
     if not all(0 < discount < 1 for discount in discounts):
         raise ValueError("Discounts must lie strictly between 0 and 1.")
@@ -70,19 +74,23 @@ def train_language_model(
     folder = model_dir or scratch_folder(spark)
     with freeing_shuffles(spark):
         count_words(docs).write.parquet(f"{folder}/words")
-        model = _open_model(spark, folder, tokens_per_shard)
+        model = _open_model(spark, folder, tokens_per_shard, common_words)
         create_folder(spark, f"{folder}/tries")
         tries_uri = full_uri(spark, f"{folder}/tries")
-        trigrams = build_tries(docs, model.classes, tries_uri, discounts, model.has_split_roots)
-    settings = F.lit(tokens_per_shard).alias("tokens_per_shard"), F.lit(trigrams).alias("trigrams")
+        layout = model.has_split_roots, model.rare_shards
+        trigrams = build_tries(docs, _word_counts(spark, folder), model.vocabulary, tries_uri, discounts, *layout)
+    figures = {"tokens_per_shard": tokens_per_shard, "common_words": common_words, "trigrams": trigrams}
+    settings = (F.lit(figure).alias(name) for name, figure in figures.items())
     spark.range(0, 1, 1, 1).select(*settings).write.json(f"{folder}/settings")
     return model
 
 
 def load_language_model(spark: SparkSession, model_dir: str) -> LanguageModel:
     """Open a model that was trained earlier. One whose training didn't finish has no settings, and fails to open."""
-    (tokens_per_shard,) = spark.read.schema("tokens_per_shard long").json(f"{model_dir}/settings").first()
-    return _open_model(spark, model_dir, tokens_per_shard)
+    settings = spark.read.schema("tokens_per_shard long, common_words long").json(f"{model_dir}/settings").first()
+    if settings.common_words is None:
+        raise ValueError(f"{model_dir} holds a model of hashed word classes, which has to be trained again.")
+    return _open_model(spark, model_dir, *settings)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,16 +113,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             per_copy("n_tokens").cast("long").alias("n_tokens"),
             per_copy("n_known").cast("long").alias("n_known"),
             (per_copy("add_one") - per_copy("n_tokens") * all_words).alias("base_score"),
-            (per_copy("within_class") - per_copy("cost") * COST_UNIT).alias("score"),
+            (-per_copy("cost") * COST_UNIT).alias("score"),
         )
         .drop("text_hash")
     )
 
 
-def _open_model(spark: SparkSession, folder: str, tokens_per_shard: int) -> LanguageModel:
-    classes = WordClasses(_word_counts(spark, folder), tokens_per_shard)
-    figures = classes.tokens, classes.words, classes.unknown, classes.split_ids > 0
-    return LanguageModel(folder, share(spark, classes), *figures)
+def _open_model(spark: SparkSession, folder: str, tokens_per_shard: int, common_words: int) -> LanguageModel:
+    vocabulary = Vocabulary(_word_counts(spark, folder), tokens_per_shard, common_words)
+    figures = vocabulary.tokens, vocabulary.words, vocabulary.unknown, vocabulary.total_weight
+    return LanguageModel(folder, share(spark, vocabulary), *figures, vocabulary.split_ids > 0, vocabulary.rare_shards)
 
 
 def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,43 +130,40 @@ def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _word_figures(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per text, the sums that need no context. Only words that don't head their class are joined to their counts."""
-    shared = model.classes
+    """Per text, the sums that need no context. Only words that aren't common are joined to their counts."""
+    shared = model.vocabulary
 
     def measure(texts: pa.Array) -> list:
-        classes, (offsets, tokens) = shared.value, tokens_of(texts)
-        ids = classes.ids_of(tokens)
-        counts = classes.head_counts[ids] * (classes.heads[ids] == tokens)
-        is_rare = (ids > 0) & (counts == 0)
-        shares = np.where(ids > 0, np.maximum(counts, 1) / (classes.counts[ids] + classes.unknown), 1)
-        # No shard has anything to say about what follows an unknown word.
-        costs = cost_of(classes.unigram_codes[ids] * (np.roll(ids, 1) == 0))
-        sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (counts > 0, *np.log10([counts + 1, shares]), costs))
+        vocabulary, (offsets, tokens) = shared.value, tokens_of(texts)
+        ids = vocabulary.common_ids(tokens)
+        counts, is_rare = vocabulary.counts[ids], ids == 0
+        costs = cost_of(vocabulary.unigram_codes[ids] * ~is_rare)
+        sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (counts > 0, np.log10(counts + 1), costs))
         return [np.diff(offsets), *sums, to_lists(offsets_of(is_rare)[offsets], tokens[is_rare])]
 
-    schema = "n_tokens long, n_known long, add_one double, within_class double, cost long, rare array<long>"
-    heads = checkpoint(map_texts(docs, measure, schema, ("doc_id", text_hash(), F.lit(1).alias("copies"))))
-    rare = heads.select(*_TEXT, F.explode("rare").alias("word"))
+    schema = "n_tokens long, n_known long, add_one double, cost long, rare array<long>"
+    common = checkpoint(map_texts(docs, measure, schema, ("doc_id", text_hash(), F.lit(1).alias("copies"))))
+    rare = common.select(*_TEXT, F.explode("rare").alias("word"))
     terms = lookup(rare, _word_counts(docs.sparkSession, model.folder), ["word"]).select(
         *_TEXT,
         F.col("count").isNotNull().cast("long").alias("n_known"),
         F.log10(F.zeroifnull("count") + 1).alias("add_one"),
-        F.log10(F.coalesce("count", F.lit(model.unknown))).alias("within_class"),
+        cost_column(F.coalesce("count", F.lit(model.unknown)) / model.total_weight).alias("cost"),
     )
-    parts = heads.drop("rare").unionByName(terms, allowMissingColumns=True)
+    parts = common.drop("rare").unionByName(terms, allowMissingColumns=True)
     figures = checkpoint(parts.groupBy(*_TEXT).agg(*(F.sum(name).alias(name) for name in parts.drop(*_TEXT).columns)))
-    release(heads)
+    release(common)
     return figures
 
 
 def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``cost`` of each text's trigrams, in one row or a few.
+    """The ``cost`` that each text's contexts add to that of its words alone, in one row or a few.
 
     A text has only a few trigrams in any one shard. So texts travel in bundles, there and back: a row holds lists of
     keys and figures for all texts of a chunk that are bound for the same place.
     """
     spark = docs.sparkSession
-    shared, tries_uri = model.classes, full_uri(spark, f"{model.folder}/tries")
+    shared, tries_uri = model.vocabulary, full_uri(spark, f"{model.folder}/tries")
     destinations = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +177,14 @@ def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
             firsts = np.flatnonzero(run_heads(shards) | run_heads(owners))
             sizes = pa.array(np.diff(firsts, append=len(owners)), pa.int32())
             bundles = _bundled(chunk.select(_TEXT).take(owners[firsts]).append_column("size", sizes), shards[firsts])
-            packed = pack_rows(trigrams.take(places, 0), np.flatnonzero(run_heads(shards)))
+            packed = pack_rows(trigrams.take(places, 0).view(np.uint64), np.flatnonzero(run_heads(shards)))
             yield bundles.append_column("packed", packed.cast(pa.binary()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, bundles in by_shard(batches):
-            with mapped_trie(f"{tries_uri}/{shard}.arrow") as trie:
+            with mapped_trie(f"{tries_uri}/{shard}.arrow", Shard) as trie:
                 for chunk in in_chunks(bundles, _LOOKUP_BYTES, "packed"):
-                    costs = trie.costs(*unpack_rows(chunk["packed"], 3).T, shared.value.unigram_codes)
+                    costs = trie.context_costs(unpack_rows(chunk["packed"], 3), shared.value.unigram_codes)
                     texts = _unbundled(chunk, "size")
                     costs = np.add.reduceat(costs, offsets_of(texts["size"].to_numpy())[:-1])
                     bound_for = texts["text_hash"].to_numpy() % destinations

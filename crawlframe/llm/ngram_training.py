@@ -3,9 +3,11 @@
 Counts travel as rows of a ``shard`` and a ``packed`` list of ids and counts, already added up within the sending task.
 A root that is split over several shards takes a detour, because one of its contexts can still be hot: its counts are
 first combined by as many tasks as their size calls for, and its bigram counts are stored once for all its shards.
+Smoothing also needs the count of each rare word that follows a root. It travels as a trigram after two ids 0.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -17,54 +19,74 @@ from pyspark.sql import functions as F
 from crawlframe.llm.array_files import mapped_arrays, save_arrays
 from crawlframe.llm.arrays import pack_rows, run_heads, runs, unpack_rows
 from crawlframe.llm.columns import whole_text
-from crawlframe.llm.ngram_trie import Trie, save_trie, trigram_ids, trigram_keys
-from crawlframe.llm.ngram_vocabulary import TOKENS_PER_TALLY, WordClasses, tokens_of
+from crawlframe.llm.ngram_trie import Shard, Trie, is_rare, local_ids, quantise, save_trie
+from crawlframe.llm.ngram_vocabulary import TOKENS_PER_TALLY, Vocabulary, tokens_of
 from crawlframe.llm.tasks import gathered, in_chunks
+from crawlframe.operators.joins import lookup
 from crawlframe.sources.checkpoints import checkpoint, release
 from crawlframe.sources.folders import full_uri, remove_scratch_folder, scratch_folder
 
 _COUNTS = "shard int, packed binary"
 _RECORDS_PER_BATCH = 1 << 15
 
+# Three ids of so many bits are sorted as one number, which is faster. Trigrams with a wider id are sorted as rows.
+_KEY_BITS = 21
+
 
 def build_tries(
-    docs: DataFrame, classes: Broadcast, tries_uri: str, discounts: tuple[float, float], has_split_roots: bool
+    docs: DataFrame,
+    word_counts: DataFrame,
+    vocabulary: Broadcast,
+    tries_uri: str,
+    discounts: tuple[float, float],
+    has_split_roots: bool,
+    rare_shards: range,
 ) -> int:
-    """Write ``<shard>.arrow`` for every shard of the broadcast ``WordClasses``, and return the number of trigrams."""
+    """Write ``<shard>.arrow`` for every shard of the broadcast ``Vocabulary``, and return the number of trigrams."""
     spark = docs.sparkSession
     scratch = scratch_folder(spark)
     bigrams_uri = full_uri(spark, scratch)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in by_shard(batches):
-            yield from _count_rows(classes.value, *_added_up(rows))
+            yield from _count_rows(vocabulary.value, _added_up(rows))
 
     def store_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            keys, counts = _added_up(rows)
-            save_arrays({"keys": keys, "counts": counts}, f"{bigrams_uri}/{-shard}.arrow")
+            save_arrays({"records": _added_up(rows).ravel()}, f"{bigrams_uri}/{-shard}.arrow")
             # Even a shard that got none of the root's contexts will be asked for its bigrams.
-            own_shards = np.arange(*classes.value.first_shards[[-shard, 1 - shard]], dtype=np.int32)
+            own_shards = np.arange(*vocabulary.value.first_shards[[-shard, 1 - shard]], dtype=np.int32)
             yield pa.record_batch({"shard": own_shards, "packed": [b""] * len(own_shards)})
 
+    def shard_of(shard: int, rows: Iterator[pa.RecordBatch]) -> Shard:
+        words, records = vocabulary.value, _added_up(rows)
+        root = np.searchsorted(words.first_shards, np.int32(shard), "right") - 1
+        if root <= words.split_ids:
+            with mapped_arrays(f"{bigrams_uri}/{root}.arrow") as bigrams:
+                records = np.concatenate((bigrams["records"].reshape(-1, 4), records))
+        rare_words, unigrams, ids, counts = _numbered(words, records)
+        del records
+        return Shard(rare_words, quantise(unigrams[len(words.counts) :]), Trie.of(ids, counts, unigrams, discounts))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in by_shard(batches):
-            counted = _added_up(rows)
-            root = np.searchsorted(classes.value.first_shards, np.int32(shard), "right") - 1
-            if root <= classes.value.split_ids:
-                with mapped_arrays(f"{bigrams_uri}/{root}.arrow") as bigrams:
-                    counted = [np.concatenate(both) for both in zip(bigrams.values(), counted)]
-            trie = Trie.of(*counted, classes.value.unigrams(), discounts)
-            save_trie(trie, f"{tries_uri}/{shard}.arrow")
-            yield pa.record_batch({"trigrams": [len(trie.third_chances)]})
-
-    counts, stored = _count_trigrams(docs, classes, split_roots=False), []
+        for number, rows in by_shard(batches):
+            shard = shard_of(number, rows)
+            save_trie(shard, f"{tries_uri}/{number}.arrow")
+            yield pa.record_batch({"trigrams": [len(shard.trie.third_chances)]})
+
+    counts, stored = _count_trigrams(docs, vocabulary, split_roots=False), []
+    if rare_shards:
+        stored.append(checkpoint(_count_rare_followers(docs, word_counts, vocabulary)))
+        # An unseen word can be looked up in a shard that no rare word fell into.
+        all_shards = spark.range(rare_shards.start, rare_shards.stop, 1, 1)
+        counts = counts.union(all_shards.select(F.col("id").cast("int"), F.lit(b"")))
     if has_split_roots:
-        spread = _count_trigrams(docs, classes, split_roots=True).hint("rebalance", "shard")
-        combined = checkpoint(spread.sortWithinPartitions("shard").mapInArrow(combine, _COUNTS))
-        bigram_counts = combined.where(F.col("shard") < 0).repartition("shard").sortWithinPartitions("shard")
-        empty_rows = checkpoint(bigram_counts.mapInArrow(store_bigrams, _COUNTS))
-        counts, stored = counts.union(combined.where(F.col("shard") >= 0)).union(empty_rows), [combined, empty_rows]
+        spread = _count_trigrams(docs, vocabulary, split_roots=True).hint("rebalance", "shard")
+        stored.append(checkpoint(spread.sortWithinPartitions("shard").mapInArrow(combine, _COUNTS)))
+        bigram_counts = reduce(DataFrame.union, stored).where(F.col("shard") < 0).repartition("shard")
+        stored.append(checkpoint(bigram_counts.sortWithinPartitions("shard").mapInArrow(store_bigrams, _COUNTS)))
+    for rows in stored:
+        counts = counts.union(rows.where(F.col("shard") >= 0))
     built = counts.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, "trigrams long")
     ((trigrams,),) = built.agg(F.zeroifnull(F.sum("trigrams"))).collect()
     release(*stored)
@@ -83,44 +105,113 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     return groupby(pieces(), lambda piece: piece["shard"][0].as_py())
 
 
-def _count_trigrams(docs: DataFrame, classes: Broadcast, split_roots: bool) -> DataFrame:
+def _count_trigrams(docs: DataFrame, vocabulary: Broadcast, split_roots: bool) -> DataFrame:
     """The counts for the roots that are split, with their bigrams too, or else for all the other roots."""
 
-    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
-        ids = classes.value.trigrams(*tokens_of(chunk["text"]))
-        is_split = ids[:, 0] <= classes.value.split_ids
-        if not split_roots:
-            return trigram_keys(ids)[~is_split]
-        return trigram_keys(np.concatenate((ids[is_split], ids[is_split] * (1, 0, 1))))
+    def trigrams_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids = vocabulary.value.trigrams(*tokens_of(chunk["text"]))
+        ids = ids.compress(vocabulary.value.is_split(ids[:, 0]) == split_roots, 0)
+        if split_roots:
+            ids = np.concatenate((ids, ids * (1, 0, 1)))
+        keys, is_wide = _keys(ids)
+        return keys, np.insert(ids[is_wide], 3, 1, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in gathered(map(keys_of, in_chunks(batches)), len, TOKENS_PER_TALLY):
-            yield from _count_rows(classes.value, *runs(np.sort(np.concatenate(keys))))
+        for arrived in gathered(map(trigrams_of, in_chunks(batches)), _size, TOKENS_PER_TALLY):
+            keys, wide = map(np.concatenate, zip(*arrived))
+            arrived.clear()
+            keys.sort()
+            yield from _count_rows(vocabulary.value, _records(*runs(keys), _summed(wide)))
 
     return docs.select(whole_text().alias("text")).mapInArrow(count, _COUNTS)
 
 
-def _count_rows(classes: WordClasses, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The counts of sorted keys as rows. Bigram counts go under the negative of their root, in place of a shard."""
-    for start in range(0, len(keys), _RECORDS_PER_BATCH):
-        part = slice(start, start + _RECORDS_PER_BATCH)
-        roots, befores, words = trigram_ids(keys[part])
-        shards = np.where(befores > 0, classes.shards(roots, befores), -roots)
-        order = np.argsort(shards, kind="stable")
-        firsts = np.flatnonzero(run_heads(shards[order]))
-        packed = pack_rows(np.stack((roots, befores, words, counts[part]), 1).take(order, 0), firsts)
-        yield pa.record_batch({"shard": shards[order[firsts]], "packed": packed.cast(pa.binary())})
+def _count_rare_followers(docs: DataFrame, word_counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """The count of each rare word, once for every shard or split root in which it follows a root."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words = vocabulary.value
+            ids = words.trigrams(*tokens_of(chunk["text"]))
+            roots, befores, followers = ids[is_rare(ids[:, 2], len(words.counts))].T
+            shards = np.where(words.is_split(roots), -roots, words.shards(roots, befores))
+            yield pa.record_batch({"shard": shards, "word": followers})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.zeros((batch.num_rows, 4), np.int64)
+            records[:, 2], records[:, 3] = batch["word"].to_numpy(), batch["count"].to_numpy()
+            yield _packed(records, batch["shard"].to_numpy())
+
+    asked = docs.select(whole_text().alias("text")).mapInArrow(ask, "shard long, word long").distinct()
+    return lookup(asked, word_counts, ["word"], "inner").mapInArrow(answer, _COUNTS)
+
+
+def _count_rows(vocabulary: Vocabulary, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Records of three ids and a count as rows. Bigrams go under the negative of their root, in place of a shard."""
+    for start in range(0, len(records), _RECORDS_PER_BATCH):
+        part = records[start : start + _RECORDS_PER_BATCH]
+        roots, befores = part[:, 0], part[:, 1]
+        yield _packed(part, np.where(befores != 0, vocabulary.shards(roots, befores), -roots))
+
+
+def _packed(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(shards, kind="stable")
+    firsts = np.flatnonzero(run_heads(shards[order]))
+    packed = pack_rows(records.take(order, 0).view(np.uint64), firsts)
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "packed": packed.cast(pa.binary())})
+
 
+def _added_up(rows: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """A record for each distinct trigram of one shard's rows, with its total count. Repeats don't pile up in memory."""
+
+    def parted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        records = unpack_rows(batch["packed"], 4)
+        keys, is_wide = _keys(records)
+        return keys, records[:, 3][~is_wide], records[is_wide]
 
-def _added_up(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of one shard's rows, sorted, and their total counts. Repeats don't pile up in memory."""
     keys = counts = np.empty(0, np.int64)
-    tables = (unpack_rows(batch["packed"], 4) for batch in in_chunks(rows, column="packed"))
-    records = ((trigram_keys(table), table[:, 3].copy()) for table in tables)
-    for arrived in gathered(records, lambda record: len(record[0]), TOKENS_PER_TALLY):
-        keys, counts = (np.concatenate(column) for column in zip((keys, counts), *arrived))
+    wide = np.empty((0, 4), np.int64)
+    for arrived in gathered(map(parted, in_chunks(rows, column="packed")), _size, TOKENS_PER_TALLY):
+        keys, counts, wide = (np.concatenate(column) for column in zip((keys, counts, wide), *arrived))
         arrived.clear()
         order = np.argsort(keys)
         firsts = np.flatnonzero(run_heads(keys[order]))
-        keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-    return keys, counts
+        keys, counts, wide = keys[order[firsts]], np.add.reduceat(counts[order], firsts), _summed(wide)
+    return _records(keys, counts, wide)
+
+
+def _numbered(vocabulary: Vocabulary, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's rare words, the unigram probabilities by local id, and its trigrams in local ids with their counts."""
+    short_ids, ids, is_word = len(vocabulary.counts), records[:, :3], records[:, 0] == 0
+    rare_words, _ = runs(np.sort(ids[is_rare(ids, short_ids)]))
+    word_counts = np.pad(vocabulary.counts, (0, len(rare_words)))
+    word_counts[local_ids(records[is_word, 2], short_ids, rare_words)] = records[is_word, 3]
+    id_type = np.promote_types(np.int32, np.min_scalar_type(-len(word_counts)))
+    local = np.stack([local_ids(column[~is_word], short_ids, rare_words).astype(id_type) for column in ids.T])
+    return rare_words, vocabulary.unigrams(word_counts), local.T, records[:, 3][~is_word]
+
+
+def _keys(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each row whose three ids fit in one, and whether each row is too wide for that."""
+    is_wide = (ids[:, 0] | ids[:, 1] | ids[:, 2]) >> _KEY_BITS != 0
+    return ((ids[:, 0] << _KEY_BITS | ids[:, 1]) << _KEY_BITS | ids[:, 2])[~is_wide], is_wide
+
+
+def _records(keys: np.ndarray, counts: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """The records of some keys and their counts, followed by the ``wide`` ones."""
+    records = np.empty((len(keys) + len(wide), 4), np.int64)
+    for column in range(3):
+        records[: len(keys), column] = keys >> (2 - column) * _KEY_BITS & 2**_KEY_BITS - 1
+    records[: len(keys), 3], records[len(keys) :] = counts, wide
+    return records
+
+
+def _summed(records: np.ndarray) -> np.ndarray:
+    records = records.take(np.lexsort(records.T[2::-1]), 0)
+    firsts = np.flatnonzero(run_heads(records[:, 0]) | run_heads(records[:, 1]) | run_heads(records[:, 2]))
+    return np.column_stack((records[firsts, :3], np.add.reduceat(records[:, 3], firsts)))
+
+
+def _size(keys_and_wide: tuple[np.ndarray, ...]) -> int:
+    return len(keys_and_wide[0]) + len(keys_and_wide[-1])

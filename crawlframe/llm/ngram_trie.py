@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from crawlframe.llm.array_files import mapped_arrays, save_arrays
 from crawlframe.llm.arrays import distinct_numbers, offsets_of, run_heads, runs
@@ -18,18 +20,19 @@ from crawlframe.llm.elias_fano import EliasFano
 # A probability is stored as a byte whose square is its cost. So much of log10 probability is one unit of cost.
 COST_UNIT = 16 / 255**2
 
-# Ids have so many bits, so that a trigram fits in one number. Id 0 is that of no known word.
-ID_BITS = 21
 
+def is_rare(ids: np.ndarray, short_ids: int) -> np.ndarray:
+    """Whether each id is a rare word's hash, and not one of the ``short_ids`` from 0 on. Id 0 is no known word."""
+    return ids.view(np.uint64) >= short_ids
 
-def trigram_keys(ids: np.ndarray) -> np.ndarray:
-    """One number for each row of the root, the word before it and the word after it. They sort in that order."""
-    return (ids[:, 0].astype(np.int64) << ID_BITS | ids[:, 1]) << ID_BITS | ids[:, 2]
 
-
-def trigram_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The roots, the words before them and the words after them."""
-    return tuple((keys >> shift * ID_BITS).astype(np.int32) & (2**ID_BITS - 1) for shift in (2, 1, 0))
+def local_ids(ids: np.ndarray, short_ids: int, rare_words: np.ndarray) -> np.ndarray:
+    """Ids within a shard, which numbers its sorted ``rare_words`` after the common ones. Other rare words get 0."""
+    local, rare = ids.copy(), np.flatnonzero(is_rare(ids, short_ids))
+    places = np.searchsorted(rare_words, ids[rare])
+    is_found = rare_words.take(places, mode="clip") == ids[rare] if len(rare_words) else False
+    local[rare] = (short_ids + places) * is_found
+    return local
 
 
 def quantise(chances: np.ndarray) -> np.ndarray:
@@ -42,6 +45,12 @@ def cost_of(codes: np.ndarray) -> np.ndarray:
     return np.square(codes, dtype=np.int64)
 
 
+def cost_column(chance: Column) -> Column:
+    """``cost_of`` a column of probabilities, once they are quantised."""
+    code = F.least(F.rint(F.sqrt(F.abs(F.log10(chance)) / COST_UNIT)), F.lit(255)).cast("long")
+    return code * code
+
+
 class Level(NamedTuple):
     """The children of all nodes of the level above, as two monotone sequences.
 
@@ -61,13 +70,14 @@ class Level(NamedTuple):
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each parent's child of that label, or -1 if it has none, and its rank among its siblings."""
-        sought, back = distinct_numbers(parents << ID_BITS | labels)
-        nodes, repeats = runs(sought >> ID_BITS)
+        bits = int(labels.max(initial=0)).bit_length()
+        sought, back = distinct_numbers(parents << bits | labels)
+        nodes, repeats = runs(sought >> bits)
         firsts = self.pointers.at(nodes)
         starts, ends, bases = (
             np.repeat(column, repeats) for column in (firsts, self.pointers.at(nodes + 1), self.labels.at(firsts))
         )
-        places = self.labels.find(bases + (sought & (2**ID_BITS - 1)) + 1) - 1
+        places = self.labels.find(bases + (sought & (2**bits - 1)) + 1) - 1
         places[(places < 0) | (places >= ends)] = -1
         return places[back], (places - starts)[back]
 
@@ -85,32 +95,36 @@ class Trie(NamedTuple):
     third_chances: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discounts: tuple[float, float]) -> "Trie":
-        """Smooth the counts of sorted, distinct trigram keys by interpolated absolute discounting.
+    def of(cls, ids: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discounts: tuple[float, float]) -> "Trie":
+        """Smooth the counts of distinct trigrams by interpolated absolute discounting.
 
-        A shard with only some of a root's contexts gets that root's full bigram counts as trigrams that begin with id
-        0.
+        A row of ``ids`` holds the root, the word before it and the word after it, as places in ``unigrams``. A shard
+        with only some of a root's contexts gets that root's full bigram counts as trigrams that begin with id 0.
         """
-        first_root = keys[:1] >> 2 * ID_BITS
-        keys = keys - (first_root << 2 * ID_BITS)
-        root_count, last_id = int(keys[-1] >> 2 * ID_BITS) + 1, 2**ID_BITS - 1
-        is_trigram = keys & last_id << ID_BITS > 0
+        roots, befores, words = ids.T
+        first_root = np.array([roots.min() if len(roots) else 0], np.int64)
+        roots, bits = roots - first_root, len(unigrams).bit_length()
+        root_count, last_id = int(roots.max(initial=0)) + 1, 2**bits - 1
+        is_trigram = befores > 0
 
-        pairs, pair_of = distinct_numbers(keys >> 2 * ID_BITS << ID_BITS | keys & last_id)
+        keys, context_of = distinct_numbers((roots << bits | befores)[is_trigram])
+        contexts = Level.of(keys >> bits, keys & last_id, root_count)
+
+        keys, pair_of = distinct_numbers(roots << bits | words)
         pair_counts = np.bincount(pair_of, counts if is_trigram.all() else counts * ~is_trigram)
-        roots, words = pairs >> ID_BITS, pairs & last_id
+        roots, words = keys >> bits, keys & last_id
         pair_chances, root_backoffs = _discounted(roots, pair_counts, unigrams[words], discounts[0])
         followers = Level.of(roots, words, root_count)
         ranks = np.arange(len(roots)) - offsets_of(np.bincount(roots))[roots]
 
-        keys, counts, pair_of = keys[is_trigram] >> ID_BITS, counts[is_trigram], pair_of[is_trigram]
-        heads = run_heads(keys)
-        contexts = Level.of(keys[heads] >> ID_BITS, keys[heads] & last_id, root_count)
-        keys = np.cumsum(heads) - 1
-        chances, backoffs = map(quantise, _discounted(keys, counts, pair_chances[pair_of], discounts[1]))
-        thirds = Level.of(keys, ranks[pair_of], len(backoffs))
+        counts, pair_of = counts[is_trigram], pair_of[is_trigram]
+        chances, backoffs = map(quantise, _discounted(context_of, counts, pair_chances[pair_of], discounts[1]))
+        ranks = ranks[pair_of]
+        del keys, roots, words, counts, pair_of, pair_counts
+        order = np.argsort(context_of << bits | ranks, kind="stable")
+        thirds = Level.of(context_of[order], ranks[order], len(backoffs))
         bigrams = quantise(root_backoffs), followers, quantise(pair_chances)
-        return cls(first_root, *bigrams, contexts, backoffs, thirds, chances)
+        return cls(first_root, *bigrams, contexts, backoffs, thirds, chances[order])
 
     def costs(self, roots: np.ndarray, befores: np.ndarray, words: np.ndarray, unigram_codes: np.ndarray) -> np.ndarray:
         """The cost of each word after the two before it. The nearer of those must be one of this shard's roots."""
@@ -129,16 +143,35 @@ class Trie(NamedTuple):
         return costs
 
 
-def save_trie(trie: Trie, uri: str) -> None:
+class Shard(NamedTuple):
+    """A trie on ``local_ids``, with the sorted rare words that it holds and their quantised unigram probabilities."""
+
+    rare_words: np.ndarray
+    rare_codes: np.ndarray
+    trie: Trie
+
+    def context_costs(self, trigrams: np.ndarray, common_codes: np.ndarray) -> np.ndarray:
+        """What each trigram's context adds to the unigram cost of its last word; nothing after an unseen root.
+
+        For a word that never followed the root this is only the back-offs, so the shard needn't know that word.
+        """
+        roots, befores, words = (local_ids(ids, len(common_codes), self.rare_words) for ids in trigrams.T)
+        codes, costs = np.concatenate((common_codes, self.rare_codes)), np.zeros(len(roots), np.int64)
+        known = np.flatnonzero(roots)
+        costs[known] = self.trie.costs(roots[known], befores[known], words[known], codes) - cost_of(codes[words[known]])
+        return costs
+
+
+def save_trie(trie: Trie | Shard, uri: str) -> None:
     """Write a trie's arrays to one file."""
     save_arrays(dict(_arrays(trie, "trie")), uri)
 
 
 @contextmanager
-def mapped_trie(uri: str) -> Iterator[Trie]:
+def mapped_trie(uri: str, kind: type = Trie) -> Iterator[Trie | Shard]:
     """A trie whose arrays are views of its memory-mapped file, so that only the pages a search touches are read."""
     with mapped_arrays(uri) as arrays:
-        yield _assemble(Trie, "trie", arrays)
+        yield _assemble(kind, "trie", arrays)
 
 
 def _discounted(
@@ -146,7 +179,7 @@ def _discounted(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, given that of its ``shorter`` ending, and the back-off of each context."""
     totals = np.bincount(contexts, counts)
-    backoffs = discount * np.bincount(contexts) / totals
+    backoffs = np.divide(discount * np.bincount(contexts), totals, out=np.ones(len(totals)), where=totals > 0)
     return (counts - discount) / totals[contexts] + backoffs[contexts] * shorter, backoffs
 
 

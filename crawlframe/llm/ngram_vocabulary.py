@@ -1,8 +1,8 @@
 """The words of an n-gram model: their counts, their ids in the trie, and the shard that each trigram belongs to.
 
-The table of all words and their counts grows with the corpus and stays distributed. Tasks get a table of fixed size:
-words are hashed to some two million *classes*, and the trie is built on those. Words that share a class share their
-contexts and are told apart by their exact counts, so no word is ever dropped or treated as unknown for being rare.
+Every word has an id of its own. The table of all words and their counts grows with the corpus and stays distributed.
+Tasks get only the *common* words, whose ids are short. The id of any other word, a *rare* one, is its 64-bit hash, and
+its count is joined from the table. Which words are common changes no score.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.arrays import Words, offsets_of, runs
+from crawlframe.llm.arrays import Words, offsets_of, run_heads, runs
 from crawlframe.llm.columns import whole_text
-from crawlframe.llm.ngram_trie import ID_BITS, quantise
+from crawlframe.llm.ngram_trie import is_rare, quantise
 from crawlframe.llm.tasks import gathered, in_chunks
 
-CLASSES = 2**ID_BITS - 1
+# The common words are the end of a text and at most so many of the most frequent others.
+COMMON_WORDS = 2**21 - 1
+
+# The probability of meeting a new word is shared evenly by so many possible ones.
+UNSEEN_WORDS = 2**21 - 1
 
 # So many tokens are counted together in a task before anything is shuffled.
 TOKENS_PER_TALLY = 1 << 21
@@ -43,57 +47,78 @@ def count_words(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class WordClasses:
-    """What every task needs to know of the words, in at most 70 MB. Arrays other than ``ids`` are indexed by id.
+class Vocabulary:
+    """What every task needs to know of the words, in about 60 MB at most by default.
 
-    Ids number the classes that occur, commonest first, from 1. Each class also holds an unknown word of weight
-    ``unknown``; together those are as likely as the words that were seen once.
+    Ids number the common words, commonest first, from 1; arrays other than ``first_ids`` are indexed by them. An unseen
+    word has the weight ``unknown``; together those are as likely as the words that were seen once.
     """
 
-    def __init__(self, word_counts: DataFrame, tokens_per_shard: int):
-        classes = word_counts.groupBy(F.pmod("word", F.lit(CLASSES)).cast("int").alias("class")).agg(
-            F.sum("count").alias("tokens"),
-            F.count("*").cast("int").alias("words"),
-            F.count_if(F.col("count") == 1).cast("int").alias("singles"),
-            F.max_by("word", "count").alias("head"),
-            F.max("count").alias("head_count"),
-        )
-        found = classes.toArrow()
-        order = np.lexsort((found["class"].to_numpy(), -found["tokens"].to_numpy()))
-        self.ids = np.zeros(CLASSES, np.int32)
-        self.ids[found["class"].to_numpy()[order]] = np.arange(1, len(order) + 1)
-        # The commonest word of a class is its head. Knowing its count spares nearly all tokens a join.
-        self.counts, self.heads, self.head_counts = (
-            np.append(0, found[name].to_numpy()[order]) for name in ("tokens", "head", "head_count")
-        )
-        self.tokens, self.words = int(self.counts.sum()), int(found["words"].to_numpy().sum())
-        self.unknown = (int(found["singles"].to_numpy().sum()) + 1) / CLASSES
-        self.unigram_codes = quantise(self.unigrams())
-
-        # A class too frequent for one shard gets several, and its contexts are dealt among them. Others share shards.
+    def __init__(self, word_counts: DataFrame, tokens_per_shard: int, common_words: int):
+        # The words of n tokens have fewer than sqrt(2n) different counts.
+        spectrum = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
+        counts, words = (column.to_numpy()[::-1] for column in spectrum.columns)
+        self.tokens, self.words = int(counts @ words), int(words.sum())
+        unseen = int(words[counts == 1].sum()) + 1
+        self.unknown, self.total_weight = unseen / UNSEEN_WORDS, self.tokens + unseen
+
+        rare_up_to = int(counts[np.cumsum(words) > common_words].max(initial=0))
+        common = word_counts.where((F.col("count") > rare_up_to) | (F.col("word") == _END)).toArrow()
+        order = np.lexsort((common["word"].to_numpy(), -common["count"].to_numpy()))
+        self.hashes, self.counts = (np.append(0, common[name].to_numpy()[order]) for name in ("word", "count"))
+        self.unigram_codes = quantise(self.unigrams(self.counts))
+
+        # A hash table in which the words of a slot form a chain, commonest first.
+        self.first_ids = np.zeros(1 << common_words.bit_length(), np.int32)
+        self.next_ids = np.zeros(len(self.counts), np.int32)
+        slots = self.hashes & len(self.first_ids) - 1
+        chained = np.argsort(slots[1:], kind="stable") + 1
+        heads = run_heads(slots[chained])
+        self.first_ids[slots[chained[heads]]] = chained[heads]
+        self.next_ids[chained[:-1]] = chained[1:] * ~heads[1:]
+
+        # A word too frequent for one shard gets several, and its contexts are dealt among them. Others share shards.
         self.split_ids = int(np.count_nonzero(self.counts > tokens_per_shard))
         own_shards = offsets_of(-(-self.counts[: self.split_ids + 1] // tokens_per_shard))
         shared_shards = own_shards[-1] + np.cumsum(self.counts[self.split_ids + 1 :]) // tokens_per_shard
         self.first_shards = np.concatenate((own_shards, shared_shards), dtype=np.int32)
-
-    def unigrams(self) -> np.ndarray:
-        """The probability of each class without context. That of id 0 holds for each class that never occurred."""
-        return (self.counts + self.unknown) / (self.tokens + self.unknown * CLASSES)
-
-    def ids_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The id of each token's class."""
-        return self.ids[tokens - tokens // CLASSES * CLASSES]
+        first_rare, rare_tokens = int(self.first_shards[-1]) + 1, self.tokens - int(self.counts.sum())
+        self.rare_shards = range(first_rare, first_rare - (-rare_tokens // tokens_per_shard))
+
+    def unigrams(self, counts: np.ndarray) -> np.ndarray:
+        """The probability without context of words that were seen so many times."""
+        return np.where(counts > 0, counts, self.unknown) / self.total_weight
+
+    def common_ids(self, tokens: np.ndarray) -> np.ndarray:
+        """The id of each token that is a common word, and 0 for the others."""
+        ids = self.first_ids[tokens & len(self.first_ids) - 1].astype(np.int64)
+        missed = np.flatnonzero(self.hashes[ids] != tokens)
+        while len(missed := missed[ids[missed] > 0]):
+            ids[missed] = self.next_ids[ids[missed]]
+            missed = missed[self.hashes[ids[missed]] != tokens[missed]]
+        return ids
 
     def trigrams(self, offsets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """A row of ids for each token: the token before it, which is the root, the one before that, and its own."""
-        ids = self.ids_of(tokens)
+        """A row of ids for each token: the token before it, which is the root, the one before that, and its own.
+
+        If all words of the model are common, any other is known to be unseen and gets id 0.
+        """
+        ids = self.common_ids(tokens)
+        if self.rare_shards:
+            ids = np.where(ids > 0, ids, tokens)
         trigrams = np.stack((np.roll(ids, 1), np.roll(ids, 2), ids), 1)
-        trigrams[offsets[:-1], 1] = self.ids[_END]
+        trigrams[offsets[:-1], 1] = trigrams[offsets[:-1], 0]
         return trigrams
 
+    def is_split(self, roots: np.ndarray) -> np.ndarray:
+        """Whether each root has several shards of its own."""
+        return (roots > 0) & (roots <= self.split_ids)
+
     def shards(self, roots: np.ndarray, befores: np.ndarray) -> np.ndarray:
-        """The shard of each context. Its root must be known."""
-        shards = self.first_shards[roots]
-        split = np.flatnonzero(roots <= self.split_ids)
+        """The shard of each context. No root may be id 0."""
+        shards = self.first_shards.take(roots, mode="clip")
+        split = np.flatnonzero(self.is_split(roots))
         shards[split] += befores[split] % (self.first_shards[roots[split] + 1] - shards[split])
+        rare = np.flatnonzero(is_rare(roots, len(self.counts)))
+        shards[rare] = self.rare_shards.start + roots[rare] % len(self.rare_shards)
         return shards

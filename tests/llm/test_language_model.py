@@ -9,22 +9,18 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from crawlframe.llm import array_files
 from crawlframe.llm.language_model import DISCOUNTS, load_language_model, score_texts, train_language_model
-from crawlframe.llm.ngram_trie import COST_UNIT, Trie, mapped_trie, quantise, save_trie, trigram_keys
-from crawlframe.llm.ngram_vocabulary import CLASSES, tokens_of
+from crawlframe.llm.ngram_trie import COST_UNIT, Trie, mapped_trie, quantise, save_trie
+from crawlframe.llm.ngram_vocabulary import UNSEEN_WORDS, tokens_of
 from tests.llm.corpus import ODD_ROWS, frame, prose, words_of
 from tests.support import assert_same_rows
 
 
-def classes_of(text):
-    return (tokens_of(pa.array([text or ""]))[1] % CLASSES).tolist()
-
-
 def rounded(chance):
     return -(round(math.sqrt(-math.log10(chance) / COST_UNIT)) ** 2) * COST_UNIT
 
 
 class PlainModel:
-    """The same model in dictionaries."""
+    """The same model in dictionaries, on the words themselves."""
 
     def __init__(self, texts):
         self.words = Counter(word for text in texts for word in [*words_of(text), None])
@@ -32,18 +28,18 @@ class PlainModel:
         self.totals, self.kinds = Counter(), Counter(gram[:-1] for gram in self.grams)
         for gram, count in self.grams.items():
             self.totals[gram[:-1]] += count
-        self.unknown = (list(self.words.values()).count(1) + 1) / CLASSES
+        self.unknown = (list(self.words.values()).count(1) + 1) / UNSEEN_WORDS
 
     def trigrams(self, text):
-        classes = [0, 0, *classes_of(text)]
-        return zip(classes, classes[1:], classes[2:])
+        words = [None, None, *words_of(text), None]
+        return zip(words, words[1:], words[2:])
 
     def backoff(self, context):
         return DISCOUNTS[len(context) - 1] * self.kinds[context] / self.totals[context] if self.kinds[context] else 1
 
     def chance(self, gram):
         if len(gram) == 1:
-            return (self.grams[gram] + self.unknown) / (self.totals[()] + self.unknown * CLASSES)
+            return (self.grams[gram] or self.unknown) / (self.totals[()] + self.unknown * UNSEEN_WORDS)
         own = (self.grams[gram] - DISCOUNTS[len(gram) - 2]) / self.totals[gram[:-1]]
         return own + self.backoff(gram[:-1]) * self.chance(gram[1:])
 
@@ -55,20 +51,15 @@ class PlainModel:
     def row(self, doc_id, text):
         counts = [self.words[word] for word in [*words_of(text), None]]
         base = sum(math.log10((count + 1) / (self.totals[()] + len(self.words) + 1)) for count in counts)
-        score = sum(
-            self.log_chance(gram) + math.log10((count or self.unknown) / (self.grams[gram[2:]] + self.unknown))
-            for gram, count in zip(self.trigrams(text), counts)
-        )
+        score = sum(map(self.log_chance, self.trigrams(text)))
         return doc_id, len(counts), sum(count > 0 for count in counts), base, score
 
 
 def classmates():
-    """Two pairs of different words that share a class."""
+    """Two pairs of different words whose hashes would be the same if they were folded to 21 bits."""
     words, first = [f"w{number}" for number in range(8000)], {}
-    pairs = [
-        (first[own], word)
-        for word, own in zip(words, classes_of(" ".join(words))) if first.setdefault(own, word) != word
-    ]
+    folded = (tokens_of(pa.array([" ".join(words)]))[1] % (2**21 - 1)).tolist()
+    pairs = [(first[own], word) for word, own in zip(words, folded) if first.setdefault(own, word) != word]
     return pairs[:2]
 
 
@@ -89,6 +80,36 @@ def test_scores_match_plain_python_however_the_model_is_sharded(spark, odd_docs,
     assert_same_rows(score_texts(docs, model), [plain.row(*row) for row in {*ODD_ROWS, *others}])
 
 
+def test_no_word_inherits_the_contexts_of_another(spark):
+    (one, other), (known, unseen) = classmates()
+    texts = [f"ka {one} lo", f"mi {other} ne", "mi third ne", f"ka {known} lo"] * 5
+    model = train_language_model(frame(spark, list(enumerate(texts))))
+    docs = frame(spark, list(enumerate(f"ka {word} lo" for word in (other, "third", unseen, "new"))))
+    scores = [row.score for row in sorted(score_texts(docs, model).collect())]
+    assert scores[0] == scores[1] and scores[2] == scores[3]
+
+
+@pytest.mark.parametrize(("common_words", "tokens_per_shard"), [(0, 300), (12, 300), (40, 10**6)])
+def test_words_that_are_not_broadcast_keep_their_own_contexts(spark, common_words, tokens_per_shard, tmp_path):
+    texts = [prose(seed, 60, "ka lo mi") for seed in range(40)] + ["la " * 900, "la once la twice la twice", None]
+    train_language_model(frame(spark, list(enumerate(texts))), str(tmp_path), DISCOUNTS, tokens_per_shard, common_words)
+    model, plain = load_language_model(spark, str(tmp_path)), PlainModel(texts)
+    assert len(model.vocabulary.value.counts) <= common_words + 2 < model.words
+
+    unseen = " ".join(f"la new{number} once twice" for number in range(100))
+    rows = [*ODD_ROWS, *enumerate([*texts, prose("new", 300, "ka lo mi la"), unseen], 100)]
+    assert_same_rows(score_texts(frame(spark, rows), model), [plain.row(*row) for row in set(rows)])
+
+
+def test_a_trie_tells_apart_millions_of_ids():
+    ids, counts = np.unique(np.random.default_rng(3).integers(1, 9, (300, 3)), axis=0, return_counts=True)
+    asked, unigrams = np.indices((8, 8, 8)).reshape(3, -1) + 1, np.full(2**22 + 1, 1 / 8)
+    small, large = (
+        Trie.of(ids * step, counts, unigrams, DISCOUNTS).costs(*asked * step, quantise(unigrams)) for step in (1, 2**19)
+    )
+    assert np.array_equal(small, large)
+
+
 def test_a_model_of_nothing_still_scores(spark, no_docs):
     rows = [(1, "ka lo"), (2, None)]
     assert_same_rows(
@@ -107,7 +128,7 @@ def test_word_order_counts(spark):
 
 @pytest.mark.parametrize("remote", [False, True])
 def test_a_mapped_trie_gives_probabilities_that_add_up_to_one(tmp_path, remote):
-    keys, counts = np.unique(trigram_keys(np.random.default_rng(2).zipf(1.5, (5000, 3)) % 30 + 1), return_counts=True)
+    keys, counts = np.unique(np.random.default_rng(2).zipf(1.5, (5000, 3)) % 30 + 1, axis=0, return_counts=True)
     unigrams, words = np.append(1, np.full(30, 1 / 30)), np.arange(1, 31)
     files = SubTreeFileSystem("/", LocalFileSystem()) if remote else LocalFileSystem()
     with mock.patch.object(array_files, "_locate", return_value=(files, str(tmp_path / "trie").lstrip("/" * remote))):
