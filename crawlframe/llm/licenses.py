@@ -57,6 +57,12 @@ RESERVATION = ("All-Rights-Reserved", "All rights reserved.")
 # Whole licences and standard headers, one per file that is named after its licence.
 TEXTS_FOLDER = Path(__file__).with_name("license_texts")
 
+# The file of a long licence, which has a title of its own, has this after the licence's name.
+_FULL = "_full"
+
+# Copies of a long licence often stop at or just before this line, without the advice on applying it that follows.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # At the start of a line, after any comment marks: a copyright statement, which has a year or a sign, or a list number.
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*+\d{4})"
@@ -74,7 +80,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         ids, texts = (F.lit(list(column)) for column in zip(*entries))
         return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(ids, texts))).toDF("license_id", "text")
 
-    whole = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS_FOLDER.glob("*.txt"))]
+    files = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS_FOLDER.glob("*.txt"))]
+    whole = [(name, text) for name, text in files if not name.endswith(_FULL)]
+    full = [(name.removesuffix(_FULL), text) for name, text in files if name.endswith(_FULL)]
+    terms = [
+        (name, text.partition(_END_OF_TERMS)[0] + ending)
+        for name, text in full
+        if _END_OF_TERMS in text
+        for ending in ("", _END_OF_TERMS)
+    ]
     titled = [
         (name, f"{title}\n{reservation}\n{text}")
         for name, text in whole
@@ -87,7 +101,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for words in (("", "the"), NOTICE_VERBS, NOTICE_SUBJECTS):
         longer = [F.concat_ws(" ", F.lit(word), "text") for word in words]
         notices = notices.select("license_id", F.explode(F.array(*longer)).alias("text"))
-    return table([*titled, *tags, RESERVATION]).union(notices)
+    return table([*titled, *full, *terms, *tags, RESERVATION]).union(notices)
 
 
 def canonical_digest(text: Column) -> Column:

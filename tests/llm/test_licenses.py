@@ -38,6 +38,19 @@ def test_layout_is_ignored_and_wording_is_not(spark):
     assert_same_rows(found.drop("text_digest"), [(number, *case[1:]) for number, case in enumerate(CASES)])
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    cases = []
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"):
+        text = (TEXTS_FOLDER / f"{name}_full.txt").read_text()
+        terms, ending, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases += [(name, copy, True) for copy in (text, textwrap.indent(text.upper(), "# "), terms, terms + ending)]
+        # A made-up clause, which makes it another licence.
+        cases.append((name, f"{text}\nThe work shall not be sold.", False))
+    rows = sorted(scan_licenses(frame(spark, [(number, case[1]) for number, case in enumerate(cases)])).collect())
+    assert [row.is_license for row in rows] == [is_license for *_, is_license in cases]
+    assert all(row.licenses == [name] for row, (name, _, is_license) in zip(rows, cases) if is_license)
+
+
 def test_no_two_built_in_licences_share_a_digest(spark):
     named = known_licenses(spark).select(canonical_digest(F.col("text")), "license_id").distinct().collect()
     assert len(dict(named)) == len(named) > 1000
