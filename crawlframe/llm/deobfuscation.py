@@ -39,8 +39,8 @@ _STATES = 1 << _BITS * _CONTEXT
 # Code points from here on, mostly ideographs, are all read as some other letter.
 _TABLE_SIZE = 0x3100
 
-# No word is this long. In a longer doubtful stretch, three characters in so many are read as written.
-_LONGEST_STRETCH = 256
+# A longer stretch is searched in pieces of so many characters. All surviving paths go on from one into the next.
+_SLOTS_PER_PIECE = 256
 
 # The stretches that are searched together have about so many characters, which bounds the memory for their paths.
 _SLOTS_PER_SEARCH = 1 << 16
@@ -78,9 +78,8 @@ class Deobfuscator:
             )
 
         may_swap, may_drop, in_pattern = self._doubts(entries, symbols, is_letter, repeats)
-        starts, lengths, doubtful = _stretches(may_swap | may_drop)
-        may_swap, may_drop = may_swap & doubtful, may_drop & doubtful
-        restored, is_dropped = characters.copy(), np.zeros_like(doubtful)
+        starts, lengths = _stretches(may_swap | may_drop)
+        restored, is_dropped = characters.copy(), np.zeros_like(may_drop)
         batches = np.flatnonzero(run_heads(np.cumsum(lengths) // _SLOTS_PER_SEARCH))
         for first, stop in pairwise([*batches, len(starts)]):
             places = ranges(starts[first:stop], lengths[first:stop])
@@ -192,20 +191,11 @@ def _true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def _stretches(doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts and lengths of the independent stretches of the lattice, and the characters left in doubt."""
-
-    def reached() -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero(doubtful)
-        opens = np.diff(places, prepend=-1 - _CONTEXT) > _CONTEXT
-        return places[opens], places[np.roll(opens, -1)] - places[opens] + 1 + _CONTEXT
-
-    starts, lengths = reached()
-    too_long = lengths > _LONGEST_STRETCH
-    for start, length in zip(starts[too_long], lengths[too_long]):
-        for back in range(1, _CONTEXT + 1):
-            doubtful[start + _LONGEST_STRETCH - back : start + length : _LONGEST_STRETCH] = False
-    return *(reached() if too_long.any() else (starts, lengths)), doubtful
+def _stretches(doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the independent stretches of the lattice."""
+    places = np.flatnonzero(doubtful)
+    opens = np.diff(places, prepend=-1 - _CONTEXT) > _CONTEXT
+    return places[opens], places[np.roll(opens, -1)] - places[opens] + 1 + _CONTEXT
 
 
 def _viterbi(
@@ -218,25 +208,34 @@ def _viterbi(
     bounds = offsets_of(lengths)
     is_last = np.zeros(len(costs), bool)
     is_last[bounds[1:] - 1] = True
-    slots, scores, survivors = bounds[:-1], np.zeros(len(states), np.float32), np.arange(len(states))
-    trail = []
+    slots, scores = bounds[:-1], np.zeros(len(states))
+    choices, pieces = np.empty(len(costs), np.intp), []
     while len(slots):
-        paths, readings = np.nonzero(costs[slots] < np.inf)
-        slots, emits = slots[paths], readings != _DROPPED
-        grams = states[paths] << _BITS | symbols[slots, readings]
-        scores = scores[paths] - costs[slots, readings] + emits * log_chances[grams]
-        states = np.where(emits, grams & (_STATES - 1), states[paths])
-        nodes = slots * _STATES + states
-        order = np.lexsort((-scores, nodes))
-        best = order[run_heads(nodes[order])]
-        trail.append((slots[best], readings[best], survivors[paths[best]]))
-        survivors = np.flatnonzero(~is_last[slots[best]])
-        going_on = best[survivors]
-        slots, states, scores = slots[going_on] + 1, states[going_on], scores[going_on]
-
-    choices, on_path = np.empty(len(costs), np.intp), np.empty(0, np.intp)
-    for slots, readings, predecessors in reversed(trail):
-        on_path = np.concatenate((on_path, np.flatnonzero(is_last[slots])))
-        choices[slots[on_path]] = readings[on_path]
-        on_path = predecessors[on_path]
+        trail, survivors = [], np.arange(len(slots))
+        while len(slots) and len(trail) < _SLOTS_PER_PIECE:
+            paths, readings = np.nonzero(costs[slots] < np.inf)
+            slots, emits = slots[paths], readings != _DROPPED
+            grams = states[paths] << _BITS | symbols[slots, readings]
+            scores = scores[paths] - costs[slots, readings] + emits * log_chances[grams]
+            states = np.where(emits, grams & (_STATES - 1), states[paths])
+            nodes = slots * _STATES + states
+            order = np.lexsort((-scores, nodes))
+            best = order[run_heads(nodes[order])]
+            trail.append((slots[best], readings[best], survivors[paths[best]]))
+            survivors = np.flatnonzero(~is_last[slots[best]])
+            going_on = best[survivors]
+            slots, states, scores = slots[going_on] + 1, states[going_on], scores[going_on]
+
+        # Stretches that ended in this piece are settled back to its start. Each open path keeps a byte per slot.
+        ended, open_readings = np.empty(0, np.intp), np.empty((len(slots), len(trail)), np.uint8)
+        for back, (places, readings, predecessors) in enumerate(reversed(trail), 1):
+            ended = np.concatenate((ended, np.flatnonzero(is_last[places])))
+            choices[places[ended]], open_readings[:, -back] = readings[ended], readings[survivors]
+            ended, survivors = predecessors[ended], predecessors[survivors]
+        pieces.append((slots, open_readings, survivors, ended))
+
+    on_path = np.empty(0, np.intp)
+    for next_slots, open_readings, origins, ended in reversed(pieces):
+        choices[next_slots[on_path, None] + np.arange(-open_readings.shape[1], 0)] = open_readings[on_path]
+        on_path = np.concatenate((origins[on_path], ended))
     return choices

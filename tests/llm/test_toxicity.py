@@ -49,6 +49,24 @@ def test_disguises_are_undone(model):
     assert restored.to_pylist() == [f"kalo {word} mine" for word in DISGUISES.values()]
 
 
+def test_every_word_of_a_long_disguised_passage_is_restored(model):
+    lengths = (1, 21, 22, 43, 300)
+    restored = model.deobfuscator(pa.array([f"kalo {'n.1.t.w.i.t ' * length}mine" for length in lengths]))
+    assert restored.to_pylist() == [f"kalo {'nitwit ' * length}mine" for length in lengths]
+
+
+@pytest.mark.parametrize("slots_per_piece", [1, 7, 256])
+def test_searching_in_pieces_changes_no_path(monkeypatch, slots_per_piece):
+    draw, lengths = np.random.default_rng(12), np.array([5, 256, 257, 700, 14])
+    symbols, costs = draw.integers(0, 3, (lengths.sum(), 4)), draw.random((lengths.sum(), 4), np.float32) * 3
+    costs[lengths.cumsum()[:, None] - (1, 2, 3), 1:] = np.inf
+    lattice = -draw.random(1 << 20, np.float32) * 5, draw.integers(0, 1 << 15, 5), lengths, symbols, costs
+    monkeypatch.setattr("crawlframe.llm.deobfuscation._SLOTS_PER_PIECE", lengths.max())
+    at_once = _viterbi(*lattice)
+    monkeypatch.setattr("crawlframe.llm.deobfuscation._SLOTS_PER_PIECE", slots_per_piece)
+    assert np.array_equal(_viterbi(*lattice), at_once)
+
+
 def test_plain_text_is_left_alone(model):
     texts = [prose("plain", 500), "kalo 2024 mine 15.50 ru", "anne elel kalo!", "漢漢漢漢字 ааааа", "$$$ !!!"]
     assert model.deobfuscator(pa.array(texts)).to_pylist() == texts
