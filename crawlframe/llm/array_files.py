@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from crawlframe.llm.arrays import to_lists
 
 
-def save_arrays(arrays: Mapping[str, np.ndarray], uri: str) -> None:
+def save_arrays(arrays: Mapping[str, np.ndarray | pa.Array], uri: str) -> None:
     """Write an Arrow file. It takes its name only once it is whole, so a lost or repeated task does no harm."""
     record = pa.record_batch({name: to_lists([0, len(values)], values) for name, values in arrays.items()})
     files, path = _locate(uri)
@@ -23,12 +23,16 @@ def save_arrays(arrays: Mapping[str, np.ndarray], uri: str) -> None:
 
 
 @contextmanager
-def mapped_arrays(uri: str) -> Iterator[dict[str, np.ndarray]]:
-    """The arrays as views of the memory-mapped file. A remote file can't be mapped, so it fills an anonymous map."""
+def mapped_arrays(uri: str) -> Iterator[dict[str, np.ndarray | pa.Array]]:
+    """The arrays as views of the memory-mapped file: NumPy's for numbers, and Arrow's for texts.
+
+    A remote file can't be mapped, so it is read whole into an anonymous map.
+    """
     files, path = _locate(uri)
     with pa.memory_map(path) if isinstance(files, LocalFileSystem) else _fetched(files, path) as source:
         record = pa.ipc.open_file(source).get_batch(0)
-        yield {name: record[name].values.to_numpy() for name in record.schema.names}
+        arrays = {name: record[name].values for name in record.schema.names}
+        yield {name: own.to_numpy() if pa.types.is_primitive(own.type) else own for name, own in arrays.items()}
 
 
 def _fetched(files: FileSystem, path: str) -> pa.BufferReader:

@@ -42,6 +42,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def cuts_of(sizes: np.ndarray, limit: int) -> list[int]:
+    """Where to cut rows into stretches of at most ``limit`` and one row more, from 0 to their number."""
+    return [*np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit)), len(sizes)]
+
+
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     heads = np.ones(len(values), bool)

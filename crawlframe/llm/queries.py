@@ -10,14 +10,18 @@ from crawlframe.llm.columns import fold
 from crawlframe.llm.decontamination import find_contamination, longest_leaks
 from crawlframe.llm.language import identify_languages, train_identifier
 from crawlframe.llm.language_model import score_texts, train_language_model
+from crawlframe.llm.lexical_search import RESULTS_PER_ITEM, rank_documents
 from crawlframe.llm.licenses import scan_licenses
 from crawlframe.llm.near_duplicates import find_near_duplicates
+from crawlframe.llm.personal_data import find_personal_data
+from crawlframe.llm.personal_kinds import BASE_KINDS
 from crawlframe.llm.quality import BASE_POLICY, apply_policy, quality_ledger, rule_ablations
 from crawlframe.llm.secret_scan import BASE_RULES, find_secrets
 from crawlframe.llm.shingles import Similarity
 from crawlframe.llm.tables import read_table
 from crawlframe.llm.tokenization import encode_documents, load_pieces
 from crawlframe.llm.toxicity import score_toxicity, train_toxicity
+from crawlframe.llm.whitening import COMPONENTS, fit_whitening, is_finite, measure_moments, whiten
 from crawlframe.sources.checkpoints import checkpoint
 
 __all__ = [
@@ -32,8 +36,14 @@ __all__ = [
     "benchmark_contamination",
     "benchmark_leaks",
     "token_digests",
+    "personal_data_findings",
+    "benchmark_rankings",
+    "whitened_embeddings",
 ]
 
+# Embeddings are put on a grid of whole numbers, so that their sums are exact: so many steps per unit, from this origin.
+_GRID_STEPS, _GRID_ORIGIN = 1024, 100_000
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, whether it fails the base rules, and whether the policy for web text keeps it."""
@@ -76,15 +86,12 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | Non
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
-
     base_kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_table(spark, data_dir, "documents"), ledger_dir=ledger_dir).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        F.sha2(_listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
     )
 
 
@@ -134,3 +141,58 @@ def token_digests(spark: SparkSession, data_dir: str, *, model_path: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, as ``kind:start:end``, and how many spans pass each exact check."""
+    checked = F.filter("spans", lambda span: span["is_checked"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(checked, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in BASE_KINDS),
+        F.sha2(_listed(checked), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str, *, depth: int = RESULTS_PER_ITEM) -> DataFrame:
+    """For each benchmark item, the documents that match it best by BM25: where to look for reworded leaks."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), depth)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = COMPONENTS) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each leading component, with figures to audit the fit by.
+
+    ``deviation`` is its exact squared distance from the mean times ``n`` squared, or null beyond 64 bits. ``explained``
+    is the component's share of the variance, and ``identity_error`` how far the result's covariance is from white.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda entry: F.floor(_GRID_STEPS * entry.cast("double")))
+    shifted = F.transform(on_grid, lambda entry: F.try_add(entry, F.lit(_GRID_ORIGIN)))
+    vectors = finite.select("vec_id", shifted.alias("embedding"))
+    whitening = fit_whitening(vectors, components=components)
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = (entry.cast("decimal(19, 0)") * whitening.moments.count - total).try_cast("long")
+        return F.try_multiply(gap, gap)
+
+    sums = F.from_json(F.lit(str(list(whitening.moments.sums))), "array<decimal(38, 0)>")
+    squares = F.zip_with("embedding", sums, squared_gap)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
+    projected = checkpoint(whiten(vectors, whitening, keep=("vec_id", deviation)))
+    return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(measure_moments(projected, "whitened").identity_error).alias("identity_error"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.columns import indices, let, merged_spans, running, whole_text
+from crawlframe.llm.columns import let, merged_spans, pieces_around, running, whole_text
 from crawlframe.operators.joins import broadcast_if_small, is_small, lookup
 from crawlframe.sources.checkpoints import checkpoint_measuring, release
 from crawlframe.sources.folders import create_folder, scratch_folder
@@ -125,7 +125,7 @@ def redact_secrets(
     """
     found = _with_findings(docs.select(F.struct("*").alias("row"), _blob()), docs, ledger_dir, rules)
     values = F.transform("findings", lambda one: F.struct(one["value_start"].alias("start"), one["end"].alias("end")))
-    redacted = F.array_join(_outside(F.make_valid_utf8("row.text"), merged_spans(values)), PLACEHOLDER)
+    redacted = F.array_join(pieces_around(F.make_valid_utf8("row.text"), merged_spans(values)), PLACEHOLDER)
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if length_column:
         row = row.withField(length_column, F.coalesce(F.length("redacted"), F.col("row")[length_column]))
@@ -192,18 +192,3 @@ def _matches(rule: SecretRule) -> Column:
         return F.when(F.size(matches) > 0, F.transform(long_enough, finding))
 
     return let(F.regexp_extract_all(text, pattern, 0), locate)
-
-
-def _outside(text: Column, spans: Column) -> Column:
-    """The pieces of a text around sorted, separate spans. In UTF-32 a piece is found without walking the text."""
-    byte_order_mark = F.unhex(F.lit("0000FEFF"))
-
-    def pieces(wide: Column, cuts: Column) -> Column:
-        def piece(at: Column) -> Column:
-            start = 4 * F.coalesce(F.get(cuts, at - 1)["end"], F.lit(0))
-            end = F.coalesce(4 * F.get(cuts, at)["start"], F.length(wide))
-            return F.decode(F.concat(byte_order_mark, F.substring(wide, start + 1, end - start)), "UTF-32")
-
-        return F.transform(indices(F.size(cuts) + 1), piece)
-
-    return let(F.encode(text, "UTF-32"), lambda wide: let(spans, lambda cuts: pieces(wide, cuts)))

@@ -47,6 +47,16 @@ def gathered(items: Iterable, size_of: Callable[[Any], int], size: int) -> Itera
         yield waiting
 
 
+def in_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Like ``in_chunks``, but small batches are joined too, for work that has a cost per piece."""
+
+    def size_of(chunk: pa.RecordBatch) -> int:
+        return chunk["text"].nbytes + _ROW_BYTES * len(chunk)
+
+    for chunks in gathered(in_chunks(batches, min(CHUNK_BYTES, shard_bytes)), size_of, shard_bytes):
+        yield from pa.Table.from_batches(chunks).combine_chunks().to_batches()
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],

@@ -6,6 +6,7 @@ from tests.llm.corpus import ODD_ROWS, frame
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
     row count kept score ids blob findings text_hash label lines digest n_words redacted shard a.b
+    keys kind match before spans address item rank
 """.split()
 
 
