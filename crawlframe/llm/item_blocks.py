@@ -3,8 +3,6 @@
 Tasks write the files, so no item passes through the driver and the set may be of any size.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -46,11 +44,10 @@ class StoredBlock(NamedTuple):
     size: int
     words: int
 
-    @contextmanager
-    def opened(self) -> Iterator[ItemBlock]:
-        """The block, as views of its memory-mapped file."""
+    def load(self) -> ItemBlock:
+        """The block, as views of its file, which stays mapped for as long as they are in use."""
         with mapped_arrays(self.uri) as arrays:
-            yield ItemBlock(**arrays)
+            return ItemBlock(**arrays)
 
 
 def store_items(items: DataFrame, block_bytes: int = BLOCK_BYTES, with_suffixes: bool = False) -> list[StoredBlock]:

@@ -71,7 +71,7 @@ def rank_documents(
     scoring: Bm25 = Bm25(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each item (``item_id``, ``text``), its ``depth`` best documents: ``item_id``, ``rank``, ``doc_id``, ``score``.
+    """Each item's ``depth`` best documents for its ``text``, as ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
     Terms are runs of ASCII letters and digits and of other scripts' characters, with A to Z in lower case, and are
     compared by spelling. A score adds up weight times impact over the item's terms, repeats included. Only scores above
@@ -96,12 +96,11 @@ def _corpus_statistics(texts: DataFrame, block: StoredBlock) -> CorpusStatistics
     """Each task keeps one tally, with two more cells for the totals, so a common term is no hot key."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(block.words + 2, np.int64)
-        with block.opened() as items:
-            for shard in in_shards(batches, _SHARD_BYTES):
-                held, lengths = _term_counts(shard["text"], items.vocabulary)
-                counts += np.bincount(held.features, minlength=len(counts))
-                counts[-2:] += np.count_nonzero(lengths), lengths.sum()
+        items, counts = block.load(), np.zeros(block.words + 2, np.int64)
+        for shard in in_shards(batches, _SHARD_BYTES):
+            held, lengths = _term_counts(shard["text"], items.vocabulary)
+            counts += np.bincount(held.features, minlength=len(counts))
+            counts[-2:] += np.count_nonzero(lengths), lengths.sum()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     tallies = texts.select("text").mapInArrow(tally, "cell long, count long")
@@ -115,16 +114,16 @@ def _ranking(texts: DataFrame, block: StoredBlock, corpus: CorpusStatistics, sco
     shared = share(texts.sparkSession, corpus)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with block.opened() as items:
-            asked = _counted(items.offsets, items.tokens - 1)
-            weighted = asked._replace(values=asked.values * scoring.weights(shared.value)[asked.features])
-            tree = ItemTree(weighted, depth, tie_breakers=2)
-            for shard in in_shards(batches, _SHARD_BYTES):
-                impacts = scoring.impacts(*_term_counts(shard["text"], items.vocabulary), shared.value)
-                tree.meet(impacts, np.column_stack((shard["doc_id"].is_null(), shard["doc_id"].fill_null(0))))
-            item, score, lacks_id, doc_id = tree.best.T
-            columns = item, items.item_ids.take(item), pa.array(doc_id, mask=lacks_id > 0), score
-            yield pa.record_batch(list(columns), names=["item", "item_id", "doc_id", "score"])
+        items = block.load()
+        asked = _counted(items.offsets, items.tokens - 1)
+        weighted = asked._replace(values=asked.values * scoring.weights(shared.value)[asked.features])
+        tree = ItemTree(weighted, depth, tie_breakers=2)
+        for shard in in_shards(batches, _SHARD_BYTES):
+            impacts = scoring.impacts(*_term_counts(shard["text"], items.vocabulary), shared.value)
+            tree.meet(impacts, np.column_stack((shard["doc_id"].is_null(), shard["doc_id"].fill_null(0))))
+        item, score, lacks_id, doc_id = tree.best.T
+        columns = item, items.item_ids.take(item), pa.array(doc_id, mask=lacks_id > 0), score
+        yield pa.record_batch(list(columns), names=["item", "item_id", "doc_id", "score"])
 
     best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
     ranking = checkpoint(top_per_group(texts.mapInArrow(search, _FOUND), ["item"], best_first, depth, "rank"))

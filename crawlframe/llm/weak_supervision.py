@@ -57,7 +57,7 @@ def votes_of(labelers: Sequence[Labeler]) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """For one kind of span: the ``share`` that is true, and each labeler's ``rates`` on false spans and on true ones."""
+    """For one kind of span: the ``share`` that is true, and each labeler's ``rates`` on false and on true spans."""
 
     share: float
     rates: tuple[tuple[float, float], ...]

@@ -33,7 +33,7 @@ PLAIN_RULES = {
 
 # A text, and the kind and spelling of each span in it.
 CASES = [
-    ("\U0001f600 é jo.b@mail.example.org, 10.0.0.256 8.8.008.8", [("email", "jo.b@mail.example.org"), ("ip", "8.8.008.8")]),
+    ("\U0001f600 é jo.b@example.org, 10.0.0.256 8.8.008.8", [("email", "jo.b@example.org"), ("ip", "8.8.008.8")]),
     ("4111 1111 1111 1111 or 9999000011112223", [("card", "4111 1111 1111 1111")]),
     ("Ring +1 (212) 555-0188.", [("phone", "+1 (212) 555-0188")]),
     ("Phone: (212) 555-0188", [("local_phone", "(212) 555-0188")]),
@@ -56,8 +56,8 @@ def check_query(spark, data_dir):
             for match in re.finditer(pattern, document["text"] or "")
             if holds(match[0])
         )
-        listed, counts = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found), Counter(f[2] for f in found)
-        digest = hashlib.sha256(listed.encode()).hexdigest()
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+        digest, counts = hashlib.sha256(listed.encode()).hexdigest(), Counter(kind for _, _, kind, _ in found)
         expected.append((document["doc_id"], *(counts[kind] for kind in PLAIN_RULES), digest, listed))
     checked = [[span for span in row.spans.split(",") if span.split(":")[0] in PLAIN_RULES] for row in rows]
     assert_same_rows([(*row[:-1], ",".join(spans)) for row, spans in zip(rows, checked)], expected)
