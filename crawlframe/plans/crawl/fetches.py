@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.urls import site_section
 from crawlframe.operators.batches import in_batches
 from crawlframe.operators.pages import is_error, is_ok, url_statuses
 from crawlframe.reporting import report, require_none
@@ -39,13 +40,13 @@ def fetch_status_check(
 
 
 def page_store(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored table with the latest fetch of every url."""
+    """The stored table with the latest fetch of every url. The crawl of one site touches only a few of its parts."""
     schema = "url string, host string, fetch_id bigint, fetched_at timestamp, status int, html string"
-    return KeyedTable(spark, f"{output_dir}/page_store", schema, ["url"])
+    return KeyedTable(spark, f"{output_dir}/page_store", schema, ["url"], [site_section("url")])
 
 
 def merge_fetches(store: KeyedTable, fetches: DataFrame) -> None:
-    """Store the fetches that are later than their url's stored one. The stored HTML is neither read nor rewritten."""
+    """Store the fetches that are later than their url's stored one. Only the parts that change are rewritten."""
     store.merge(fetches, FETCH_ORDER, keep_latest=True)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import is_filled
+from crawlframe.functions.urls import site_section
 from crawlframe.operators.batches import in_batches
 from crawlframe.operators.dedup import keep_last
 from crawlframe.operators.history import compare_runs, price_periods
@@ -22,7 +23,7 @@ class PriceHistory:
             f"{output_dir}/price_sightings",
             "detail_url string, listing_id bigint, scraped_at timestamp, price double",
             ["detail_url", "listing_id"],
-            divided_by=["detail_url"],
+            divided_by=[site_section("detail_url")],
         )
         self.periods = KeyedTable(
             spark,
@@ -30,17 +31,18 @@ class PriceHistory:
             "detail_url string, version_no int, price double, previous_price double, "
             "valid_from timestamp, valid_to timestamp, sightings bigint",
             ["detail_url", "version_no"],
+            divided_by=[site_section("detail_url")],
         )
 
     def merge(self, listings: DataFrame) -> None:
         """Add a batch of listings. Merging it again, also after a stop halfway, gives the same history.
 
-        Only the parts that hold the batch's books are read, only those books are worked out anew, and only their
-        periods from the batch's first sighting on are written. More sightings never make fewer periods, so no stored
+        Only the parts that hold the batch's shops are read, only its books are worked out anew, and only their
+        periods from the batch's first sighting on are replaced. More sightings never make fewer periods, so no stored
         row has to go.
         """
         seen = listings.select(*self.sightings.schema.names).dropna()
-        self.sightings.upsert(seen.distinct())
+        self.sightings.insert_missing(seen.distinct())
         touched = seen.groupBy("detail_url").agg(F.min("scraped_at").alias("since"))
         periods = price_periods(lookup(self.sightings.read(touched_by=seen), touched, ["detail_url"], "left_semi"))
         unaffected = F.coalesce(F.col("valid_to") < F.col("since"), F.lit(False))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -81,10 +82,26 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
-def create_marker(spark: SparkSession, marker: str) -> None:
-    """Create an empty file, which readers see either whole or not at all."""
+def create_marker(spark: SparkSession, marker: str, text: str) -> None:
+    """Create a small text file, which readers see either whole or not at all. It must not exist yet."""
     files, path = _open(spark, marker)
-    files.create(path, False).close()
+    _, draft = _open(spark, f"{marker.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(path) or not files.rename(draft, path):
+        raise FileExistsError(f"Another writer has created {marker}.")
+
+
+def read_marker(spark: SparkSession, marker: str) -> str:
+    """The text of a marker."""
+    files, path = _open(spark, marker)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the markers in a folder, without the drafts of writers that stopped."""
+    return [name for name in list_folder(spark, folder) if not name.startswith("_")]
 
 
 def _open(spark: SparkSession, location: str):

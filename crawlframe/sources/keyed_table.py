@@ -1,33 +1,40 @@
-"""Upserts on bucketed Parquet, for the tables that last from one run to the next."""
+"""Merging rows into partitioned Parquet, for the tables that last from one run to the next."""
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlframe.operators.dedup import keep_first, keep_last
 from crawlframe.operators.joins import lookup
-from crawlframe.sources.folders import create_marker, full_uri, list_folder
+from crawlframe.sources.checkpoints import checkpoint_measuring, release
+from crawlframe.sources.folders import create_marker, list_markers, read_marker
 
-_VERSION = "_version"
+_MERGE, _PART = "_merge", "_part"
+
+
+class _Contents(NamedTuple):
+    """The number of ``parts`` that a table is divided into, and the merge and part of each of its ``folders``."""
+
+    parts: int
+    folders: list[tuple[str, int]]
 
 
 class KeyedTable:
     """A stored table with one row per key and one writer at a time.
 
-    An upsert writes only its own rows, to a new folder, and then adds a marker under ``commits``. Reading takes each
-    key's row from the newest marked folder that has it. A write that stops halfway leaves no marker, so the table
-    stays as it was and the write can simply be repeated. After ``compact_after`` upserts the rows are folded into a
-    snapshot, which begins a new generation of folders. Nothing is ever deleted; see ``superseded``.
+    It is partitioned by a stored column, a hash of ``divided_by``, into as many parts as the session had shuffle
+    partitions when it was first written. ``divided_by`` must follow from the keys, and is all of them by default.
+    Choose what the rows of a batch have in common, such as their site or day: a merge reads and writes only the parts
+    that it touches, and Spark prunes the others. Reading is a plain scan.
 
-    All folders of a generation are bucketed alike on ``divided_by``, by default the keys, into as many parts as the
-    session had shuffle partitions when it began. So all versions of a key meet in one task and reading shuffles
-    nothing, and a merge reads only the parts that its batch touches.
+    A merge writes its parts to a new folder, and then a marker that lists the table's folders. One that stops halfway
+    leaves no marker, so the table stays as it was and the merge can be repeated. Nothing is ever deleted; see
+    ``superseded``.
     """
 
     def __init__(
@@ -36,117 +43,86 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        divided_by: Sequence[str] | None = None,
-        compact_after: int = 32,
+        divided_by: Sequence[Column | str] | None = None,
     ):
-        self.spark, self.path, self.compact_after = spark, path, compact_after
-        self.keys, self.divided_by = list(keys), list(divided_by or keys)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark, self.path, self.keys, self.divided_by = spark, path, list(keys), list(divided_by or keys)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
     def read(self, columns: Sequence[str] | None = None, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``columns``, only the keys and those are read.
 
-        With ``touched_by``, only the parts are read in which that table's values of ``divided_by`` would be stored.
+        With ``touched_by``, only the parts are read in which that table's rows would be stored.
         """
-        wanted = [name for name in self.schema.names if columns is None or name in (*self.keys, *columns)]
-        live = self._live_commits()
-        if not live or (len(live) == 1 and touched_by is None):
-            return self.spark.read.schema(self.schema).parquet(*map(self._folder, live)).select(*wanted)
-        rows = self._scan(live, touched_by).select(*wanted, _VERSION)
-        return (self._newest(rows) if len(live) > 1 else rows).select(*wanted)
+        contents = self._contents()
+        rows = self._scan(contents)
+        if touched_by is not None and contents.folders:
+            touched = self._with_parts(touched_by, contents).select(_PART).distinct()
+            rows = rows.where(F.col(_PART).isin([part for (part,) in touched.collect()]))
+        return rows.select(*(name for name in self.schema.names if columns is None or name in (*self.keys, *columns)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing those stored under the same keys. No key may occur twice in ``rows``."""
-        self._commit(rows, self._live_commits())
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
+        contents = self._contents()
+        changed = self._with_parts(rows.to(self.schema), contents)
+        if not contents.folders:
+            self._commit(changed, contents)
+            return
+        changed, touched = checkpoint_measuring(changed, F.collect_set(_PART))
+        stored = self._scan(contents).where(F.col(_PART).isin(touched))
+        unchanged = lookup(stored, changed.select(*self.keys), self.keys, "left_anti")
+        untouched = [(merge, part) for merge, part in contents.folders if part not in touched]
+        self._commit(unchanged.unionByName(changed), contents._replace(folders=untouched))
+        release(changed)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Insert those of the rows whose keys aren't stored yet. No key may occur twice in ``rows``."""
-        self.upsert(lookup(rows, self.read([], touched_by=rows), self.keys, "left_anti"))
+        """Insert those of the rows whose keys aren't stored yet, rewriting nothing. No key may occur twice in them."""
+        new = lookup(rows, self.read([], touched_by=rows), self.keys, "left_anti")
+        contents = self._contents()
+        self._commit(self._with_parts(new.to(self.schema), contents), contents)
 
     def merge(self, rows: DataFrame, order: Sequence[str], keep_latest: bool) -> None:
         """Keep each key's latest, or else earliest, row by ``order``, of these and the stored one.
 
-        Late and repeated rows do no harm. Of the stored rows, only the keys and the order are read.
+        Late and repeated rows do no harm, and a part in which no row wins isn't rewritten.
         """
-        # On a tie the stored row wins, so that nothing is written.
+        # On a tie the stored row wins.
         stored = self.read(order, touched_by=rows).withColumn("_rank", F.lit(1 if keep_latest else -1))
         rivals = rows.to(self.schema).withColumn("_rank", F.lit(0)).unionByName(stored, allowMissingColumns=True)
         winners = (keep_last if keep_latest else keep_first)(rivals, self.keys, [*order, "_rank"])
         self.upsert(winners.where(F.col("_rank") == 0))
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one snapshot."""
-        self._commit(self.read(), [])
-
     def superseded(self) -> list[str]:
-        """The folders that the latest snapshot has replaced. They may be removed once nothing is reading them."""
-        live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
-
-    def _scan(self, live: list[str], touched_by: DataFrame | None) -> DataFrame:
-        """All versions of the rows. Spark applies filters on a file's path and name when it lists the files."""
-        generation, _, parts, _ = live[0].split("-")
-        stored_schema = StructType(list(self.schema)).add(_VERSION, "integer")
-        folder = full_uri(self.spark, f"{self.path}/data/{generation}", encoded=False)
-        with _passing_table(self.spark) as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({stored_schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY (`{'`, `'.join(self.divided_by)}`) INTO {parts} BUCKETS "
-                "OPTIONS (recursiveFileLookup 'true') LOCATION {folder}",
-                folder=folder,
-            )
-            rows = self.spark.table(name).where(F.col("_metadata.file_path").rlike("|".join(live)))
-        if touched_by is None:
-            return rows
-        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.divided_by)
-        buckets = touched_by.select(F.pmod(F.hash(*typed), F.lit(int(parts))))
-        touched = [part for (part,) in buckets.distinct().collect()]
-        return rows.where(F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(touched))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Replaced rows are found from keys and versions alone, so the other columns are neither sorted nor held."""
-        versions = rows.groupBy(*self.keys).agg(F.min(_VERSION).alias("_oldest"), F.max(_VERSION).alias("_newest"))
-        replaced = versions.where("_oldest < _newest").withColumnsRenamed({key: f"_of_{key}" for key in self.keys})
-        # Only plain equality on the bucket columns lets a join use the buckets. Rows with a null there go another way.
-        same_part = [F.col(name) == F.col(f"_of_{name}") for name in self.divided_by]
-        same_key = F.struct(*self.keys) == F.struct(*(F.col(f"_of_{key}").alias(key) for key in self.keys))
-        is_older = F.when(same_key, F.col(_VERSION) < F.col("_newest"))
-        has_null = reduce(or_, map(F.isnull, self.divided_by))
-        kept = rows.where(~has_null).join(replaced.hint("shuffle_hash"), [*same_part, is_older], "left_anti")
-        return kept.union(keep_last(rows.where(has_null), self.keys, [_VERSION]))
-
-    def _commit(self, rows: DataFrame, builds_on: list[str]) -> None:
-        """A commit is named after its generation, its version, its number of parts, and at random."""
-        version = f"{len(self._commits()) + 1:09d}"
-        generation, parts = version, self.spark.conf.get("spark.sql.shuffle.partitions")
-        if builds_on:
-            generation, _, parts, _ = builds_on[0].split("-")
-        commit = f"{generation}-{version}-{parts}-{uuid.uuid4().hex}"
-        stored = rows.to(self.schema).withColumn(_VERSION, F.lit(int(version)))
-        writer = stored.repartition(int(parts), *self.divided_by).write.bucketBy(int(parts), self.divided_by)
-        folder = full_uri(self.spark, self._folder(commit), encoded=False)
-        with _passing_table(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=folder)
-        create_marker(self.spark, f"{self.path}/commits/{commit}")
-
-    def _commits(self) -> list[str]:
-        return list_folder(self.spark, f"{self.path}/commits")
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        return [commit for commit in commits if commit.partition("-")[0] == commits[-1].partition("-")[0]]
-
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/data/{commit.partition('-')[0]}/{commit}"
-
-
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    """A name for an external table, since Spark knows of buckets only through its catalogue. Its files outlast it."""
-    name = f"crawlframe_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        """The folders that later merges have replaced. They may be removed once nothing is reading them."""
+        markers = list_markers(self.spark, f"{self.path}/commits")
+        ever = {path for marker in markers for path in self._paths(self._contents(marker))}
+        return sorted(ever.difference(self._paths(self._contents())))
+
+    def _contents(self, marker: str | None = None) -> _Contents:
+        """The table as of a marker, by default the latest."""
+        marker = marker or max(list_markers(self.spark, f"{self.path}/commits"), default=None)
+        if marker is None:
+            return _Contents(int(self.spark.conf.get("spark.sql.shuffle.partitions")), [])
+        return _Contents(**json.loads(read_marker(self.spark, f"{self.path}/commits/{marker}")))
+
+    def _paths(self, contents: _Contents) -> list[str]:
+        return [f"{self.path}/data/{_MERGE}={merge}/{_PART}={part}" for merge, part in contents.folders]
+
+    def _scan(self, contents: _Contents) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_MERGE, "string").add(_PART, "integer"))
+        if contents.folders:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*self._paths(contents)).drop(_MERGE)
+
+    def _with_parts(self, rows: DataFrame, contents: _Contents) -> DataFrame:
+        # A hash depends on the types of its values.
+        typed = rows.to(StructType([field for field in self.schema if field.name in rows.columns]))
+        return typed.withColumn(_PART, F.pmod(F.xxhash64(*self.divided_by), F.lit(contents.parts)).cast("int"))
+
+    def _commit(self, rows: DataFrame, kept: _Contents) -> None:
+        latest = max(list_markers(self.spark, f"{self.path}/commits"), default=0)
+        marker, written = f"{int(latest) + 1:09d}", Observation()
+        merge = f"{marker}-{uuid.uuid4().hex}"
+        parts = rows.hint("rebalance", _PART).observe(written, F.collect_set(_PART).alias("parts"))
+        parts.write.partitionBy(_PART).parquet(f"{self.path}/data/{_MERGE}={merge}")
+        contents = kept._replace(folders=kept.folders + [(merge, part) for part in sorted(written.get["parts"])])
+        create_marker(self.spark, f"{self.path}/commits/{marker}", json.dumps(contents._asdict()))

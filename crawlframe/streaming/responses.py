@@ -12,17 +12,21 @@ from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import stream_table
 from crawlframe.streaming.runner import for_each_batch
 
+# Ids follow arrival, so a batch falls in few stretches of so many.
+_IDS_PER_STRETCH = 1_000_000
+
 
 class ResponseStore:
     """Three stored tables: the ``records``, the ``rejects``, and the ``accepted`` responses, empty ones included.
 
-    All are keyed by response, so a response that is delivered or processed again replaces itself. The stream needs no
+    All are keyed by response, so a response that is delivered or processed again adds nothing. The stream needs no
     state of its own.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         def table(name: str, columns: str, *keys: str) -> KeyedTable:
-            return KeyedTable(spark, f"{output_dir}/{name}", f"response_id bigint, {columns}", ["response_id", *keys])
+            schema, stretch = f"response_id bigint, {columns}", F.floor(F.col("response_id") / _IDS_PER_STRETCH)
+            return KeyedTable(spark, f"{output_dir}/{name}", schema, ["response_id", *keys], [stretch])
 
         self.records = table("records", "pos int, title string, record string", "pos")
         self.rejects = table("rejects", "search_term string, reason string, body string")
@@ -34,11 +38,11 @@ class ResponseStore:
         triaged = checkpoint(triaged.withColumn("body", F.when(responses.is_rejected(), F.col("body"))))
         run_together(
             batch.sparkSession,
-            lambda: self.records.upsert(responses.record_texts(responses.records(triaged))),
-            lambda: self.rejects.upsert(responses.rejects(triaged)),
+            lambda: self.records.insert_missing(responses.record_texts(responses.records(triaged))),
+            lambda: self.rejects.insert_missing(responses.rejects(triaged)),
         )
         # Written last, so that a response never shows as accepted before its records are there.
-        self.accepted.upsert(triaged.where(~responses.is_rejected()))
+        self.accepted.insert_missing(triaged.where(~responses.is_rejected()))
         release(triaged)
 
     def account(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import csv
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from itertools import chain, repeat
@@ -89,6 +89,12 @@ def stopping_at_commit(number: int) -> Iterator[None]:
             yield
 
 
+def damage(parts: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes, so that reading any of them would fail."""
+    for part in parts:
+        part.write_bytes(b"unreadable")
+
+
 def joined_parts(folder: Path | str) -> bytes:
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))
 

@@ -94,7 +94,7 @@ def test_a_large_log_is_pruned_before_it_is_parsed(spark, sample_dir, distribute
 
 def test_reading_the_page_store_shuffles_nothing(spark, sample_dir, distributed):
     plan = plan_of(crawl.page_store_upsert(spark, sample_dir))
-    assert "ShuffledHashJoin" in plan and "Exchange" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("query", [prices.scatter_sample, prices.top_categories_per_shop, quotes.author_top_tags])

@@ -1,6 +1,7 @@
 """Tables that last across runs: batches in any order, batches merged twice, and merges that stop halfway."""
 
 import random
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -21,7 +22,7 @@ from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import read_listings, read_table
 from tests.scraper import Scraper
-from tests.support import assert_same_rows, sql_rows, stopping_at_commit
+from tests.support import assert_same_rows, at, damage, plan_of, sql_rows, stopping_at_commit
 
 
 def shuffled_batches(rows, count=3):
@@ -32,15 +33,17 @@ def shuffled_batches(rows, count=3):
     return [rows.sparkSession.createDataFrame(hand, rows.schema) for hand in (*hands, hands[0])]
 
 
-def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=2)
+def test_upserts_replace_by_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     assert table.read().isEmpty() and table.superseded() == []
     expected = {}
     for changes in ({"a": 1, None: 2}, {"a": None, "": 3}, {None: 4}, {"b": 5}):
         table.upsert(spark.createDataFrame(list(changes.items()), table.schema))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert len(table.superseded()) == 3
+    replaced = [part for folder in table.superseded() for part in Path(folder).glob("part-*")]
+    assert replaced and len(replaced) + len(table.read().inputFiles()) == len(list(tmp_path.rglob("part-*")))
+    damage(replaced)
     table.insert_missing(spark.createDataFrame([(None, 9), ("c", 9)], table.schema))
     assert_same_rows(table.read(), [*expected.items(), ("c", 9)])
 
@@ -65,14 +68,45 @@ def test_a_small_batch_reads_only_the_parts_it_touches(spark, tmp_path):
     batch = spark.range(7, 8).withColumn("turn", F.lit(3))
     untouched = [part for part in tmp_path.rglob("part-*") if 7 not in pq.read_table(part)["id"].to_pylist()]
     assert len(untouched) == 2 * 7
-    for part in untouched:
-        # Made-up damage, so that reading this part would fail.
-        part.write_bytes(b"unreadable")
+    damage(untouched)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         table.merge(batch, ["turn"], keep_latest=True)
         assert_same_rows(table.read(touched_by=batch).where("turn <> 2"), [(7, 3)])
 
 
+def test_the_crawl_of_one_storefront_rewrites_one_part_of_the_page_store(spark, tmp_path):
+    def crawl(shops, fetch_id):
+        urls = [f"http://market/shop-{shop}/book-{book}/index.html" for shop in shops for book in range(1000)]
+        return spark.createDataFrame([(url, "market", fetch_id, at(0), 200, "") for url in urls], store.schema)
+
+    store = page_store(spark, str(tmp_path))
+    merge_fetches(store, crawl(range(30), 1))
+    merge_fetches(store, crawl([7], 2))
+    assert len(store.superseded()) == 1
+    assert re.search(r"PartitionFilters: \[[^\]]*_part", plan_of(store.read(touched_by=crawl([7], 2))))
+    written = set(tmp_path.rglob("part-*"))
+    merge_fetches(store, crawl([3, 7], 1))
+    assert set(tmp_path.rglob("part-*")) == written
+    assert_same_rows(store.read().groupBy("fetch_id").count(), [(1, 29_000), (2, 1000)])
+    assert not spark.catalog.listTables()
+
+
+def test_inserting_rewrites_nothing_and_takes_keys_of_a_narrower_type(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"])
+    table.insert_missing(spark.range(50).withColumn("turn", F.lit(1)))
+    table.insert_missing(spark.range(48, 52).select(F.col("id").cast("int"), F.lit(2).alias("turn")))
+    assert_same_rows(table.read(), [(number, 1 + (number >= 50)) for number in range(52)])
+    assert table.superseded() == []
+
+
+def test_a_marker_is_never_replaced_and_a_draft_is_no_marker(spark, tmp_path):
+    folders.create_marker(spark, f"{tmp_path}/1", "first é")
+    with pytest.raises(FileExistsError):
+        folders.create_marker(spark, f"{tmp_path}/1", "second")
+    assert folders.list_markers(spark, str(tmp_path)) == ["1"]
+    assert folders.read_marker(spark, f"{tmp_path}/1") == "first é"
+
+
 def test_a_daily_log_finishes_a_partial_append_and_leaves_other_days_alone(spark, tmp_path):
     rows = spark.range(9).withColumn("day", F.date_from_unix_date((F.col("id") % 3).cast("int")))
     log = DailyLog(spark, str(tmp_path), rows.schema, ["id"], "day")
