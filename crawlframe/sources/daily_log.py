@@ -1,6 +1,8 @@
 """A stored table that takes each row once, however often and however late it is delivered."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,15 @@ class DailyLog:
     """Append-only Parquet, with a folder for each value of the date column ``day``.
 
     ``keys`` name a row and aren't null. Copies of a row have the same day, so a batch is compared only with the keys of
-    the days that it touches. An append that stops halfway has stored some whole rows, and repeating it stores the
-    others.
+    the days that it touches. With an ``hour`` column, files are sorted by it, and only the touched hours of those days
+    are read. An append that stops halfway has stored some whole rows, and repeating it stores the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], day: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], day: str, hour: str | None = None
+    ):
         self.spark, self.path, self.schema, self.keys, self.day = spark, path, schema, list(keys), day
+        self.periods = [day, hour] if hour else [day]
         create_folder(spark, path)
 
     def read(self) -> DataFrame:
@@ -27,10 +32,12 @@ class DailyLog:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append the rows that aren't stored yet, and return all stored rows of the days that these rows fall on."""
-        batch, days = checkpoint_measuring(rows.dropDuplicates(self.keys), F.collect_set(self.day))
-        touched = F.col(self.day).isin(days)
+        """Append the rows that aren't stored yet, and return all stored rows of the days or hours that they fall in."""
+        distinct = rows.select(*self.schema.names).dropDuplicates(self.keys)
+        batch, periods = checkpoint_measuring(distinct, F.struct(*map(F.collect_set, self.periods)))
+        touched = reduce(and_, (F.col(name).isin(values) for name, values in zip(self.periods, periods)))
         new = batch.join(self.read().where(touched).select(*self.keys), self.keys, "left_anti")
-        new.hint("rebalance", self.day).write.partitionBy(self.day).mode("append").parquet(self.path)
+        in_order = new.hint("rebalance", self.day).sortWithinPartitions(*self.periods)
+        in_order.write.partitionBy(self.day).mode("append").parquet(self.path)
         release(batch)
         return self.read().where(touched)

@@ -1,7 +1,10 @@
 """Streams over the shops' fetch log, as the crawler writes it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlframe.functions.times import utc_date, utc_hour
 from crawlframe.operators import shop_pages
@@ -10,13 +13,12 @@ from crawlframe.operators.pages import is_ok, with_fields
 from crawlframe.sources.checkpoints import checkpoint_measuring, release
 from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import spread, stream_table
-from crawlframe.streaming.runner import for_each_batch, keep_summarised
+from crawlframe.streaming.runner import Summary, for_each_batch, keep_summarised
 
 _TOO_MANY_REQUESTS = 429
 
-# An hour in microseconds, the unit of the column ``micros``.
+# An hour in microseconds, the unit of the columns ``micros`` and ``hour``.
 _HOUR = 3_600_000_000
 
 
@@ -34,68 +36,74 @@ class CardEnrichment:
     """The stored table ``enriched_cards``: each card with every fetch of its book's page in the hour after it.
 
     Either may arrive first, and any time late, so both have to be remembered for good. They are kept in a table and
-    not as streaming state: a batch reads just the hours around its own, and can split the work of a busy book.
+    not as streaming state, in a folder per day and sorted by hour. A batch reads just the hours that it has fetches in
+    and their neighbours, however far apart those lie, and can split the work of a busy book.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        # The time is part of the key so that a filter on it reaches the files.
-        self.fetches = KeyedTable(
-            spark,
-            f"{output_dir}/parsed_fetches",
-            "fetch_id bigint, micros bigint, url string, main_category string, stock bigint, "
-            "cards array<struct<title: string, href: string, price_text: string, rating_classes: string, "
-            "stock_text: string>>",
-            ["fetch_id", "micros"],
+        def log(name: str, columns: str, *keys: str) -> DailyLog:
+            schema = StructType.fromDDL(f"fetch_id bigint, {columns}, hour bigint, day date")
+            return DailyLog(spark, f"{output_dir}/{name}", schema, ["fetch_id", *keys], "day", "hour")
+
+        self.fetches = log(
+            "parsed_fetches",
+            "micros bigint, url string, main_category string, stock bigint, cards array<struct<"
+            "title: string, href: string, price_text: string, rating_classes: string, stock_text: string>>",
         )
-        self.enriched = KeyedTable(
-            spark,
-            f"{output_dir}/enriched_cards",
-            "fetch_id bigint, pos int, detail_fetch_id bigint, detail_url string, title string, price double, "
-            "main_category string, stock bigint",
-            ["fetch_id", "pos", "detail_fetch_id"],
+        self.enriched = log(
+            "enriched_cards",
+            "pos int, detail_fetch_id bigint, detail_url string, title string, price double, main_category string, "
+            "stock bigint",
+            "pos",
+            "detail_fetch_id",
         )
 
     def add(self, batch: DataFrame) -> None:
         """Store the matches that involve a fetch of this batch. Adding a fetch again changes nothing."""
         pages = with_fields(spread(_successful(batch)), shop_pages.CARDS | shop_pages.BOOK_PAGE)
-        parsed = shop_pages.book_details(pages).withColumn("micros", F.unix_micros("fetched_at"))
-        new, (first, last) = checkpoint_measuring(
-            parsed.to(self.fetches.schema).dropDuplicates(["fetch_id"]), F.struct(F.min("micros"), F.max("micros"))
-        )
-        if first is None:
-            return
-        nearby = self.fetches.read().where(F.col("micros").between(first - _HOUR, last + _HOUR))
-        earlier = nearby.join(new, "fetch_id", "left_anti")
-        self.enriched.upsert(_matches(new, new.union(earlier)).union(_matches(earlier, new)))
-        self.fetches.upsert(new)
+        times = {"micros": F.unix_micros("fetched_at"), "hour": F.unix_micros(utc_hour("fetched_at"))}
+        parsed = shop_pages.book_details(pages).withColumns({**times, "day": utc_date("fetched_at")})
+        distinct = parsed.to(self.fetches.schema).dropDuplicates(["fetch_id"])
+        new, hours = checkpoint_measuring(distinct, F.collect_set("hour"))
+        if hours:
+            earlier = self.fetches_around(hours).join(new, "fetch_id", "left_anti")
+            self.enriched.add(_matches(new, new.union(earlier)).union(_matches(earlier, new)))
+            self.fetches.add(new)
         release(new)
 
+    def fetches_around(self, hours: Iterable[int]) -> DataFrame:
+        """The stored fetches of some hours, each given by its first microsecond, and of those before and after them."""
+        near = sorted({hour + step for hour in hours for step in (-_HOUR, 0, _HOUR)})
+        days = sorted({hour // (24 * _HOUR) for hour in near})
+        return self.fetches.read().where(F.unix_date("day").isin(days) & F.col("hour").isin(near))
+
 
 def stream_card_detail_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich product cards with their books' pages while both arrive in the same stream of fetches."""
     output = output_folder(spark, output_dir, "stream_card_detail_join")
     enrichment = CardEnrichment(spark, output)
     for_each_batch(stream_table(spark, data_dir, "shop_pages"), enrichment.add, output, "enriched_cards")
-    return enrichment.enriched.read()
+    return enrichment.enriched.read().drop("hour", "day")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``fetch_health`` up to date: the fetches and failures of each host in each UTC hour."""
-    hour, day = utc_hour("fetched_at").alias("hour_start"), utc_date("fetched_at").alias("fetch_day")
-    fetches = stream_table(spark, data_dir, "shop_pages").select("fetch_id", "host", hour, "status", day)
-    output = output_folder(spark, output_dir, "stream_fetch_health")
-    log = DailyLog(spark, f"{output}/fetches", fetches.schema, ["fetch_id"], "fetch_day")
-    return keep_summarised(fetches, log, _hourly_health, ["host", "hour_start"], output, "fetch_health")
-
-
-def _hourly_health(fetches: DataFrame) -> DataFrame:
-    hours = fetches.groupBy("host", "hour_start").agg(
-        F.count("*").alias("fetches"),
-        F.count_if(~is_ok()).alias("failed"),
-        F.count_if(F.col("status") == _TOO_MANY_REQUESTS).alias("throttled"),
-        F.count_if(F.col("status").isNull()).alias("unanswered"),
+    outcomes = {
+        "fetches": F.lit(True),
+        "failed": ~is_ok(),
+        "throttled": F.col("status").eqNullSafe(_TOO_MANY_REQUESTS),
+        "unanswered": F.col("status").isNull(),
+    }
+    summary = Summary(
+        groups=["host", "hour_start"],
+        day=utc_date("hour_start"),
+        totals=dict.fromkeys(outcomes, F.sum),
+        derived={"failure_rate": F.col("failed") / F.col("fetches")},
     )
-    return hours.withColumn("failure_rate", F.col("failed") / F.col("fetches"))
+    hour, counts = utc_hour("fetched_at"), (happened.cast("int").alias(name) for name, happened in outcomes.items())
+    fetches = stream_table(spark, data_dir, "shop_pages").select("fetch_id", "host", hour.alias("hour_start"), *counts)
+    output = output_folder(spark, output_dir, "stream_fetch_health")
+    return keep_summarised(fetches, "fetch_id", summary, output, "fetch_health")
 
 
 def _cards(fetches: DataFrame) -> DataFrame:
@@ -110,11 +118,11 @@ def _successful(fetches: DataFrame) -> DataFrame:
 
 def _matches(listings: DataFrame, book_pages: DataFrame) -> DataFrame:
     """Join on url and clock hour, so that a card only meets the fetches of its own hour and the next."""
-    hour = F.floor(F.col("micros") / _HOUR)
-    cards = shop_pages.product_cards(listings.select("fetch_id", "micros", "url", "cards")).select(
-        "fetch_id", "pos", "title", "price", "micros", F.struct("detail_url", hour.alias("hour")).alias("slot")
+    times = ("micros", "hour", "day")
+    cards = shop_pages.product_cards(listings.select("fetch_id", *times, "url", "cards")).select(
+        "fetch_id", "pos", "title", "price", *times, F.struct("detail_url", "hour").alias("slot")
     )
-    details = book_pages.withColumn("hour", F.explode(F.array(hour - 1, hour))).select(
+    details = book_pages.withColumn("hour", F.explode(F.array(F.col("hour") - _HOUR, "hour"))).select(
         F.col("fetch_id").alias("detail_fetch_id"),
         F.col("micros").alias("detail_micros"),
         "main_category",

@@ -1,19 +1,17 @@
 """Streams over scraped book listings, job postings and quotes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.numbers import finite
 from crawlframe.functions.times import utc_date
+from crawlframe.functions.urls import site_section
 from crawlframe.operators import postings, prices
 from crawlframe.operators.quotes import QUOTE_COLUMNS, with_authors_by_url
-from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import LISTING_ORDER, POSTING_ORDER, read_table, stream_table
-from crawlframe.streaming.runner import append_to_table, for_each_batch, keep_earliest, keep_summarised
+from crawlframe.streaming.runner import Summary, append_to_table, for_each_batch, keep_earliest, keep_summarised
 
 
 def stream_price_alerts(
@@ -24,17 +22,35 @@ def stream_price_alerts(
     alerting = _listings(spark, data_dir).where(F.col("detail_url").isNotNull() & prices.is_alert(threshold))
     alerts = alerting.select(*book, "listing_id", "shop", "scraped_at", "title", "price", "rating")
     output = output_folder(spark, output_dir, "stream_price_alerts")
-    return keep_earliest(alerts, book, LISTING_ORDER, output, "price_alerts")
+    return keep_earliest(alerts, book, LISTING_ORDER, output, "price_alerts", divided_by=["run_id"])
 
 
 def stream_category_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``daily_category_prices`` up to date. A late listing updates its own UTC day."""
+    price, rating = F.col("price"), F.col("rating")
+    terms = {
+        "nb_livres": price.isNotNull().cast("int"),
+        "prix_min": price,
+        "prix_max": price,
+        "prices": price,
+        "weighted_prices": price * rating,
+        "ratings": F.when(price.isNotNull(), rating),
+    }
+    summary = Summary(
+        groups=["scrape_day", "category"],
+        day=F.col("scrape_day"),
+        totals=dict.fromkeys(terms, F.sum) | {"prix_min": F.min, "prix_max": F.max},
+        derived={
+            "prix_moyen": F.try_divide("prices", "nb_livres"),
+            "prix_moyen_pondere": F.when(F.col("ratings") > 0, F.try_divide("weighted_prices", "ratings")).otherwise(0),
+        },
+    )
     listings = _listings(spark, data_dir).where(F.col("category").isNotNull())
-    dated = listings.select("listing_id", utc_date("scraped_at").alias("scrape_day"), "category", "price", "rating")
+    rows = listings.withColumns({"scrape_day": utc_date("scraped_at"), **terms})
+    rows = rows.select("listing_id", *summary.groups, *terms)
     output = output_folder(spark, output_dir, "stream_category_ranking")
-    log = DailyLog(spark, f"{output}/listings", dated.schema, ["listing_id"], "scrape_day")
-    summarise = partial(prices.category_prices, by=["scrape_day"])
-    return keep_summarised(dated, log, summarise, ["scrape_day", "category"], output, "daily_category_prices")
+    table = keep_summarised(rows, "listing_id", summary, output, "daily_category_prices")
+    return table.select(*summary.groups, "nb_livres", "prix_moyen", "prix_min", "prix_max", "prix_moyen_pondere")
 
 
 def stream_job_dedup(
@@ -49,7 +65,8 @@ def stream_job_dedup(
 
 def pending_lookups(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored queue of the author addresses that ``stream_quote_enrichment`` found no details for."""
-    return KeyedTable(spark, f"{output_dir}/pending_lookups", "author_url string", ["author_url"])
+    by_site = [site_section("author_url")]
+    return KeyedTable(spark, f"{output_dir}/pending_lookups", "author_url string", ["author_url"], by_site)
 
 
 def stream_quote_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ watermark, and none keeps streaming state, which could then only grow. What must
 which a batch reads just the days or parts that it touches. Every sink may be given a batch again after a failure.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crawlframe.operators.joins import lookup
@@ -22,33 +24,63 @@ def append_to_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], output_dir: str, name: str) -> DataFrame:
+def keep_earliest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    output_dir: str,
+    name: str,
+    divided_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Keep in the table ``name`` the stream's first row by ``order`` for each key, and return that table."""
-    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", rows.schema.toNullable(), keys)
+    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", rows.schema, keys, divided_by)
     for_each_batch(rows, lambda batch: table.merge(batch, order, keep_latest=False), output_dir, name)
     return table.read()
 
 
-def keep_summarised(
-    rows: DataFrame,
-    log: DailyLog,
-    summarise: Callable[[DataFrame], DataFrame],
-    groups: Sequence[str],
-    output_dir: str,
-    name: str,
-) -> DataFrame:
-    """Keep the table ``name`` equal to ``summarise`` of the stream's distinct rows, and return that table.
+@dataclass(frozen=True)
+class Summary:
+    """One row for each value of ``groups``, none of which spans two values of ``day``.
 
-    The summary has one row for each value of ``groups``, and no group spans two days of the ``log``. A batch writes
-    only the groups that it has rows in, each worked out whole from the log.
+    ``totals`` says how each of some columns is combined: by ``sum``, ``min`` or ``max``, which can be applied to their
+    own results again. The ``derived`` columns follow from those.
     """
-    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", summarise(rows).schema.toNullable(), groups)
 
-    def update(batch: DataFrame) -> None:
-        table.upsert(lookup(summarise(log.add(batch)), batch.select(*groups).distinct(), groups, "left_semi"))
+    groups: Sequence[str]
+    day: Column
+    totals: Mapping[str, Callable[[str], Column]]
+    derived: Mapping[str, Column]
 
-    for_each_batch(rows, update, output_dir, name)
-    return table.read()
+    def of(self, rows: DataFrame, *further: Column) -> DataFrame:
+        """The summary of some rows, among which may be rows of earlier summaries."""
+        totals = (combine(name).alias(name) for name, combine in self.totals.items())
+        return rows.groupBy(*self.groups).agg(*totals, *further).withColumns(dict(self.derived))
+
+
+def keep_summarised(rows: DataFrame, key: str, summary: Summary, output_dir: str, name: str) -> DataFrame:
+    """Keep the table ``name`` equal to the summary of the stream's rows, each ``key`` once, and return that table.
+
+    A log notes which batch first brought each row, and a batch adds just those rows to the stored totals of their
+    groups. A group remembers the last batch that it took in, so one that is repeated after a failure adds nothing.
+    """
+    spark, last_batch = rows.sparkSession, F.max("batch").alias("batch")
+    dated = rows.withColumns({"day": summary.day, "batch": F.lit("")})
+    log = DailyLog(spark, f"{output_dir}/{name}_log", dated.schema, [key], "day")
+    schema = summary.of(dated, last_batch).schema
+    table = KeyedTable(spark, f"{output_dir}/{name}", schema, summary.groups, [summary.day])
+
+    def update(batch: DataFrame, number: int) -> None:
+        # Numbers begin again if a stream's progress is lost, but then under another id.
+        this_batch = F.lit(f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}")
+        logged = log.add(batch.withColumn("batch", this_batch))
+        fresh = logged.where(F.col("batch") == this_batch).drop("batch")
+        both = fresh.unionByName(table.read(touched_by=batch), allowMissingColumns=True)
+        merged = summary.of(both, last_batch, F.count(key).alias("fresh"))
+        due = merged.where((F.col("fresh") > 0) & ~F.col("batch").eqNullSafe(this_batch))
+        table.upsert(due.withColumn("batch", this_batch))
+
+    _drain(dated.writeStream.foreachBatch(update), output_dir, name)
+    return table.read().drop("batch")
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], object], output_dir: str, name: str) -> None:

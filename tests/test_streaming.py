@@ -1,13 +1,29 @@
 """Streams give the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import re
+from unittest import mock
+
 import pytest
 
 from crawlframe import streaming
+from crawlframe.sources.tables import SCHEMAS
+from crawlframe.streaming import runner
+from crawlframe.streaming.fetches import CardEnrichment
 from crawlframe.streaming.records import pending_lookups
 from crawlframe.streaming.responses import ResponseStore
 from tests import awkward_data
 from tests.scraper import Scraper
-from tests.support import SQL_FILES, assert_same_rows, sql_rows, stopping_at_commit, write_part, write_tables
+from tests.support import (
+    SQL_FILES,
+    assert_same_rows,
+    at,
+    damage,
+    plan_of,
+    sql_rows,
+    stopping_at_commit,
+    write_part,
+    write_tables,
+)
 
 SOURCES = {
     "stream_api_ingest": "api_responses",
@@ -61,3 +77,52 @@ def test_stream_recovers_from_a_failing_sink(spark, awkward_dir, tmp_path, name,
     with stopping_at_commit(commit):
         stream(spark, awkward_dir, str(tmp_path))
     assert_same_rows(stream(spark, awkward_dir, str(tmp_path)), expected_rows(awkward_dir, name))
+
+
+def card_fetch(fetch_id, minutes):
+    card = '<article class="product_pod"><h3><a href="b/index.html" title="Tide">T</a></h3></article>'
+    return fetch_id, "s", "http://s/", at(minutes), 200, card
+
+
+def book_fetch(fetch_id, minutes):
+    return fetch_id, "s", "http://s/b/index.html", at(minutes), 200, ""
+
+
+def test_a_fetch_that_is_thirty_days_late_adds_only_the_hours_around_it(spark, tmp_path):
+    enrichment, day = CardEnrichment(spark, str(tmp_path)), 24 * 60
+    hourly = [card_fetch(hour, 60 * hour + 40) for hour in range(32 * 24)]
+    enrichment.add(spark.createDataFrame(hourly, SCHEMAS["shop_pages"]))
+    needed = {f"day={at(number * day).date()}" for number in (0, 1, 31)}
+    damage(part for part in tmp_path.rglob("part-*") if part.parent.name not in needed)
+
+    batch = spark.createDataFrame([book_fetch(-1, day + 10), book_fetch(-2, 31 * day + 610)], SCHEMAS["shop_pages"])
+    with mock.patch.object(enrichment, "fetches_around", wraps=enrichment.fetches_around) as reading:
+        enrichment.add(batch)
+    nearby = enrichment.fetches_around(*reading.call_args.args)
+    assert sorted(row.fetch_id for row in nearby.collect()) == [-2, -1, 23, 24, 25, 753, 754, 755]
+    assert re.search(r"PushedFilters: \[In\(hour", plan_of(nearby))
+    assert_same_rows(enrichment.enriched.read().select("fetch_id", "detail_fetch_id"), [(23, -1), (753, -2)])
+
+
+def test_matches_are_stored_once_if_the_fetches_behind_them_were_not(spark, tmp_path):
+    enrichment = CardEnrichment(spark, str(tmp_path))
+    batch = spark.createDataFrame([card_fetch(1, 0), book_fetch(2, 60), book_fetch(3, 61)], SCHEMAS["shop_pages"])
+    with mock.patch.object(enrichment.fetches, "add", side_effect=OSError), pytest.raises(OSError):
+        enrichment.add(batch)
+    enrichment.add(batch)
+    enrichment.add(spark.createDataFrame([card_fetch(4, 30)], SCHEMAS["shop_pages"]))
+    assert_same_rows(enrichment.enriched.read().select("fetch_id", "detail_fetch_id"), [(1, 2), (4, 2), (4, 3)])
+
+
+def test_a_summary_takes_in_only_new_rows_even_if_the_stream_starts_over(spark, tmp_path, monkeypatch):
+    data_dir, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    for delivery in range(2):
+        write_part(data_dir, "shop_pages", [book_fetch(number, 0) for number in range(50 + delivery)], f"d{delivery}")
+        streaming.stream_fetch_health(spark, data_dir, output)
+    logged = spark.read.parquet(f"{output}/fetch_health_log")
+    assert sorted(row["count"] for row in logged.groupBy("batch").count().collect()) == [1, 50]
+
+    drain = runner._drain
+    monkeypatch.setattr(runner, "_drain", lambda writer, _, name: drain(writer, str(tmp_path / "elsewhere"), name))
+    write_part(data_dir, "shop_pages", [book_fetch(99, 0)], "d2")
+    assert streaming.stream_fetch_health(spark, data_dir, output).first().fetches == 52
