@@ -1,52 +1,58 @@
-"""A text classifier for any number of labels and words, whose model is a table."""
+"""A text classifier for any number of labels and words. Its model is a table, and scoring is a join on the word."""
 
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators.joins import lookup
-from crawlframe.operators.ordering import running_total
-from crawlframe.sources.checkpoints import checkpoint, release
+from crawlframe.operators.joins import grid_join, lookup
+from crawlframe.operators.ordering import numbered, top_per_group
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 from crawlframe.sources.files import write_parquet
 
-# Words are hashed to so many features. Words that share one share their counts; none is left out.
-FEATURES = 2**20
+# At first a word brings in only so many labels, those that gain most from it. Each further pass takes more.
+FIRST_DEPTH = 128
+_DEEPENING = 8
 
-# Labels are scored in blocks with about so many counts, and at most FEATURES more. One block is broadcast at a time.
-COUNTS_PER_BLOCK = 2_000_000
+# Gains are whole numbers of this unit, so that sums and ties don't depend on the order of the rows.
+_GAIN_UNIT = 2.0**-32
 
-# Every text gets this word, which no real word equals, so that a text without words is still scored.
-_ALWAYS = " "
+# Two words that no real one equals. Every text has the first once, and the second once for each word that is known.
+_ALWAYS, _PER_WORD = "\0always", "\0per word"
 
-_MODEL = "label string, feature int, count bigint, block bigint"
-_RANKING = "array<struct<cost: double, label: string>>"
+_MODEL = "word string, label string, gain bigint, place int"
 
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """Naive Bayes over a column ``words``. ``counts`` says in how many examples each ``label`` has each ``feature``.
+    """Naive Bayes over a column ``words``, in the complement form (Rennie et al., 2003), which suits rare labels.
 
-    It is the complement form (Rennie et al., 2003), which holds up when most labels have few examples.
+    A label's score is how unlikely a text is under all other labels, which is a sum over the words that the two share.
+    ``gains`` has that ``gain`` for each ``word`` and ``label`` that have met, and the label's ``place`` for the word:
+    by falling gain, and then by name.
     """
 
-    counts: DataFrame
+    gains: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, counts_per_block: int = COUNTS_PER_BLOCK) -> "WordClassifier":
+    def fit(cls, examples: DataFrame) -> "WordClassifier":
         """Learn from rows of ``words`` and ``label``. A text with several labels has a row for each."""
-        pairs = examples.select("label", F.explode(_features()).alias("feature"))
-        counts = checkpoint(pairs.groupBy("label", "feature").count())
-        sizes = running_total(counts.groupBy("label").count(), [], ["label"], F.col("count"), "upto")
-        blocks = sizes.select("label", F.floor((F.col("upto") - F.col("count")) / counts_per_block).alias("block"))
-        return cls(lookup(counts, blocks, ["label"]))
+        counts = checkpoint(examples.select("label", _each_word()).groupBy("label", "word").count())
+        totals, everything = checkpoint_measuring(
+            counts.groupBy("word").agg(F.sum("count").alias("total")), F.zeroifnull(F.sum(F.col("total") + 1))
+        )
+        gain = F.log1p("total") - F.log1p(F.col("total") - F.col("count"))
+        by_word = lookup(counts, totals, ["word"]).select("label", "word", gain.alias("gain"))
+        by_size = counts.groupBy("label").agg(F.lit(_PER_WORD), F.log(everything - F.sum("count")))
+        gains = by_word.union(by_size).withColumn("gain", F.floor(F.col("gain") / _GAIN_UNIT) + 1)
+        ranked = numbered(gains, ["word"], [F.desc("gain"), "label"])
+        release(counts, totals)
+        return cls(ranked)
 
     def saved_and_reloaded(self, output_dir: str) -> "WordClassifier":
         """Save the model as the table ``model``, replacing an earlier one, and return it as read back."""
-        write_parquet(self.counts.repartition("block").sortWithinPartitions("block"), output_dir, "model")
+        write_parquet(self.gains, output_dir, "model")
         return WordClassifier.load(output_dir)
 
     @classmethod
@@ -54,54 +60,75 @@ class WordClassifier:
         """The classifier that was saved to a folder."""
         return cls(SparkSession.active().read.schema(_MODEL).parquet(f"{output_dir}/model"))
 
-    def suggest(self, texts: DataFrame, count: int) -> DataFrame:
+    def suggest(self, texts: DataFrame, count: int, depth: int = FIRST_DEPTH) -> DataFrame:
         """Replace ``words`` by ``suggested``: the ``count`` likeliest labels, best first and ties by name.
 
-        The texts are read once per block of labels, keeping their best so far, and aren't shuffled. A classifier that
-        had nothing to learn from suggests nothing.
+        A word that most labels have would pair every text with every label. So only each word's first ``depth`` labels
+        are scored, and the gains just beyond bound all others (Fagin's threshold algorithm). The texts for which that
+        doesn't settle the matter are tried again with a greater depth; it decides the speed, never the result.
+        A classifier that had nothing to learn from suggests nothing.
         """
-        by_feature = self.counts.groupBy("feature").agg(F.sum("count").alias("count")).toArrow()
-        totals = np.bincount(by_feature["feature"], by_feature["count"], FEATURES)
-        ranked = texts.withColumn("_best", F.array().cast(_RANKING))
-        for (block,) in self.counts.select("block").distinct().collect():
-            best = _best_in_block(self.counts.where(F.col("block") == block), totals, count)
-            merged = F.slice(F.sort_array(F.concat("_best", best)), 1, count)
-            earlier, ranked = ranked, checkpoint(ranked.withColumn("_best", merged))
+        texts = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
+        terms, depth, passes = self._terms(texts), max(depth, count), []
+        ((labels,),) = self.gains.agg(F.zeroifnull(F.max("place"))).collect()
+        while True:
+            ranked = self._rank_within(terms, count, depth) if depth < labels else self._rank(terms, count)
+            ranked, unsettled = checkpoint_measuring(ranked, F.count_if(~F.col("is_settled")))
+            passes.append(ranked.where("is_settled").select("_text", "suggested"))
+            if not unsettled:
+                break
+            earlier, terms = terms, checkpoint(terms.join(ranked.where("NOT is_settled"), "_text", "left_semi"))
             release(earlier)
-        return ranked.withColumn("suggested", F.col("_best.label")).drop("words", "_best")
-
-
-def _features() -> Column:
-    words = F.array_append(F.coalesce("words", F.array()), _ALWAYS)
-    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
-
-
-def _best_in_block(counts: DataFrame, totals: np.ndarray, count: int) -> Column:
-    """A text's ``count`` best labels of one block. A label's ``cost`` is the text's log-likelihood under all others."""
-    table = counts.toArrow().sort_by("label")
-    labels = table["label"].combine_chunks().dictionary_encode()
-    order = np.argsort(table["feature"].to_numpy(), kind="stable")
-    owners, features, own = (column.to_numpy()[order] for column in (labels.indices, table["feature"], table["count"]))
-    # What a word takes off a label's cost depends on the label's size, and on more only if the two have met.
-    per_word = np.log(totals.sum() - np.bincount(owners, own) + np.count_nonzero(totals))
-    gains = np.log1p(totals[features]) - np.log1p(totals[features] - own)
-    starts = np.append(0, np.cumsum(np.bincount(features, minlength=FEATURES))).astype(np.int32)
-    block = counts.sparkSession.sparkContext.broadcast((labels.dictionary, totals > 0, per_word, starts, owners, gains))
-
-    @F.arrow_udf(_RANKING)
-    def rank(texts: pa.Array) -> pa.Array:
-        names, is_known, per_word, starts, owners, gains = block.value
-        all_features, kept = texts.values.to_numpy(), min(count, len(names))
-        best, costs = np.empty((len(texts), kept), np.intp), np.empty((len(texts), kept))
-        for row, (start, end) in enumerate(pairwise(texts.offsets.to_numpy())):
-            words = all_features[start:end]
-            sizes = starts[words + 1] - starts[words]
-            met = np.arange(sizes.sum()) + np.repeat(starts[words + 1] - sizes.cumsum(), sizes)
-            cost = -np.bincount(owners[met], gains[met], len(names)) - is_known[words].sum() * per_word
-            near = np.flatnonzero(cost <= np.partition(cost, kept - 1)[kept - 1])
-            best[row] = near[np.argsort(cost[near], kind="stable")[:kept]]
-            costs[row] = cost[best[row]]
-        entries = pa.StructArray.from_arrays([costs.ravel(), names.take(best.ravel())], ["cost", "label"])
-        return pa.ListArray.from_arrays(kept * np.arange(len(texts) + 1), entries)
-
-    return rank(_features())
+            depth *= _DEEPENING
+        release(terms)
+        suggestions = texts.drop("words").join(reduce(DataFrame.union, passes), "_text", "left").drop("_text")
+        return suggestions.withColumn("suggested", F.coalesce("suggested", F.array()))
+
+    def _terms(self, texts: DataFrame) -> DataFrame:
+        """Each text's known words, with the ``weight`` by which their gains count."""
+        vocabulary = self.gains.where(F.col("place") == 1).select("word")
+        known = lookup(texts.select("_text", _each_word()), vocabulary, ["word"], "left_semi")
+        sizes = known.groupBy("_text").agg(F.lit(_PER_WORD), F.count("*"))
+        return checkpoint(known.withColumn("weight", F.lit(1)).union(sizes))
+
+    def _rank(self, terms: DataFrame, count: int) -> DataFrame:
+        return _leaders(_scores(terms, self.gains), count).withColumn("is_settled", F.lit(True))
+
+    def _rank_within(self, terms: DataFrame, count: int, depth: int) -> DataFrame:
+        place, weighted = F.col("place"), F.col("weight") * F.col("gain")
+        candidates = _scores(terms, self.gains.where(place <= depth))
+        cut_short = lookup(terms, self.gains.where(place == depth + 1), ["word"], "inner")
+        asked = candidates.join(cut_short.select("_text", "word", "weight"), "_text")
+        rest = lookup(asked, self.gains.where(place > depth), ["word", "label"], "inner")
+        scores = candidates.union(rest.select("_text", "label", weighted)).groupBy("_text", "label").sum("score")
+        # To reach the bound, a label must tie with the first one left out for every word, and so come after it by name.
+        bound = F.struct((-F.sum(weighted)).alias("cost"), F.max("label").alias("label")).alias("bound")
+        leaders = _leaders(scores.toDF("_text", "label", "score"), count)
+        judged = leaders.join(cut_short.groupBy("_text").agg(bound), "_text")
+        return judged.withColumn("is_settled", F.col("weakest") < F.col("bound"))
+
+
+def _each_word() -> Column:
+    words = F.array_compact(F.coalesce("words", F.array()))
+    return F.explode(F.array_distinct(F.array_append(words, _ALWAYS))).alias("word")
+
+
+def _scores(terms: DataFrame, gains: DataFrame) -> DataFrame:
+    """Each text's ``score`` for the labels that share a word with it. Frequent words are salted by their counts.
+
+    A word's labels travel in short lists, which are only unpacked in the task that adds up the text.
+    """
+    entries = F.collect_list(F.struct("label", "gain"))
+    lists = gains.groupBy("word", F.ceil(F.col("place") / FIRST_DEPTH).alias("list")).agg(
+        entries["label"].alias("label"), entries["gain"].alias("gain")
+    )
+    met = grid_join(terms, lists, "word").repartition("_text")
+    pairs = met.select("_text", "weight", F.inline(F.arrays_zip("label", "gain")))
+    return pairs.groupBy("_text", "label").agg(F.sum(F.col("weight") * F.col("gain")).alias("score"))
+
+
+def _leaders(scores: DataFrame, count: int) -> DataFrame:
+    """Each text's best labels as ``suggested``, and the cost and name of the ``weakest`` of those."""
+    entry = F.struct((-F.col("score")).alias("cost"), "label")
+    best = top_per_group(scores, ["_text"], [F.desc("score"), "label"], count).groupBy("_text")
+    return best.agg(F.sort_array(F.collect_list(entry))["label"].alias("suggested"), F.max(entry).alias("weakest"))

@@ -1,6 +1,7 @@
 """Sketches and samples against exact figures, and models on rows that they haven't seen."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -157,12 +158,42 @@ def test_thirteen_thousand_categories_are_learnt_from_their_rare_words(spark, tm
     assert len(rows) == 13_000 and share(row.predicted == row.label for row in rows if not row.held_out) > 0.999
 
 
-def test_scoring_labels_in_blocks_changes_nothing(spark):
-    rows = [(n, [f"w{n % 7}", f"v{n % 11}", f"u{n % 3}"], f"label {n % 9}") for n in range(60)]
-    texts = spark.createDataFrame(rows, "id int, words array<string>, label string")
-    in_blocks = WordClassifier.fit(texts, counts_per_block=50)
-    assert in_blocks.counts.select("block").distinct().count() == 3
-    assert_same_rows(in_blocks.suggest(texts, 4), WordClassifier.fit(texts).suggest(texts, 4).collect())
+def plain_suggestions(examples, texts, count):
+    """Complement naive Bayes as the textbook has it, with every label scored for every text."""
+    counts = Counter((label, word) for words, label in examples for word in {*words, None})
+    totals = Counter(word for _, word in counts.elements())
+    sizes = Counter(label for label, _ in counts.elements())
+
+    def under_others(words, label):
+        others = totals.total() - sizes[label] + len(totals)
+        known = totals.keys() & {*(words or []), None}
+        return round(math.fsum(math.log((totals[word] - counts[label, word] + 1) / others) for word in known), 10)
+
+    return [sorted(sizes, key=lambda label: (under_others(words, label), label))[:count] for words in texts]
+
+
+@pytest.mark.parametrize("depth", [1, 128])
+def test_suggestions_match_a_plain_classifier_at_any_depth(spark, distributed, depth):
+    draw = random.Random(4)
+
+    def some_words(most):
+        return ["hot", *(f"w{int(draw.paretovariate(0.4))}" for _ in range(draw.randint(0, most)))]
+
+    examples = [(some_words(9), f"label {int(draw.paretovariate(0.5))}") for _ in range(300)]
+    examples += [(["twin"], f"twin {number}") for number in range(9)]
+    texts = [*(some_words(12) for _ in range(150)), None, [], [None, "unseen"], ["twin"], ["twin"]]
+    model = WordClassifier.fit(spark.createDataFrame(examples, "words array<string>, label string"))
+    suggestions = model.suggest(spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>"), 3, depth)
+    assert_same_rows(suggestions, enumerate(plain_suggestions(examples, texts, 3)))
+
+
+def test_no_two_words_share_their_counts_and_no_model_is_collected(spark, monkeypatch):
+    examples = spark.range(20_000).selectExpr("array(concat('w', id)) AS words", "string(id % 2) AS label")
+    collected, collect = [], type(examples).collect
+    monkeypatch.setattr(type(examples), "toArrow", None)
+    monkeypatch.setattr(type(examples), "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+    assert WordClassifier.fit(examples).suggest(examples, 1).where("suggested[0] = label").count() == 20_000
+    assert sum(map(len, collected)) == 1
 
 
 def text_tags(data_dir):
