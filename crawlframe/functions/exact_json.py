@@ -47,10 +47,10 @@ class Document:
             return None
         return {_storable(key): self._resolve(member) for key, member in value.members.items()}
 
-    def elements(self, value: Any) -> list:
-        """The elements of an array; none for any other value."""
+    def elements(self, value: Any) -> list | None:
+        """The elements of an array; None for any other value."""
         is_array = isinstance(value, Container) and isinstance(value.members, list)
-        return list(map(self._resolve, value.members)) if is_array else []
+        return list(map(self._resolve, value.members)) if is_array else None
 
     def source(self, container: Container) -> str:
         """A container's own text, on one line and with only the escapes that it needs."""

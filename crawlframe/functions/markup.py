@@ -1,4 +1,4 @@
-"""Finding elements in one page of loose HTML: the only per-row Python in the library.
+"""Finding elements in one page of loose HTML.
 
 An end tag closes everything up to the nearest open element of its name and is ignored if there is none. A start tag
 closes nothing, and the end of the page closes the rest. Comments, scripts and styles hold neither elements nor text.

@@ -18,6 +18,7 @@ from crawlframe.functions.json import (
     as_array,
     as_object,
     describe,
+    json_type,
     may_be_too_deep,
     may_change_when_parsed,
     parse_whole_json,
@@ -98,14 +99,24 @@ def records(triaged: DataFrame, with_rejects: bool = False) -> DataFrame:
     )
 
 
+def listed_titles() -> Column:
+    """Each element's ``title`` in a triaged response, or null where that is no string. Null if there is no array."""
+
+    def of_element(element: Column) -> Column:
+        title = F.try_element_at(as_object(element), F.lit("title"))
+        return F.when(json_type(title) == "string", title.cast("string"))
+
+    exact = F.transform("exact_elements", lambda element: _title(element["fields"]))
+    return F.coalesce(F.transform("elements", of_element), exact)
+
+
 def record_texts(record_rows: DataFrame) -> DataFrame:
     """``records`` with the ``title``, if it is a string, and the ``field_count`` in place of the fields."""
-    title = F.try_element_at("fields", F.lit("title"))
     return record_rows.select(
         "response_id",
         "received_at",
         "pos",
-        F.when(title["json_type"] == "string", title["text"]).alias("title"),
+        _title(F.col("fields")).alias("title"),
         F.size("fields").alias("field_count"),
         "record",
     )
@@ -135,26 +146,32 @@ def wide_table(record_rows: DataFrame) -> DataFrame:
     return record_rows.select(*(F.try_element_at("fields", F.lit(key))["text"].alias(key) for key in keys))
 
 
+def _title(fields: Column) -> Column:
+    title = F.try_element_at(fields, F.lit("title"))
+    return F.when(title["json_type"] == "string", title["text"])
+
+
 def _read_exactly(body: Column, key: str) -> Column:
-    """The ``reason`` to set a body aside, or else its ``elements``, of which those that are no objects are null."""
+    """The ``reason`` to set a body aside, or else any array's ``elements``, with null for all but objects."""
     data_type = StructType.fromDDL(_EXACT_READING)
     arrow_type = to_arrow_type(data_type)
 
-    def read(text: str) -> tuple[str | None, list]:
+    def read(text: str) -> tuple[str | None, list | None]:
         try:
             document = Document(text)
         except ValueError:
-            return "invalid_json", []
+            return "invalid_json", None
         members = document.fields(document.root)
         if members is None or key not in members:
-            return "not_object" if members is None else "missing_key", []
+            return "not_object" if members is None else "missing_key", None
 
         def record(element: object) -> tuple | None:
             if (fields := document.fields(element)) is None:
                 return None
             return document.source(element), [(name, document.describe(value)) for name, value in fields.items()]
 
-        return None, list(map(record, document.elements(members[key])))
+        elements = document.elements(members[key])
+        return None, elements and list(map(record, elements))
 
     @F.arrow_udf(data_type)
     def read_bodies(bodies: pa.Array) -> pa.Array:

@@ -1,5 +1,5 @@
 """Records from the stored responses of a search API."""
 
-from crawlframe.plans.api.ingest import api_field_profile, api_ingest, api_records, api_rejects
+from crawlframe.plans.api.ingest import api_field_profile, api_ingest, api_records, api_rejects, search_rank_report
 
-__all__ = ["api_field_profile", "api_ingest", "api_records", "api_rejects"]
+__all__ = ["api_field_profile", "api_ingest", "api_records", "api_rejects", "search_rank_report"]

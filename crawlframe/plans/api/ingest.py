@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from crawlframe.operators import responses
 from crawlframe.operators.dedup import drop_redelivered, keep_first
 from crawlframe.operators.responses import RECORDS_KEY
+from crawlframe.operators.search_ranks import rank_movements
 from crawlframe.reporting import report
 from crawlframe.session import run_together
-from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring, release
 from crawlframe.sources.files import write_csv, write_json, write_lines
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import has_few_splits, read_table, spread
@@ -67,6 +68,28 @@ def api_field_profile(spark: SparkSession, data_dir: str, *, key: str = RECORDS_
     return profile.select("field", "json_type", "records", share.alias("share"), "first_seen", "last_seen")
 
 
+def search_rank_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = RECORDS_KEY
+) -> DataFrame:
+    """Follow where each title ranks for each search term, and which titles entered, moved or dropped out.
+
+    A response counts as a search if it has a term and an array under ``key``, even an empty one, so a failed request
+    doesn't make every title drop out. The report is saved as the CSV folder ``search_ranks``.
+    """
+    answered = _triaged(spark, data_dir, key).where(F.col("search_term").isNotNull())
+    listed = checkpoint(
+        answered.select("search_term", "received_at", "response_id", responses.listed_titles().alias("titles"))
+    )
+    movements = rank_movements(listed.where(F.col("titles").isNotNull()))
+    counts = (F.count_if(F.col("movement").isin(*kinds)) for kinds in (["entered"], ["up", "down"], ["dropped"]))
+    ranks, (entered, moved, dropped) = checkpoint_measuring(movements, F.struct(*counts))
+    release(listed)
+    in_order = ranks.orderBy("search_term", F.asc_nulls_last("latest_rank"), "title")
+    write_csv(in_order, output_folder(spark, output_dir, "search_rank_report"), "search_ranks")
+    report(f"{entered} titles entered, {moved} moved and {dropped} dropped out.")
+    return ranks
+
+
 def _triaged(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     log = read_table(spark, data_dir, "api_responses")
     if has_few_splits(log):

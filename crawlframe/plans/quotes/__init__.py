@@ -4,6 +4,7 @@ from crawlframe.plans.quotes.authors import (
     ambiguous_author_names,
     approx_frequent_authors,
     author_cache_merge,
+    author_directory,
     pending_author_lookups,
     quotes_json_export,
     quotes_with_authors_by_name,
@@ -28,6 +29,7 @@ __all__ = [
     "approx_frequent_authors",
     "author_cache_merge",
     "author_clusters",
+    "author_directory",
     "author_profiles",
     "author_top_tags",
     "gexf_export",

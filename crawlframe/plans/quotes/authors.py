@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import is_filled, or_empty
+from crawlframe.functions.urls import site_section
+from crawlframe.operators.identities import attribute_quotes, directory_entries, resolve_authors
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.pages import any_status, latest_fetches
 from crawlframe.operators.quotes import (
@@ -17,8 +19,10 @@ from crawlframe.operators.quotes import (
     with_authors_by_url,
 )
 from crawlframe.operators.statistics import frequent_values, value_counts
-from crawlframe.sources.checkpoints import checkpoint
-from crawlframe.sources.files import read_json, write_json
+from crawlframe.reporting import report
+from crawlframe.session import run_together
+from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
+from crawlframe.sources.files import read_json, write_json, write_parquet
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import QUOTE_ORDER, SCHEMAS, read_fetches, read_table
@@ -51,6 +55,24 @@ def ambiguous_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.where(F.col("urls") > 1)
 
 
+def author_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the names and addresses under which one author appears into one entry, and attribute every quote to it.
+
+    The entries are saved as the JSON folder ``directory``, and each quote's author in the table ``quote_authors``.
+    """
+    output, quotes = output_folder(spark, output_dir, "author_directory"), read_table(spark, data_dir, "quote_records")
+    bylines = resolve_authors(quotes)
+    entries = directory_entries(bylines, read_table(spark, data_dir, "author_cache"))
+    directory, attributed = checkpoint_measuring(entries, F.zeroifnull(F.sum("quotes")))
+    authors, quote_count = run_together(
+        spark,
+        lambda: write_json(directory, output, "directory"),
+        lambda: write_parquet(attribute_quotes(quotes, bylines), output, "quote_authors"),
+    )
+    report(f"{attributed} quotes have {authors} authors; {quote_count - attributed} quotes set aside.")
+    return directory
+
+
 def pending_author_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author addresses that quotes refer to and the cache doesn't hold yet, each with its first quote."""
     addresses = (
@@ -67,8 +89,9 @@ def pending_author_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_cache(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored table of author details."""
-    return KeyedTable(spark, f"{output_dir}/author_cache", SCHEMAS["author_cache"], ["author_url"])
+    """The stored table of author details, divided by site."""
+    schema = SCHEMAS["author_cache"]
+    return KeyedTable(spark, f"{output_dir}/author_cache", schema, ["author_url"], [site_section("author_url")])
 
 
 def author_cache_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from crawlframe.plans.shops.extraction import (
     product_cards,
 )
 from crawlframe.plans.shops.market import catalogue_market_report, market_report
+from crawlframe.plans.shops.reconciliation import catalogue_reconciliation
 
 __all__ = [
     "book_catalogue",
@@ -24,6 +25,7 @@ __all__ = [
     "book_titles",
     "card_validation",
     "catalogue_market_report",
+    "catalogue_reconciliation",
     "category_books",
     "category_links",
     "category_report",

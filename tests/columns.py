@@ -41,6 +41,11 @@ COLUMNS = {
         "category string, books bigint, priced bigint, min_price double, max_price double, mean_price double, "
         "median_price double, out_of_stock bigint, alerts bigint"
     ),
+    "catalogue_reconciliation": (
+        "start_id bigint, detail_url string, listing_cards bigint, menu_cards bigint, listing_price double, "
+        "menu_price double, menu_category string, page_category string, price_conflict boolean, "
+        "category_conflict boolean"
+    ),
     "category_books": "start_id bigint, category string, page_no int, pos int, title string, price double, rating int",
     "category_from_title": "title string, label string, held_out boolean, predicted string",
     "category_links": "start_id bigint, name string, url string, place int",
@@ -103,6 +108,10 @@ COLUMNS = {
         "posting_id bigint, title string, company string, location string, contract_type string, date_posted string, "
         "in_preview boolean"
     ),
+    "search_rank_report": (
+        "search_term string, title string, appearances bigint, share double, best_rank int, mean_rank double, "
+        "latest_rank int, previous_rank int, movement string"
+    ),
     "selector_extraction": (
         "page_id bigint, pos int, heading string, advert string, first_href string, menu array<string>, "
         "first_paragraph string"

@@ -386,6 +386,22 @@ class Scraper:
             for page_no, page in enumerate(self._walk("books", url)[0], 1):
                 yield from ((start_id, name, page_no, *card[:4]) for card in cards_on(page))
 
+    def catalogue_reconciliation(self):
+        books, own_categories = defaultdict(lambda: ([], [])), {url: name for url, name, *_ in self.book_details()}
+        for start_id, _, _, _, price, _, _, url in self._crawl("books", cards_on):
+            books[start_id, url][0].append((price, None))
+        for start_id, name, first_url, _ in self.category_links():
+            for page in self._walk("books", first_url)[0]:
+                for _, _, price, _, _, url in cards_on(page):
+                    books[start_id, url][1].append((price, name))
+        for (start_id, url), (listing, menu) in books.items():
+            if url is not None:
+                own, absent = own_categories.get(url) or None, [(None, None)]
+                prices_differ = len({price for price, _ in listing + menu} - {None}) > 1
+                misfiled = bool(menu and own) and own not in [name for _, name in menu]
+                firsts = (listing + absent)[0][0], *(menu + absent)[0]
+                yield start_id, url, len(listing), len(menu), *firsts, own, prices_differ, misfiled
+
     def category_report(self):
         shelves, rankings = defaultdict(list), defaultdict(list)
         for start_id, name, *_, price, rating in self.category_books():
@@ -520,6 +536,24 @@ class Scraper:
             firsts.setdefault(title, (response["response_id"], pos, title, len(record), canonical(record)))
         return firsts.values()
 
+    def search_rank_report(self):
+        terms = defaultdict(list)
+        for response, reason, records in self._responses():
+            if response["search_term"] is not None and not reason:
+                if isinstance(json.loads(response["body"])["apps"], list):
+                    titled = [(item["title"], pos) for pos, item in records if isinstance(item.get("title"), str)]
+                    terms[response["search_term"]].append(dict(reversed(titled)))
+        for term, searches in terms.items():
+            for title in set().union(*searches):
+                ranks = [search[title] for search in searches if title in search]
+                before, now = (search.get(title) for search in [{}, *searches][-2:])
+                if before and now:
+                    movement = "same" if now == before else "up" if now < before else "down"
+                else:
+                    movement = "entered" if now else "dropped" if before else "absent"
+                figures = len(ranks), len(ranks) / len(searches), min(ranks), statistics.fmean(ranks)
+                yield term, title, *figures, now, before, movement
+
     def stream_api_ingest(self):
         for response, reason, records in self._responses():
             yield response["response_id"], "rejected" if reason else "accepted", len(records)
