@@ -1,32 +1,34 @@
 """Finding benchmark passages in a training corpus with suffix arrays, and removing the documents that hold them.
 
 Each task cuts its documents into shards, builds the suffix array of a shard's words and binary-searches every suffix of
-every benchmark item in it. Words are compared by spelling, not by hash. The texts are never shuffled, and copies of a
-passage cost one range of the array, however many there are.
+every benchmark item in it. Words are compared by spelling, not by hash. The texts are read once and never shuffled, and
+copies of a passage cost one range of the array, however many there are. The benchmark lies in the shared folder, in
+blocks that each shard's array meets in turn.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crawlframe.llm.arrays import NOT_ALPHANUMERIC, Words, owners_of, ranges, run_heads, to_lists
-from crawlframe.llm.columns import merged_spans, text_hash, total, whole_text
-from crawlframe.llm.suffix_array import STOP, narrowing_ranges, suffix_array
-from crawlframe.llm.tasks import map_texts, share
+from crawlframe.llm.columns import text_hash, total, whole_text
+from crawlframe.llm.item_blocks import BLOCK_BYTES, StoredBlock, store_items
+from crawlframe.llm.shard_matches import match_shard
+from crawlframe.llm.tasks import in_shards
 from crawlframe.operators.joins import broadcast_if_small, lookup
 from crawlframe.sources.checkpoints import checkpoint_measuring
 
 WINDOW_WORDS = 10
 
-# The text of one suffix array, and the benchmark text that is broadcast for one pass over the corpus.
-SHARD_BYTES = 1 << 21
-BLOCK_BYTES = 1 << 24
+# Every shard searches all of the benchmark, so a shard is as large as that, between these numbers of bytes.
+_LEAST_SHARD, _LARGEST_SHARD = 1 << 21, 1 << 23
+
+# A task keeps so many blocks of the benchmark mapped from one shard to the next.
+_MAPPED_BLOCKS = 8
 
 _FOUND = (
     "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>, "
@@ -48,25 +50,25 @@ def find_contamination(
     * ``matches``: the longest verbatim matches that begin with such an occurrence, and where they lie in which item.
       Among equally long ones, the first by item id and place is named.
 
-    Null texts have no words. A benchmark of more than ``block_bytes`` is searched block by block, in a pass each.
+    Null texts have no words, and long ones are searched whole. ``block_bytes`` changes no result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
+    blocks = store_items(benchmark, block_bytes, with_suffixes=True)
+    shard_bytes = min(max(sum(block.size for block in blocks), _LEAST_SHARD), _LARGEST_SHARD)
+    texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
+    schema = StructType(texts.schema.fields[:-1] + StructType.fromDDL(_FOUND).fields)
+    arrow_schema = to_arrow_schema(schema)
 
-    def search(items: pa.Table) -> DataFrame:
-        block = share(docs.sparkSession, _BenchmarkBlock(items, window))
-        return map_texts(docs, lambda texts: block.value.search(texts), _FOUND, ("doc_id", text_hash()), SHARD_BYTES)
-
-    def united(name: str) -> Column:
-        return F.sort_array(F.flatten(F.collect_set(name))).alias(name)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(_MAPPED_BLOCKS)(StoredBlock.load)
+        for shard in in_shards(batches, shard_bytes):
+            found = match_shard(shard["text"], [partial(load, block) for block in blocks], window)
+            yield pa.RecordBatch.from_arrays([*shard.columns[:-1], *found], schema=arrow_schema)
 
-    found = reduce(DataFrame.union, map(search, _blocks(benchmark, block_bytes)))
-    return (
-        found.groupBy("doc_id", "text_hash", "n_words")
-        .agg(united("spans"), united("item_ids"), united("matches"))
-        .withColumns({"spans": merged_spans(F.col("spans")), "item_ids": F.array_compact(F.array_distinct("item_ids"))})
-        .withColumn("n_hit", total(F.transform("spans", lambda span: span["end"] - span["start"])))
-    )
+    n_hit = total(F.transform("spans", lambda span: span["end"] - span["start"]))
+    item_ids = F.array_compact(F.array_distinct("item_ids"))
+    return texts.mapInArrow(search, schema).distinct().withColumns({"item_ids": item_ids, "n_hit": n_hit})
 
 
 def longest_leaks(contamination: DataFrame) -> DataFrame:
@@ -83,93 +85,3 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     affected, count = checkpoint_measuring(affected, F.count("*"))
     keyed = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
     return lookup(keyed, broadcast_if_small(affected, count), ["doc_id", "text_hash"], "left_anti").select("row.*")
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many blocks as their measured size calls for; at least one."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    items, size = checkpoint_measuring(items, F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
-    count = math.ceil((size or 1) / block_bytes)
-    for block in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
-        yield rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
-
-
-class _BenchmarkBlock:
-    """Some items as one array of tokens, with a stop after each item. A token numbers a word of these items."""
-
-    def __init__(self, items: pa.Table, window: int):
-        words = Words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        self.item_ids, self.window = items["item_id"].combine_chunks(), window
-        self.vocabulary = words.spellings().unique()
-        self.offsets, self.tokens = self._tokens(words)
-        self.items = owners_of(self.offsets).astype(np.int32)
-        # The length at which a match that begins at each place is a whole window.
-        self.windows = np.full(len(self.tokens), window, np.int32)
-        self.windows[self.offsets[:-1]] = np.minimum(words.counts, window)
-
-    def search(self, texts: pa.Array) -> list:
-        """The columns of ``_FOUND`` for one shard of texts."""
-        words = Words(texts, NOT_ALPHANUMERIC)
-        offsets, tokens = self._tokens(words)
-        places, widths, items, lengths, sources = self._occurrences(tokens)
-
-        def text_of(at: np.ndarray) -> np.ndarray:
-            return np.searchsorted(offsets, at, "right") - 1
-
-        def in_text(at: np.ndarray) -> np.ndarray:
-            return at - offsets[text_of(at)]
-
-        def per_text(at: np.ndarray, **fields) -> pa.Array:
-            return to_lists(np.searchsorted(at, offsets), pa.StructArray.from_arrays(fields.values(), list(fields)))
-
-        reach = np.maximum.accumulate(places + widths)
-        opens = places > np.append(-1, reach[:-1])
-        spans = per_text(places[opens], start=in_text(places[opens]), end=in_text(reach[np.roll(opens, -1)]))
-
-        owners, named = np.unique([text_of(places), items], axis=1)
-        item_ids = to_lists(np.searchsorted(owners, np.arange(len(offsets))), self.item_ids.take(named))
-
-        # A match that ends no later than an earlier one is only its tail.
-        maximal = run_heads(np.maximum.accumulate(places + lengths))
-        places, lengths, sources = places[maximal], lengths[maximal], sources[maximal]
-        matches = per_text(
-            places,
-            start=in_text(places),
-            length=lengths,
-            item_id=self.item_ids.take(self.items[sources]),
-            item_start=sources - self.offsets[self.items[sources]],
-        )
-        return [words.counts, spans, item_ids, matches]
-
-    def _tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """No match can run through a word that no item has, so such a word is a stop, like the end of a text."""
-        numbers = pc.index_in(words.spellings(), self.vocabulary).fill_null(-1).to_numpy() + 1
-        return words.spaced(numbers, 1, STOP)
-
-    def _occurrences(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By place, each window's occurrences: place, width, item, and the length and source of the longest match."""
-        suffixes = suffix_array(tokens)
-        size = len(suffixes)
-        # A suffix's longest match is the number of nested ranges it lies in; ``steps`` is where that number changes.
-        steps = np.zeros(size + 1, np.int64)
-        windows, range_keys, range_sources = [np.empty((4, 0), np.int64)], [suffixes[:0]], [suffixes[:0]]
-        for length, sources, starts, ends in narrowing_ranges(tokens, suffixes, self.tokens):
-            distinct, first = np.unique(starts, return_index=True)
-            steps[distinct] += 1
-            steps[ends[first]] -= 1
-            range_keys.append(length * size + distinct)
-            range_sources.append(sources[first])
-            if (whole := self.windows[sources] == length).any():
-                found = np.stack([starts, ends - starts, self.windows[sources], self.items[sources]])
-                windows.append(np.unique(found[:, whole], axis=1))
-
-        starts, counts, widths, items = np.concatenate(windows, axis=1)
-        slots, widths, items = ranges(starts, counts), np.repeat(widths, counts), np.repeat(items, counts)
-        lengths = np.cumsum(steps)[slots]
-        innermost = np.searchsorted(np.concatenate(range_keys), lengths * size + slots, "right") - 1
-        # A match of less than a full window only counts where it is all of an item.
-        sources = np.where(lengths < self.window, self.offsets[items], np.concatenate(range_sources)[innermost])
-        lengths = np.where(lengths < self.window, widths, lengths)
-        order = np.lexsort((sources, -lengths, suffixes[slots]))
-        return tuple(column[order] for column in (suffixes[slots], widths, items, lengths, sources))

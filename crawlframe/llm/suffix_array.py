@@ -36,23 +36,38 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def narrowing_ranges(
-    tokens: np.ndarray, suffixes: np.ndarray, sought: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Binary-search every suffix of ``sought``, one token deeper at a time, until its match can't be extended.
+    tokens: np.ndarray, suffixes: np.ndarray, sought: np.ndarray, places: np.ndarray, tails_up_to: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Binary-search the suffixes of ``sought``, one token deeper at a time, until their matches can't be extended.
 
-    Yields each length with the places in ``sought`` that still match, and their ranges of the suffix array.
+    Their ``places`` must be in an order in which equal prefixes are neighbours. Those form a group and are searched
+    once. Yields each length with the places that still match, their groups, and each group's range of the suffix array.
+
+    Beyond the length ``tails_up_to``, a suffix isn't followed if all its matches are tails of longer ones. So a long
+    passage that is copied whole costs its length, and not the square of that.
     """
-    places = np.flatnonzero(sought != STOP) if len(suffixes) else np.empty(0, np.int64)
-    starts, ends = np.zeros_like(places), np.full_like(places, len(suffixes))
-    depth = 0
+    groups, starts, ends = np.zeros_like(places), np.array([0]), np.array([len(suffixes)])
+    preceding = tokens[suffixes - 1]
+    stretches, depth = np.cumsum(run_heads(preceding)), 0
 
     def token_at(slots: np.ndarray) -> np.ndarray:
         return tokens[suffixes[slots] + depth]
 
-    while len(places):
+    while len(places) and len(suffixes):
         wanted = sought[places + depth]
-        starts, ends = lower_bounds(token_at, starts, ends, wanted), lower_bounds(token_at, starts, ends, wanted + 1)
-        matching = (starts < ends) & (wanted != STOP)
-        places, starts, ends = places[matching], starts[matching], ends[matching]
+        going = wanted != STOP
+        if depth >= tails_up_to:
+            always_before = (preceding[starts] * (stretches[starts] == stretches[ends - 1]))[groups]
+            going &= (always_before == STOP) | (always_before != sought[places - 1])
+        places, groups, wanted = places[going], groups[going], wanted[going]
+
+        heads = run_heads(groups) | run_heads(wanted)
+        starts, ends, wanted = starts[groups[heads]], ends[groups[heads]], wanted[heads]
+        starts = lower_bounds(token_at, starts, ends, wanted)
+        is_found = token_at(np.minimum(starts, ends - 1)) == wanted
+        starts = starts[is_found]
+        ends = lower_bounds(token_at, starts, ends[is_found], wanted[is_found] + 1)
+        matching = is_found[np.cumsum(heads) - 1]
+        places, groups = places[matching], np.cumsum(heads[matching]) - 1
         depth += 1
-        yield depth, places, starts, ends
+        yield depth, places, groups, starts, ends
