@@ -3,9 +3,11 @@
 1. One pass gives each text a digest of its set and a bucket per band. Equal sets are linked, and one stands for all.
 2. The most central text of a bucket is its *pivot*. The buckets of one pivot make up its *neighbourhood*.
 3. Each pivot is compared with its neighbourhood. That joins up a crowd of near copies in linear work.
-4. Where a neighbourhood still holds several components, the texts outside its largest are compared with all of it.
-   So no link between two texts that share a bucket is lost, however large the bucket is.
+4. Where a neighbourhood still holds several components, its texts get finer buckets, by their rarest shingles. Pages
+   made from one template have their own words there, and so part without being compared. These buckets have pivots too.
+5. Where even such a bucket stays divided, the texts outside the largest component are compared with all the others.
 
+No bucket is capped and the finer ones are exact, so no link between two texts that share a band is lost.
 Comparisons run in cells of bounded size, and a cell returns at most one link per text, never its pairs.
 """
 
@@ -14,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.llm.arrays import to_lists
@@ -59,11 +61,20 @@ def find_near_duplicates(
         members = _neighbourhoods(linkable)
         texts = _texts_of(rows, members)
         to_pivots = _confirmed_links(_pivots_against_members(members), texts, similarity, cell_shingles)
-        so_far = connected_ids(copies.union(to_pivots))
-        unsettled = checkpoint(_outsiders_against_members(members, so_far))
-        further = _confirmed_links(unsettled, texts, similarity, cell_shingles)
-        components = connected_ids(further.union(so_far))
-        release(members, texts, so_far, unsettled)
+        components = connected_ids(copies.union(to_pivots))
+
+        unsettled = _divided(members.where(~_is_pivot()), "pivot", components)
+        entries = _prefix_buckets(texts.join(unsettled, "row", "left_semi"), similarity)
+        release(members)
+        for among, sides in ((entries, _pivots_against_members), (entries.where(~_is_pivot()), _outsiders_against_all)):
+            divided = _divided(among, "bucket", components).drop("bucket").distinct()
+            members, count = checkpoint_measuring(divided, F.count("*"))
+            if not count:
+                break
+            further, earlier = _confirmed_links(sides(members), texts, similarity, cell_shingles), components
+            components = connected_ids(further.union(earlier))
+            release(members, earlier)
+        release(members, entries, texts)
 
     labelled = lookup(sketches, components.toDF("doc_id", "component"), ["doc_id"])
     component = F.coalesce("component", "doc_id")
@@ -110,25 +121,55 @@ def _texts_of(rows: DataFrame, members: DataFrame) -> DataFrame:
     return texts
 
 
-def _pivots_against_members(members: DataFrame) -> DataFrame:
-    is_pivot = F.col("row") == F.col("pivot")
-    return members.select("pivot", "row", "n_shingles", is_pivot.alias("left"), (~is_pivot).alias("right"))
+def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``bucket`` for each shingle that could be the rarest one that two linked texts share (Xiao et al., 2008).
 
+    The overlap of such texts lies in that shingle and the commoner ones, whose number limits how large either's partner
+    can be. A bucket's ``pivot`` is its smallest text that can have a partner of its own size, as the smaller of any
+    linked pair can. So a text for which even the pivot is too large leaves the bucket.
+    """
 
-def _outsiders_against_members(members: DataFrame, components: DataFrame) -> DataFrame:
-    others = members.where(F.col("row") != F.col("pivot"))
-    labelled = lookup(others, components.toDF("doc_id", "component"), ["doc_id"])
+    def shingles_of(own: pa.Array) -> list:
+        offsets, shingles = similarity.sets(own)
+        return [np.diff(offsets), to_lists(offsets, shingles.view(np.int64))]
+
+    sets = map_texts(texts, shingles_of, "n_shingles long, buckets array<long>", ("row", "doc_id"))
+    held = checkpoint(sets.select("row", "doc_id", "n_shingles", F.explode("buckets").alias("bucket")))
+    shared = lookup(held, held.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
+    overlap = F.row_number().over(Window.partitionBy("row", "doc_id").orderBy(F.desc("count"), "bucket")).cast("long")
+    size, percent = F.col("n_shingles"), similarity.percent
+    bounded = shared.withColumn("largest_partner", F.floor(overlap * (100 + percent) / percent) - size)
+    prefixes = checkpoint(bounded.where(100 * F.col("largest_partner") >= percent * size))
+
+    pivots = prefixes.where(F.col("largest_partner") >= size).groupBy("bucket").agg(F.min(F.struct(size, "row")))
+    fitting = lookup(prefixes, pivots.toDF("bucket", "pivot"), ["bucket"], "inner")
+    fitting = fitting.where(F.col("largest_partner") >= F.col("pivot.n_shingles"))
+    entries = checkpoint(fitting.select("bucket", F.col("pivot.row").alias("pivot"), "row", "doc_id", size))
+    release(held, prefixes)
+    return entries
+
+
+def _divided(members: DataFrame, group: str, components: DataFrame) -> DataFrame:
+    """The members, with their ``component``, of the groups that hold more than one."""
+    labelled = lookup(members, components.toDF("doc_id", "component"), ["doc_id"])
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    divided = (
-        labelled.groupBy("pivot", "component")
-        .count()
-        .groupBy("pivot")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-    )
-    is_outsider = F.col("component") != F.col("largest")
-    unsettled = lookup(labelled, divided, ["pivot"], "inner")
-    return unsettled.select("pivot", "row", "n_shingles", is_outsider.alias("left"), F.lit(True).alias("right"))
+    groups = labelled.groupBy(group).agg((F.min("component") < F.max("component")).alias("is_divided"))
+    return lookup(labelled, groups.where("is_divided"), [group], "left_semi")
+
+
+def _is_pivot() -> Column:
+    return F.col("row") == F.col("pivot")
+
+
+def _pivots_against_members(members: DataFrame) -> DataFrame:
+    return members.select("pivot", "row", "n_shingles", _is_pivot().alias("left"), (~_is_pivot()).alias("right"))
+
+
+def _outsiders_against_all(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("pivot", "component").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    sides = (F.col("component") != F.col("largest")).alias("left"), F.lit(True).alias("right")
+    return lookup(members, largest, ["pivot"]).select("pivot", "row", "n_shingles", *sides)
 
 
 def _confirmed_links(sides: DataFrame, texts: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:

@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from crawlframe.llm import near_duplicates
 from crawlframe.llm.components import connected_ids
 from crawlframe.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from crawlframe.llm.shingles import Similarity
@@ -59,6 +61,27 @@ def test_crowds_around_the_threshold_match_brute_force(spark, distributed):
     assert_same_rows(find_near_duplicates(frame(spark, rows), Similarity(85), cell_shingles=30_000), expected)
 
 
+def test_pages_from_one_template_take_a_linear_number_of_comparisons(spark, monkeypatch):
+    comparisons, confirm = [], near_duplicates._confirmed_links
+
+    def counting(sides, *settings):
+        pairs = sides.groupBy("pivot").agg((F.count_if("left") * F.count_if("right")).alias("pairs"))
+        comparisons[-1] += pairs.agg(F.sum("pairs")).first()[0]
+        return confirm(sides, *settings)
+
+    def page(number):
+        return " ".join([numbered_words(0, 160), *(f"own{number}x{word}" for word in range(30))])
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    for size in (2000, 10_000):
+        comparisons.append(0)
+        twins = [(size + number, f"{page(number)} again") for number in range(0, size, 50)]
+        found = find_near_duplicates(frame(spark, [*((number, page(number)) for number in range(size)), *twins]))
+        assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(n, n - size) for n, _ in twins])
+    print("comparisons", comparisons)
+    assert comparisons[1] < 7 * comparisons[0] and comparisons[1] < 2 * Similarity().twin_bands * 10_000
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
