@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.arrays import code_points, from_lists, owners_of, runs
+from crawlframe.llm.arrays import code_points, owners_of, runs
 from crawlframe.llm.columns import whole_text
-from crawlframe.llm.linear import Ftrl, SparseRows, fit_softmax, fit_temperature, softmax
+from crawlframe.llm.linear import Ftrl, SparseRows, softmax
+from crawlframe.llm.sparse_softmax import WEIGHTS_PER_CLASS, SparseWeights, calibrate, fit_sparse_softmax
 from crawlframe.llm.tasks import count_in_texts, map_texts, share
+from crawlframe.operators.joins import broadcast_if_small
+from crawlframe.operators.ordering import top_per_group
 from crawlframe.sources.checkpoints import checkpoint, release
 
 UNDETERMINED = "und"
@@ -18,7 +21,7 @@ UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 5000
 TRAINING = Ftrl(alpha=1.0, beta=0.05, l1=0.002, l2=0.01)
 
-# One sampled text in so many is held back for calibration, from languages that have at least twice as many.
+# One sampled text in so many is held back for calibration. A language with fewer texts keeps them all.
 _CALIBRATION_SHARE = 10
 
 # Knuth's multiplier for hashing 32-bit numbers.
@@ -58,11 +61,11 @@ class CharacterNgrams:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained model. Its size is the number of hashed features times that of ``languages``, whatever the corpus."""
+    """A trained model. It holds only the weights that aren't zero, a bounded number for each of its ``languages``."""
 
     languages: tuple[str, ...]
     ngrams: CharacterNgrams
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float = 1.0
 
 
@@ -71,39 +74,37 @@ def train_identifier(
     rows_per_language: int = ROWS_PER_LANGUAGE,
     ngrams: CharacterNgrams = CharacterNgrams(),
     training: Ftrl = TRAINING,
+    weights_per_language: int = WEIGHTS_PER_CLASS,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows without a language, or without a letter, are ignored.
 
-    Document frequencies are counted over all rows. The weights are fitted on a sample of distinct texts, drawn by hash,
-    of about ``rows_per_language`` for each language, or all of a smaller one. A tenth of it sets the temperature.
+    Document frequencies are counted over all rows. The weights are fitted on each language's ``rows_per_language``
+    distinct texts of least hash, or on all if it has no more, so repeats never crowd a language out. A tenth of that
+    sample sets the temperature.
     """
     spark = docs.sparkSession
     labelled = docs.select(whole_text().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    distinct = checkpoint(hashed.groupBy("lang", "draw").count())
+    sizes = dict(sorted(distinct.groupBy("lang").sum("count").collect()))
     frequencies = count_in_texts(labelled, lambda texts: ngrams.counts(texts).features, 2**ngrams.hash_bits)
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies), dtype=np.float32)
-    shape = (2**ngrams.hash_bits, len(sizes))
-    if not sizes:
-        return LanguageIdentifier((), replace(ngrams, idf=idf), np.zeros(shape, np.float32))
-
-    label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int").alias("label")
-    size = F.lit(list(sizes.values()))[F.col("label")]
-    drawn = labelled.select("text", label).where(F.pmod(F.xxhash64("text"), size) < rows_per_language)
-    sample = checkpoint(drawn.distinct())
-    held_back = (size >= 2 * _CALIBRATION_SHARE) & (F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0)
-
-    tf_idf = share(spark, replace(ngrams, idf=idf))
-    weights = fit_softmax(sample.where(~held_back), lambda texts: tf_idf.value(texts), shape, training)
+    weighted = replace(ngrams, idf=1 + np.log((1 + sum(sizes.values())) / (1 + frequencies), dtype=np.float32))
+
+    drawn = top_per_group(distinct.drop("count"), ["lang"], ["draw"], rows_per_language)
+    label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
+    sampled = hashed.join(broadcast_if_small(drawn, len(sizes) * rows_per_language), ["lang", "draw"])
+    sample = checkpoint(sampled.select("text", label.cast("int").alias("label"), "place").distinct())
+    held_back = F.col("place") % _CALIBRATION_SHARE == 0
+
+    tf_idf, shape = share(spark, weighted), (2**ngrams.hash_bits, len(sizes))
+    examples = sample.where(~held_back)
+    weights = fit_sparse_softmax(examples, lambda texts: tf_idf.value(texts), shape, training, weights_per_language)
     fitted = share(spark, weights)
-    trial = map_texts(
-        sample.where(held_back),
-        lambda texts: [tf_idf.value(texts).dot(fitted.value).tolist()],
-        "logits array<double>",
-        keep=["label"],
-    ).toArrow()
-    release(sample)
-    temperature = fit_temperature(from_lists(trial["logits"])[1].reshape(-1, len(sizes)), trial["label"].to_numpy())
-    return LanguageIdentifier(tuple(sizes), replace(ngrams, idf=idf), weights, temperature)
+    temperature = calibrate(sample.where(held_back), lambda texts: fitted.value.logits(tf_idf.value(texts)))
+    release(distinct, sample)
+    for shared in (tf_idf, fitted):
+        shared.destroy()
+    return LanguageIdentifier(tuple(sizes), weighted, weights, temperature)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -118,7 +119,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     def predict(texts: pa.Array) -> list:
         model = shared.value
-        chances = softmax(model.ngrams(texts).dot(model.weights) / model.temperature)
+        chances = softmax(model.weights.logits(model.ngrams(texts)) / model.temperature)
         return [pa.array(model.languages).take(chances.argmax(1)), chances.max(1)]
 
     predicted = map_texts(docs, predict, "best string, chance double", ("doc_id", _has_letter().alias("has_letter")))

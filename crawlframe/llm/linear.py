@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from crawlframe.llm.arrays import owners_of
 from crawlframe.llm.tasks import in_chunks, share
 
+_TEMPERATURES = np.geomspace(1 / 16, 16, 201)
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the distinct ``features`` from ``offsets[i]`` to the next offset, with their ``values``."""
@@ -76,20 +78,22 @@ def fit_softmax(
     return ftrl.weights(*state)
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits that best predicts held-back labels; 1 if there are none.
+def calibration_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each possible temperature, the log loss of the labels and that of all classes. Both add up over rows."""
 
-    The targets are smoothed as in Platt scaling, so that a sample without errors doesn't drive it to zero.
-    """
-    count, classes = logits.shape
-    if not count:
-        return 1.0
-    targets = (np.eye(classes)[labels] * count + 1) / (count + classes)
+    def losses(temperature: float) -> tuple[float, float]:
+        surprises = -np.log(softmax(logits / temperature) + 1e-300)
+        return surprises[np.arange(len(labels)), labels].sum(), surprises.sum()
+
+    return np.array(list(map(losses, _TEMPERATURES)))
 
-    def loss(temperature: float) -> float:
-        return -(targets * np.log(softmax(logits / temperature) + 1e-300)).sum()
 
-    return float(min(np.geomspace(1 / 16, 16, 201), key=loss))
+def best_temperature(losses: np.ndarray, count: int) -> float:
+    """The divisor of the logits that best predicts ``count`` held-back labels, given their losses; 1 if there are none.
+
+    The targets are smoothed as in Platt scaling, so that a sample without errors doesn't drive it to zero.
+    """
+    return float(_TEMPERATURES[np.argmin(losses @ (count, 1))]) if count else 1.0
 
 
 def _summed_changes(

@@ -1,12 +1,18 @@
+import math
+import random
+import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframe.llm.language import CharacterNgrams, identify_languages, train_identifier
-from crawlframe.llm.linear import Ftrl, SparseRows, fit_temperature, softmax
+from crawlframe.llm.language import TRAINING, CharacterNgrams, identify_languages, train_identifier
+from crawlframe.llm.linear import Ftrl, SparseRows, best_temperature, calibration_losses, softmax
 from crawlframe.llm.queries import document_languages
-from tests.llm.corpus import ODD_ROWS, frame, prose
+from tests.llm.corpus import ODD_ROWS, frame, prose, write_corpus
 from tests.support import load
 
 # Three made-up languages.
@@ -31,6 +37,77 @@ def identifier(examples):
     return train_identifier(examples, rows_per_language=50)
 
 
+def dense(identifier):
+    """The weights by language and feature."""
+    offsets, features, values = identifier.weights.by_class
+    weights = np.zeros((len(offsets) - 1, identifier.weights.width))
+    weights[np.repeat(np.arange(len(weights)), np.diff(offsets)), features] = values
+    return weights
+
+
+def plain_ngrams(text):
+    padded, counts = f"   {text.lower()}      ", Counter()
+    for start in range(len(padded) - 3):
+        hashed = 0
+        for character in padded[start : start + 4]:
+            hashed = (hashed + ord(character)) * 2654435761 % 2**32
+            counts[hashed >> 14] += 1
+    return counts
+
+
+def plain_weights(texts, epochs):
+    """TF-IDF and FTRL-Proximal in dictionaries. Each epoch is a list of a text and the number of its language."""
+    holders, state = Counter(feature for text in texts for feature in plain_ngrams(text)), {}
+
+    def weight(z, n):
+        shrunk = max(abs(z) - TRAINING.l1, 0)
+        return -math.copysign(shrunk, z) / ((TRAINING.beta + math.sqrt(n)) / TRAINING.alpha + TRAINING.l2)
+
+    for examples in epochs:
+        cells = defaultdict(lambda: (0, 0), state)
+        for text, label in examples:
+            idf = {feature: 1 + math.log((1 + len(texts)) / (1 + holders[feature])) for feature in plain_ngrams(text)}
+            values = {feature: (1 + math.log(count)) * idf[feature] for feature, count in plain_ngrams(text).items()}
+            length = math.hypot(*values.values())
+            odds = [math.exp(sum(weight(*cells[own, f]) * x / length for f, x in values.items())) for own in range(3)]
+            for own in range(3):
+                for feature, value in values.items():
+                    (z, n), gradient = cells[own, feature], (odds[own] / sum(odds) - (own == label)) * value / length
+                    step = (math.sqrt(n + gradient**2) - math.sqrt(n)) / TRAINING.alpha
+                    cells[own, feature] = z + gradient - step * weight(z, n), n + gradient**2
+        state = {cell: sums for cell, sums in cells.items() if weight(*sums)}
+    weights = np.zeros((3, 2**18))
+    weights[tuple(zip(*state))] = [weight(*sums) for sums in state.values()]
+    return weights
+
+
+def test_the_weights_match_plain_tf_idf_and_ftrl(spark):
+    rows = [(n % 3, prose(n, 6, f"{own} ta ti"), lang) for n, (lang, own) in enumerate([*SYLLABLES.items()] * 8)]
+    docs = frame(spark, rows + rows[:5], LABELLED)
+    examples = docs.selectExpr("text", "int(doc_id) AS label").distinct()
+    epochs = [examples.orderBy(F.xxhash64(F.lit(epoch), "text", "label")).collect() for epoch in range(2)]
+    expected = plain_weights([text for _, text, _ in rows + rows[:5]], epochs)
+    assert np.allclose(dense(train_identifier(docs, training=replace(TRAINING, epochs=2))), expected, atol=1e-4)
+
+
+def test_a_hundred_languages_make_a_small_model_and_repeats_lose_none(spark):
+    draw = random.Random(6)
+    syllables = [" ".join(draw.choice("bdfgklmnprstvz") + draw.choice("aeiouäé") for _ in range(6)) for _ in range(100)]
+    rows = [(lang, prose(n, 20, own), f"{lang:02d}") for lang, own in enumerate(syllables) for n in range(10 + lang)]
+    docs, in_four_tasks = frame(spark, rows + rows[:10] * 2000, LABELLED), replace(TRAINING, rows_per_task=300)
+    identifier = train_identifier(docs, rows_per_language=12, training=in_four_tasks, weights_per_language=400)
+    assert len(identifier.weights.by_class.values) <= 100 * 400
+    new = frame(spark, [(lang, prose("new", 30, own)) for lang, own in enumerate(syllables)])
+    assert [int(row.lang_pred) for row in sorted(identify_languages(new, identifier).collect())] == list(range(100))
+
+
+def test_the_query_never_sees_the_languages_of_the_held_out_fifth(spark, tmp_path):
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(-20, 20)}
+    documents = [(n, prose(n, 9), "leaked" if held_out else "aa", None, None) for n, held_out in is_held_out.items()]
+    rows = sorted(document_languages(spark, write_corpus(tmp_path, documents=documents)).collect())
+    assert [row[:3] for row in rows] == [(*entry, "aa") for entry in is_held_out.items()]
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in load(sample_dir, "documents")}
     held_out = document_languages(spark, sample_dir).where("held_out").collect()
@@ -65,7 +142,7 @@ def test_without_examples_nothing_is_determined(odd_docs, no_docs, identifier):
 
 def test_training_ignores_the_partitioning(examples, identifier):
     again = train_identifier(examples.repartition(5), rows_per_language=50)
-    assert np.allclose(again.weights, identifier.weights) and again.temperature == identifier.temperature
+    assert np.allclose(dense(again), dense(identifier)) and again.temperature == identifier.temperature
 
 
 def test_features_of_a_text_ignore_its_neighbours():
@@ -90,4 +167,4 @@ def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(5)
     logits = draw.normal(size=(4000, 3))
     labels = (softmax(logits).cumsum(1) < draw.random((4000, 1))).sum(1)
-    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.12)
+    assert best_temperature(calibration_losses(3 * logits, labels), 4000) == pytest.approx(3, rel=0.12)
