@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical text. All of it runs in the JVM.
 
 The canonical form leaves out what doesn't change a licence: case, white space, punctuation, comment marks, list
-numbers, copyright lines and variant spellings. Any other change gives another digest, so an altered licence is never
-mistaken for the original.
+numbers, copyright statements and variant spellings. Any other change gives another digest, terms added after such a
+statement included, so an altered licence isn't mistaken for the original.
 """
 
 from functools import reduce
@@ -63,15 +63,33 @@ _FULL = "_full"
 # Copies of a long licence often stop at or just before this line, without the advice on applying it that follows.
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-# At the start of a line, after any comment marks: a copyright statement, which has a year or a sign, or a list number.
+# The words that follow "copyright" or "(c)" within the terms of a licence, where a wrapped line may begin with them.
+_NO_HOLDER = (
+    r"and|are|disclaimer|doctrines|holders?|if|interest|laws?|licen[cs]e|notices?|on|or|owners?|ownership|permission"
+    r"|statement|the\h*+(?:software|$)|treaty|under|year|you"
+)
+
+# The words with which a copyright line turns from naming the holders to stating terms.
+_TERMS = (
+    "all rights reserved|licen[cs]ed|released|distributed|is|are|be|cannot|must|shall|no|not|only|except|unless|use"
+    "|(?:non-?)?commercial|confidential|proprietary|forbidden|prohibited|permission|permitted|this"
+)
+
+# At the start of a line, after any comment marks: a copyright statement, or a list number. A statement ends with its
+# line or its sentence, or where terms begin. The full stop of an initial or a title, or one before "and", ends nothing.
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*+\d{4})"
-_UP_TO_A_NOTICE = r"[^\n]*?(?=all rights reserved|(?:licen[cs]ed|released|distributed) under|$)"
+_COPYRIGHT = rf"(?:©|(?:copyright:?|\(c\))(?:\h*+(?:\(c\)|©|\d{{4}}|[<\[{{])|\h++(?=\p{{L}})(?!(?:{_NO_HOLDER})\b)))"
+_SENTENCE_END = r"(?<=\p{L}{2}[.!?;])(?<!\b(?:dr|jr|mr|ms|mrs|sr|st|co|prof)\.)\h++(?!and\b|copyright\b)\p{L}"
+_HOLDERS = rf"[^\n]*?(?=\b(?:{_TERMS})(?=[.,;!]?(?:\s|$))(?<![.@]..)|{_SENTENCE_END}|$)"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
 
 # A digest and its name take about as much room as this many rows of a few numbers.
 _ROWS_PER_DIGEST = 4
 
+# A licence of several lines is sought wherever a line begins with so many of its first letters. Those openings are
+# always broadcast, so a catalogue may have only so many.
+_OPENING_LETTERS, MOST_OPENINGS = 12, 500_000
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a ``license_id`` and a ``text`` for every licence, header and notice that it knows."""
@@ -112,21 +130,45 @@ def canonical_digest(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, each of its paragraphs and each of its lines among ``known`` licences.
 
+    Where a line begins as a licence of several lines does, the run of paragraphs of that licence's length is looked up
+    too. So a whole licence is found above or within other text, such as code, however it is wrapped.
+
     ``known`` has ``license_id`` and ``text``, and is the built-in catalogue by default; rows with a null are ignored.
     The result has ``doc_id``, the ``text_digest``, the sorted ids of all ``licenses`` found, and ``is_license`` if the
     entire text is one. Licences with the same text are all reported. A null or empty text has no digest and no licence.
-    Rows with the same id, null included, and the same text give one row. Only digests are shuffled.
+    Rows with the same id, null included, and the same text give one row. Texts of any length are read whole,
+    and only digests are shuffled.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    named = known.select(canonical_digest(whole_text()).alias("digest"), "license_id").dropna().distinct()
-    digests, size = checkpoint_measuring(named, F.count("*"))
+    lines, passage, place = F.col("lines"), F.col("passage"), F.col("place")
+    catalogue = known.select("license_id", _squeezed_lines(whole_text()).alias("lines"))
+    opening = F.when(lines.rlike("[^\n]\n+[^\n]"), F.left(_canonical(lines), F.lit(_OPENING_LETTERS))).alias("opening")
+    named = catalogue.select(_digest(lines).alias("digest"), "license_id", opening, F.length(_canonical(lines)))
+    named, (size, opening_count) = checkpoint_measuring(
+        named.toDF("digest", "license_id", "opening", "length").dropna(subset=["digest", "license_id"]).distinct(),
+        F.struct(F.count("*"), F.count("opening")),
+    )
+    if opening_count > MOST_OPENINGS:
+        raise ValueError(f"A catalogue may hold at most {MOST_OPENINGS} texts of several lines.")
+    digests = named.select("digest", "license_id")
+    openings = named.dropna().groupBy("opening").agg(F.collect_set("length").alias("lengths"))
 
-    lines = F.col("lines")
-    passages = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n")))
+    # The entire text has place 0, and its lines follow in order.
     squeezed = docs.select("doc_id", text_hash(), _squeezed_lines(whole_text()).alias("lines"))
-    units = squeezed.select("doc_id", "text_hash", F.posexplode_outer(passages).alias("place", "passage"))
-    units = units.select("doc_id", "text_hash", "place", _digest(F.col("passage")).alias("digest"))
-    is_whole = F.col("place") == 0
+    paragraphs = F.filter(F.split(lines, "\n\n+"), lambda paragraph: paragraph.contains("\n") & (paragraph != lines))
+    cut = squeezed.withColumn("each_line", F.split(lines, "\n"))
+    cut = cut.withColumn("passages", F.concat(F.array(lines), "each_line", paragraphs))
+    units = cut.select("doc_id", "text_hash", "each_line", F.posexplode_outer("passages").alias("place", "passage"))
+    own_opening = F.left(_canonical(F.left(passage, F.lit(3 * _OPENING_LETTERS))), F.lit(_OPENING_LETTERS))
+    units = units.withColumn("opening", F.when(place.between(1, F.size("each_line")), own_opening))
+    units = units.join(F.broadcast(openings), "opening", "left")
+
+    # A null length stands for the passage itself.
+    units = units.withColumn("length", F.explode_outer(F.concat(F.array(F.lit(None)), "lengths")))
+    length = F.col("length")
+    run_digest = _run_digest(F.slice("each_line", place, length), length)
+    digest = F.when(length.isNull(), _digest(passage)).otherwise(run_digest)
+    units, is_whole = units.select("doc_id", "text_hash", "place", digest.alias("digest")), place == 0
     matched = units.join(broadcast_if_small(digests, size * _ROWS_PER_DIGEST), "digest", "left")
     return (
         matched.where(is_whole | F.col("license_id").isNotNull())
@@ -142,11 +184,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 def _squeezed_lines(text: Column) -> Column:
     """A text's letters and digits in lower case, still in lines, without copyright statements and list numbers."""
-    plain = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}{_UP_TO_A_NOTICE}|{_LIST_NUMBER})", "")
+    plain = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}{_HOLDERS}|{_LIST_NUMBER})", "")
     return F.regexp_replace(plain, r"[^\p{L}\p{N}&\n]+", "")
 
 
-def _digest(lines: Column) -> Column:
+def _canonical(lines: Column) -> Column:
     replacements = {"\n": "", **EQUIVALENT_SPELLINGS}.items()
-    canonical = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, lines)
-    return F.when(lines.rlike("[^\n]"), F.sha2(canonical, 256))
+    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, lines)
+
+
+def _digest(lines: Column) -> Column:
+    return F.when(lines.rlike("[^\n]"), F.sha2(_canonical(lines), 256))
+
+
+def _run_digest(each_line: Column, length: Column) -> Column:
+    """The digest of the first ``length`` canonical characters of some lines; null unless a paragraph ends there."""
+    marked = _canonical(F.regexp_replace(F.concat(F.array_join(each_line, "\n"), F.lit("\n\n")), "\n\n+", "/"))
+    run = F.regexp_substr(marked, F.format_string(r"\A(?:/?+[^/]){%d}+/", length))
+    return F.sha2(F.replace(run, F.lit("/")), 256)

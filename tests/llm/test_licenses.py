@@ -1,11 +1,12 @@
 """The copyright holders here are made up for the tests."""
 
+import hashlib
 import re
 import textwrap
 
 from pyspark.sql import functions as F
 
-from crawlframe.llm.licenses import TEXTS_FOLDER, canonical_digest, known_licenses, scan_licenses
+from crawlframe.llm.licenses import EQUIVALENT_SPELLINGS, TEXTS_FOLDER, canonical_digest, known_licenses, scan_licenses
 from crawlframe.llm.queries import license_findings
 from tests.llm.corpus import ODD_ROWS, frame, prose
 from tests.support import assert_same_rows, load, plan_of
@@ -24,6 +25,12 @@ CASES = [
         True,
     ),
     (MIT + "The Software shall not be sold.", [], False),
+    (f"Copyright Jo Example and contributors\n\n{MIT}", ["MIT"], True),
+    (f"(c) Dr. Jo Q. Example, Example Inc. and others <jo@example.no>\n{MIT}", ["MIT"], True),
+    (f"Copyright 2020 Jo. Commercial use is forbidden.\n\n{MIT}", ["MIT"], False),
+    (f"Copyright The Example Authors, not for resale\n\n{MIT}", ["MIT"], False),
+    (f"/*\n * Copyright Jo Example\n *\n{textwrap.indent(MIT, ' * ')} */\n" + "int x = 1;\n" * 60_000, ["MIT"], False),
+    (f"#!/bin/sh\n{textwrap.indent(BSD, '# ')}\n\nexit 0", ["BSD-3-Clause"], False),
     (MIT.replace("without restriction", "with restriction"), [], False),
     (f"{prose(1, 30)}\n\n{textwrap.indent(MPL, '# ')}#\n{prose(2, 30)}", ["MPL-2.0"], False),
     (f"{prose(3, 50_000)}\nReleased under the MIT licence\n// SPDX-License-Identifier: Zlib", ["MIT", "Zlib"], False),
@@ -51,6 +58,20 @@ def test_long_licences_are_known_by_their_entire_text(spark):
     assert all(row.licenses == [name] for row, (name, _, is_license) in zip(rows, cases) if is_license)
 
 
+def test_digests_match_a_plain_canonical_form_however_a_licence_is_wrapped(spark):
+    texts, digests = [], []
+    for name in ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Zlib"):
+        terms = re.sub(r"(?m)^\s*\d\. ", "", (TEXTS_FOLDER / f"{name}.txt").read_text())
+        canonical = "".join(filter(str.isalnum, terms.lower()))
+        for variant, usual in EQUIVALENT_SPELLINGS.items():
+            canonical = canonical.replace(variant, usual)
+        for width in range(20, 100, 3):
+            texts.append(f"Copyright Jo Example\n{textwrap.fill(terms, width)}")
+            digests.append(hashlib.sha256(canonical.encode()).hexdigest())
+    found = scan_licenses(frame(spark, list(enumerate(texts))))
+    assert_same_rows(found.where("is_license").select("doc_id", "text_digest"), enumerate(digests))
+
+
 def test_no_two_built_in_licences_share_a_digest(spark):
     named = known_licenses(spark).select(canonical_digest(F.col("text")), "license_id").distinct().collect()
     assert len(dict(named)) == len(named) > 1000
