@@ -1,15 +1,15 @@
 """Scoring texts with a smoothed trigram model that is stored as sharded Elias-Fano tries.
 
-The model holds every trigram of its corpus, so it grows with it and is never broadcast. Scoring sends each text's
-trigrams, as packed ids, to tasks that map the right shard, and adds up the costs per text. Any task can map any shard,
-so the lookups of a busy one are split over as many tasks as they need.
+The model holds every trigram of its corpus, so it grows with it and is never broadcast. Scoring reads the texts
+once. It sends their trigrams, as packed ids, to tasks that map the right shard, and adds up the answers per text. Any
+task can map any shard, so the lookups of a busy one are split over as many tasks as they need.
 
 A model is a folder with ``words`` (a table), ``tries`` (a file per shard) and ``settings``, which is written last.
 Executors open the tries through PyArrow, so the folder must be on a file system that it knows, such as HDFS or S3.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +18,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crawlframe.llm.arrays import offsets_of, owners_of, pack_rows, run_heads, to_lists, unpack_rows
+from crawlframe.llm.arrays import from_lists, offsets_of, owners_of, pack_rows, run_heads, to_lists, unpack_rows
 from crawlframe.llm.columns import text_hash, whole_text
 from crawlframe.llm.ngram_training import build_tries, by_shard
-from crawlframe.llm.ngram_trie import COST_UNIT, Shard, cost_column, cost_of, mapped_trie
-from crawlframe.llm.ngram_vocabulary import COMMON_WORDS, Vocabulary, count_words, tokens_of
-from crawlframe.llm.tasks import gathered, in_chunks, map_texts, share
-from crawlframe.operators.joins import lookup
+from crawlframe.llm.ngram_trie import COST_UNIT, Shard, cost_of, is_rare, mapped_trie
+from crawlframe.llm.ngram_vocabulary import COMMON_WORDS, WORD_COUNTS, Vocabulary, count_words, tokens_of
+from crawlframe.llm.tasks import gathered, in_chunks, share
 from crawlframe.session import freeing_shuffles
-from crawlframe.sources.checkpoints import checkpoint, release
 from crawlframe.sources.folders import create_folder, full_uri, scratch_folder
 
 TOKENS_PER_SHARD = 2_500_000
@@ -39,6 +39,7 @@ DISCOUNTS = (0.8, 0.9)
 _LOOKUP_BYTES = _COSTS_PER_SUM = 1 << 20
 
 _TEXT = ["doc_id", "text_hash"]
+_FIGURES = {"copies": "long", "n_tokens": "long", "n_known": "long", "add_one": "double", "cost": "long"}
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,8 @@ class LanguageModel:
     vocabulary: Broadcast
     tokens: int
     words: int
-    unknown: float
-    total_weight: int
+    shards: int
     has_split_roots: bool
-    rare_shards: range
 
 
 def train_language_model(
@@ -66,7 +65,7 @@ def train_language_model(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end; a null text has only
     the end. ``model_dir`` must not hold a model yet. Without it, the model lasts only as long as the application.
-    ``common_words`` bounds how many words are broadcast. The others are joined, which gives the same scores.
+    ``common_words`` bounds how many words are broadcast. The others stay in their shards, with the same scores.
     """
     if not all(0 < discount < 1 for discount in discounts):
         raise ValueError("Discounts must lie strictly between 0 and 1.")
@@ -76,21 +75,19 @@ def train_language_model(
         count_words(docs).write.parquet(f"{folder}/words")
         model = _open_model(spark, folder, tokens_per_shard, common_words)
         create_folder(spark, f"{folder}/tries")
-        tries_uri = full_uri(spark, f"{folder}/tries")
-        layout = model.has_split_roots, model.rare_shards
-        trigrams = build_tries(docs, _word_counts(spark, folder), model.vocabulary, tries_uri, discounts, *layout)
-    figures = {"tokens_per_shard": tokens_per_shard, "common_words": common_words, "trigrams": trigrams}
-    settings = (F.lit(figure).alias(name) for name, figure in figures.items())
+        trigrams = build_tries(docs, model.vocabulary, model.shards, full_uri(spark, f"{folder}/tries"), discounts)
+    figures = {"tokens_per_shard": tokens_per_shard, "common_words": common_words, "shards": model.shards}
+    settings = (F.lit(figure).alias(name) for name, figure in {**figures, "trigrams": trigrams}.items())
     spark.range(0, 1, 1, 1).select(*settings).write.json(f"{folder}/settings")
     return model
 
 
 def load_language_model(spark: SparkSession, model_dir: str) -> LanguageModel:
     """Open a model that was trained earlier. One whose training didn't finish has no settings, and fails to open."""
-    settings = spark.read.schema("tokens_per_shard long, common_words long").json(f"{model_dir}/settings").first()
-    if settings.common_words is None:
-        raise ValueError(f"{model_dir} holds a model of hashed word classes, which has to be trained again.")
-    return _open_model(spark, model_dir, *settings)
+    settings = spark.read.json(f"{model_dir}/settings").first()
+    if "shards" not in settings:
+        raise ValueError(f"{model_dir} holds a model in an earlier layout, which has to be trained again.")
+    return _open_model(spark, model_dir, settings.tokens_per_shard, settings.common_words)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,15 +97,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shows how much the contexts explain. A null or empty text is scored as its end alone. Rows with the same id, null
     included, and the same text give one row.
     """
-    with freeing_shuffles(docs.sparkSession):
-        parts = _word_figures(docs, model).unionByName(_trigram_costs(docs, model), allowMissingColumns=True)
 
     def per_copy(name: str) -> Column:
         return F.sum(name) / F.sum("copies")
 
     all_words = math.log10(model.tokens + model.words + 1)
     return (
-        parts.groupBy(*_TEXT)
+        _partial_figures(docs, model)
+        .groupBy(*_TEXT)
         .agg(
             per_copy("n_tokens").cast("long").alias("n_tokens"),
             per_copy("n_known").cast("long").alias("n_known"),
@@ -120,100 +116,101 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _open_model(spark: SparkSession, folder: str, tokens_per_shard: int, common_words: int) -> LanguageModel:
-    vocabulary = Vocabulary(_word_counts(spark, folder), tokens_per_shard, common_words)
-    figures = vocabulary.tokens, vocabulary.words, vocabulary.unknown, vocabulary.total_weight
-    return LanguageModel(folder, share(spark, vocabulary), *figures, vocabulary.split_ids > 0, vocabulary.rare_shards)
-
-
-def _word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("word long, count long").parquet(f"{folder}/words")
-
-
-def _word_figures(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per text, the sums that need no context. Only words that aren't common are joined to their counts."""
-    shared = model.vocabulary
-
-    def measure(texts: pa.Array) -> list:
-        vocabulary, (offsets, tokens) = shared.value, tokens_of(texts)
-        ids = vocabulary.common_ids(tokens)
-        counts, is_rare = vocabulary.counts[ids], ids == 0
-        costs = cost_of(vocabulary.unigram_codes[ids] * ~is_rare)
-        sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (counts > 0, np.log10(counts + 1), costs))
-        return [np.diff(offsets), *sums, to_lists(offsets_of(is_rare)[offsets], tokens[is_rare])]
-
-    schema = "n_tokens long, n_known long, add_one double, cost long, rare array<long>"
-    common = checkpoint(map_texts(docs, measure, schema, ("doc_id", text_hash(), F.lit(1).alias("copies"))))
-    rare = common.select(*_TEXT, F.explode("rare").alias("word"))
-    terms = lookup(rare, _word_counts(docs.sparkSession, model.folder), ["word"]).select(
-        *_TEXT,
-        F.col("count").isNotNull().cast("long").alias("n_known"),
-        F.log10(F.zeroifnull("count") + 1).alias("add_one"),
-        cost_column(F.coalesce("count", F.lit(model.unknown)) / model.total_weight).alias("cost"),
-    )
-    parts = common.drop("rare").unionByName(terms, allowMissingColumns=True)
-    figures = checkpoint(parts.groupBy(*_TEXT).agg(*(F.sum(name).alias(name) for name in parts.drop(*_TEXT).columns)))
-    release(common)
-    return figures
+    vocabulary = Vocabulary(spark.read.schema(WORD_COUNTS).parquet(f"{folder}/words"), tokens_per_shard, common_words)
+    figures = vocabulary.tokens, vocabulary.words, vocabulary.layout.size, vocabulary.layout.split_ids > 0
+    return LanguageModel(folder, share(spark, vocabulary), *figures)
 
 
-def _trigram_costs(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``cost`` that each text's contexts add to that of its words alone, in one row or a few.
+def _partial_figures(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's ``_FIGURES``, in one row or a few that add up to them.
 
+    The task that reads a text works out those of its common words. The shards add its rare words and its contexts.
     A text has only a few trigrams in any one shard. So texts travel in bundles, there and back: a row holds lists of
-    keys and figures for all texts of a chunk that are bound for the same place.
+    keys and figures for all texts of a chunk that are bound for the same place. A list of zeros is left null.
     """
     spark = docs.sparkSession
     shared, tries_uri = model.vocabulary, full_uri(spark, f"{model.folder}/tries")
     destinations = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "text_hash": "int", **_FIGURES}
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
+    bundle = StructType.fromDDL(f"shard int, {lists}, size array<int>, packed binary")
+    bundle_schema = to_arrow_schema(bundle)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             offsets, tokens = tokens_of(chunk["text"])
             trigrams = shared.value.trigrams(offsets, tokens)
+            # A negative shard marks figures that need no lookup. The hash spreads them over the tasks.
+            nowhere = np.full(len(chunk), -1 - chunk["text_hash"][0].as_py() % destinations)
+            yield _bundled(bundle_schema, nowhere, chunk, _common_word_figures(shared.value, offsets, trigrams[:, 2]))
+
             rooted = np.flatnonzero(trigrams[:, 0])
-            shards = shared.value.shards(trigrams[rooted, 0], trigrams[rooted, 1])
+            shards = shared.value.layout.shards(*trigrams.take(rooted, 0).T)
             shards, places = np.divmod(np.sort(shards.astype(np.int64) << 32 | rooted), 1 << 32)
             owners = owners_of(offsets)[places]
             firsts = np.flatnonzero(run_heads(shards) | run_heads(owners))
-            sizes = pa.array(np.diff(firsts, append=len(owners)), pa.int32())
-            bundles = _bundled(chunk.select(_TEXT).take(owners[firsts]).append_column("size", sizes), shards[firsts])
+            texts, sizes = chunk.select(_TEXT).take(owners[firsts]), np.diff(firsts, append=len(owners))
             packed = pack_rows(trigrams.take(places, 0).view(np.uint64), np.flatnonzero(run_heads(shards)))
-            yield bundles.append_column("packed", packed.cast(pa.binary()))
+            yield _bundled(bundle_schema, shards[firsts], texts, {"size": sizes}, packed=packed)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, bundles in by_shard(batches):
+            if shard < 0:
+                yield from bundles
+                continue
+            is_split = shared.value.layout.owner(shard) is not None
             with mapped_trie(f"{tries_uri}/{shard}.arrow", Shard) as trie:
                 for chunk in in_chunks(bundles, _LOOKUP_BYTES, "packed"):
-                    costs = trie.context_costs(unpack_rows(chunk["packed"], 3), shared.value.unigram_codes)
-                    texts = _unbundled(chunk, "size")
-                    costs = np.add.reduceat(costs, offsets_of(texts["size"].to_numpy())[:-1])
+                    costs, counts = trie.look_up(unpack_rows(chunk["packed"], 3), shared.value.unigram_codes, is_split)
+                    terms = {"cost": costs, **(_count_terms(counts) if counts.any() else {})}
+                    texts = _unbundled(chunk, ["size"])
                     bound_for = texts["text_hash"].to_numpy() % destinations
-                    order = np.argsort(bound_for)
-                    answers = texts.select(_TEXT).append_column("cost", pa.array(costs))
-                    yield _bundled(answers.take(order), bound_for[order])
+                    starts, order = offsets_of(texts["size"].to_numpy()), np.argsort(bound_for)
+                    figures = {name: np.add.reduceat(own, starts[:-1])[order] for name, own in terms.items()}
+                    yield _bundled(bundle_schema, bound_for[order], texts.take(order), figures)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in gathered((_unbundled(batch, "cost") for batch in batches), len, _COSTS_PER_SUM):
-            sums = pa.Table.from_batches(rows).group_by(_TEXT, use_threads=False).aggregate([("cost", "sum")])
-            yield from sums.select([*_TEXT, "cost_sum"]).rename_columns([*_TEXT, "cost"]).to_batches()
+        totals = [(name, "sum") for name in _FIGURES]
+        for rows in gathered((_unbundled(batch, _FIGURES) for batch in batches), len, _COSTS_PER_SUM):
+            sums = pa.Table.from_batches(rows).group_by(_TEXT, use_threads=False).aggregate(totals)
+            yield from sums.select([*_TEXT, *map("_".join, totals)]).rename_columns(list(columns)).to_batches()
 
     def delivered(bundles: DataFrame) -> DataFrame:
         return bundles.hint("rebalance", "shard").sortWithinPartitions("shard")
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    bundle = f"shard int, doc_id array<{id_type}>, text_hash array<int>"
-    texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
-    questions = texts.mapInArrow(route, f"{bundle}, size array<int>, packed binary")
-    answers = delivered(questions).mapInArrow(look_up, f"{bundle}, cost array<long>")
-    return delivered(answers).mapInArrow(add_up, f"doc_id {id_type}, text_hash int, cost long")
+    questions = docs.select("doc_id", text_hash(), whole_text().alias("text")).mapInArrow(route, bundle)
+    answers = delivered(questions).mapInArrow(look_up, bundle)
+    return delivered(answers).mapInArrow(add_up, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
-def _bundled(rows: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of equal ``shards``, with every column as a list."""
-    firsts = np.flatnonzero(run_heads(shards))
-    lists = {name: to_lists(np.append(firsts, len(shards)), rows[name]) for name in rows.schema.names}
-    return pa.record_batch({"shard": shards[firsts].astype(np.int32), **lists})
+def _count_terms(counts: np.ndarray) -> dict[str, np.ndarray]:
+    return {"n_known": counts > 0, "add_one": np.log10(counts + 1)}
 
 
-def _unbundled(bundles: pa.RecordBatch, figure: str) -> pa.RecordBatch:
-    return pa.record_batch({name: pc.list_flatten(bundles[name]) for name in (*_TEXT, figure)})
+def _common_word_figures(vocabulary: Vocabulary, offsets: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
+    is_common = ~is_rare(ids, len(vocabulary.counts))
+    ids = ids * is_common
+    terms = {"cost": cost_of(vocabulary.unigram_codes[ids] * is_common), **_count_terms(vocabulary.counts[ids])}
+    sums = {name: np.add.reduceat(own, offsets[:-1]) for name, own in terms.items()}
+    return {"copies": np.ones(len(offsets) - 1, np.int64), "n_tokens": np.diff(offsets), **sums}
+
+
+def _bundled(
+    schema: pa.Schema, shards: np.ndarray, texts: pa.RecordBatch, figures: dict[str, np.ndarray], **others: pa.Array
+) -> pa.RecordBatch:
+    """One row for each run of equal ``shards``, with the texts' keys and figures as lists."""
+    firsts = np.flatnonzero(run_heads(shards))
+    per_text = {name: texts[name] for name in _TEXT} | figures
+    given = {name: to_lists(np.append(firsts, len(shards)), own) for name, own in per_text.items()}
+    given |= {"shard": pa.array(shards[firsts]), **others}
+    return pa.record_batch([given.get(field.name, pa.nulls(len(firsts))).cast(field.type) for field in schema], schema)
+
+
+def _unbundled(bundles: pa.RecordBatch, figures: Iterable[str]) -> pa.RecordBatch:
+    columns, sizes = {name: pc.list_flatten(bundles[name]) for name in _TEXT}, pc.list_value_length(bundles["doc_id"])
+    for name in figures:
+        _, values = from_lists(bundles[name])
+        is_given = np.repeat(bundles[name].is_valid(), sizes)
+        columns[name] = np.zeros(len(is_given), values.dtype)
+        columns[name][is_given] = values
+    return pa.record_batch(columns)

@@ -1,13 +1,12 @@
-"""Counting the trigrams of a corpus and writing a trie for each shard of them.
+"""Counting the trigrams of a corpus and writing a trie for each shard of them, in one pass over the texts.
 
 Counts travel as rows of a ``shard`` and a ``packed`` list of ids and counts, already added up within the sending task.
-A root that is split over several shards takes a detour, because one of its contexts can still be hot: its counts are
-first combined by as many tasks as their size calls for, and its bigram counts are stored once for all its shards.
-Smoothing also needs the count of each rare word that follows a root. It travels as a trigram after two ids 0.
+Each shard adds up its own and stores them as a draft. Smoothing also needs some figures that span shards: the count of
+a rare follower, and the totals of a split root and of its contexts. So every shard sends in its share of those, the
+shares are pooled, and each gets back the sums that differ from its own. No task holds more than one shard's worth.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -17,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.array_files import mapped_arrays, save_arrays
-from crawlframe.llm.arrays import pack_rows, run_heads, runs, unpack_rows
+from crawlframe.llm.arrays import GOLDEN_RATIO, mix, pack_rows, run_heads, runs, unpack_rows
 from crawlframe.llm.columns import whole_text
-from crawlframe.llm.ngram_trie import Shard, Trie, is_rare, local_ids, quantise, save_trie
+from crawlframe.llm.ngram_layout import Layout
+from crawlframe.llm.ngram_trie import Pooled, Shard, Trie, is_rare, local_ids, quantise, save_trie
 from crawlframe.llm.ngram_vocabulary import TOKENS_PER_TALLY, Vocabulary, tokens_of
 from crawlframe.llm.tasks import gathered, in_chunks
-from crawlframe.operators.joins import lookup
 from crawlframe.sources.checkpoints import checkpoint, release
 from crawlframe.sources.folders import full_uri, remove_scratch_folder, scratch_folder
 
-_COUNTS = "shard int, packed binary"
+_PACKED = "shard int, packed binary"
+_DRAFT_COLUMNS = ("roots", "befores", "words", "counts")
 _RECORDS_PER_BATCH = 1 << 15
 
 # Three ids of so many bits are sorted as one number, which is faster. Trigrams with a wider id are sorted as rows.
@@ -34,62 +34,44 @@ _KEY_BITS = 21
 
 
 def build_tries(
-    docs: DataFrame,
-    word_counts: DataFrame,
-    vocabulary: Broadcast,
-    tries_uri: str,
-    discounts: tuple[float, float],
-    has_split_roots: bool,
-    rare_shards: range,
+    docs: DataFrame, vocabulary: Broadcast, shards: int, tries_uri: str, discounts: tuple[float, float]
 ) -> int:
-    """Write ``<shard>.arrow`` for every shard of the broadcast ``Vocabulary``, and return the number of trigrams."""
+    """Write ``<shard>.arrow`` for all ``shards`` of the broadcast ``Vocabulary``, and return the number of trigrams."""
     spark = docs.sparkSession
     scratch = scratch_folder(spark)
-    bigrams_uri = full_uri(spark, scratch)
+    drafts_uri = full_uri(spark, scratch)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in by_shard(batches):
-            yield from _count_rows(vocabulary.value, _added_up(rows))
-
-    def store_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in by_shard(batches):
-            save_arrays({"records": _added_up(rows).ravel()}, f"{bigrams_uri}/{-shard}.arrow")
-            # Even a shard that got none of the root's contexts will be asked for its bigrams.
-            own_shards = np.arange(*vocabulary.value.first_shards[[-shard, 1 - shard]], dtype=np.int32)
-            yield pa.record_batch({"shard": own_shards, "packed": [b""] * len(own_shards)})
-
-    def shard_of(shard: int, rows: Iterator[pa.RecordBatch]) -> Shard:
-        words, records = vocabulary.value, _added_up(rows)
-        root = np.searchsorted(words.first_shards, np.int32(shard), "right") - 1
-        if root <= words.split_ids:
-            with mapped_arrays(f"{bigrams_uri}/{root}.arrow") as bigrams:
-                records = np.concatenate((bigrams["records"].reshape(-1, 4), records))
-        rare_words, unigrams, ids, counts = _numbered(words, records)
-        del records
-        return Shard(rare_words, quantise(unigrams[len(words.counts) :]), Trie.of(ids, counts, unigrams, discounts))
+            shares = _save_draft(vocabulary.value.layout, shard, rows, f"{drafts_uri}/{shard}.arrow")
+            firsts, lasts = shares.T[:2].view(np.uint64)
+            yield _packed(np.insert(shares, 5, shard, 1), mix(firsts * GOLDEN_RATIO + lasts) % shards)
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in by_shard(batches):
+            shares, firsts = _grouped(np.concatenate([unpack_rows(batch["packed"], 6) for batch in rows]), 2)
+            sums = np.repeat(np.add.reduceat(shares[:, 2:5], firsts), np.diff(firsts, append=len(shares)), 0)
+            differs = (sums != shares[:, 2:5]).any(1)
+            yield _packed(np.column_stack((shares[differs, :2], sums[differs])), shares[differs, 5])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in by_shard(batches):
-            shard = shard_of(number, rows)
+            sums = np.concatenate([unpack_rows(batch["packed"], 5) for batch in rows])
+            with mapped_arrays(f"{drafts_uri}/{number}.arrow") as arrays:
+                shard = _smoothed(vocabulary.value, arrays, Pooled(*sums.T), discounts)
             save_trie(shard, f"{tries_uri}/{number}.arrow")
             yield pa.record_batch({"trigrams": [len(shard.trie.third_chances)]})
 
-    counts, stored = _count_trigrams(docs, vocabulary, split_roots=False), []
-    if rare_shards:
-        stored.append(checkpoint(_count_rare_followers(docs, word_counts, vocabulary)))
-        # An unseen word can be looked up in a shard that no rare word fell into.
-        all_shards = spark.range(rare_shards.start, rare_shards.stop, 1, 1)
-        counts = counts.union(all_shards.select(F.col("id").cast("int"), F.lit(b"")))
-    if has_split_roots:
-        spread = _count_trigrams(docs, vocabulary, split_roots=True).hint("rebalance", "shard")
-        stored.append(checkpoint(spread.sortWithinPartitions("shard").mapInArrow(combine, _COUNTS)))
-        bigram_counts = reduce(DataFrame.union, stored).where(F.col("shard") < 0).repartition("shard")
-        stored.append(checkpoint(bigram_counts.sortWithinPartitions("shard").mapInArrow(store_bigrams, _COUNTS)))
-    for rows in stored:
-        counts = counts.union(rows.where(F.col("shard") >= 0))
-    built = counts.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, "trigrams long")
-    ((trigrams,),) = built.agg(F.zeroifnull(F.sum("trigrams"))).collect()
-    release(*stored)
+    def delivered(rows: DataFrame) -> DataFrame:
+        # Even a shard that gets nothing may be asked about an unseen word, so each gets an empty row.
+        rows = rows.union(spark.range(0, shards, 1, 1).select(F.col("id").cast("int"), F.lit(b"")))
+        partitions = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(partitions, "shard").sortWithinPartitions("shard")
+
+    shares = delivered(_count_trigrams(docs, vocabulary)).mapInArrow(draft, _PACKED)
+    pooled = checkpoint(delivered(shares).mapInArrow(pool, _PACKED))
+    ((trigrams,),) = delivered(pooled).mapInArrow(build, "trigrams long").agg(F.sum("trigrams")).collect()
+    release(pooled)
     remove_scratch_folder(spark, scratch)
     return trigrams
 
@@ -105,14 +87,11 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     return groupby(pieces(), lambda piece: piece["shard"][0].as_py())
 
 
-def _count_trigrams(docs: DataFrame, vocabulary: Broadcast, split_roots: bool) -> DataFrame:
-    """The counts for the roots that are split, with their bigrams too, or else for all the other roots."""
+def _count_trigrams(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Records of three ids and a count, as rows for their shards."""
 
     def trigrams_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids = vocabulary.value.trigrams(*tokens_of(chunk["text"]))
-        ids = ids.compress(vocabulary.value.is_split(ids[:, 0]) == split_roots, 0)
-        if split_roots:
-            ids = np.concatenate((ids, ids * (1, 0, 1)))
         keys, is_wide = _keys(ids)
         return keys, np.insert(ids[is_wide], 3, 1, 1)
 
@@ -121,38 +100,51 @@ def _count_trigrams(docs: DataFrame, vocabulary: Broadcast, split_roots: bool) -
             keys, wide = map(np.concatenate, zip(*arrived))
             arrived.clear()
             keys.sort()
-            yield from _count_rows(vocabulary.value, _records(*runs(keys), _summed(wide)))
+            records = _records(*runs(keys), _summed(wide, 3))
+            for start in range(0, len(records), _RECORDS_PER_BATCH):
+                part = records[start : start + _RECORDS_PER_BATCH]
+                yield _packed(part, vocabulary.value.layout.shards(*part.T[:3]))
 
-    return docs.select(whole_text().alias("text")).mapInArrow(count, _COUNTS)
+    return docs.select(whole_text().alias("text")).mapInArrow(count, _PACKED)
 
 
-def _count_rare_followers(docs: DataFrame, word_counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """The count of each rare word, once for every shard or split root in which it follows a root."""
+def _save_draft(layout: Layout, shard: int, rows: Iterable[pa.RecordBatch], uri: str) -> np.ndarray:
+    """Store a shard's trigrams in local ids, and return its shares of the ``Pooled`` figures, as rows."""
+    owner = layout.owner(shard)
+    # A record without count gives every shard of a split root the nodes that it may be asked for, whatever else it got.
+    records = _added_up(rows, np.array([[owner[0], *owner, 0]] if owner else [], np.int64).reshape(-1, 4))
+    roots, befores, words, counts = records.T
+    rare_words, _ = runs(np.sort(records[:, :3][is_rare(records[:, :3], layout.short_ids)]))
+    columns = [_narrowed(local_ids(ids, layout.short_ids, rare_words)) for ids in (roots, befores, words)]
+    save_arrays({"rare_words": rare_words, **dict(zip(_DRAFT_COLUMNS, [*columns, _narrowed(counts)]))}, uri)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            words = vocabulary.value
-            ids = words.trigrams(*tokens_of(chunk["text"]))
-            roots, befores, followers = ids[is_rare(ids[:, 2], len(words.counts))].T
-            shards = np.where(words.is_split(roots), -roots, words.shards(roots, befores))
-            yield pa.record_batch({"shard": shards, "word": followers})
+    rare, split = np.flatnonzero(is_rare(words, layout.short_ids)), np.flatnonzero(layout.is_split(words))
+    shares = [(0, words[rare], counts[rare], 0, 0), (roots[split], words[split], counts[split], 0, 0)]
+    if owner:
+        followers = 0 if layout.repeats_bigram(shard) else np.count_nonzero(runs(np.sort(words))[0])
+        shares += [(befores, roots, 0, counts, counts > 0), (0, roots[:1], 0, counts.sum(), followers)]
+    return _summed(np.concatenate([np.stack(np.broadcast_arrays(*share), 1) for share in shares]), 2)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = np.zeros((batch.num_rows, 4), np.int64)
-            records[:, 2], records[:, 3] = batch["word"].to_numpy(), batch["count"].to_numpy()
-            yield _packed(records, batch["shard"].to_numpy())
 
-    asked = docs.select(whole_text().alias("text")).mapInArrow(ask, "shard long, word long").distinct()
-    return lookup(asked, word_counts, ["word"], "inner").mapInArrow(answer, _COUNTS)
+def _smoothed(
+    vocabulary: Vocabulary, draft: dict[str, np.ndarray], pooled: Pooled, discounts: tuple[float, float]
+) -> Shard:
+    """A shard from its draft and from the sums that it got back."""
+    short_ids, rare_words = len(vocabulary.counts), draft["rare_words"]
+    roots, befores, words, counts = (draft[name] for name in _DRAFT_COLUMNS)
+    pooled = Pooled(*(local_ids(ids, short_ids, rare_words) for ids in pooled[:2]), *pooled[2:])
 
+    # A rare root has all its trigrams here, and a rare follower has either all of them here or a pooled count.
+    word_counts = np.maximum(*(np.bincount(ids, counts, short_ids + len(rare_words)) for ids in (roots, words)))
+    word_counts[pooled.lasts[pooled.firsts == 0]] = pooled.counts[pooled.firsts == 0]
+    word_counts[:short_ids] = vocabulary.counts
+    unigrams = vocabulary.unigrams(word_counts)
+    trie = Trie.of(np.stack((roots, befores, words), dtype=np.int32).T, counts, unigrams, discounts, pooled)
+    return Shard(rare_words, _narrowed(word_counts[short_ids:]), quantise(unigrams[short_ids:]), trie)
 
-def _count_rows(vocabulary: Vocabulary, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Records of three ids and a count as rows. Bigrams go under the negative of their root, in place of a shard."""
-    for start in range(0, len(records), _RECORDS_PER_BATCH):
-        part = records[start : start + _RECORDS_PER_BATCH]
-        roots, befores = part[:, 0], part[:, 1]
-        yield _packed(part, np.where(befores != 0, vocabulary.shards(roots, befores), -roots))
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))
 
 
 def _packed(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
@@ -162,36 +154,24 @@ def _packed(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "packed": packed.cast(pa.binary())})
 
 
-def _added_up(rows: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _added_up(rows: Iterable[pa.RecordBatch], first_records: np.ndarray) -> np.ndarray:
     """A record for each distinct trigram of one shard's rows, with its total count. Repeats don't pile up in memory."""
 
-    def parted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        records = unpack_rows(batch["packed"], 4)
+    def parted(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, is_wide = _keys(records)
         return keys, records[:, 3][~is_wide], records[is_wide]
 
-    keys = counts = np.empty(0, np.int64)
-    wide = np.empty((0, 4), np.int64)
-    for arrived in gathered(map(parted, in_chunks(rows, column="packed")), _size, TOKENS_PER_TALLY):
+    keys, counts, wide = parted(first_records)
+    parts = (parted(unpack_rows(chunk["packed"], 4)) for chunk in in_chunks(rows, column="packed"))
+    for arrived in gathered(parts, _size, TOKENS_PER_TALLY):
         keys, counts, wide = (np.concatenate(column) for column in zip((keys, counts, wide), *arrived))
         arrived.clear()
         order = np.argsort(keys)
         firsts = np.flatnonzero(run_heads(keys[order]))
-        keys, counts, wide = keys[order[firsts]], np.add.reduceat(counts[order], firsts), _summed(wide)
+        keys, counts, wide = keys[order[firsts]], np.add.reduceat(counts[order], firsts), _summed(wide, 3)
     return _records(keys, counts, wide)
 
 
-def _numbered(vocabulary: Vocabulary, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's rare words, the unigram probabilities by local id, and its trigrams in local ids with their counts."""
-    short_ids, ids, is_word = len(vocabulary.counts), records[:, :3], records[:, 0] == 0
-    rare_words, _ = runs(np.sort(ids[is_rare(ids, short_ids)]))
-    word_counts = np.pad(vocabulary.counts, (0, len(rare_words)))
-    word_counts[local_ids(records[is_word, 2], short_ids, rare_words)] = records[is_word, 3]
-    id_type = np.promote_types(np.int32, np.min_scalar_type(-len(word_counts)))
-    local = np.stack([local_ids(column[~is_word], short_ids, rare_words).astype(id_type) for column in ids.T])
-    return rare_words, vocabulary.unigrams(word_counts), local.T, records[:, 3][~is_word]
-
-
 def _keys(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One number for each row whose three ids fit in one, and whether each row is too wide for that."""
     is_wide = (ids[:, 0] | ids[:, 1] | ids[:, 2]) >> _KEY_BITS != 0
@@ -207,10 +187,15 @@ def _records(keys: np.ndarray, counts: np.ndarray, wide: np.ndarray) -> np.ndarr
     return records
 
 
-def _summed(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.lexsort(records.T[2::-1]), 0)
-    firsts = np.flatnonzero(run_heads(records[:, 0]) | run_heads(records[:, 1]) | run_heads(records[:, 2]))
-    return np.column_stack((records[firsts, :3], np.add.reduceat(records[:, 3], firsts)))
+def _grouped(records: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records sorted by their first columns, and where each group that agrees in those begins."""
+    records = records.take(np.lexsort(records.T[key_width - 1 :: -1]), 0)
+    return records, np.flatnonzero(np.any([run_heads(column) for column in records.T[:key_width]], 0))
+
+
+def _summed(records: np.ndarray, key_width: int) -> np.ndarray:
+    records, firsts = _grouped(records, key_width)
+    return np.column_stack((records[firsts, :key_width], np.add.reduceat(records[:, key_width:], firsts)))
 
 
 def _size(keys_and_wide: tuple[np.ndarray, ...]) -> int:

@@ -1,8 +1,11 @@
 """One shard of a trigram model, as a compressed trie in a file that tasks map into memory.
 
-The layout follows Pibiri and Venturini (2017). The root of a trigram is its middle word, so everything that smoothing
-needs for it is in one shard. Under the root lie the words that follow it, and the words that precede it. Under each
-of the latter lie the third words, named by their rank among the root's followers, which is far smaller than their id.
+The layout follows Pibiri and Venturini (2017). The root of a trigram is its middle word, so one lookup finds all that
+its probability needs. Under the root lie the words that follow it, and the words that precede it. Under each of the
+latter lie the third words, named by their rank among the root's followers, which is far smaller than their id.
+
+A context of a split root lies only in those shards that hold one of its trigrams. Its back-off is therefore charged a
+token earlier, by the bigram of the same two words, and is refunded where the trigram is found.
 """
 
 from collections.abc import Iterator
@@ -10,8 +13,6 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from crawlframe.llm.array_files import mapped_arrays, save_arrays
 from crawlframe.llm.arrays import distinct_numbers, offsets_of, run_heads, runs
@@ -45,10 +46,20 @@ def cost_of(codes: np.ndarray) -> np.ndarray:
     return np.square(codes, dtype=np.int64)
 
 
-def cost_column(chance: Column) -> Column:
-    """``cost_of`` a column of probabilities, once they are quantised."""
-    code = F.least(F.rint(F.sqrt(F.abs(F.log10(chance)) / COST_UNIT)), F.lit(255)).cast("long")
-    return code * code
+class Pooled(NamedTuple):
+    """Sums over all shards, for some bigrams and, where ``firsts`` is 0, single words.
+
+    ``counts`` says how often each occurs. As a context it is followed by ``totals`` tokens of ``kinds`` distinct words.
+    """
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+
+_NOTHING_POOLED = Pooled(*np.empty((5, 0), np.int64))
 
 
 class Level(NamedTuple):
@@ -89,77 +100,113 @@ class Trie(NamedTuple):
     root_backoffs: np.ndarray
     followers: Level
     follower_chances: np.ndarray
+    onward_backoffs: np.ndarray
     contexts: Level
     context_backoffs: np.ndarray
     thirds: Level
     third_chances: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discounts: tuple[float, float]) -> "Trie":
+    def of(
+        cls,
+        ids: np.ndarray,
+        counts: np.ndarray,
+        unigrams: np.ndarray,
+        discounts: tuple[float, float],
+        pooled: Pooled = _NOTHING_POOLED,
+    ) -> "Trie":
         """Smooth the counts of distinct trigrams by interpolated absolute discounting.
 
-        A row of ``ids`` holds the root, the word before it and the word after it, as places in ``unigrams``. A shard
-        with only some of a root's contexts gets that root's full bigram counts as trigrams that begin with id 0.
+        A row of ``ids`` holds the root, the word before it and the word after it, as places in ``unigrams``. One with
+        a count of 0 only adds its context and, unless its last id is 0, its bigram.
         """
         roots, befores, words = ids.T
         first_root = np.array([roots.min() if len(roots) else 0], np.int64)
         roots, bits = roots - first_root, len(unigrams).bit_length()
         root_count, last_id = int(roots.max(initial=0)) + 1, 2**bits - 1
-        is_trigram = befores > 0
+        as_pairs = (pooled.firsts - first_root) << bits | pooled.lasts
+        as_contexts = (pooled.lasts - first_root) << bits | pooled.firsts
+
+        def totals_and_kinds(keys: np.ndarray, members: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+            for terms, sums in ((counts, pooled.totals), (counts > 0, pooled.kinds)):
+                yield _completed(keys, np.bincount(members, terms, len(keys)), as_contexts, sums)
 
-        keys, context_of = distinct_numbers((roots << bits | befores)[is_trigram])
+        keys, context_of = distinct_numbers(roots << bits | befores)
         contexts = Level.of(keys >> bits, keys & last_id, root_count)
+        totals, kinds = totals_and_kinds(keys, context_of, counts)
+        backoffs = _backoffs(totals, kinds, discounts[1])
 
-        keys, pair_of = distinct_numbers(roots << bits | words)
-        pair_counts = np.bincount(pair_of, counts if is_trigram.all() else counts * ~is_trigram)
+        keys, pair_of = distinct_numbers((roots << bits | words)[words > 0])
+        counts, context_of = counts[words > 0], context_of[words > 0]
+        pair_counts = _completed(keys, np.bincount(pair_of, counts), as_pairs, pooled.counts)
         roots, words = keys >> bits, keys & last_id
-        pair_chances, root_backoffs = _discounted(roots, pair_counts, unigrams[words], discounts[0])
-        followers = Level.of(roots, words, root_count)
-        ranks = np.arange(len(roots)) - offsets_of(np.bincount(roots))[roots]
-
-        counts, pair_of = counts[is_trigram], pair_of[is_trigram]
-        chances, backoffs = map(quantise, _discounted(context_of, counts, pair_chances[pair_of], discounts[1]))
-        ranks = ranks[pair_of]
-        del keys, roots, words, counts, pair_of, pair_counts
+        root_totals, kinds = totals_and_kinds(np.arange(root_count) << bits, roots, pair_counts)
+        root_backoffs = _backoffs(root_totals, kinds, discounts[0])
+        pair_chances = (pair_counts - discounts[0]) / root_totals[roots] + root_backoffs[roots] * unigrams[words]
+        charged = quantise(_backoffs(pooled.totals, pooled.kinds, discounts[1])) * (pooled.firsts != pooled.lasts)
+        onward = _completed(keys, np.zeros(len(keys), np.uint8), as_pairs, charged)
+        bigrams = quantise(root_backoffs), Level.of(roots, words, root_count), quantise(pair_chances), onward
+
+        counts, context_of, pair_of = (column[counts > 0] for column in (counts, context_of, pair_of))
+        chances = quantise((counts - discounts[1]) / totals[context_of] + backoffs[context_of] * pair_chances[pair_of])
+        ranks = (np.arange(len(roots)) - offsets_of(np.bincount(roots))[roots])[pair_of]
+        del keys, roots, words, counts, pair_of, pair_counts, pair_chances, totals
         order = np.argsort(context_of << bits | ranks, kind="stable")
         thirds = Level.of(context_of[order], ranks[order], len(backoffs))
-        bigrams = quantise(root_backoffs), followers, quantise(pair_chances)
-        return cls(first_root, *bigrams, contexts, backoffs, thirds, chances[order])
-
-    def costs(self, roots: np.ndarray, befores: np.ndarray, words: np.ndarray, unigram_codes: np.ndarray) -> np.ndarray:
+        return cls(first_root, *bigrams, contexts, quantise(backoffs), thirds, chances[order])
+
+    def costs(
+        self,
+        roots: np.ndarray,
+        befores: np.ndarray,
+        words: np.ndarray,
+        unigram_codes: np.ndarray,
+        is_split: bool = False,
+    ) -> np.ndarray:
         """The cost of each word after the two before it. The nearer of those must be one of this shard's roots."""
+        # No bigram comes before the context that begins a text, so a root's context with itself is in all its shards.
+        was_charged = (befores != roots) & is_split
         roots = roots - self.first_root
         pairs, ranks = self.followers.find(roots, words)
-        backed_off = cost_of(self.root_backoffs[roots]) + cost_of(unigram_codes[words])
-        costs = np.where(pairs >= 0, cost_of(self.follower_chances[pairs]), backed_off)
+        costs, paired = cost_of(self.root_backoffs[roots]) + cost_of(unigram_codes[words]), np.flatnonzero(pairs >= 0)
+        costs[paired] = cost_of(self.follower_chances[pairs[paired]])
 
         contexts, _ = self.contexts.find(roots, befores)
         known = np.flatnonzero(contexts >= 0)
-        costs[known] += cost_of(self.context_backoffs[contexts[known]])
+        backoffs = cost_of(self.context_backoffs[contexts[known]])
+        costs[known] += backoffs
         possible = np.flatnonzero((pairs >= 0) & (contexts >= 0))
         thirds, _ = self.thirds.find(contexts[possible], ranks[possible])
         seen = np.flatnonzero(thirds >= 0)
         costs[possible[seen]] = cost_of(self.third_chances[thirds[seen]])
+
+        costs[known] -= backoffs * was_charged[known]
+        costs[paired] += cost_of(self.onward_backoffs[pairs[paired]])
         return costs
 
 
 class Shard(NamedTuple):
-    """A trie on ``local_ids``, with the sorted rare words that it holds and their quantised unigram probabilities."""
+    """A trie on ``local_ids``, with the sorted rare words that it holds, their counts and their unigram codes."""
 
     rare_words: np.ndarray
+    rare_counts: np.ndarray
     rare_codes: np.ndarray
     trie: Trie
 
-    def context_costs(self, trigrams: np.ndarray, common_codes: np.ndarray) -> np.ndarray:
-        """What each trigram's context adds to the unigram cost of its last word; nothing after an unseen root.
+    def look_up(self, trigrams: np.ndarray, common_codes: np.ndarray, is_split: bool) -> tuple[np.ndarray, np.ndarray]:
+        """What each trigram adds to the unigram costs of a text's common words, and its root's count if that is rare.
 
-        For a word that never followed the root this is only the back-offs, so the shard needn't know that word.
+        Every token is a root once, and a rare one is given its unigram cost then. To that of the last word the context
+        only adds a difference, so the shard needn't know a word that never followed the root.
         """
         roots, befores, words = (local_ids(ids, len(common_codes), self.rare_words) for ids in trigrams.T)
-        codes, costs = np.concatenate((common_codes, self.rare_codes)), np.zeros(len(roots), np.int64)
-        known = np.flatnonzero(roots)
-        costs[known] = self.trie.costs(roots[known], befores[known], words[known], codes) - cost_of(codes[words[known]])
-        return costs
+        codes, counts = np.concatenate((common_codes, self.rare_codes)), np.zeros(len(roots), np.int64)
+        costs = cost_of(codes[roots]) * is_rare(trigrams[:, 0], len(common_codes))
+        known, rare = np.flatnonzero(roots), np.flatnonzero(roots >= len(common_codes))
+        in_context = self.trie.costs(roots[known], befores[known], words[known], codes, is_split)
+        costs[known] += in_context - cost_of(codes[words[known]])
+        counts[rare] = self.rare_counts[roots[rare] - len(common_codes)]
+        return costs, counts
 
 
 def save_trie(trie: Trie | Shard, uri: str) -> None:
@@ -169,18 +216,25 @@ def save_trie(trie: Trie | Shard, uri: str) -> None:
 
 @contextmanager
 def mapped_trie(uri: str, kind: type = Trie) -> Iterator[Trie | Shard]:
-    """A trie whose arrays are views of its memory-mapped file, so that only the pages a search touches are read."""
+    """A trie whose arrays are views of its memory-mapped file.
+
+    On a mounted file system only the pages that a search touches are read. From any other, the file is fetched whole.
+    """
     with mapped_arrays(uri) as arrays:
         yield _assemble(kind, "trie", arrays)
 
 
-def _discounted(
-    contexts: np.ndarray, counts: np.ndarray, shorter: np.ndarray, discount: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each n-gram, given that of its ``shorter`` ending, and the back-off of each context."""
-    totals = np.bincount(contexts, counts)
-    backoffs = np.divide(discount * np.bincount(contexts), totals, out=np.ones(len(totals)), where=totals > 0)
-    return (counts - discount) / totals[contexts] + backoffs[contexts] * shorter, backoffs
+def _backoffs(totals: np.ndarray, kinds: np.ndarray, discount: float) -> np.ndarray:
+    """The probability that each context leaves to shorter ones: all of it, if it was never seen."""
+    return np.divide(discount * kinds, totals, out=np.ones(len(totals)), where=totals > 0)
+
+
+def _completed(keys: np.ndarray, own: np.ndarray, pooled_keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """A shard's own figures for some sorted keys, raised in place to the sums over all shards where there are any."""
+    places = np.searchsorted(keys, pooled_keys)
+    is_held = np.searchsorted(keys, pooled_keys, "right") > places
+    own[places[is_held]] = np.maximum(own[places[is_held]], sums[is_held])
+    return own
 
 
 def _arrays(part: tuple | np.ndarray, name: str) -> Iterator[tuple[str, np.ndarray]]:

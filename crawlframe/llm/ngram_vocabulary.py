@@ -1,8 +1,8 @@
-"""The words of an n-gram model: their counts, their ids in the trie, and the shard that each trigram belongs to.
+"""The words of an n-gram model: their counts, and their ids in the trie.
 
 Every word has an id of its own. The table of all words and their counts grows with the corpus and stays distributed.
 Tasks get only the *common* words, whose ids are short. The id of any other word, a *rare* one, is its 64-bit hash, and
-its count is joined from the table. Which words are common changes no score.
+its count lies in the shards that hold it. Which words are common changes no score.
 """
 
 from collections.abc import Iterator
@@ -12,24 +12,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.arrays import Words, offsets_of, run_heads, runs
+from crawlframe.llm.arrays import GOLDEN_RATIO, Words, offsets_of, run_heads, runs
 from crawlframe.llm.columns import whole_text
-from crawlframe.llm.ngram_trie import is_rare, quantise
+from crawlframe.llm.ngram_layout import Layout
+from crawlframe.llm.ngram_trie import quantise
 from crawlframe.llm.tasks import gathered, in_chunks
 
 # The common words are the end of a text and at most so many of the most frequent others.
 COMMON_WORDS = 2**21 - 1
 
-# The probability of meeting a new word is shared evenly by so many possible ones.
-UNSEEN_WORDS = 2**21 - 1
-
 # So many tokens are counted together in a task before anything is shuffled.
 TOKENS_PER_TALLY = 1 << 21
 
+WORD_COUNTS = "word long, follower long, count long"
+
+# A tally reports the bigrams that it meets so often, and at most so many of those get shards of their own.
+_REPORTED_PAIR_COUNT, _BUSY_PAIRS = 16, 2**20
+
 # The hash of the token that ends a text. It also stands before a text's first word.
 _END = 0
 
 
+def possible_new_words(words: int) -> int:
+    """Among how many words the probability of meeting a new one is shared, given the number that were seen.
+
+    There are always far more of them than of the words seen once, so none is as likely as any word that was seen.
+    """
+    return 2**21 + 16 * words
+
+
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and signed 64-bit hashes of each text's tokens: its words, then one end."""
     words = Words(texts)
@@ -37,33 +48,40 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """The hash, as ``word``, and the ``count`` of every distinct token."""
+    """The hash, as ``word``, and the ``count`` of every distinct token.
+
+    Further rows, with a ``follower``, give rough counts of the frequent bigrams. They serve only to lay out the shards.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in gathered((tokens_of(chunk["text"])[1] for chunk in in_chunks(batches)), len, TOKENS_PER_TALLY):
-            yield pa.record_batch(list(runs(np.sort(np.concatenate(tokens)))), names=["word", "count"])
+        for pieces in gathered((tokens_of(chunk["text"])[1] for chunk in in_chunks(batches)), len, TOKENS_PER_TALLY):
+            words, counts = runs(np.sort(tokens := np.concatenate(pieces)))
+            yield pa.record_batch({"word": words, "follower": pa.nulls(len(words), pa.int64()), "count": counts})
+            yield _frequent_pairs(tokens)
 
-    tallies = docs.select(whole_text().alias("text")).mapInArrow(tally, "word long, count long")
-    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
+    tallies = docs.select(whole_text().alias("text")).mapInArrow(tally, WORD_COUNTS)
+    return tallies.groupBy("word", "follower").agg(F.sum("count").alias("count"))
 
 
 class Vocabulary:
-    """What every task needs to know of the words, in about 60 MB at most by default.
+    """What every task needs to know of the words, and the ``layout`` of the shards, in 80 MB at most by default.
 
     Ids number the common words, commonest first, from 1; arrays other than ``first_ids`` are indexed by them. An unseen
     word has the weight ``unknown``; together those are as likely as the words that were seen once.
     """
 
-    def __init__(self, word_counts: DataFrame, tokens_per_shard: int, common_words: int):
+    def __init__(self, tallies: DataFrame, tokens_per_shard: int, common_words: int):
+        count, is_word = F.col("count"), F.col("follower").isNull()
+        word_counts = tallies.where(is_word).select("word", "count")
         # The words of n tokens have fewer than sqrt(2n) different counts.
         spectrum = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
         counts, words = (column.to_numpy()[::-1] for column in spectrum.columns)
         self.tokens, self.words = int(counts @ words), int(words.sum())
         unseen = int(words[counts == 1].sum()) + 1
-        self.unknown, self.total_weight = unseen / UNSEEN_WORDS, self.tokens + unseen
+        self.unknown, self.total_weight = unseen / possible_new_words(self.words), self.tokens + unseen
 
         rare_up_to = int(counts[np.cumsum(words) > common_words].max(initial=0))
-        common = word_counts.where((F.col("count") > rare_up_to) | (F.col("word") == _END)).toArrow()
+        common = word_counts.where((count > rare_up_to) | (F.col("word") == _END)).toArrow()
         order = np.lexsort((common["word"].to_numpy(), -common["count"].to_numpy()))
         self.hashes, self.counts = (np.append(0, common[name].to_numpy()[order]) for name in ("word", "count"))
         self.unigram_codes = quantise(self.unigrams(self.counts))
@@ -77,13 +95,9 @@ class Vocabulary:
         self.first_ids[slots[chained[heads]]] = chained[heads]
         self.next_ids[chained[:-1]] = chained[1:] * ~heads[1:]
 
-        # A word too frequent for one shard gets several, and its contexts are dealt among them. Others share shards.
-        self.split_ids = int(np.count_nonzero(self.counts > tokens_per_shard))
-        own_shards = offsets_of(-(-self.counts[: self.split_ids + 1] // tokens_per_shard))
-        shared_shards = own_shards[-1] + np.cumsum(self.counts[self.split_ids + 1 :]) // tokens_per_shard
-        self.first_shards = np.concatenate((own_shards, shared_shards), dtype=np.int32)
-        first_rare, rare_tokens = int(self.first_shards[-1]) + 1, self.tokens - int(self.counts.sum())
-        self.rare_shards = range(first_rare, first_rare - (-rare_tokens // tokens_per_shard))
+        busy = tallies.where(~is_word & (count > max(tokens_per_shard, self.tokens // _BUSY_PAIRS))).toArrow()
+        pairs = [*(self.common_ids(busy[name].to_numpy()) for name in ("word", "follower")), busy["count"].to_numpy()]
+        self.layout = Layout(self.counts, self.tokens - int(self.counts.sum()), np.stack(pairs, 1), tokens_per_shard)
 
     def unigrams(self, counts: np.ndarray) -> np.ndarray:
         """The probability without context of words that were seen so many times."""
@@ -104,21 +118,18 @@ class Vocabulary:
         If all words of the model are common, any other is known to be unseen and gets id 0.
         """
         ids = self.common_ids(tokens)
-        if self.rare_shards:
+        if self.layout.rare_shards:
             ids = np.where(ids > 0, ids, tokens)
         trigrams = np.stack((np.roll(ids, 1), np.roll(ids, 2), ids), 1)
         trigrams[offsets[:-1], 1] = trigrams[offsets[:-1], 0]
         return trigrams
 
-    def is_split(self, roots: np.ndarray) -> np.ndarray:
-        """Whether each root has several shards of its own."""
-        return (roots > 0) & (roots <= self.split_ids)
-
-    def shards(self, roots: np.ndarray, befores: np.ndarray) -> np.ndarray:
-        """The shard of each context. No root may be id 0."""
-        shards = self.first_shards.take(roots, mode="clip")
-        split = np.flatnonzero(self.is_split(roots))
-        shards[split] += befores[split] % (self.first_shards[roots[split] + 1] - shards[split])
-        rare = np.flatnonzero(is_rare(roots, len(self.counts)))
-        shards[rare] = self.rare_shards.start + roots[rare] % len(self.rare_shards)
-        return shards
+
+def _frequent_pairs(tokens: np.ndarray) -> pa.RecordBatch:
+    # Each pair's hash carries its place in the low bits, so that a plain sort finds an example of every run.
+    bits, firsts = len(tokens).bit_length(), np.roll(tokens, 1)
+    tagged = np.sort((firsts * GOLDEN_RATIO.view(np.int64) + tokens) >> bits << bits | np.arange(len(tokens)))
+    _, counts = runs(tagged >> bits)
+    is_frequent = counts >= _REPORTED_PAIR_COUNT
+    places = tagged[offsets_of(counts)[:-1][is_frequent]] & 2**bits - 1
+    return pa.record_batch({"word": firsts[places], "follower": tokens[places], "count": counts[is_frequent]})

@@ -96,13 +96,14 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | Non
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Each document's log10 probability under a trigram model of all documents but the held-out seventh."""
+    """Each document's log10 probability and perplexity under a trigram model of all but the held-out seventh."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold(7) == 2
     model = train_language_model(docs.where(~held_out), model_dir)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    return score_texts(docs, model).select(*columns)
+    perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return score_texts(docs, model).select(*columns, perplexity)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 from unittest import mock
 
@@ -9,9 +10,10 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from crawlframe.llm import array_files
 from crawlframe.llm.language_model import DISCOUNTS, load_language_model, score_texts, train_language_model
-from crawlframe.llm.ngram_trie import COST_UNIT, Trie, mapped_trie, quantise, save_trie
-from crawlframe.llm.ngram_vocabulary import UNSEEN_WORDS, tokens_of
-from tests.llm.corpus import ODD_ROWS, frame, prose, words_of
+from crawlframe.llm.ngram_trie import COST_UNIT, Shard, Trie, mapped_trie, quantise, save_trie
+from crawlframe.llm.ngram_vocabulary import COMMON_WORDS, Vocabulary, possible_new_words, tokens_of
+from crawlframe.llm.queries import language_model_scores
+from tests.llm.corpus import ODD_ROWS, frame, prose, words_of, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -28,7 +30,8 @@ class PlainModel:
         self.totals, self.kinds = Counter(), Counter(gram[:-1] for gram in self.grams)
         for gram, count in self.grams.items():
             self.totals[gram[:-1]] += count
-        self.unknown = (list(self.words.values()).count(1) + 1) / UNSEEN_WORDS
+        self.unseen = list(self.words.values()).count(1) + 1
+        self.unknown = self.unseen / possible_new_words(len(self.words))
 
     def trigrams(self, text):
         words = [None, None, *words_of(text), None]
@@ -39,7 +42,7 @@ class PlainModel:
 
     def chance(self, gram):
         if len(gram) == 1:
-            return (self.grams[gram] or self.unknown) / (self.totals[()] + self.unknown * UNSEEN_WORDS)
+            return (self.grams[gram] or self.unknown) / (self.totals[()] + self.unseen)
         own = (self.grams[gram] - DISCOUNTS[len(gram) - 2]) / self.totals[gram[:-1]]
         return own + self.backoff(gram[:-1]) * self.chance(gram[1:])
 
@@ -101,6 +104,37 @@ def test_words_that_are_not_broadcast_keep_their_own_contexts(spark, common_word
     assert_same_rows(score_texts(frame(spark, rows), model), [plain.row(*row) for row in set(rows)])
 
 
+def test_frequent_words_and_bigrams_are_split_over_shards_of_bounded_size(spark, tmp_path):
+    texts = [f"u{number} of the w{number % 700} the" for number in range(1000)] + [None] * 300
+    docs, plain = frame(spark, list(enumerate(texts))), PlainModel(texts)
+    model = train_language_model(docs, str(tmp_path), tokens_per_shard=100, common_words=5)
+    for path in tmp_path.glob("tries/*.arrow"):
+        with mapped_trie(str(path), Shard) as shard:
+            levels = shard.trie.follower_chances, shard.trie.context_backoffs, shard.trie.third_chances
+            assert max(map(len, levels)) < 150
+    rows = list(enumerate([*texts[:40], None, "the", "of the of the the", "new of the new", "u5 the of w7 of the w9"]))
+    assert_same_rows(score_texts(frame(spark, rows), model), [plain.row(*row) for row in rows])
+
+
+@pytest.mark.parametrize("words", [1, 100_000, 5_000_000])
+def test_an_unseen_word_costs_more_than_one_seen_once(spark, words):
+    counts = spark.range(words).selectExpr("id AS word", "bigint(NULL) AS follower", "1L AS count")
+    unseen, seen = quantise(Vocabulary(counts, 10**6, COMMON_WORDS).unigrams(np.array([0, 1])))
+    assert unseen > seen
+
+
+def test_the_query_learns_from_all_but_the_held_out_seventh(spark, tmp_path):
+    texts = dict(enumerate([prose(seed, seed, "ka lo mi") for seed in range(60)] + [None] * 9, -20))
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
+    plain = PlainModel([text for doc_id, text in texts.items() if not is_held_out[doc_id]])
+    expected = [
+        (doc_id, is_held_out[doc_id], tokens, known, plain.words.total(), base, score, 10 ** (-score / tokens))
+        for doc_id, tokens, known, base, score in (plain.row(*row) for row in texts.items())
+    ]
+    data_dir = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in texts.items()])
+    assert_same_rows(language_model_scores(spark, data_dir), expected)
+
+
 def test_a_trie_tells_apart_millions_of_ids():
     ids, counts = np.unique(np.random.default_rng(3).integers(1, 9, (300, 3)), axis=0, return_counts=True)
     asked, unigrams = np.indices((8, 8, 8)).reshape(3, -1) + 1, np.full(2**22 + 1, 1 / 8)
