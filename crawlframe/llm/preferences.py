@@ -51,7 +51,11 @@ class ChatTemplate:
 
 
 def format_preferences(
-    turns: DataFrame, pairs: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
+    turns: DataFrame,
+    pairs: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int = TURNS_PER_ROW,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Render each pair of a chosen and a rejected conversation as one prompt and two completions.
 
@@ -62,9 +66,9 @@ def format_preferences(
     ``prompt_turns`` turns. What follows on each side is ``chosen`` and ``rejected``. ``chosen_mask`` and
     ``rejected_mask`` are their trained spans in code points, ends exclusive. ``differs`` is false for equal sides.
 
-    A pair has one row, of ``part`` 0. Only a conversation of more than ``turns_per_row`` turns goes on in further
-    parts, so that none has to fit in a task; joining the parts' texts gives the whole, and masks count within their
-    part.
+    A pair has one row, however long it is. It is sorted, compared and rendered ``turns_per_row`` turns at a time, which
+    changes no result. For conversations too long for any row, ``in_parts`` returns those pieces instead, numbered by
+    ``part`` from 0; joining their texts gives the whole, and masks count within their part.
 
     Turns are compared by their order, not their numbers. Ties are ordered by role and text, and null numbers come last.
     Repeated turns and pairs count once. A null role is ``unknown`` and a null text is empty. Turns without ``conv_id``
@@ -100,13 +104,14 @@ def format_preferences(
         rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
         return [template.render(rest).alias(side), template.mask(rest).alias(f"{side}_mask")]
 
-    return (
+    parts = (
         lookup(compared, forks, _PAIR)
         .withColumn("fork", F.coalesce("first_fork", "fork"))
         .withColumn("prompt_turns", shared)
         .select(
             *_PAIR,
             "part",
+            "last_part",
             F.col("fork").isNotNull().alias("differs"),
             "prompt_turns",
             template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),
@@ -114,3 +119,28 @@ def format_preferences(
             *completion("rejected"),
         )
     )
+    if in_parts:
+        return parts.drop("last_part")
+    return _joined_parts(parts) if long_pairs else parts.drop("part", "last_part")
+
+
+def _joined_parts(parts: DataFrame) -> DataFrame:
+    """One row per pair. Only the pairs of several parts are shuffled."""
+    pieces = F.col("pieces")
+
+    def completion(side: str) -> list[Column]:
+        def moved(piece: Column, end: Column) -> Column:
+            shift = end - F.length(piece[side])
+            bounds = ("start", "end")
+            return F.transform(piece[f"{side}_mask"], lambda at: F.struct(*((at[n] + shift).alias(n) for n in bounds)))
+
+        ends = running(F.transform(pieces[side], F.length), operator.add)
+        mask = F.flatten(F.zip_with(pieces, ends, moved))
+        return [F.concat_ws("", pieces[side]).alias(side), mask.alias(f"{side}_mask")]
+
+    is_long, piece = F.col("last_part").isNotNull(), F.struct("part", *parts.drop(*_PAIR, "part").columns)
+    gathered = parts.where(is_long).groupBy(*_PAIR, "differs")
+    joined = gathered.agg(F.sum("prompt_turns").alias("turns"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+    texts = F.concat_ws("", pieces["prompt"]), *completion("chosen"), *completion("rejected")
+    whole = joined.select(*_PAIR, "differs", F.col("turns").cast("int"), *texts)
+    return parts.where(~is_long).drop("part", "last_part").union(whole)
