@@ -100,6 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, repeated or without id: ``doc_id`` and the probability ``score`` that its text is toxic.
 
     A null or empty text scores like any other without a cue. A model that saw no label gives 0. Nothing is shuffled.
+    Time is linear in a text's length, but an unbroken stretch of doubtful characters, such as ``a1a1a1...``, is decoded
+    one character at a time and so about a thousand times as slowly as plain text.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(docs, lambda texts: [shared.value(texts)], "score double")

@@ -1,15 +1,20 @@
 """The insults and their disguised spellings here are made up for the tests."""
 
+import math
+import re
+import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from crawlframe.llm.deobfuscation import _viterbi, restore_texts
+from crawlframe.llm.arrays import Words
+from crawlframe.llm.deobfuscation import LOOKALIKES, SPACERS, _viterbi, restore_texts
 from crawlframe.llm.queries import toxicity_scores
-from crawlframe.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_ROWS, frame, prose
+from crawlframe.llm.toxicity import _hashed_cues, score_toxicity, train_toxicity
+from tests.llm.corpus import ODD_ROWS, frame, prose, words_of, write_corpus
 from tests.support import load
 
 LABELS = "doc_id long, toxic int"
@@ -44,6 +49,62 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert caught / (caught + outcomes.count((1, 0))) >= 0.88 and caught / (caught + outcomes.count((0, 1))) >= 0.95
 
 
+def test_the_query_never_sees_the_labels_of_the_held_out_fifth(spark, tmp_path):
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(-20, 20)}
+    documents = [(doc_id, "nitwit", None, None, None) for doc_id in is_held_out]
+    labels = [(doc_id, None, 1) for doc_id in is_held_out if is_held_out[doc_id]]
+    rows = toxicity_scores(spark, write_corpus(tmp_path, documents=documents, labels=labels)).collect()
+    assert sorted(map(tuple, rows)) == [(*entry, 0.0, 0) for entry in is_held_out.items()]
+
+
+def plain_lattice(channel, text):
+    """Each character's readings with their costs, worked out one character at a time."""
+    padded = "   " + re.sub(r"([a-z])\1{3,}", r"\1\1\1", text.lower()) + "   "
+    places = range(3, len(padded) - 3)
+    letters = {at for at in places if padded[at].isalpha()}
+    in_word = letters | {at for at in places if padded[at] in LOOKALIKES}
+    alone = {at for at in in_word if not {at - 1, at + 1} & in_word}
+    between = {at for at in places if padded[at] in SPACERS and {at - 1, at + 1} <= in_word}
+    spaced_out = {at for at in between if {at - 1, at + 1} <= alone}
+    signs = re.finditer(f"[{re.escape(''.join(LOOKALIKES))}]+", padded)
+    anchored = [run.span() for run in signs if {run.start() - 1, run.end()} & (letters | spaced_out)]
+    swappable = {at for span in anchored for at in range(*span)}
+    doubled = {at for at in letters | swappable if padded[at] == padded[at - 1]}
+    for at in places:
+        own, beside = padded[at], {at - 1, at + 1}
+        readings = [(own, channel.member_costs[channel.symbols[ord(own)]])]
+        readings += [(letter, 3) for letter in LOOKALIKES[own]] if at in swappable else []
+        if at in spaced_out or (at in doubled and beside & doubled):
+            readings.append(("", 0.5))
+        elif at in doubled or (at in between and beside & (alone if own == " " else alone | letters)):
+            readings.append(("", 10 if own == " " else 6))
+        yield readings
+
+
+def plain_score(model, text):
+    """The best of all paths through the lattice, and the logistic function of its cues."""
+    channel = model.deobfuscator
+
+    def log_chance(path):
+        symbols = [int(channel.symbols[ord(character)]) for character in f"   {''.join(read for read, _ in path)}   "]
+        grams = (np.ravel_multi_index(symbols[at : at + 4], [32] * 4) for at in range(len(symbols) - 3))
+        return sum(channel.log_chances[gram] for gram in grams) - sum(cost for _, cost in path)
+
+    restored = "".join(read for read, _ in max(product(*plain_lattice(channel, text)), key=log_chance))
+    words = words_of(restored, "[a-z0-9]+")
+    cues = Counter(cue for word in words for cue in model.lexicon.features[_hashed_cues(Words(pa.array([word])))].flat)
+    values = {cue: math.sqrt(100 * count / (len(words) + 50)) for cue, count in cues.items()} | {0: 1}
+    margin = sum(value * (model.weights[cue, 1] - model.weights[cue, 0]) for cue, value in values.items())
+    return restored, 1 / (1 + math.exp(-margin))
+
+
+def test_restored_texts_and_scores_match_a_search_of_all_paths(model):
+    texts = [*DISGUISES, "", "ka 10 $ mi", "a nitwit, a NITWIT!", "k a_lo st4 anne", "ru-ne 3l el"]
+    restored, scores = zip(*(plain_score(model, text) for text in texts))
+    assert model.deobfuscator(pa.array(texts)).to_pylist() == list(restored)
+    assert model(pa.array(texts)) == pytest.approx(scores, rel=1e-4)
+
+
 def test_disguises_are_undone(model):
     restored = model.deobfuscator(pa.array([f"kalo {disguise} mine" for disguise in DISGUISES]))
     assert restored.to_pylist() == [f"kalo {word} mine" for word in DISGUISES.values()]
