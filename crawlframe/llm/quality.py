@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.columns import let, total, whole_text
+from crawlframe.sources.checkpoints import checkpoint
 
 # A repeated passage has eight words. Their hash is made from those of two, and then of four.
 _DOUBLINGS = 3
@@ -118,9 +119,16 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) ->
     )
 
 
-def keep_acceptable(docs: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
-    """The rows, with all their columns, whose ledger entry the policy accepts. Each row is judged by its own text."""
-    return docs.where(policy.accepts(_ledger_entry()["failed_bits"]))
+def keep_acceptable(docs: DataFrame, policy: Policy = WEB_POLICY, ledger_path: str | None = None) -> DataFrame:
+    """The rows, with all their columns, whose ledger entry the policy accepts. Each row is judged by its own text.
+
+    With ``ledger_path``, the ledger of all rows is written there as a new table. Each rule is still evaluated once.
+    """
+    if ledger_path is None:
+        return docs.where(policy.accepts(_ledger_entry()["failed_bits"]))
+    judged = checkpoint(docs.select(F.struct("*").alias("row"), _ledger_entry().alias("entry")))
+    judged.select("row.doc_id", "entry.*").write.parquet(ledger_path)
+    return judged.where(policy.accepts(F.col("entry.failed_bits"))).select("row.*")
 
 
 def _ledger_entry() -> Column:

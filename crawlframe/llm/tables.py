@@ -1,6 +1,7 @@
 """The tables of a corpus. Each is a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The usual schemas. A table may have more columns, or other types for item ids and labels, so it is read as stored.
 SCHEMAS = {
@@ -15,3 +16,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, as stored."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def fingerprint(table: DataFrame) -> int:
+    """A number that changes with the path, size or time of any file with rows of a stored table. No column is read."""
+    files = table.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"))
+    return files.toDF("file").distinct().agg(F.zeroifnull(F.bit_xor("file"))).first()[0]

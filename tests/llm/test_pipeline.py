@@ -2,9 +2,12 @@
 
 from unittest import mock
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from crawlframe.llm.tokenization import decode_documents, load_pieces
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import ODD_ROWS, prose, write_corpus
 from tests.support import assert_same_rows
 
 
@@ -30,6 +33,11 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path):
     redacted = spark.read.parquet(str(tmp_path / "work/secret_scan/attempt-1"))
     assert_same_rows(redacted, [(doc_id, text, "aa", None, len(text)) for doc_id, text in kept])
 
+    ledger = spark.read.parquet(str(tmp_path / "work/quality_ledger/attempt-1"))
+    assert_same_rows(ledger.selectExpr("doc_id", "failed_bits <> 0"), [(n, n in (1, 6, 7)) for n in texts] * 2)
+    scanned = spark.read.parquet(str(tmp_path / "work/secret_ledger"))
+    assert_same_rows(scanned.select(F.size("findings")), [[0], [0], [1]])
+
     (tmp_path / "work/sentencepiece/attempt-1/_SUCCESS").unlink()
     finished = [(name, mock.Mock(side_effect=AssertionError)) for name, _ in corpus_pipeline.STAGES[:-1]]
     with mock.patch.object(corpus_pipeline, "STAGES", [*finished, corpus_pipeline.STAGES[-1]]):
@@ -37,6 +45,25 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path):
     assert (tmp_path / "work/sentencepiece/attempt-2/_SUCCESS").exists()
 
 
+def test_a_work_folder_refuses_other_input_and_other_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, sf_dir: docs)])
+    data_dir, work_dir = write_corpus(tmp_path, documents=[(1, "first", None, None, 5)]), str(tmp_path / "work")
+    corpus_pipeline.run(spark, data_dir, work_dir)
+    with pytest.raises(ValueError, match="other percent"):
+        corpus_pipeline.run(spark, data_dir, work_dir, percent=90)
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(1, "second", None, None, 6)]), work_dir)
+
+
+def test_odd_rows_long_texts_and_clashing_columns_pass_every_stage(spark, odd_docs, tmp_path):
+    docs, data_dir = odd_docs, write_corpus(tmp_path, benchmark=[(1, prose("second", 30))])
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == odd_docs.dtypes
+        stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert_same_rows(decode_documents(docs, load_pieces()), [ODD_ROWS[13], (None, prose("no id", 30))])
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
