@@ -1,38 +1,43 @@
 """From raw documents to token ids that are fit for training: ``spark-submit corpus_pipeline.py <data_dir> <work_dir>``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
-return the columns they were given, extra ones included, and an empty table passes through every stage.
+return the columns they were given, extra ones of any name included, and need only ``doc_id`` and ``text``. Every stage
+reads texts of any length whole, and an empty table passes through it.
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.decontamination import remove_contaminated
 from crawlframe.llm.near_duplicates import drop_near_duplicates
-from crawlframe.llm.quality import keep_acceptable
-from crawlframe.llm.secret_scan import redact_secrets
-from crawlframe.llm.tables import read_table
+from crawlframe.llm.quality import WEB_POLICY, keep_acceptable
+from crawlframe.llm.secret_scan import RULES, redact_secrets
+from crawlframe.llm.shingles import Similarity
+from crawlframe.llm.tables import fingerprint, read_table
 from crawlframe.llm.tokenization import encode_documents, load_pieces
 from crawlframe.session import build_session, freeing_shuffles
-from crawlframe.sources.folders import list_folder, scratch_folder
+from crawlframe.sources.folders import create_marker, list_folder, read_marker, scratch_folder
 
+SIMILARITY_PERCENT = 80
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality policy for web text rejects.
+
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Drop the documents that the quality policy for web text rejects, and store the ledger of all if asked to.
 
     Null and empty texts are among them. Each row is judged by its own text, so repeated rows stay or go together.
     """
-    return keep_acceptable(docs)
+    return keep_acceptable(docs, WEB_POLICY, ledger_path)
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% similarity of five-word shingles.
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Keep the least id of each group linked by ``percent`` similarity of five-word shingles.
 
     Of repeated rows, one stays. A text that is null or has no word, and a row without id, is in no group and stays.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, Similarity(percent))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +48,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and correct ``n_chars`` where a text changes.
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Replace every secret with a placeholder, and correct any ``n_chars`` where a text changes.
 
     No row is dropped, and one without secrets stays exactly as it is, nulls included.
     """
-    return redact_secrets(docs, length_column="n_chars")
+    return redact_secrets(docs, ledger_dir, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,29 +73,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read back for the next.
 
-    With a ``work_dir`` the results stay there, in a folder per stage, and running again with the same input goes on
-    after the last stage that finished. Without one, they last only as long as the application.
+    With a ``work_dir`` the results stay there, in a folder per stage, beside ``quality_ledger`` and ``secret_ledger``.
+    Running again goes on after the last stage that finished, or raises ``ValueError`` if the input files or the
+    settings have changed. Without one, the results last only as long as the application.
     """
-    work_dir = work_dir or scratch_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    if work_dir:
+        _claim(spark, work_dir, sf_dir, percent)
+    folder, docs = work_dir or scratch_folder(spark), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         # Every attempt has a folder of its own, so the leftovers of a failed one are neither read nor in the way.
-        attempts = [f"{work_dir}/{name}/{attempt}" for attempt in list_folder(spark, f"{work_dir}/{name}")]
-        table = next((attempt for attempt in attempts if "_SUCCESS" in list_folder(spark, attempt)), None)
-        if table is None:
-            table = f"{work_dir}/{name}/attempt-{len(attempts) + 1}"
+        attempts = list_folder(spark, f"{folder}/{name}")
+        attempt = next((one for one in attempts if "_SUCCESS" in list_folder(spark, f"{folder}/{name}/{one}")), None)
+        if attempt is None:
+            attempt = f"attempt-{len(attempts) + 1}"
+            options = {
+                "quality_rules": {"ledger_path": work_dir and f"{work_dir}/quality_ledger/{attempt}"},
+                "near_duplicates": {"percent": percent},
+                "secret_scan": {"ledger_dir": f"{folder}/secret_ledger"},
+            }
             with freeing_shuffles(spark):
-                stage(spark, docs, sf_dir).write.parquet(table)
-        docs = spark.read.parquet(table)
+                stage(spark, docs, sf_dir, **options.get(name, {})).write.parquet(f"{folder}/{name}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}/{attempt}")
     return docs
 
 
+def _claim(spark: SparkSession, work_dir: str, sf_dir: str, percent: int) -> None:
+    """Note in a work folder what its results come from, or check that against an earlier note."""
+    origin = {name: fingerprint(read_table(spark, sf_dir, name)) for name in ("documents", "benchmark")}
+    origin |= {"policy": WEB_POLICY.version, "percent": percent, "secret rules": [rule.version for rule in RULES]}
+    present = list_folder(spark, work_dir)
+    if "origin.json" not in present and STAGES[0][0] not in present:
+        create_marker(spark, f"{work_dir}/origin.json", json.dumps(origin))
+        return
+    earlier = json.loads(read_marker(spark, f"{work_dir}/origin.json")) if "origin.json" in present else {}
+    if changed := [name for name in origin if earlier.get(name) != origin[name]]:
+        raise ValueError(f"{work_dir} holds results for other {', '.join(changed)}. Give this run a folder of its own.")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate, redact and tokenize a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("work_dir", help="the folder that the stages write into")
+    parser.add_argument("--percent", type=int, default=SIMILARITY_PERCENT, help="how similar near copies are")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir, arguments.work_dir)
+    run(build_session("corpus pipeline"), arguments.data_dir, arguments.work_dir, arguments.percent)
