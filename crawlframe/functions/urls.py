@@ -50,15 +50,6 @@ def site_section(url: Column | str) -> Column:
     return F.regexp_extract(url, rf"{_ORIGIN}(?:/[^/?#]*+(?=/))?", 0)
 
 
-def url_prefixes(url: Column | str) -> Column:
-    """The empty text, an address up to each ``/``, ``?`` and ``#`` in it, and all of it."""
-
-    def extended(prefixes: Column, piece: Column) -> Column:
-        return F.array_append(prefixes, F.concat(F.element_at(prefixes, -1), piece))
-
-    return F.array_distinct(F.aggregate(F.split(url, "(?=[/?#])"), F.array(F.lit("")), extended))
-
-
 def is_valid_url(url: Column | str) -> Column:
     """Whether an address has both a scheme and an authority."""
     return as_column(url).isNotNull() & as_column(url).rlike(rf"\A{_SCHEME}//[^/?#]")

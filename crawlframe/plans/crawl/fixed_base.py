@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from crawlframe.functions.html import Fields
 from crawlframe.functions.urls import base_address, resolve_url
 from crawlframe.operators import postings, quotes, shop_pages
+from crawlframe.operators.base_links import follow_chains_from_bases
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.pages import any_status, current_pages, is_ok
-from crawlframe.operators.pagination import CRAWL_ORDER, NEXT_LINK, follow_chains, follow_chains_from_bases
+from crawlframe.operators.pagination import CRAWL_ORDER, NEXT_LINK, follow_chains
 from crawlframe.session import run_together
 from crawlframe.sources.checkpoints import checkpoint
 from crawlframe.sources.files import save_and_reload

@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crawlframe.operators import ordering
-from crawlframe.operators import chains, joins
+from crawlframe.operators import chains, joins, ordering
+from crawlframe.operators.base_links import follow_chains_from_bases
 from crawlframe.operators.batches import in_batches
 from crawlframe.operators.dedup import keep_first, keep_last
 from crawlframe.operators.joins import grid_join, lookup
-from crawlframe.operators.pagination import follow_chains, follow_chains_from_bases
+from crawlframe.operators.pagination import follow_chains
 from crawlframe.operators.similarity import cooccurrence, similar_sets
 from crawlframe.operators.statistics import describe_by, frequent_values, histogram
 from crawlframe.operators.tags import top_tags
