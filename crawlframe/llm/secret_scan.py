@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.llm.columns import let, merged_spans, pieces_around, running, whole_text
-from crawlframe.operators.joins import broadcast_if_small, is_small, lookup
+from crawlframe.operators.joins import broadcast_if_small, lookup, mark_possible
 from crawlframe.sources.checkpoints import checkpoint_measuring, release
 from crawlframe.sources.folders import create_folder, scratch_folder
 
@@ -77,22 +77,18 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[SecretRu
     scanned = F.flatten(F.collect_set("rule_versions")).alias("scanned")
     known = _read_ledger(versions, ledger_dir).groupBy("blob").agg(scanned)
     due = F.coalesce(F.array_except(wanted, "scanned"), wanted).alias("rule_versions")
-    pending = versions.select(_blob()).distinct().join(known, "blob", "left").select("blob", due)
-    pending, (blobs, pairs) = checkpoint_measuring(
-        pending.where(F.size("rule_versions") > 0), F.struct(F.count("*"), F.sum(F.size("rule_versions")))
+    is_fresh = ((F.col("count") == 1) & F.col("scanned").isNull()).alias("is_fresh")
+    blobs, (pairs, settled) = checkpoint_measuring(
+        versions.groupBy(_blob()).count().join(known, "blob", "left").select("blob", due, is_fresh),
+        F.struct(F.zeroifnull(F.sum(F.size("rule_versions"))), F.count_if(F.size("rule_versions") == 0)),
     )
-    if blobs:
-        texts = versions.select(_blob(), whole_text().alias("text"))
-        if is_small(blobs):
-            # Texts that were scanned before needn't even be shuffled.
-            hashes = F.broadcast(pending.select(F.xxhash64("blob").alias("pending")))
-            texts = texts.join(hashes, F.xxhash64("blob") == F.col("pending"), "left_semi")
-        unseen = texts.dropDuplicates(["blob"]).join(pending, "blob")
+    if pairs:
         found = [F.when(F.array_contains("rule_versions", rule.version), _matches(rule)) for rule in rules]
         findings = F.flatten(F.array_compact(F.array(*found))).cast(_FINDINGS)
+        unseen = _unseen_texts(versions, blobs, wanted, any_settled=settled > 0)
         unseen.select("blob", "rule_versions", findings.alias("findings")).write.mode("append").parquet(ledger_dir)
-    release(pending)
-    return pairs or 0
+    release(blobs)
+    return pairs
 
 
 def find_secrets(
@@ -141,6 +137,25 @@ def _read_ledger(versions: DataFrame, ledger_dir: str) -> DataFrame:
     return versions.sparkSession.read.schema(_LEDGER).parquet(ledger_dir)
 
 
+def _unseen_texts(versions: DataFrame, blobs: DataFrame, wanted: Column, any_settled: bool) -> DataFrame:
+    """One ``text`` of each ``blob`` that some ``rule_versions`` are due for.
+
+    Most blobs are *fresh*: they occur once and the ledger lacks them, so they can be scanned where they are read. A
+    Bloom filter of the others tells which texts must be shuffled to meet their copies and their entry in ``blobs``.
+    A fresh text that it mistakes for one of those takes the same way, so the filter never changes the result.
+    """
+    pending = blobs.where(F.size("rule_versions") > 0).drop("is_fresh")
+
+    def possibly_due(rows: DataFrame) -> DataFrame:
+        return mark_possible(rows, pending, "blob", "is_due").where("is_due").drop("is_due") if any_settled else rows
+
+    texts = possibly_due(versions.select(_blob(), whole_text().alias("text")))
+    texts = mark_possible(texts, possibly_due(blobs.where(~F.col("is_fresh"))), "blob", "is_doubtful")
+    fresh = texts.where(~F.col("is_doubtful")).select("blob", "text", wanted.alias("rule_versions"))
+    doubtful = texts.where("is_doubtful").select("blob", "text").dropDuplicates(["blob"])
+    return fresh.unionByName(doubtful.join(pending.hint("merge"), "blob"))
+
+
 def _with_findings(
     addressed: DataFrame, versions: DataFrame, ledger_dir: str | None, rules: Sequence[SecretRule]
 ) -> DataFrame:
