@@ -6,7 +6,6 @@ from typing import Any, NamedTuple
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _STRING_OR_BRACKET = re.compile(rf"{_STRING}|([\[{{])|([\]}}])", re.DOTALL)
-_STRING_OR_SPACE = re.compile(rf"({_STRING})|\s+")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -15,10 +14,8 @@ class Number(str):
 
 
 class Container(NamedTuple):
-    """An array or object, and where it lies. Among its ``members``, a nested container is a list of just its index."""
+    """An array or object. Among its ``members``, a nested container is a list of just its index."""
 
-    start: int
-    end: int
     members: list | dict
 
 
@@ -26,20 +23,20 @@ class Document:
     """One JSON value by RFC 8259, or else ``ValueError``. Containers are parsed one by one, so any depth will do."""
 
     def __init__(self, text: str):
-        self._text, self._containers = text, []
-        unfinished, done = [(0, [])], 0
+        self._containers, unfinished, done = [], [[]], 0
         for token in _STRING_OR_BRACKET.finditer(text):
             if token[1]:
-                unfinished[-1][1].append(text[done : token.start()])
-                unfinished.append((done := token.start(), []))
+                unfinished[-1].append(text[done : token.start()])
+                unfinished.append([])
+                done = token.start()
             elif token[2] and len(unfinished) > 1:
-                start, pieces = unfinished.pop()
-                unfinished[-1][1].append(f"[{len(self._containers)}]")
-                self._containers.append(Container(start, token.end(), _parse_flat(*pieces, text[done : token.end()])))
+                pieces = unfinished.pop()
+                unfinished[-1].append(f"[{len(self._containers)}]")
+                self._containers.append(Container(_parse_flat(*pieces, text[done : token.end()])))
                 done = token.end()
         if len(unfinished) > 1:
             raise ValueError("The text ends inside an array or object.")
-        self.root = self._resolve(_parse_flat(*unfinished[0][1], text[done:]))
+        self.root = self._resolve(_parse_flat(*unfinished[0], text[done:]))
 
     def fields(self, value: Any) -> dict[str, Any] | None:
         """The members of an object, the last of a repeated key; None for any other value."""
@@ -53,8 +50,19 @@ class Document:
         return list(map(self._resolve, value.members)) if is_array else None
 
     def source(self, container: Container) -> str:
-        """A container's own text, on one line and with only the escapes that it needs."""
-        return _STRING_OR_SPACE.sub(_plain_string, self._text[container.start : container.end])
+        """A container as one line of JSON: each key once, numbers as written, and only the escapes that it needs."""
+        pieces, waiting = [], [container]
+        while waiting:
+            part = waiting.pop()
+            if isinstance(part, str):
+                pieces.append(part)
+                continue
+            is_array, parts = isinstance(part.members, list), []
+            for key, member in enumerate(part.members) if is_array else part.members.items():
+                parts += ",", "" if is_array else f"{_written(key)}:", _written(self._resolve(member))
+            opening, closing = "[]" if is_array else "{}"
+            waiting += reversed([opening, *parts[1:], closing])
+        return "".join(pieces)
 
     def describe(self, value: Any) -> tuple[str, str | None, int | None]:
         """A value's JSON type, its text, and its number of members if it has any."""
@@ -78,7 +86,8 @@ def _storable(text: str) -> str:
     return _LONE_SURROGATE.sub("\ufffd", text)
 
 
-def _plain_string(token: re.Match) -> str:
-    if token[1] is None or "\\" not in token[1]:
-        return token[1] or ""
-    return json.dumps(json.loads(token[1]), ensure_ascii=False).encode(errors="backslashreplace").decode()
+def _written(value: Any) -> str | Container:
+    """The JSON text of a single value. A container stays as it is."""
+    if isinstance(value, Number | Container):
+        return value
+    return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()

@@ -1,7 +1,8 @@
 """Stored API responses: telling usable ones from the rest, and flattening records whose fields aren't known.
 
-Bodies are parsed in the JVM. Its parser has limits on depth and length, and rounds some numbers, so the bodies that it
-refuses or might alter are read by an exact parser in Python instead. No other body leaves the JVM.
+Bodies are parsed in the JVM. Its parser has limits on depth and length, rounds some numbers and by default refuses a
+repeated key, so the bodies that it refuses or might alter are read by an exact parser in Python instead. No other body
+leaves the JVM. Either way, the last value of a repeated key counts.
 """
 
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 from crawlframe.functions import exact_json
 from crawlframe.functions.exact_json import Document
 from crawlframe.functions.json import (
-    allow_repeated_keys,
     as_array,
     as_object,
     describe,
@@ -44,7 +44,6 @@ def triage(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
     the key, whatever its value. The array is in ``elements`` or in ``exact_elements``, according to who parsed it, and
     ``records`` reads either.
     """
-    allow_repeated_keys(responses.sparkSession)
     body, document, members = F.col("body"), F.col("_document"), F.col("_members")
     reason = (
         F.when(~is_filled(body), "empty")
