@@ -48,6 +48,26 @@ class Moments:
         """The largest absolute entry of the covariance minus the identity; 0 for vectors that are perfectly white."""
         return float(np.abs(self.covariance - np.eye(len(self.sums))).max(initial=0))
 
+    def require_alike(self, other: "Moments") -> None:
+        """Raise ``ValueError`` if both have vectors, and those differ in length."""
+        if self.count and other.count and len(self.sums) != len(other.sums):
+            raise ValueError(f"Vectors of {len(self.sums)} and of {len(other.sums)} dimensions can't be combined.")
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, without reading any (Chan, Golub and LeVeque, 1979)."""
+        self.require_alike(other)
+        if not (self.count and other.count):
+            return self if self.count else other
+        count, pairs = self.count + other.count, list(zip(self.sums, other.sums))
+        # Subtracting before dividing keeps the gap between two means of whole numbers free of their common offset.
+        gap = [(own * other.count - theirs * self.count) / (self.count * other.count) for own, theirs in pairs]
+        within = (self.count * self.covariance + other.count * other.covariance) / count
+        between = np.outer(gap, gap) * (self.count * other.count / count**2)
+        return Moments(count, tuple(map(sum, pairs)), within + between)
+
+
+NO_MOMENTS = Moments(0, (), np.empty((0, 0)))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -82,7 +102,7 @@ def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
     if dimensions > MOST_DIMENSIONS:
         raise ValueError(f"Vectors may have at most {MOST_DIMENSIONS} dimensions, not {dimensions}.")
     if not count:
-        return Moments(0, (), np.empty((0, 0)))
+        return NO_MOMENTS
 
     usable = finite.where(F.size(vector) == dimensions)
     is_whole = isinstance(usable.schema["vector"].dataType.elementType, IntegralType)
@@ -100,9 +120,13 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
     around their mean: none for an empty table, or for copies of one vector. Components of equal variance are some
     orthonormal basis of their space.
     """
+    return whitening_of(measure_moments(rows, column), components)
+
+
+def whitening_of(moments: Moments, components: int = COMPONENTS) -> Whitening:
+    """What ``fit_whitening`` gives for vectors whose moments are known already."""
     if components < 1:
         raise ValueError("Whitening needs at least one component.")
-    moments = measure_moments(rows, column)
     if not moments.covariance.any():
         return Whitening(moments, np.empty(0), np.empty((len(moments.sums), 0)))
     variances, vectors = leading_eigenpairs(moments.covariance, min(components, len(moments.sums)))
