@@ -3,7 +3,7 @@
 from crawlframe.plans.jobs.archive import job_posting_upsert, stamped_run_archive
 from crawlframe.plans.jobs.backfill import resumable_card_backfill
 from crawlframe.plans.jobs.boards import job_cards, job_report
-from crawlframe.plans.jobs.estimates import approx_distinct_jobs, contract_type_model
+from crawlframe.plans.jobs.estimates import approx_distinct_jobs, completed_contract_types, contract_type_model
 from crawlframe.plans.jobs.listings import (
     job_cleaning,
     job_counts,
@@ -16,6 +16,7 @@ from crawlframe.plans.jobs.listings import (
 
 __all__ = [
     "approx_distinct_jobs",
+    "completed_contract_types",
     "contract_type_model",
     "job_cards",
     "job_cleaning",

@@ -2,16 +2,19 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.postings import CONTRACT_PHRASES, named_contract_type
-from crawlframe.functions.text import is_filled, words
+from crawlframe.functions.postings import CONTRACT_PHRASES, UNKNOWN, named_contract_type
+from crawlframe.functions.text import digest, is_filled, words
+from crawlframe.operators.dedup import keep_first
+from crawlframe.operators.gap_filling import MIN_PRECISION, fill_gaps, vetted_predictions
 from crawlframe.operators.learning import is_held_out, predict_labels
 from crawlframe.operators.postings import JOB_KEY
 from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.files import save_and_reload, write_parquet
 from crawlframe.sources.folders import output_folder
-from crawlframe.sources.tables import read_table
+from crawlframe.sources.tables import POSTING_ORDER, read_table
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, *, precision: int = 13) -> DataFrame:
@@ -43,15 +46,42 @@ def contract_type_model(spark: SparkSession, data_dir: str, output_dir: str | No
     The naming phrases are removed first, so the model has to rely on the hints. It is saved, and its accuracy is
     reported on a fifth of the labelled descriptions that it hasn't seen.
     """
+    output = output_folder(spark, output_dir, "contract_type_model")
+    return _predicted_types(read_table(spark, data_dir, "job_postings"), output).drop("wording")
+
+
+def completed_contract_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_precision: float = MIN_PRECISION
+) -> DataFrame:
+    """Give every job a contract type, so that those whose description only hints at one aren't counted as unknown.
+
+    A job is judged by its first posting. It has the type that the description names, or else the predicted one if that
+    has proved reliable; ``origin`` tells which. The table ``contract_counts`` has the jobs of each type and origin.
+    """
+    output = output_folder(spark, output_dir, "completed_contract_types")
+    postings = read_table(spark, data_dir, "job_postings")
+    vetted = vetted_predictions(_predicted_types(postings, output), output, min_precision)
+    named = named_contract_type("description").alias("contract_type")
+    firsts = keep_first(postings.select(*JOB_KEY, *POSTING_ORDER, _wording(), named), JOB_KEY, POSTING_ORDER)
+    filled = fill_gaps(checkpoint(firsts), vetted, "wording", "contract_type").fillna(UNKNOWN, "contract_type")
+    jobs = save_and_reload(filled.select("posting_id", *JOB_KEY, "contract_type", "origin"), output, "completed_jobs")
+    write_parquet(jobs.groupBy("contract_type", "origin").agg(F.count("*").alias("jobs")), output, "contract_counts")
+    return jobs
+
+
+def _predicted_types(postings: DataFrame, output_dir: str) -> DataFrame:
+    """The named and the predicted type of each distinct description, with its digest and its least ``posting_id``."""
     phrases = "(?i)" + "|".join(map(re.escape, CONTRACT_PHRASES))
     descriptions = (
-        read_table(spark, data_dir, "job_postings")
-        .where(is_filled("description"))
+        postings.where(is_filled("description"))
         .groupBy("description")
-        .agg(F.min("posting_id").alias("posting_id"))
+        .agg(_wording(), F.min("posting_id").alias("posting_id"))
         .withColumn("label", named_contract_type("description"))
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("description"))
         .withColumn("words", words(F.regexp_replace("description", phrases, "")))
     )
-    output = output_folder(spark, output_dir, "contract_type_model")
-    return predict_labels(checkpoint(descriptions.drop("description")), output)
+    return predict_labels(checkpoint(descriptions.drop("description")), output_dir)
+
+
+def _wording() -> Column:
+    return digest("description").alias("wording")

@@ -1,6 +1,12 @@
 """Analyses of the book listings that the weekly runs record."""
 
-from crawlframe.plans.prices.estimates import approx_price_quantiles, category_from_title, price_model, scatter_sample
+from crawlframe.plans.prices.estimates import (
+    approx_price_quantiles,
+    category_from_title,
+    completed_categories,
+    price_model,
+    scatter_sample,
+)
 from crawlframe.plans.prices.figures import (
     category_price_stats,
     category_ranking,
@@ -29,6 +35,7 @@ __all__ = [
     "category_price_stats",
     "category_price_trend",
     "category_ranking",
+    "completed_categories",
     "cross_shop_prices",
     "first_alerts_per_crawl",
     "mean_price_by_category",

@@ -1,14 +1,15 @@
 """Sketches, samples and models over the book listings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import lower_case, strip, words
+from crawlframe.operators.gap_filling import MIN_PRECISION, fill_gaps, vetted_predictions
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.learning import fit_parallel_lines, is_held_out, predict_labels
 from crawlframe.operators.statistics import approximate_quantiles, sample_per_group
 from crawlframe.sources.checkpoints import checkpoint
-from crawlframe.sources.files import save_and_reload
+from crawlframe.sources.files import save_and_reload, write_parquet
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.tables import read_listings
 
@@ -57,7 +58,7 @@ def category_from_title(spark: SparkSession, data_dir: str, output_dir: str | No
         .agg(F.count_distinct("listing_id").alias("listings"))
     )
     votes = (
-        spellings.withColumn("label", F.nullif(lower_case(strip("category")), F.lit("")))
+        spellings.withColumn("label", _tidy_category())
         .groupBy("title", "label")
         .agg(F.sum("listings").alias("listings"))
     )
@@ -67,3 +68,34 @@ def category_from_title(spark: SparkSession, data_dir: str, output_dir: str | No
         labelled.withColumns({"held_out": F.col("label").isNotNull() & is_held_out("title"), "words": words("title")})
     )
     return predict_labels(titles, output_folder(spark, output_dir, "category_from_title"))
+
+
+def completed_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_precision: float = MIN_PRECISION
+) -> DataFrame:
+    """Give every listing a category, so that prices by category can be reported for shops that name none.
+
+    A listing keeps its own, stripped and in lower case. Else it takes the one that most listings of its title have, or
+    else the one predicted from the title's words if that has proved reliable; ``origin`` tells which. The table
+    ``category_prices`` has the books of each run, shop and category, how many were filled in, and their mean price.
+    """
+    output = output_folder(spark, output_dir, "completed_categories")
+    vetted = vetted_predictions(category_from_title(spark, data_dir, output), output, min_precision)
+    columns = "listing_id", "run_id", "shop", "title", "price", _tidy_category().alias("category")
+    filled = fill_gaps(read_listings(spark, data_dir).select(*columns), vetted, "title", "category")
+    listings = save_and_reload(filled.drop("title").distinct(), output, "completed_listings")
+    figures = (
+        listings.where(F.isnotnull("category"))
+        .groupBy("run_id", "shop", "category")
+        .agg(
+            F.count("*").alias("books"),
+            F.count_if(F.col("origin") != "own").alias("filled"),
+            F.avg("price").alias("mean_price"),
+        )
+    )
+    write_parquet(figures, output, "category_prices")
+    return listings
+
+
+def _tidy_category() -> Column:
+    return F.nullif(lower_case(strip("category")), F.lit(""))

@@ -56,6 +56,12 @@ COLUMNS = {
     "chain_endings": (
         "start_id bigint, kind string, pages int, last_url string, ending string, stop_url string, stop_status int"
     ),
+    "completed_categories": (
+        "listing_id bigint, run_id bigint, shop string, price double, category string, origin string"
+    ),
+    "completed_contract_types": (
+        "posting_id bigint, title string, company string, location string, contract_type string, origin string"
+    ),
     "contract_type_model": "posting_id bigint, label string, held_out boolean, predicted string",
     "crawl_strict_check": (
         "job string, start_id bigint, records bigint, faulty bigint, passed boolean, fault string, page_url string, "
