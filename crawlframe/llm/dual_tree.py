@@ -29,17 +29,19 @@ class ItemTree:
 
     ``best`` has a row of item, score and tie-breakers for each of those, by item and best first. ``scored`` counts the
     pairs of an item and a document that no bound ruled out.
+
+    ``needed`` is the score that a document needs to enter each item's list. It can be taken over from an earlier tree
+    of the same items. Otherwise any score above 0 does, until the list is full.
     """
 
-    def __init__(self, items: SparseRows, depth: int, tie_breakers: int):
+    def __init__(self, items: SparseRows, depth: int, tie_breakers: int, needed: np.ndarray | None = None):
         self.depth, self.scored = depth, 0
         self.best = np.empty((0, 2 + tie_breakers), np.int64)
         self._items = _alike_together(items)
         self._levels = [_rows(items, self._items)]
         while len(self._levels[-1].offsets) > 2:
             self._levels.append(_parents(self._levels[-1]))
-        # The score that a document needs to enter an item's list. Until that is full, any score above 0 does.
-        self._needed = np.ones(len(self._items), np.int64)
+        self.needed = np.ones(len(self._items), np.int64) if needed is None else needed.copy()
 
     def meet(self, documents: SparseRows, tie_breakers: np.ndarray) -> None:
         """Take in some documents. Among equal scores, the one with the least row of ``tie_breakers`` is best."""
@@ -57,7 +59,7 @@ class ItemTree:
 
     def _descend(self, maxima: list[np.ndarray], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of leaves that reach their item's needed score, and their scores, from the two roots down."""
-        weakest = [self._needed[self._items]]
+        weakest = [self.needed[self._items]]
         for _ in self._levels[1:]:
             weakest.append(np.minimum.reduceat(weakest[-1], np.arange(0, len(weakest[-1]), FAN_OUT)))
         levels = [_on_terms(level, terms) for level in self._levels]
@@ -84,7 +86,7 @@ class ItemTree:
         rivals = rivals[np.lexsort((*rivals.T[:1:-1], -rivals[:, 1], rivals[:, 0]))]
         places = np.arange(len(rivals)) - np.searchsorted(rivals[:, 0], rivals[:, 0])
         last = rivals[places == self.depth - 1]
-        self._needed[last[:, 0]] = last[:, 1]
+        self.needed[last[:, 0]] = last[:, 1]
         best = np.concatenate((self.best[~is_contested], rivals[places < self.depth]))
         self.best = best[np.argsort(best[:, 0], kind="stable")]
 

@@ -1,13 +1,13 @@
 """Ranking a whole corpus by BM25 for each of many items, exactly and without shuffling a text.
 
-For each block of items, one pass counts the corpus statistics of its terms and a second searches. There each task
-builds small trees over the documents that it reads and descends them together with the tree of the items. It keeps
-every item's best documents as it goes, so ever more is pruned, and sends only those on.
+The corpus is read twice, however many items there are: once to count the statistics of their terms, and once to search.
+A task splits a stretch of its texts into terms, and then takes up one block of items after another. To search, it
+builds small trees over the documents and descends them together with the tree of the block. It remembers the score that
+each item's best documents have reached, so ever more is pruned, and sends only the best on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,21 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.llm.array_files import mapped_arrays, save_arrays
 from crawlframe.llm.arrays import NOT_ALPHANUMERIC, Words, owners_of, runs
 from crawlframe.llm.columns import whole_text
 from crawlframe.llm.dual_tree import ItemTree
 from crawlframe.llm.item_blocks import BLOCK_BYTES, StoredBlock, store_items
 from crawlframe.llm.linear import SparseRows
-from crawlframe.llm.tasks import in_shards, share
+from crawlframe.llm.tasks import gathered, in_shards
 from crawlframe.operators.ordering import top_per_group
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.folders import full_uri, scratch_folder
 
 RESULTS_PER_ITEM = 20
 
+# A task holds so many bytes of terms while it goes through the blocks of items.
+STRETCH_BYTES = 1 << 25
+
 # So much text is sorted by likeness at a time, before it is cut into trees.
 _SHARD_BYTES = 1 << 22
 
-_FOUND = "item long, item_id string, doc_id long, score long"
+_FOUND = "block long, item long, item_id string, doc_id long, score long"
 
 
 class CorpusStatistics(NamedTuple):
@@ -41,6 +45,28 @@ class CorpusStatistics(NamedTuple):
     holders: np.ndarray
 
 
+class _Shard(NamedTuple):
+    """Some documents split into terms. Document ``i`` has the ``spellings`` from ``offsets[i]`` to the next offset."""
+
+    tie_breakers: np.ndarray
+    offsets: np.ndarray
+    spellings: pa.Array
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Shard":
+        words, ids = Words(rows["text"], NOT_ALPHANUMERIC), rows["doc_id"]
+        return cls(np.column_stack((ids.is_null(), ids.fill_null(0))), words.offsets, words.spellings())
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """How many terms of any kind each document has."""
+        return np.diff(self.offsets)
+
+    def counts(self, vocabulary: pa.Array) -> SparseRows:
+        """How often each document holds each term of a vocabulary."""
+        return _counted(self.offsets, pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy())
+
+
 @dataclass(frozen=True)
 class Bm25:
     """BM25 in whole numbers, so that no score depends on the order of its sum. The defaults are k1 = 1.2, b = 0.25."""
@@ -70,6 +96,7 @@ def rank_documents(
     depth: int = RESULTS_PER_ITEM,
     scoring: Bm25 = Bm25(),
     block_bytes: int = BLOCK_BYTES,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """Each item's ``depth`` best documents for its ``text``, as ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
@@ -79,62 +106,81 @@ def rank_documents(
 
     Ranks count from 1, and equal scores go by rising ``doc_id``, null last. Every row of ``docs`` is a document, also a
     repeated one. Repeated items count once, and different texts under one id, null included, are ranked separately.
+
+    A task holds one block, one stretch and eight bytes per item. Neither size changes the result, and an empty table on
+    either side gives no rows.
     """
     if depth < 1:
         raise ValueError("An item gets at least one document.")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    rankings = [docs.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)]
-    for block in store_items(items, block_bytes):
-        corpus = _corpus_statistics(texts, block)
-        if corpus.holders.any():
-            rankings.append(_ranking(texts, block, corpus, scoring, depth))
-    item_id = F.col("item_id").cast(items.schema["item_id"].dataType)
-    return reduce(DataFrame.union, rankings).select(item_id, "rank", "doc_id", "score")
-
+    blocks = _store_statistics(texts, store_items(items, block_bytes), stretch_bytes)
+    found = _search(texts if blocks else texts.limit(0), blocks, scoring, depth, stretch_bytes)
+    ranked = top_per_group(found, ["block", "item"], [F.desc("score"), F.asc_nulls_last("doc_id")], depth, "rank")
+    return ranked.select(F.col("item_id").cast(items.schema["item_id"].dataType), "rank", "doc_id", "score")
 
-def _corpus_statistics(texts: DataFrame, block: StoredBlock) -> CorpusStatistics:
-    """Each task keeps one tally, with two more cells for the totals, so a common term is no hot key."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, counts = block.load(), np.zeros(block.words + 2, np.int64)
-        for shard in in_shards(batches, _SHARD_BYTES):
-            held, lengths = _term_counts(shard["text"], items.vocabulary)
-            counts += np.bincount(held.features, minlength=len(counts))
-            counts[-2:] += np.count_nonzero(lengths), lengths.sum()
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    tallies = texts.select("text").mapInArrow(tally, "cell long, count long")
-    summed = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.zeros(block.words + 2, np.int64)
-    totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-    return CorpusStatistics(*totals[-2:].tolist(), totals[:-2])
+def _store_statistics(texts: DataFrame, blocks: list[StoredBlock], stretch_bytes: int) -> list[tuple[StoredBlock, str]]:
+    """The blocks of which the corpus holds any term, each with the file into which a task has put its statistics.
 
+    A stretch gives one tally per block, with two more cells for the totals, so a common term is no hot key.
+    """
+    folder = full_uri(texts.sparkSession, scratch_folder(texts.sparkSession))
 
-def _ranking(texts: DataFrame, block: StoredBlock, corpus: CorpusStatistics, scoring: Bm25, depth: int) -> DataFrame:
-    shared = share(texts.sparkSession, corpus)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches, stretch_bytes):
+            for number, block in enumerate(blocks):
+                items, counts = block.load(), np.zeros(block.words + 2, np.int64)
+                for shard in stretch:
+                    counts += np.bincount(shard.counts(items.vocabulary).features, minlength=len(counts))
+                    counts[-2:] += np.count_nonzero(shard.lengths), shard.lengths.sum()
+                cells = np.flatnonzero(counts)
+                yield pa.record_batch({"block": np.full(len(cells), number), "cell": cells, "count": counts[cells]})
+
+    def store(cells: pa.Table) -> pa.Table:
+        number = cells["block"][0].as_py()
+        counts = np.zeros(blocks[number].words + 2, np.int64)
+        counts[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+        save_arrays({"holders": counts[:-2], "totals": counts[-2:]}, f"{folder}/{number}.arrow")
+        return pa.table({"block": [number], "is_held": [bool(counts[:-2].any())]})
+
+    tallies = (texts if blocks else texts.limit(0)).mapInArrow(tally, "block long, cell long, count long")
+    summed = tallies.groupBy("block", "cell").agg(F.sum("count").alias("count"))
+    stored = summed.groupBy("block").applyInArrow(store, "block long, is_held boolean").collect()
+    return [(blocks[number], f"{folder}/{number}.arrow") for number, is_held in sorted(stored) if is_held]
+
+
+def _search(
+    texts: DataFrame, blocks: list[tuple[StoredBlock, str]], scoring: Bm25, depth: int, stretch_bytes: int
+) -> DataFrame:
+    """Each item's best documents of every stretch, as far as they reach those of the task's earlier stretches."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = block.load()
-        asked = _counted(items.offsets, items.tokens - 1)
-        weighted = asked._replace(values=asked.values * scoring.weights(shared.value)[asked.features])
-        tree = ItemTree(weighted, depth, tie_breakers=2)
-        for shard in in_shards(batches, _SHARD_BYTES):
-            impacts = scoring.impacts(*_term_counts(shard["text"], items.vocabulary), shared.value)
-            tree.meet(impacts, np.column_stack((shard["doc_id"].is_null(), shard["doc_id"].fill_null(0))))
-        item, score, lacks_id, doc_id = tree.best.T
-        columns = item, items.item_ids.take(item), pa.array(doc_id, mask=lacks_id > 0), score
-        yield pa.record_batch(list(columns), names=["item", "item_id", "doc_id", "score"])
-
-    best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
-    ranking = checkpoint(top_per_group(texts.mapInArrow(search, _FOUND), ["item"], best_first, depth, "rank"))
-    shared.destroy()
-    return ranking
-
-
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """How often each text holds each term of a vocabulary, and how many terms of any kind it has."""
-    words = Words(texts, NOT_ALPHANUMERIC)
-    return _counted(words.offsets, pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy()), words.counts
+        needed = {}
+        for stretch in _stretches(batches, stretch_bytes):
+            for number, (block, statistics_uri) in enumerate(blocks):
+                items, corpus = block.load(), _load_statistics(statistics_uri)
+                asked = _counted(items.offsets, items.tokens - 1)
+                weighted = asked._replace(values=asked.values * scoring.weights(corpus)[asked.features])
+                tree = ItemTree(weighted, depth, tie_breakers=2, needed=needed.get(number))
+                for shard in stretch:
+                    impacts = scoring.impacts(shard.counts(items.vocabulary), shard.lengths, corpus)
+                    tree.meet(impacts, shard.tie_breakers)
+                needed[number] = tree.needed
+                item, score, lacks_id, doc_id = tree.best.T
+                names = {"block": np.full(len(item), number), "item": item, "item_id": items.item_ids.take(item)}
+                yield pa.record_batch({**names, "doc_id": pa.array(doc_id, mask=lacks_id > 0), "score": score})
+
+    return texts.mapInArrow(search, _FOUND)
+
+
+def _load_statistics(uri: str) -> CorpusStatistics:
+    with mapped_arrays(uri) as arrays:
+        return CorpusStatistics(*arrays["totals"].tolist(), arrays["holders"])
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], stretch_bytes: int) -> Iterator[list[_Shard]]:
+    shards = map(_Shard.of, in_shards(batches, min(_SHARD_BYTES, stretch_bytes)))
+    return gathered(shards, lambda shard: sum(array.nbytes for array in shard), stretch_bytes)
 
 
 def _counted(offsets: np.ndarray, terms: np.ndarray) -> SparseRows:

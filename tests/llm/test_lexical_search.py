@@ -82,6 +82,23 @@ def test_rankings_match_brute_force(spark, block_bytes, scoring):
     assert_same_rows(rank_documents(*tables, scoring=scoring, block_bytes=block_bytes), expected)
 
 
+def test_many_blocks_and_stretches_take_two_scans_and_lose_no_tie(spark):
+    draw, rows_read = random.Random(8), spark.sparkContext.accumulator(0)
+    docs = [(doc_id, prose(draw.randrange(40), 30)) for doc_id in draw.sample(range(999), 400)]
+    items = [*((number, prose(-number, 12)) for number in range(24)), (99, "unheard-of " * 60)]
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = frame(spark, docs).coalesce(2)
+    watched, asked = table.mapInArrow(counting, table.schema), frame(spark, items, SCHEMAS["benchmark"])
+    ranked = rank_documents(watched, asked, 3, block_bytes=500, stretch_bytes=12_000)
+    assert_same_rows(ranked, brute_force(docs, items, 3))
+    assert rows_read.value == 2 * len(docs)
+
+
 def test_odd_rows_on_both_sides_match_brute_force(spark, odd_docs):
     items = [*((f"item {n}", text) for n, text in enumerate(ODD_TEXTS)), *[("twice", "one ka")] * 2]
     items += [("twice", "la la four"), (None, prose("no id", 30)), (None, "é É")]
