@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.operators.joins import lookup
 from crawlframe.operators.ordering import number_stretches
 from crawlframe.sources.tables import LISTING_ORDER
 
@@ -45,15 +46,55 @@ def compare_runs(
     )
 
 
-def price_periods(sightings: DataFrame) -> DataFrame:
+def resumption_points(periods: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each book of some new sightings: how much of its history in ``periods`` still stands.
+
+    ``settled`` is its last period, if any, whose sightings all came before the new ones and before those of the next
+    period, so that at most its end can move. What follows must be worked out from the sightings since ``reopened_at``.
+    """
+    books = sightings.groupBy("detail_url").agg(F.min("scraped_at").alias("since"))
+    period = F.struct("version_no", "price", "previous_price", "valid_from", "valid_to", "last_seen", "sightings")
+    touched = lookup(periods, books, ["detail_url"], "inner")
+    stored = touched.groupBy("detail_url").agg(
+        F.max(F.when(F.col("last_seen") < F.least("since", "valid_to"), period)).alias("settled"),
+        F.min("valid_from").alias("first_seen"),
+    )
+    unsettled_from = F.when(F.col("settled").isNull(), F.col("first_seen")).otherwise(F.col("settled.valid_to"))
+    reopened_at = F.least("since", unsettled_from).alias("reopened_at")
+    return books.join(stored, "detail_url", "left").select("detail_url", "settled", reopened_at)
+
+
+def continued_periods(books: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The price periods of some books from their ``resumption_points`` on. Earlier sightings may be left out."""
+    points = books.select("detail_url", "reopened_at")
+    reopened = lookup(sightings, points, ["detail_url"], "inner").where(F.col("scraped_at") >= F.col("reopened_at"))
+    single = reopened.withColumns({"last_seen": F.col("scraped_at"), "sightings": F.lit(1)})
+    settled = books.where(F.col("settled").isNotNull()).select("detail_url", "settled.*")
+    summed_up = settled.withColumns({"scraped_at": F.col("valid_from"), "listing_id": F.lit(0)})
+    columns = ("detail_url", *LISTING_ORDER, "price", "last_seen", "sightings")
+    periods = _price_periods(single.select(*columns).union(summed_up.select(*columns)))
+    continued = {
+        "version_no": F.col("version_no") + F.zeroifnull(F.col("settled.version_no") - 1),
+        "previous_price": F.coalesce("previous_price", "settled.previous_price"),
+    }
+    return lookup(periods, books, ["detail_url"]).withColumns(continued).select(*periods.columns)
+
+
+def _price_periods(spans: DataFrame) -> DataFrame:
     """One row per stretch of a book's sightings at the same price, with its time span and the price before it.
 
-    Neighbouring periods meet by their numbers, so even a book with a vast history is never sorted in one task.
+    A row of ``spans`` stands for a number of ``sightings`` from ``scraped_at`` to ``last_seen``. Neighbouring periods
+    meet by their numbers, so even a book with a vast history is never sorted in one task.
     """
     periods = (
-        number_stretches(sightings, ["detail_url"], LISTING_ORDER, "price", "version_no")
+        number_stretches(spans, ["detail_url"], LISTING_ORDER, "price", "version_no")
         .groupBy("detail_url", F.col("version_no").cast("int").alias("version_no"))
-        .agg(F.min("price").alias("price"), F.min("scraped_at").alias("valid_from"), F.count("*").alias("sightings"))
+        .agg(
+            F.min("price").alias("price"),
+            F.min("scraped_at").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings"),
+        )
     )
     # Each period is sent to its own number and to those of its two neighbours.
     offered = periods.withColumn("distance", F.explode(F.lit([-1, 0, 1])))
@@ -68,6 +109,7 @@ def price_periods(sightings: DataFrame) -> DataFrame:
             of_period(-1, "price").alias("previous_price"),
             of_period(0, "valid_from").alias("valid_from"),
             of_period(1, "valid_from").alias("valid_to"),
+            of_period(0, "last_seen").alias("last_seen"),
             of_period(0, "sightings").alias("sightings"),
         )
         .where(F.col("sightings").isNotNull())

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.text import is_filled
+from crawlframe.functions.times import utc_date
 from crawlframe.functions.urls import site_section
 from crawlframe.operators.batches import in_batches
 from crawlframe.operators.dedup import keep_last
-from crawlframe.operators.history import compare_runs, price_periods
-from crawlframe.operators.joins import lookup
+from crawlframe.operators.history import compare_runs, continued_periods, resumption_points
+from crawlframe.sources.checkpoints import checkpoint_measuring, release
 from crawlframe.sources.folders import output_folder
 from crawlframe.sources.keyed_table import KeyedTable
 from crawlframe.sources.tables import LISTING_ORDER, read_listings
@@ -21,7 +22,7 @@ class PriceHistory:
         self.sightings = KeyedTable(
             spark,
             f"{output_dir}/price_sightings",
-            "detail_url string, listing_id bigint, scraped_at timestamp, price double",
+            "detail_url string, listing_id bigint, scraped_at timestamp, price double, day date",
             ["detail_url", "listing_id"],
             divided_by=[site_section("detail_url")],
         )
@@ -29,7 +30,7 @@ class PriceHistory:
             spark,
             f"{output_dir}/price_history",
             "detail_url string, version_no int, price double, previous_price double, "
-            "valid_from timestamp, valid_to timestamp, sightings bigint",
+            "valid_from timestamp, valid_to timestamp, sightings bigint, last_seen timestamp",
             ["detail_url", "version_no"],
             divided_by=[site_section("detail_url")],
         )
@@ -37,16 +38,24 @@ class PriceHistory:
     def merge(self, listings: DataFrame) -> None:
         """Add a batch of listings. Merging it again, also after a stop halfway, gives the same history.
 
-        Only the parts that hold the batch's shops are read, only its books are worked out anew, and only their
-        periods from the batch's first sighting on are replaced. More sightings never make fewer periods, so no stored
-        row has to go.
+        Each book of the batch is continued from its last period that the batch can't split. So a batch that comes in
+        order needs no earlier sighting, and a late one only those from the period that it falls in. Only the parts that
+        hold the batch's shops are read, and their files of earlier days are skipped. More sightings never make fewer
+        periods, so no stored row has to go.
         """
-        seen = listings.select(*self.sightings.schema.names).dropna()
-        self.sightings.insert_missing(seen.distinct())
-        touched = seen.groupBy("detail_url").agg(F.min("scraped_at").alias("since"))
-        periods = price_periods(lookup(self.sightings.read(touched_by=seen), touched, ["detail_url"], "left_semi"))
-        unaffected = F.coalesce(F.col("valid_to") < F.col("since"), F.lit(False))
-        self.periods.upsert(lookup(periods, touched, ["detail_url"]).where(~unaffected))
+        seen = listings.withColumn("day", utc_date("scraped_at")).select(*self.sightings.schema.names).dropna()
+        points = resumption_points(self.periods.read(touched_by=seen), seen)
+        books, first_day = checkpoint_measuring(points, F.min(utc_date("reopened_at")))
+        if first_day:
+            # Sightings that were stored without a day may be of any.
+            is_recent = (F.col("day") >= first_day) | F.col("day").isNull()
+            self.sightings.insert_missing(seen.distinct(), among=is_recent)
+            self.periods.upsert(continued_periods(books, self.sightings.read(touched_by=books).where(is_recent)))
+        release(books)
+
+    def read(self) -> DataFrame:
+        """One row for each period in which a book kept its price."""
+        return self.periods.read().drop("last_seen")
 
 
 def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2) -> DataFrame:
@@ -54,7 +63,7 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     history = PriceHistory(spark, output_folder(spark, output_dir, "price_history"))
     for batch in in_batches(read_listings(spark, data_dir), "run_id", batches):
         history.merge(batch)
-    return history.periods.read()
+    return history.read()
 
 
 def catalogue_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,14 @@ class KeyedTable:
         self._commit(unchanged.unionByName(changed), contents._replace(folders=untouched))
         release(changed)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Insert those of the rows whose keys aren't stored yet, rewriting nothing. No key may occur twice in them."""
-        new = lookup(rows, self.read([], touched_by=rows), self.keys, "left_anti")
+    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Insert those of the rows whose keys aren't stored yet, rewriting nothing. No key may occur twice in them.
+
+        ``among`` is a condition that any stored row with one of those keys meets. It spares reading the other rows.
+        """
+        stored = self.read(touched_by=rows)
+        rivals = stored if among is None else stored.where(among)
+        new = lookup(rows, rivals.select(*self.keys), self.keys, "left_anti")
         contents = self._contents()
         self._commit(self._with_parts(new.to(self.schema), contents), contents)
 

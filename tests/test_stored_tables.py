@@ -14,15 +14,16 @@ from crawlframe.plans import jobs, quotes
 from crawlframe.plans.crawl.fetches import merge_fetches, page_store
 from crawlframe.plans.jobs.archive import JobRegister, archive_runs, read_archive
 from crawlframe.plans.jobs.backfill import CardBackfill
+from crawlframe.plans.prices import trends
 from crawlframe.plans.prices.trends import PriceHistory
 from crawlframe.session import session_settings
 from crawlframe.sources import folders
 from crawlframe.sources.checkpoints import checkpoint, release
 from crawlframe.sources.daily_log import DailyLog
 from crawlframe.sources.keyed_table import KeyedTable
-from crawlframe.sources.tables import read_listings, read_table
+from crawlframe.sources.tables import SCHEMAS, read_listings, read_table
 from tests.scraper import Scraper
-from tests.support import assert_same_rows, at, damage, plan_of, sql_rows, stopping_at_commit
+from tests.support import assert_same_rows, at, damage, plan_of, sql_rows, stopping_at_commit, write_tables
 
 
 def shuffled_batches(rows, count=3):
@@ -148,7 +149,43 @@ def test_late_sightings_split_price_periods(spark, awkward_dir, tmp_path, distri
         history.merge(batches[2])
     for batch in batches:
         history.merge(batch)
-    assert_same_rows(history.periods.read(), sql_rows(awkward_dir, "price_history"))
+    assert_same_rows(history.read(), sql_rows(awkward_dir, "price_history"))
+
+
+def sighting(listing_id, book, day, price):
+    return listing_id, 1, "s", at(day * 24 * 60), "Tide", float(price), 3, 1, "Sea", f"http://s/books/{book}"
+
+
+def test_a_batch_in_order_needs_no_earlier_sighting_and_a_late_one_only_its_period(spark, tmp_path):
+    history, rows = PriceHistory(spark, str(tmp_path / "out")), []
+
+    def days_read_for(*batch):
+        rows.extend(batch)
+        with mock.patch.object(trends, "continued_periods", wraps=trends.continued_periods) as continuing:
+            history.merge(spark.createDataFrame(list(batch), SCHEMAS["book_listings"]))
+        sightings = continuing.call_args.args[1]
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(day", plan_of(sightings))
+        return {(row.day - at(0).date()).days for row in sightings.collect()}
+
+    days_read_for(*(sighting(day, "a", day, day // 10) for day in range(40)))
+    assert days_read_for(sighting(40, "a", 40, 3), sighting(41, "a", 41, 9)) == {40, 41}
+    assert days_read_for(sighting(99, "a", 35, 7)) == set(range(30, 42))
+    assert_same_rows(history.read(), sql_rows(write_tables(tmp_path / "in", book_listings=rows), "price_history"))
+
+
+def test_continued_histories_match_whole_ones_among_many_ties(spark, tmp_path):
+    draw, history = random.Random(4), PriceHistory(spark, str(tmp_path / "out"))
+    rows = [sighting(n, draw.randrange(600), draw.randrange(12), draw.choice([1, 1, 1, 2])) for n in range(6000)]
+    batches = [[] for _ in range(4)]
+    for row in rows:
+        batches[draw.randrange(4) if draw.random() < 0.15 else (row[3] - at(0)).days // 3].append(row)
+    frames = [spark.createDataFrame(batch, SCHEMAS["book_listings"]) for batch in batches]
+    history.merge(frames[0])
+    with stopping_at_commit(2):
+        history.merge(frames[1])
+    for number in (2, 1, 3):
+        history.merge(frames[number])
+    assert_same_rows(history.read(), sql_rows(write_tables(tmp_path / "in", book_listings=rows), "price_history"))
 
 
 def test_author_cache_merge_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path):
