@@ -16,7 +16,7 @@ from crawlframe.operators.dedup import keep_last
 from crawlframe.operators.joins import lookup
 from crawlframe.operators.numbering import HASH_BITS, Numbering
 from crawlframe.operators.pages import is_ok, latest_fetches, page_key
-from crawlframe.sources.checkpoints import checkpoint
+from crawlframe.sources.checkpoints import checkpoint, release
 
 NEXT_LINK = Attribute("href", Element("li", "next"), Element("a"))
 
@@ -90,3 +90,19 @@ def chain_endings(chains: DataFrame, pages: DataFrame, starts: DataFrame) -> Dat
         F.col("url").alias("stop_url"),
         F.when(~is_ok(), F.col("status")).alias("stop_status"),
     )
+
+
+def chain_steps(pages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Chains and their endings as one checkpoint, with a row per start and ``page_no``.
+
+    A chain's pages have the ``outcome`` ``visited``. One more step has its ending as outcome, the ``url`` and
+    ``status`` that stopped it, and the page before as ``last_url``.
+    """
+    identity = [name for name in starts.columns if name != "url"]
+    chains = checkpoint(follow_chains(pages.where(is_ok()), starts))
+    visited = chains.select(*identity, "page_no", "url", "status", "next_url", F.lit("visited").alias("outcome"))
+    renamed = {"pages": "page_no", "ending": "outcome", "stop_url": "url", "stop_status": "status"}
+    endings = chain_endings(chains, pages, starts).withColumn("pages", F.col("pages") + 1).withColumnsRenamed(renamed)
+    steps = checkpoint(visited.unionByName(endings, allowMissingColumns=True))
+    release(chains)
+    return steps

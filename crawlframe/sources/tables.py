@@ -93,3 +93,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source refuses the plain path of a single file. A pattern matches a file and a folder alike.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+
+
+def stream_all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fetch logs as one stream, told apart by ``kind``."""
+    logs = (stream_table(spark, data_dir, name).withColumn("kind", F.lit(kind)) for kind, name in FETCH_LOGS.items())
+    return reduce(DataFrame.unionByName, logs)

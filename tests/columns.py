@@ -127,6 +127,7 @@ COLUMNS = {
         "fetch_id bigint, pos int, detail_fetch_id bigint, detail_url string, title string, price double, "
         "main_category string, stock bigint"
     ),
+    "stream_pagination_chains": "start_id bigint, page_no int, kind string, page_url string, fetch_id bigint",
     "stream_product_cards": (
         "fetch_id bigint, pos int, page_url string, fetched_at timestamp, title string, price double, rating int, "
         "stock bigint, detail_url string"

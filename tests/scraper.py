@@ -477,6 +477,9 @@ class Scraper:
                 cached.setdefault(url, (url, page["fetched_at"], author_on(page)))
         return cached.values()
 
+    def stream_pagination_chains(self):
+        return self.pagination_chains()
+
     def stream_product_cards(self):
         for fetch in self._good_fetches("books"):
             for pos, *card in cards_on(fetch):
