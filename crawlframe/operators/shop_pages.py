@@ -30,6 +30,9 @@ CARDS = {
         },
     )
 }
+CARDS_TYPE = (
+    "array<struct<title: string, href: string, price_text: string, rating_classes: string, stock_text: string>>"
+)
 CARD_COLUMNS = ("title", "price", "rating", "stock", "detail_url")
 
 TITLES = {"headings": Each(_HEADING, {"title": Attribute("title", _LINK), "url": Attribute("href", _LINK)})}

@@ -4,6 +4,7 @@ Each call works off the input files that have arrived since the last call with t
 the table that the job maintains. A job that was stopped resumes without losing or repeating output.
 """
 
+from crawlframe.streaming.catalogue import stream_live_catalogue
 from crawlframe.streaming.chains import stream_pagination_chains
 from crawlframe.streaming.fetches import stream_card_detail_join, stream_fetch_health, stream_product_cards
 from crawlframe.streaming.records import (
@@ -20,6 +21,7 @@ __all__ = [
     "stream_category_ranking",
     "stream_fetch_health",
     "stream_job_dedup",
+    "stream_live_catalogue",
     "stream_pagination_chains",
     "stream_price_alerts",
     "stream_product_cards",

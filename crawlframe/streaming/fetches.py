@@ -47,8 +47,7 @@ class CardEnrichment:
 
         self.fetches = log(
             "parsed_fetches",
-            "micros bigint, url string, main_category string, stock bigint, cards array<struct<"
-            "title: string, href: string, price_text: string, rating_classes: string, stock_text: string>>",
+            f"micros bigint, url string, main_category string, stock bigint, cards {shop_pages.CARDS_TYPE}",
         )
         self.enriched = log(
             "enriched_cards",

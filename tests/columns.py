@@ -127,6 +127,10 @@ COLUMNS = {
         "fetch_id bigint, pos int, detail_fetch_id bigint, detail_url string, title string, price double, "
         "main_category string, stock bigint"
     ),
+    "stream_live_catalogue": (
+        "detail_url string, cards bigint, page_url string, title string, price double, rating int, category string, "
+        "stock bigint, last_status int, last_fetched_at timestamp"
+    ),
     "stream_pagination_chains": "start_id bigint, page_no int, kind string, page_url string, fetch_id bigint",
     "stream_product_cards": (
         "fetch_id bigint, pos int, page_url string, fetched_at timestamp, title string, price double, rating int, "

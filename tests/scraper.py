@@ -477,6 +477,17 @@ class Scraper:
                 cached.setdefault(url, (url, page["fetched_at"], author_on(page)))
         return cached.values()
 
+    def stream_live_catalogue(self):
+        offers = defaultdict(list)
+        for page in sorted(self._good("books"), key=lambda page: (page["fetched_at"], page["fetch_id"]), reverse=True):
+            for _, *card, url in cards_on(page):
+                offers[url].append((page["url"], *card))
+        for url in offers.keys() - {None}:
+            (*card, card_stock), page = offers[url][0], self.sites["books"].get(url, {})
+            category, _, _, stock, _ = details_on(page) if page.get("status") == 200 else [None] * 5
+            details = category or None, card_stock if stock is None else stock
+            yield url, len(offers[url]), *card, *details, page.get("status"), page.get("fetched_at")
+
     def stream_pagination_chains(self):
         return self.pagination_chains()
 

@@ -31,6 +31,7 @@ SOURCES = {
     "stream_category_ranking": "book_listings",
     "stream_fetch_health": "shop_pages",
     "stream_job_dedup": "job_postings",
+    "stream_live_catalogue": "shop_pages",
     "stream_pagination_chains": "shop_pages",
     "stream_price_alerts": "book_listings",
     "stream_product_cards": "shop_pages",
