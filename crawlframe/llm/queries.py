@@ -3,6 +3,8 @@
 Long outputs, such as token ids, are reported as SHA-256 digests, so that two runs are cheap to store and compare.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,19 +177,21 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int =
     shifted = F.transform(on_grid, lambda entry: F.try_add(entry, F.lit(_GRID_ORIGIN)))
     vectors = finite.select("vec_id", shifted.alias("embedding"))
     whitening = fit_whitening(vectors, components=components)
+    count = whitening.moments.count
 
-    def squared_gap(entry: Column, total: Column) -> Column:
-        gap = (entry.cast("decimal(19, 0)") * whitening.moments.count - total).try_cast("long")
+    def squared_gap(entry: Column, mean: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(count)), mean[1])
         return F.try_multiply(gap, gap)
 
-    sums = F.from_json(F.lit(str(list(whitening.moments.sums))), "array<decimal(38, 0)>")
-    squares = F.zip_with("embedding", sums, squared_gap)
+    # A sum may exceed 64 bits, but not the whole part and the remainder of its mean.
+    means = F.lit(json.dumps([divmod(total, count) for total in whitening.moments.sums]))
+    squares = F.zip_with("embedding", F.from_json(means, "array<array<long>>"), squared_gap)
     deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation")
     projected = checkpoint(whiten(vectors, whitening, keep=("vec_id", deviation)))
     return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
         "vec_id",
         (F.col("index") + 1).alias("component"),
-        F.lit(whitening.moments.count).cast("long").alias("n"),
+        F.lit(count).cast("long").alias("n"),
         "deviation",
         "whitened",
         F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),

@@ -97,20 +97,11 @@ def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
     """
     vector = F.col("vector")
     finite = rows.select(rows[column].alias("vector")).where(is_finite(vector))
-    lengths = finite.groupBy(F.size(vector).alias("length")).count()
-    count, dimensions = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
-    if dimensions > MOST_DIMENSIONS:
-        raise ValueError(f"Vectors may have at most {MOST_DIMENSIONS} dimensions, not {dimensions}.")
+    count, sums = _count_and_sums(finite)
     if not count:
         return NO_MOMENTS
-
-    usable = finite.where(F.size(vector) == dimensions)
-    is_whole = isinstance(usable.schema["vector"].dataType.elementType, IntegralType)
-    entries = usable.select(F.posexplode(vector).alias("dimension", "entry"))
-    totals = entries.groupBy("dimension").agg(F.sum(F.col("entry").cast("decimal(28, 0)" if is_whole else "double")))
-    sums = tuple(int(total) if is_whole else total for _, total in sorted(totals.collect()))
     mean = np.array([total / count for total in sums])
-    return Moments(count, sums, _centred_products(usable, mean) / count)
+    return Moments(count, sums, _centred_products(finite.where(F.size(vector) == len(sums)), mean) / count)
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", components: int = COMPONENTS) -> Whitening:
@@ -158,6 +149,37 @@ def whiten(
     return rows.select(*keep, project(usable).alias("whitened"))
 
 
+def _count_and_sums(finite: DataFrame) -> tuple[int, tuple[int | float, ...]]:
+    """How many vectors have the commonest length, and their sums by dimension. One pass adds up those of all lengths.
+
+    Whole numbers are added as two halves of 32 bits, so that no sum within a batch overflows.
+    """
+    is_whole = isinstance(finite.schema["vector"].dataType.elementType, IntegralType)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"]).to_numpy()
+            for length in np.unique(lengths).tolist():
+                entries = pc.list_flatten(batch["vector"].filter(lengths == length)).to_numpy()
+                matrix = entries.reshape(-1, length).astype(np.int64 if is_whole else float)
+                high, low = (matrix >> 32, matrix & 2**32 - 1) if is_whole else (np.zeros((1, length)), matrix)
+                cells = {"length": np.full(length, length), "dimension": np.arange(length)}
+                sums = {"count": np.full(length, len(matrix)), "high": high.sum(0), "low": low.sum(0)}
+                yield pa.record_batch(cells | sums)
+
+    half, exact = ("long", "decimal(19, 0)") if is_whole else ("double", "double")
+    halves = finite.mapInArrow(add_up, f"length long, dimension long, count long, high {half}, low {half}")
+    totals = halves.groupBy("length", "dimension").agg(
+        F.sum("count").alias("count"), F.sum(F.col("high").cast(exact) * 2**32 + F.col("low")).alias("total")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", "total")))["total"]
+    by_length = totals.groupBy("count", "length").agg(in_order)
+    count, dimensions, sums = by_length.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0, ())
+    if dimensions > MOST_DIMENSIONS:
+        raise ValueError(f"Vectors may have at most {MOST_DIMENSIONS} dimensions, not {dimensions}.")
+    return count, tuple(map(int if is_whole else float, sums))
+
+
 def _centred_products(usable: DataFrame, mean: np.ndarray) -> np.ndarray:
     """The sum of the outer products of the centred vectors."""
     dimensions = len(mean)

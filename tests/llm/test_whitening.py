@@ -96,6 +96,20 @@ def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
     assert [row.whitened for row in rows] == pytest.approx([-math.sqrt(1.5), 0, math.sqrt(1.5)])
 
 
+def test_moments_take_two_scans_and_sums_beyond_64_bits_are_exact(spark):
+    vectors, rows_read = [[2**63 - 1 - n, n - 2**63, -n] for n in range(50)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = frame(spark, list(enumerate(vectors + [[1, 2]] * 50 + [[1] * 9])), "vec_id long, embedding array<long>")
+    moments = measure_moments(table.mapInArrow(counting, table.schema))
+    assert (moments.count, moments.sums) == (50, tuple(map(sum, zip(*vectors))))
+    assert rows_read.value == 2 * 101
+
+
 def test_odd_rows_all_stay_and_a_large_offset_costs_no_precision(spark):
     matrix = 1e9 + np.random.default_rng(2).normal(size=(300, 3)) * (5, 1, 0.1)
     rows = [*enumerate(UNUSABLE), *((None, vector) for vector in matrix.tolist())]
