@@ -9,11 +9,9 @@ link resolution are column expressions, so they run in the JVM.
 import sys
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from crawlframe.functions import markup
@@ -93,17 +91,15 @@ Fields = Mapping[str, Field]
 def read_html(html: Column | str, fields: Fields) -> Column:
     """A struct of ``fields``, all read in one pass over each page. Null reads as an empty page."""
     record = Record(fields)
-    arrow_type = to_arrow_type(record.data_type)
 
-    @F.arrow_udf(record.data_type)
-    def read_pages(pages: pa.Array) -> pa.Array:
-        # Error pages, retries and repeated rows have equal bodies, and each is parsed once per batch.
-        bodies = pages.fill_null("").dictionary_encode()
-        records = [record.read(Page(body), WHOLE_PAGE) for body in bodies.dictionary.to_pylist()]
-        return pa.array(records, arrow_type).take(bodies.indices)
+    # Spark hands a plain UDF a hundred rows at a time. An Arrow batch has up to ten thousand pages, which every worker
+    # would hold together with their records, and gains little, since pages are parsed one by one either way.
+    @F.udf(record.data_type, useArrow=False)
+    def read_page(body: str | None) -> tuple:
+        return record.read(Page(body or ""), WHOLE_PAGE)
 
     # The mark keeps the optimizer from copying the call into filters on its result, which would parse pages twice.
-    return read_pages.asNondeterministic()(F.make_valid_utf8(html))
+    return read_page.asNondeterministic()(F.make_valid_utf8(html))
 
 
 # These two modules travel with the function, so executors don't need the library installed.
