@@ -54,26 +54,26 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _jump_to_the_end(visits: DataFrame, few_jumps: DataFrame, stride: int) -> DataFrame:
     """The visits, and the pages that each leads to, jump by jump, until there is no jump or it comes round again."""
-    sources, targets = (column.to_numpy() for column in few_jumps.toArrow().sort_by("page").columns)
-    broadcast = visits.sparkSession.sparkContext.broadcast((sources, targets))
-    # All but the last ``stride`` pages of a chain have a jump, which limits how long any chain can be.
-    most_jumps = len(sources) // stride + 1
 
-    def jump_from(pages: np.ndarray) -> np.ndarray:
-        known = broadcast.value[0]
+    def jump_from(pages: np.ndarray, known: np.ndarray) -> np.ndarray:
         at = np.searchsorted(known, pages)
         return np.where(np.searchsorted(known, pages, "right") > at, at, -1)
 
+    sources, targets = (column.to_numpy() for column in few_jumps.toArrow().sort_by("page").columns)
+    broadcast = visits.sparkSession.sparkContext.broadcast((sources, targets, jump_from(targets, sources)))
+    # All but the last ``stride`` pages of a chain have a jump, which limits how long any chain can be.
+    most_jumps = len(sources) // stride + 1
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landing = broadcast.value[1]
-        landing, onward = landing.tolist(), jump_from(landing).tolist()
+        # Every task has all the jumps, so they stay in arrays: lists would take several times the memory.
+        known, landing, onward = broadcast.value
         for batch in batches:
             firsts = batch["page"].to_numpy()
             rows, pages, steps = [], [], []
-            for row, (first, jump) in enumerate(zip(firsts.tolist(), jump_from(firsts).tolist())):
+            for row, (first, jump) in enumerate(zip(firsts.tolist(), jump_from(firsts, known).tolist())):
                 path = {first: 0}
-                while jump >= 0 and landing[jump] not in path and len(path) <= most_jumps:
-                    path[landing[jump]], jump = len(path), onward[jump]
+                while jump >= 0 and (page := landing.item(jump)) not in path and len(path) <= most_jumps:
+                    path[page], jump = len(path), onward.item(jump)
                 rows += [row] * len(path)
                 pages += path
                 steps += path.values()

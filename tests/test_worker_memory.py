@@ -2,10 +2,15 @@
 
 import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crawlframe.functions import html
 from crawlframe.functions.markup import Page
+from crawlframe.operators.chains import walk_chains
+from crawlframe.operators.joins import BROADCAST_ROWS
+from crawlframe.plans.crawl import base_url_crawl
 from crawlframe.sources import tables
 from crawlframe.streaming import stream_pagination_chains
 from tests.support import assert_same_rows, at, write_tables
@@ -47,3 +52,23 @@ def scarce_memory(spark, monkeypatch):
 
 def test_a_stream_of_bulky_pages_is_chained_in_little_memory(spark, bulky_site, scarce_memory):
     assert_same_rows(stream_pagination_chains(spark, bulky_site), [(1, n, "quotes", url(n), n) for n in PAGES])
+
+
+def test_bulky_pages_are_crawled_from_a_base_in_little_memory(spark, bulky_site, scarce_memory):
+    expected = [(1, n, 1, "quotes", url(n), "Ann", "http://q/ann", False) for n in PAGES]
+    assert_same_rows(base_url_crawl(spark, bulky_site), expected)
+
+
+def test_a_task_that_walks_chains_needs_few_bytes_for_each_broadcast_link(spark, monkeypatch):
+    starts = spark.createDataFrame([(7, 10)], "start_id long, page long")
+    links = spark.range(0, 2 * BROADCAST_ROWS, 2).select(F.col("id").alias("page"), (F.col("id") + 1).alias("target"))
+    # The task's function runs in this process, where its memory can be traced.
+    monkeypatch.setattr(type(starts), "mapInArrow", lambda rows, walk, schema: walk(rows.toArrow().to_batches()))
+    batches = walk_chains(starts, links)
+    tracemalloc.start()
+    try:
+        visits, (_, peak) = pa.Table.from_batches(batches), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert_same_rows(visits.to_pylist(), [(7, 10, 1), (7, 11, 2)])
+    assert peak < 32 * BROADCAST_ROWS
