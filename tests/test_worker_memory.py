@@ -11,6 +11,7 @@ from crawlframe.functions.markup import Page
 from crawlframe.operators.chains import walk_chains
 from crawlframe.operators.joins import BROADCAST_ROWS
 from crawlframe.plans.crawl import base_url_crawl
+from crawlframe.plans.quotes import quote_graph
 from crawlframe.sources import tables
 from crawlframe.streaming import stream_pagination_chains
 from tests.support import assert_same_rows, at, write_tables
@@ -72,3 +73,8 @@ def test_a_task_that_walks_chains_needs_few_bytes_for_each_broadcast_link(spark,
         tracemalloc.stop()
     assert_same_rows(visits.to_pylist(), [(7, 10, 1), (7, 11, 2)])
     assert peak < 32 * BROADCAST_ROWS
+
+
+def test_the_graph_of_bulky_pages_is_built_in_little_memory(spark, bulky_site, scarce_memory):
+    expected = [("Ann", f"Quote {n}", "wrote", "author", "quote") for n in PAGES]
+    assert_same_rows(quote_graph(spark, bulky_site), expected)
