@@ -11,7 +11,8 @@ from crawlframe.functions.markup import Page
 from crawlframe.operators.chains import walk_chains
 from crawlframe.operators.joins import BROADCAST_ROWS
 from crawlframe.plans.crawl import base_url_crawl
-from crawlframe.plans.quotes import quote_graph
+from crawlframe.plans.quotes import quote_blocks, quote_graph
+from crawlframe.session import session_settings
 from crawlframe.sources import tables
 from crawlframe.streaming import stream_pagination_chains
 from tests.support import assert_same_rows, at, write_tables
@@ -78,3 +79,10 @@ def test_a_task_that_walks_chains_needs_few_bytes_for_each_broadcast_link(spark,
 def test_the_graph_of_bulky_pages_is_built_in_little_memory(spark, bulky_site, scarce_memory):
     expected = [("Ann", f"Quote {n}", "wrote", "author", "quote") for n in PAGES]
     assert_same_rows(quote_graph(spark, bulky_site), expected)
+
+
+@pytest.mark.parametrize("prefers_arrow", ["false", "true"])
+def test_quotes_are_read_from_bulky_pages_in_little_memory(spark, bulky_site, scarce_memory, prefers_arrow):
+    expected = [(url(n), 1, f"Quote {n}", "Ann", "http://q/ann", []) for n in PAGES]
+    with session_settings(spark, {"spark.sql.execution.pythonUDF.arrow.enabled": prefers_arrow}):
+        assert_same_rows(quote_blocks(spark, bulky_site), expected)
