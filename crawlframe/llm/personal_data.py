personal_data_findings: search a text only for kinds it can hold

Symptom: Finding personal data cost 417 CPU seconds per GB, although few texts hold any.
Evidence: On 0.51 GB the stage that proposes spans took 207 JVM CPU seconds, nearly the whole job; it ran all eleven patterns over every character of every text.
Fix: One pass takes an excerpt around digits, @, + and opening brackets, and a kind's pattern runs on the whole text only if the excerpt holds a part that all its matches have. Results are unchanged.
Effect, together with 6 more commits on this code: at 0.6 GB of input CPU 573 -> 289 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3980 -> 1070 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 89 -> 30 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 335 -> 230 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.text import digest
 from crawlframe.llm.columns import let, merged_spans, pieces_around, running, whole_text
-from crawlframe.llm.personal_kinds import KINDS, Kind
+from crawlframe.llm.personal_kinds import KINDS, Kind, excerpt
 from crawlframe.llm.weak_supervision import FEATURE_PASSES, SpanClassifier, votes_of
 from crawlframe.operators.joins import broadcast_if_small, lookup
 from crawlframe.sources.checkpoints import checkpoint, checkpoint_measuring
@@ -96,7 +96,9 @@ def _proposals(docs: DataFrame, keys: Sequence[Column | str], kinds: Sequence[Ki
         return F.coalesce(*(F.when(F.col("kind") == name, value) for name, value in values.items()), F.lit(otherwise))
 
     rows = docs.select(F.monotonically_increasing_id(), F.struct(*keys), whole_text()).toDF("row", "keys", "text")
-    spans = rows.select("row", "keys", F.inline_outer(F.flatten(F.transform(F.array(*map(_cut, kinds)), _located))))
+    rows = rows.withColumn("excerpt", excerpt("text"))
+    cuts = F.array_compact(F.array(*map(_cut, kinds)))
+    spans = rows.select("row", "keys", F.inline_outer(F.flatten(F.transform(cuts, _located))))
     return spans.select(
         "row",
         "keys",
@@ -110,13 +112,14 @@ def _proposals(docs: DataFrame, keys: Sequence[Column | str], kinds: Sequence[Ki
 
 
 def _cut(kind: Kind) -> Column:
-    """A kind's ``matches`` in ``text``, and the ``gaps`` around them if there are any."""
+    """A kind's ``matches`` in ``text``, and the ``gaps`` around them if there are any. Null if its clue is missing."""
 
     def with_gaps(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split("text", kind.pattern))
         return F.struct(F.lit(kind.name).alias("kind"), matches.alias("matches"), gaps.alias("gaps"))
 
-    return let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), with_gaps)
+    cut = let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), with_gaps)
+    return F.when(F.col("excerpt").rlike(kind.clue), cut) if kind.clue else cut
 
 
 def _located(cut: Column) -> Column:

@@ -7,6 +7,7 @@ takes linear time and no stack, however long a run of letters or digits is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,18 +58,33 @@ _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}++(?:[-']?\p{{Lu}}\p{{Ll}}++)?+{_WORD_END}"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+# Java tests the ranges of a class one after another, but looks up listed characters in one step.
+_SIGN = rf"[{digits}@+(\[]"
+
 
 @dataclass(frozen=True)
 class Kind:
     """The leftmost, non-overlapping matches of a Java ``pattern`` are the proposed spans of this kind.
 
     A span that passes ``check`` is personal data whatever the ``labelers`` say. Most kinds have no such check.
+
+    A ``clue`` is a pattern for some part that every match has and that ``excerpt`` keeps whole. Only texts whose
+    excerpt holds the clue are searched for this kind. Without a clue, all are.
     """
 
     name: str
     pattern: str
     labelers: tuple[Labeler, ...]
     check: Callable[[], Column] | None = None
+    clue: str | None = None
+
+
+def excerpt(text: Column | str) -> Column:
+    """Each digit, ``@``, ``+``, ``(`` and ``[`` of a text, with up to three characters that follow on its line.
+
+    A line break stands for what is left out in between. Of prose, little remains.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"{_SIGN}(?:.{{0,3}}{_SIGN})*+.{{0,3}}"), 0), "\n")
 
 
 def _any_of(entries: str) -> str:
@@ -142,6 +158,7 @@ BASE_KINDS = (
             _announced("contact correo courriel email mail write"),
         ),
         lambda: F.lit(True),
+        clue="@",
     ),
     Kind(
         "ip",
@@ -154,6 +171,7 @@ BASE_KINDS = (
             _GLUED,
         ),
         _is_ip,
+        clue=r"\d\.\d++\.\d++\.\d",
     ),
     Kind(
         "card",
@@ -166,6 +184,7 @@ BASE_KINDS = (
             _GLUED,
         ),
         _is_card,
+        clue=r"\d[\x20-]?\d",
     ),
     Kind(
         "phone",
@@ -177,6 +196,7 @@ BASE_KINDS = (
             _GLUED,
         ),
         _is_phone,
+        clue=r"\+\d",
     ),
 )
 
@@ -191,6 +211,7 @@ KINDS = (
             _excluded("role_mailbox", rf"(?i)\A{_any_of(ROLE_MAILBOXES)}[\x20\[(]"),
             _announced("contact correo courriel email mail write"),
         ),
+        clue=r"(?i)[\[(]at[\])]",
     ),
     Kind(
         "local_phone",
@@ -202,6 +223,7 @@ KINDS = (
             _IMPERSONAL_NUMBER,
             _GLUED,
         ),
+        clue=r"\d{3}[\x20.-]\d{4}",
     ),
     Kind(
         "national_id",
@@ -212,6 +234,7 @@ KINDS = (
             _IMPERSONAL_NUMBER,
             _GLUED,
         ),
+        clue=r"\d-\d\d-\d{4}",
     ),
     Kind(
         "iban",
@@ -222,6 +245,7 @@ KINDS = (
             _announced("account compte cuenta iban konto"),
             _IMPERSONAL_NUMBER,
         ),
+        clue=r"\d\d\x20?(?:\d{0,3}[A-Z]|\d{4}\x20?[A-Z0-9])",
     ),
     Kind(
         "birth_date",
@@ -231,6 +255,7 @@ KINDS = (
             _announced("copyright due posted published released updated", vote=-1),
             _GLUED,
         ),
+        clue=r"\d{4}-\d\d-\d\d|\d[./]\d\d?[./]\d{4}|\d\x20[A-Z][a-z]",
     ),
     Kind(
         "address",
@@ -241,6 +266,7 @@ KINDS = (
             _announced("address deliver live lives resides ship"),
             _announced("copyright c", vote=-1, coverage=0.2, reach=0),
         ),
+        clue=r"\d\x20\p{Lu}\p{Ll}",
     ),
     Kind(
         "name",

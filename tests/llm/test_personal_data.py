@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from crawlframe.llm import personal_data, weak_supervision
 from crawlframe.llm.personal_data import PLACEHOLDER, find_personal_data, redact_personal_data, train_span_classifier
+from crawlframe.llm.personal_kinds import KINDS
 from crawlframe.llm.queries import personal_data_findings
 from crawlframe.llm.weak_supervision import Labeler, LabelModel
 from tests.llm.corpus import ODD_ROWS, frame, prose, write_corpus
@@ -86,6 +88,29 @@ def test_each_kind_is_found_and_lookalikes_are_not(spark, distributed):
     assert spelled(spark, [text for text, _ in CASES]) == [spans for _, spans in CASES]
 
 
+def test_a_kind_is_only_searched_for_in_texts_with_its_clue(spark):
+    texts, kind = ["jo@example.org", "jo@test.example"], replace(KINDS[0], clue="@exa")
+    assert spelled(spark, texts, kinds=[kind]) == [[("email", "jo@example.org")], []]
+    assert [kind.name for kind in KINDS if not kind.clue] == ["name"]
+
+
+def test_clues_change_no_proposal(spark):
+    draw = random.Random(4)
+    spans = [span for _, found in CASES for _, span in found]
+    spans += ["x(AT)y.z", "GB29NWBK60161331", "FR14 200A B010", "NO93 8601 ABCD", "1.2.1980", "1980-03-02"]
+    spans += ["21.555.0188", "7 \U00010400\U00010428 Élan"]
+    noise = [*" .-/+@([)]\n\r07AZaé\U0001f600", "", "    ", " and "]
+
+    def garbled():
+        return "".join(draw.choice(noise) if draw.random() < 0.08 else own for own in draw.choice(spans))
+
+    texts = [draw.choice(noise).join(garbled() for _ in range(draw.randint(1, 2))) for _ in range(4000)]
+    docs = frame(spark, [*enumerate(texts), *ODD_ROWS])
+    expected = personal_data._proposals(docs, ["doc_id"], [replace(kind, clue=None) for kind in KINDS]).collect()
+    assert {row.kind for row in expected} == {None, *(kind.name for kind in KINDS)}
+    assert personal_data._proposals(docs, ["doc_id"], KINDS).collect() == expected
+
+
 def test_long_runs_and_many_spans_are_read_whole(spark):
     texts = ["1" * 300_000, "1 " * 200_000, "a@" + "b." * 100_000 + "c", "+1" + "(" * 300_000, "Ka" + " Lo" * 30_000]
     found = spelled(spark, [*texts, "jo@example.org " * 20_000])
