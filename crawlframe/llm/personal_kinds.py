personal_data_findings: let name and mail patterns give up sooner

Symptom: Finding personal data still cost 98 CPU seconds per GB, mostly in the stage that runs the patterns (45 JVM CPU seconds on 0.51 GB).
Evidence: The patterns were slow where they fail: every capitalised word was tried against the list of words that begin no name, and every character against the mailbox ranges in turn.
Fix: The name pattern checks for the shape of a name before it consults the list, and the mailbox characters are spelled out so that Java looks them up in one step. Both match what they did before.
Effect, together with 6 more commits on this code: at 0.6 GB of input CPU 573 -> 289 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3980 -> 1070 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 89 -> 30 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 335 -> 230 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -7,7 +7,7 @@ takes linear time and no stack, however long a run of letters or digits is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from string import digits
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,10 +55,10 @@ SENTENCE_OPENERS = "a an and ask at but by for from if in my on our the then thi
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}++(?:[-']?\p{{Lu}}\p{{Ll}}++)?+{_WORD_END}"
-_MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # Java tests the ranges of a class one after another, but looks up listed characters in one step.
+_MAILBOX = f"[{ascii_letters}{digits}._%+-]"
 _SIGN = rf"[{digits}@+(\[]"
 
 
@@ -146,6 +146,7 @@ def _is_iban() -> Column:
 _GLUED = Labeler("glued", -1, _is_glued, 0.2)
 _IMPERSONAL_NUMBER = _announced(NUMBER_CUES, vote=-1, coverage=0.5, reach=1)
 _TITLED = rf"{_WORD_START}{_any_of(TITLES)}\.?\x20"
+_NAME = rf"(?:{_CAPITALISED}(?:\x20{_CAPITALISED}){{1,2}}|(?<=(?=\p{{Lu}}){_TITLED}){_CAPITALISED})"
 
 BASE_KINDS = (
     Kind(
@@ -270,8 +271,9 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}}\p{{Ll}}){_WORD_START}(?!(?iu:{_any_of(f'{TITLES} {NAME_CUES} {SENTENCE_OPENERS}')}){_WORD_END})"
-        rf"(?:{_CAPITALISED}(?:\x20{_CAPITALISED}){{1,2}}|(?<={_TITLED}){_CAPITALISED})",
+        # Looking ahead for the name spares most capitalised words the long list of those that can't begin one.
+        rf"(?=\p{{Lu}}\p{{Ll}}){_WORD_START}(?={_NAME})"
+        rf"(?!(?iu:{_any_of(f'{TITLES} {NAME_CUES} {SENTENCE_OPENERS}')}){_WORD_END}){_NAME}",
         (
             Labeler("title", 1, lambda: F.col("before").rlike(rf"{_TITLED}\z"), 0.3),
             _listed("given_name", rf"\A{_any_of(GIVEN_NAMES)}\x20", 0.5),

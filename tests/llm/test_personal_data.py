@@ -8,10 +8,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crawlframe.llm import personal_data, weak_supervision
 from crawlframe.llm.personal_data import PLACEHOLDER, find_personal_data, redact_personal_data, train_span_classifier
-from crawlframe.llm.personal_kinds import KINDS
+from crawlframe.llm.personal_kinds import KINDS, NAME_CUES, SENTENCE_OPENERS, TITLES
 from crawlframe.llm.queries import personal_data_findings
 from crawlframe.llm.weak_supervision import Labeler, LabelModel
 from tests.llm.corpus import ODD_ROWS, frame, prose, write_corpus
@@ -111,6 +112,17 @@ def test_clues_change_no_proposal(spark):
     assert personal_data._proposals(docs, ["doc_id"], KINDS).collect() == expected
 
 
+def test_proposed_names_match_the_plain_pattern(spark):
+    word = r"[A-ZÉ][a-zñ]++(?:[-']?[A-ZÉ][a-zñ]++)?+\b"
+    ruled_out = "|".join(f"{TITLES} {NAME_CUES} {SENTENCE_OPENERS}".split())
+    titled = "|".join(rf"(?<=\b{title} )|(?<=\b{title}\. )" for title in TITLES.split())
+    plain = rf"\b(?!(?i:{ruled_out})\b)(?:{word}(?: {word}){{1,2}}|(?:{titled}){word})"
+    draw, parts = random.Random(5), [*"      .-'1\n", ". ", "Dr", "Señora", "The", "Dear", "Ka", "Élo", "MI", "ne"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    found = frame(spark, list(enumerate(texts))).select(F.regexp_extract_all("text", F.lit(KINDS[-1].pattern), 0))
+    assert [row[0] for row in found.collect()] == [re.findall(plain, text) for text in texts]
+
+
 def test_long_runs_and_many_spans_are_read_whole(spark):
     texts = ["1" * 300_000, "1 " * 200_000, "a@" + "b." * 100_000 + "c", "+1" + "(" * 300_000, "Ka" + " Lo" * 30_000]
     found = spelled(spark, [*texts, "jo@example.org " * 20_000])
