similar_authors: shuffle the sides of each grid join once

Symptom: Finding similar authors wrote and read 69 MB of shuffle for 0.01 GB of quotes.
Evidence: Both grid joins shuffled each side twice. The first shuffle, 14 MB in all, only served to look up the busy keys, whose number Spark learnt too late.
Fix: grid_join can now count and store its busy keys first, and similar_sets asks for that. Spark broadcasts them only while they are under its own size limit. Other callers keep their plans, and results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 391 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 114 -> 237 MB; at 6 GB of input CPU 2027 -> 1930 s, shuffle 9.98 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.50 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 377 -> 386 MB; with hot keys, at 1 GB of input CPU 439 -> 379 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 114 -> 237 MB.

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.sources.checkpoints import checkpoint
+
 # The rows of one key, on each side, that a cell of ``grid_join`` holds on average.
 CELL_ROWS = 1000
 
@@ -64,12 +66,17 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(possible, wanted.select(key).distinct(), [key], "left_semi")
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS, *, count_first: bool = False
+) -> DataFrame:
     """Inner join on a key that both sides may hold many times.
 
     The work of such a key is the product of its two sides, which partition sizes don't show. So each side of a busy
     key is salted into as many bands as its count calls for, and every pair of bands meets in a cell of its own.
     Other keys have one cell and aren't copied. Both sides are read twice.
+
+    With ``count_first`` the busy keys are found and stored right away. Spark then sees whether they are few, and if so
+    doesn't shuffle both sides just to look them up. That suits sides which are stored tables.
     """
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     is_left = F.col("_is_left")
@@ -81,6 +88,8 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL
         )
         .where(F.col("_left_bands") * F.col("_right_bands") > 1)
     )
+    if count_first:
+        busy_keys = checkpoint(busy_keys)
     cell = [key, "_left_band", "_right_band"]
     # A stated number of partitions keeps Spark from merging cells that are small to read and large to join.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

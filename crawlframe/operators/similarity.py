@@ -56,8 +56,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
     differing_bits = reduce(
         add, (F.bit_count(small["signature"][at].bitwiseXOR(large["signature"][at])) for at in range(_SIGNATURE_WORDS))
     )
+    sides = prefixes("small", 2 * lower / (1 + lower)), prefixes("large", lower)
     candidates = checkpoint(
-        grid_join(prefixes("small", 2 * lower / (1 + lower)), prefixes("large", lower), "member", cell_rows)
+        grid_join(*sides, "member", cell_rows, count_first=True)
         .where(F.least(small["remaining"], large["remaining"]) >= needed)
         .where(differing_bits <= small["size"] + large["size"] - 2 * needed)
         .where(small < large)
@@ -66,7 +67,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
         .distinct()
     )
     members = sets.select("owner", "member")
-    offered = grid_join(candidates, members, "owner", cell_rows)
+    offered = grid_join(candidates, members, "owner", cell_rows, count_first=True)
     in_both = lookup(offered, members.toDF("other", "member"), ["other", "member"], "left_semi")
     overlaps = in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     return overlaps.select(

@@ -111,9 +111,11 @@ def test_lookup_matches_null_keys_and_keeps_every_row(spark, rows):
     assert_same_rows(lookup(rows, table, ["key"]), [(*row, names.get(row[0])) for row in ROWS])
 
 
-def test_grid_join_equals_a_plain_join_and_spreads_the_hot_key(rows):
+@pytest.mark.parametrize("count_first", [False, True])
+def test_grid_join_equals_a_plain_join_and_spreads_the_hot_key(rows, count_first):
     left, right = rows.select("key", "turn"), rows.where("value > 1").select("key", F.col("turn").alias("other"))
-    joined = grid_join(left, right, "key", cell_rows=10).withColumn("task", F.spark_partition_id()).collect()
+    met = grid_join(left, right, "key", cell_rows=10, count_first=count_first)
+    joined = met.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in joined], left.join(right, "key").collect())
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 3
 
