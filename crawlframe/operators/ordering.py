similar_authors: measure each tag set in the shuffle that orders it

Symptom: Finding similar authors still wrote and read 54 MB of shuffle for 0.01 GB of quotes.
Evidence: Three shuffles, 7.5 MB in all, worked out each author's size and signature and joined them to rows that a window had just grouped by author.
Fix: numbered and running_total can add aggregates of the whole group over the same partitioning. Where a group is too large for one task, the rows are still sliced and joined as before. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 391 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 114 -> 237 MB; at 6 GB of input CPU 2027 -> 1930 s, shuffle 9.98 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.50 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 377 -> 386 MB; with hot keys, at 1 GB of input CPU 439 -> 379 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 114 -> 237 MB.

@@ -22,21 +22,31 @@ ROWS_PER_WINDOW = 100_000
 _SLICE, _CARRY = "_slice", "_carry"
 
 
-def running_total(rows: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
+def running_total(
+    rows: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, **overall: Column
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one.
+
+    ``overall`` names aggregates of the whole group to add as well. They need a join only if the groups are sliced.
+    """
     rows, parts = _in_small_parts(rows, by, order)
     so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumn(name, F.sum(value).over(so_far))
     if _SLICE not in parts:
-        return local
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return local.withColumns({column: figure.over(whole) for column, figure in overall.items()})
     earlier_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(*parts).agg(F.sum(value).alias("_total"))
-    return _add_carries(local, totals.withColumn(_CARRY, F.sum("_total").over(earlier_slices)), parts, name)
+    carried = _add_carries(local, totals.withColumn(_CARRY, F.sum("_total").over(earlier_slices)), parts, name)
+    if not overall:
+        return carried
+    figures = rows.groupBy(*by).agg(*(figure.alias(column) for column, figure in overall.items()))
+    return lookup(carried, figures, by) if by else carried.crossJoin(figures)
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str = "place") -> DataFrame:
-    """Add ``name``: the row's place in its group, from 1."""
-    return running_total(rows, by, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
+def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str = "place", **overall: Column) -> DataFrame:
+    """Add ``name``: the row's place in its group, from 1, and any ``overall`` aggregates of that group."""
+    return running_total(rows, by, order, F.lit(1), name, **overall).withColumn(name, F.col(name).cast("int"))
 
 
 def number_stretches(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -82,9 +82,10 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Add the ``size`` and ``signature`` of each set, and how many members are ``remaining`` from this one on."""
     bit = F.pmod(F.hash("member"), 64 * _SIGNATURE_WORDS)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    words = (F.bit_or(F.when(F.floor(bit / 64) == at, mask).otherwise(0)) for at in range(_SIGNATURE_WORDS))
-    owners = memberships.groupBy("owner").agg(F.count("*").alias("size"), F.array(*words).alias("signature"))
+    masks = (F.when(F.floor(bit / 64) == at, mask).otherwise(0) for at in range(_SIGNATURE_WORDS))
+    words = {f"word_{at}": F.bit_or(own) for at, own in enumerate(masks)}
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
     commonest_first = [F.desc("frequency"), F.asc("member")]
-    ordered = numbered(lookup(memberships, frequencies, ["member"]), ["owner"], commonest_first, "remaining")
-    return lookup(ordered.drop("frequency"), owners.where(F.col("size") >= min_size), ["owner"], "inner")
+    counted = lookup(memberships, frequencies, ["member"])
+    ordered = numbered(counted, ["owner"], commonest_first, "remaining", size=F.count("*"), **words)
+    return ordered.where(F.col("size") >= min_size).withColumn("signature", F.array(*words)).drop("frequency", *words)

@@ -60,6 +60,15 @@ def test_numbered_without_groups(rows):
     assert_same_rows(ordering.numbered(rows, [], [F.desc("value"), "turn"]), expected)
 
 
+@pytest.mark.parametrize("by", [["key"], []])
+@pytest.mark.parametrize("rows_per_window", [1, 10**6])
+def test_overall_figures_cover_the_whole_group_sliced_or_not(rows, monkeypatch, rows_per_window, by):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", rows_per_window)
+    sizes = Counter(row[: len(by)] for row in ROWS)
+    found = ordering.numbered(rows, by, ["turn"], size=F.count("*")).drop("place")
+    assert_same_rows(found, [(*row, sizes[row[: len(by)]]) for row in ROWS])
+
+
 @pytest.mark.parametrize("count", [3, 5000])
 def test_top_per_group(rows, count):
     expected = [(*row, place) for group in groups() for place, row in enumerate(group[::-1][:count], 1)]

@@ -120,6 +120,11 @@ def test_sets_are_not_shuffled_to_look_up_a_few_busy_keys(similarity_plans):
         assert len(re.findall("BroadcastHashJoin.*LeftOuter", plan)) == plan.count("REPARTITION_BY_NUM") == 2
 
 
+def test_one_shuffle_orders_and_measures_the_sets(similarity_plans):
+    (plan,) = (plan for plan in similarity_plans if "Window" in plan)
+    assert re.findall("Exchange|Join", plan) == ["Exchange"]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, how):
     scaled_down = {
