similar_authors: compare tag sets as numbers, not as names

Symptom: Finding similar authors still wrote and read 47 MB of shuffle for 0.01 GB of quotes.
Evidence: The steps that propose and count out pairs moved 25 MB, with an author's name or a tag spelled out in every row.
Fix: A tag travels as its rank by frequency and an author as a row number; names are looked up for the finished pairs only. The numbers are unique, not hashes, so results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 391 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 114 -> 237 MB; at 6 GB of input CPU 2027 -> 1930 s, shuffle 9.98 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.50 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 377 -> 386 MB; with hot keys, at 1 GB of input CPU 439 -> 379 s, shuffle 0.90 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 114 -> 237 MB.

@@ -40,15 +40,15 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
     Exact, without comparing all pairs. With each set ordered from its rarest member to its commonest, similar sets
     must meet early in both (prefix and position filters; Xiao et al., 2008), so common members rarely form candidates.
     Bit signatures then rule out nearly all false candidates before they are shuffled (Sandes et al., 2020), and the
-    rest are counted out member by member.
+    rest are counted out member by member. Owners and members go through these joins as numbers.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    sets = checkpoint(_rarest_first(checkpoint(memberships), min_size))
+    sets = checkpoint(_rarest_first(_ranked(checkpoint(memberships)), min_size))
     lower = threshold - _SLACK
 
     def prefixes(side: str, least_overlap: float) -> DataFrame:
-        early = sets.where(F.col("remaining") >= F.col("size") * least_overlap)
+        early = sets.where(F.col("can_link") & (F.col("remaining") >= F.col("size") * least_overlap))
         return early.select("member", F.struct("size", "owner", "remaining", "signature").alias(side))
 
     small, large = F.col("small"), F.col("large")
@@ -68,24 +68,39 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, ce
     )
     members = sets.select("owner", "member")
     offered = grid_join(candidates, members, "owner", cell_rows, count_first=True)
-    in_both = lookup(offered, members.toDF("other", "member"), ["other", "member"], "left_semi")
-    overlaps = in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
-    return overlaps.select(
-        F.least("owner", "other").alias("a"),
-        F.greatest("owner", "other").alias("b"),
-        "shared",
-        jaccard(F.col("shared"), F.col("size"), F.col("other_size")).alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
-
-
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Add the ``size`` and ``signature`` of each set, and how many members are ``remaining`` from this one on."""
+    in_both = lookup(offered, members.toDF("other", "member"), ["other", "member"], "left_semi").drop("member")
+    # Stored first, so that no task holds both sorted sides and the counts at once.
+    overlaps = checkpoint(in_both).groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+    scored = overlaps.withColumn("jaccard", jaccard(F.col("shared"), F.col("size"), F.col("other_size")))
+    pairs = checkpoint(scored.where(F.col("jaccard") >= threshold))
+    names = sets.where(F.col("remaining") == 1).select("owner", "name")
+    for side in ("owner", "other"):
+        pairs = lookup(pairs, names.toDF(side, f"{side}_name"), [side])
+    both = "owner_name", "other_name"
+    return pairs.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), "shared", "jaccard")
+
+
+def _ranked(memberships: DataFrame) -> DataFrame:
+    """The rows with their owner as ``name``, and as ``member`` a number that goes up from the commonest member on.
+
+    A member ``can_link`` two sets unless it is null or only one set has it.
+    """
+    frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
+    can_link = (F.col("member").isNotNull() & (F.col("frequency") > 1)).alias("can_link")
+    commonest_first = frequencies.orderBy(F.desc("frequency"), "member")
+    ranks = checkpoint(commonest_first.select("member", F.monotonically_increasing_id().alias("rank"), can_link))
+    return lookup(memberships, ranks, ["member"]).select("owner", "rank", "can_link").toDF("name", "member", "can_link")
+
+
+def _rarest_first(ranked: DataFrame, min_size: int) -> DataFrame:
+    """Add the ``size`` and ``signature`` of each set, and how many members are ``remaining`` from this one on.
+
+    Its ``owner`` becomes the least number of its rows, or null if it has no name.
+    """
     bit = F.pmod(F.hash("member"), 64 * _SIGNATURE_WORDS)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     masks = (F.when(F.floor(bit / 64) == at, mask).otherwise(0) for at in range(_SIGNATURE_WORDS))
     words = {f"word_{at}": F.bit_or(own) for at, own in enumerate(masks)}
-    frequencies = memberships.groupBy("member").agg(F.count("*").alias("frequency"))
-    commonest_first = [F.desc("frequency"), F.asc("member")]
-    counted = lookup(memberships, frequencies, ["member"])
-    ordered = numbered(counted, ["owner"], commonest_first, "remaining", size=F.count("*"), **words)
-    return ordered.where(F.col("size") >= min_size).withColumn("signature", F.array(*words)).drop("frequency", *words)
+    rows = ranked.withColumn("row", F.when(F.col("name").isNotNull(), F.monotonically_increasing_id()))
+    ordered = numbered(rows, ["name"], ["member"], "remaining", owner=F.min("row"), size=F.count("*"), **words)
+    return ordered.where(F.col("size") >= min_size).withColumn("signature", F.array(*words)).drop("row", *words)

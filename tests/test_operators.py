@@ -221,6 +221,14 @@ def test_similar_sets_finds_every_pair(spark, threshold):
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= threshold])
 
 
+@pytest.mark.parametrize("rows_per_window", [1, 10**6])
+def test_similar_sets_with_null_and_empty_keys(spark, monkeypatch, rows_per_window):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", rows_per_window)
+    sets = {"é": {None, 1, 2}, "": {None, 1, 2, 3}, "x": {None}, "y": {None}, None: {7, 8}, "z": {7, 8}, "lone": {9}}
+    assert_same_rows(similar_sets(memberships(spark, sets), 0.5), [("", "é", 3, 0.75)])
+    assert similar_sets(memberships(spark, {}), 0.5).isEmpty()
+
+
 def test_cooccurrence_with_large_sets(spark):
     sets = dict(itertools.islice(random_sets().items(), 25))
     shared = Counter(pair for members in sets.values() for pair in itertools.combinations(sorted(members), 2))

@@ -115,7 +115,8 @@ def similarity_plans(spark, sample_dir, monkeypatch):
 
 
 def test_sets_are_not_shuffled_to_look_up_a_few_busy_keys(similarity_plans):
-    for plan in similarity_plans[-2:]:
+    proposing, counting = (plan for plan in similarity_plans if "_left_band" in plan)
+    for plan in (proposing, counting):
         assert "count_if" not in plan and "Union" not in plan
         assert len(re.findall("BroadcastHashJoin.*LeftOuter", plan)) == plan.count("REPARTITION_BY_NUM") == 2
 
@@ -125,6 +126,12 @@ def test_one_shuffle_orders_and_measures_the_sets(similarity_plans):
     assert re.findall("Exchange|Join", plan) == ["Exchange"]
 
 
+def test_sets_are_compared_without_their_names_and_tags(similarity_plans):
+    proposing, counting = (plan for plan in similarity_plans if "_left_band" in plan)
+    schemas = re.findall("ReadSchema: (.*)", proposing + counting)
+    assert schemas and not any("string" in schema for schema in schemas)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, how):
     scaled_down = {
