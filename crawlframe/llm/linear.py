@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.arrays import owners_of
-from crawlframe.llm.tasks import in_chunks, share
+from crawlframe.llm.arrays import from_lists, owners_of, to_lists
+from crawlframe.llm.tasks import map_texts, share
+from crawlframe.sources.checkpoints import checkpoint_measuring, release
 
 _TEMPERATURES = np.geomspace(1 / 16, 16, 201)
 
@@ -70,11 +71,22 @@ def fit_softmax(
 
     Iterative parameter mixing: in each epoch every task learns from its share of the examples, starting from the same
     state, and their changes are averaged. Shares and order follow a hash, so the result doesn't depend on partitioning.
+    Texts are featurised once, where they are read. Only the features are shuffled, with their values in 32 bits.
     """
-    tasks = math.ceil(examples.count() / ftrl.rows_per_task)
+
+    def features_of(texts: pa.Array) -> list[pa.Array]:
+        rows = featurise(texts)
+        return [to_lists(rows.offsets, rows.features), to_lists(rows.offsets, rows.values)]
+
+    orders = [F.xxhash64(F.lit(epoch), "text", "label").alias(f"order_{epoch}") for epoch in range(ftrl.epochs)]
+    featurised, count = checkpoint_measuring(
+        map_texts(examples, features_of, "features array<long>, values array<float>", ["label", *orders]), F.count("*")
+    )
+    tasks = math.ceil(count / ftrl.rows_per_task)
     state = np.zeros((2, *shape), np.float32)
     for epoch in range(ftrl.epochs if tasks else 0):
-        state += _summed_changes(examples, featurise, ftrl, state, epoch, tasks) / tasks
+        state += _summed_changes(featurised, ftrl, state, epoch, tasks) / tasks
+    release(featurised)
     return ftrl.weights(*state)
 
 
@@ -96,25 +108,22 @@ def best_temperature(losses: np.ndarray, count: int) -> float:
     return float(_TEMPERATURES[np.argmin(losses @ (count, 1))]) if count else 1.0
 
 
-def _summed_changes(
-    examples: DataFrame,
-    featurise: Callable[[pa.Array], SparseRows],
-    ftrl: Ftrl,
-    state: np.ndarray,
-    epoch: int,
-    tasks: int,
-) -> np.ndarray:
-    before = share(examples.sparkSession, state)
+def _summed_changes(featurised: DataFrame, ftrl: Ftrl, state: np.ndarray, epoch: int, tasks: int) -> np.ndarray:
+    before = share(featurised.sparkSession, state)
 
     def learn(own: pa.Table) -> pa.Table:
         after = before.value.copy()
-        for chunk in in_chunks(own.sort_by("order").to_batches()):
-            ftrl.learn(*after, featurise(chunk["text"]), chunk["label"].to_numpy())
+        for batch in own.sort_by("order").to_batches():
+            (offsets, features), (_, values) = from_lists(batch["features"]), from_lists(batch["values"])
+            ftrl.learn(*after, SparseRows(offsets, features, values), batch["label"].to_numpy())
         change = (after - before.value).ravel()
         return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
 
-    shuffled = examples.select("text", "label", F.xxhash64(F.lit(epoch), "text", "label").alias("order"))
-    changes = shuffled.groupBy(F.pmod("order", F.lit(tasks))).applyInArrow(learn, "cell long, change float")
+    rows = featurised.select("features", "values", "label", F.col(f"order_{epoch}").alias("order"))
+    # A stated number of partitions keeps Spark from merging shares that are small to read and slow to learn from.
+    # With twice as many as there are shares, few of those meet in one.
+    dealt = rows.withColumn("task", F.pmod("order", F.lit(tasks))).repartition(2 * tasks, "task")
+    changes = dealt.groupBy("task").applyInArrow(learn, "cell long, change float")
     found = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
     before.destroy()
     return np.bincount(found["cell"], found["change"], state.size).reshape(state.shape)

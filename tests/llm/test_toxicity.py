@@ -4,18 +4,21 @@ import math
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crawlframe.llm.arrays import Words
 from crawlframe.llm.deobfuscation import LOOKALIKES, SPACERS, _viterbi, restore_texts
+from crawlframe.llm.linear import fit_softmax
 from crawlframe.llm.queries import toxicity_scores
-from crawlframe.llm.toxicity import _hashed_cues, score_toxicity, train_toxicity
+from crawlframe.llm.toxicity import TRAINING, _hashed_cues, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_ROWS, frame, prose, words_of, write_corpus
-from tests.support import load
+from tests.support import load, plan_of
 
 LABELS = "doc_id long, toxic int"
 DISGUISES = {
@@ -57,6 +60,24 @@ def test_the_query_never_sees_the_labels_of_the_held_out_fifth(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(*entry, 0.0, 0) for entry in is_held_out.items()]
 
 
+def test_epochs_shuffle_no_text_and_learn_as_a_plain_loop_does(spark, model, monkeypatch):
+    lexicon, training = model.lexicon, replace(TRAINING, epochs=2, rows_per_task=20)
+    rows = [(f"{prose(n, n)} {'nitwit ' * (n % 3)}", int(n % 3 > 0)) for n in range(59)] + [("", 0)]
+    examples, state = frame(spark, rows, "text string, label int"), np.zeros((2, *model.weights.shape), np.float32)
+    for epoch in range(2):
+        ordered = sorted(examples.select(F.xxhash64(F.lit(epoch), "text", "label"), "text", "label").collect())
+        learnt = np.stack([state] * 3)
+        for order, text, label in ordered:
+            training.learn(*learnt[order % 3], lexicon(pa.array([text])), [label])
+        state += (learnt - state).mean(0)
+
+    plans, to_arrow = [], type(examples).toArrow
+    monkeypatch.setattr(type(examples), "toArrow", lambda found: plans.append(plan_of(found)) or to_arrow(found))
+    weights = fit_softmax(examples, lexicon, model.weights.shape, training)
+    assert weights.any() and weights == pytest.approx(training.weights(*state), abs=1e-5)
+    assert ["text#" in plan for plan in plans] == [False, False]
+
+
 def plain_lattice(channel, text):
     """Each character's readings with their costs, worked out one character at a time."""
     padded = "   " + re.sub(r"([a-z])\1{3,}", r"\1\1\1", text.lower()) + "   "
