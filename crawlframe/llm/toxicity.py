@@ -87,7 +87,7 @@ def train_toxicity(
         restored.toDF("label", "text").distinct(), F.struct(F.count("*"), F.count_if(F.col("label") == 1))
     )
 
-    lexicon = _significant_cues(count_cells(sample, _cues_by_label, 2 << _CUE_BITS).reshape(2, -1), size - toxic, toxic)
+    lexicon = _learn_lexicon(sample, size - toxic, toxic)
     shared = share(spark, lexicon)
     weights = fit_softmax(sample, lambda texts: shared.value(texts), (int(lexicon.features.max()) + 1, 2), training)
     if not size:
@@ -121,6 +121,19 @@ def _cues_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield chunk["label"].to_numpy()[owners] << _CUE_BITS | cues
 
 
+def _learn_lexicon(sample: DataFrame, clean: int, toxic: int) -> Lexicon:
+    """Clean examples can only weaken a cue, so they are counted just for what would be one if none of them held it."""
+    holders = count_cells(sample.where(F.col("label") == 1), _cues_by_label, 2 << _CUE_BITS).reshape(2, -1)
+    is_possible = share(sample.sparkSession, _significant_cues(holders, clean, toxic).features > 0)
+
+    def possible_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (cues[is_possible.value[cues]] for cues in _cues_by_label(batches))
+
+    holders[0] = count_cells(sample.where(F.col("label") == 0), possible_cues, 1 << _CUE_BITS)
+    is_possible.destroy()
+    return _significant_cues(holders, clean, toxic)
+
+
 def _significant_cues(holders: np.ndarray, clean: int, toxic: int) -> Lexicon:
     """The lexicon, given how many of the ``clean`` and of the ``toxic`` examples hold each hashed word or stem."""
     candidates = np.flatnonzero(holders[1] * clean > _LEAST_LIFT * holders[0] * toxic)

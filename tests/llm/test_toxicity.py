@@ -12,10 +12,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.llm import toxicity
 from crawlframe.llm.arrays import Words
 from crawlframe.llm.deobfuscation import LOOKALIKES, SPACERS, _viterbi, restore_texts
 from crawlframe.llm.linear import fit_softmax
 from crawlframe.llm.queries import toxicity_scores
+from crawlframe.llm.tasks import count_cells
 from crawlframe.llm.toxicity import TRAINING, _hashed_cues, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_ROWS, frame, prose, words_of, write_corpus
 from tests.support import load, plan_of
@@ -78,6 +80,18 @@ def test_epochs_shuffle_no_text_and_learn_as_a_plain_loop_does(spark, model, mon
     assert ["text#" in plan for plan in plans] == [False, False]
 
 
+@pytest.mark.parametrize("toxic", [0, 40, 300])
+def test_counting_only_possible_cues_gives_the_same_lexicon(spark, monkeypatch, toxic):
+    rows = [(int(n < toxic), f"{prose(n, 30)} {'nitwit' * (n < 50)} {'buffoon' * (n < 4)}") for n in range(300)]
+    sample, tallies = frame(spark, rows, "label int, text string"), []
+    holders = count_cells(sample, toxicity._cues_by_label, 2 << toxicity._CUE_BITS).reshape(2, -1)
+    monkeypatch.setattr(toxicity, "count_cells", lambda *given: tallies.append(count_cells(*given)) or tallies[-1])
+    features = toxicity._learn_lexicon(sample, 300 - toxic, toxic).features
+    assert np.array_equal(features, toxicity._significant_cues(holders, 300 - toxic, toxic).features)
+    assert features.any() == (toxic == 40)
+    assert np.count_nonzero(tallies[-1]) <= np.count_nonzero(holders[0]) / 10
+
+
 def plain_lattice(channel, text):
     """Each character's readings with their costs, worked out one character at a time."""
     padded = "   " + re.sub(r"([a-z])\1{3,}", r"\1\1\1", text.lower()) + "   "
