@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.text import digest
 from crawlframe.llm.arrays import GOLDEN_RATIO, NOT_ALPHANUMERIC, Words, owners_of, runs
 from crawlframe.llm.columns import whole_text
 from crawlframe.llm.deobfuscation import Deobfuscator, train_deobfuscator
@@ -81,11 +82,18 @@ def train_toxicity(
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(label)
     drawn = checkpoint(first_rows(known, [F.xxhash64("doc_id")], sample_rows))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_each = top_per_group(labelled, ["doc_id"], ["text"], 1)
-    restored = map_texts(one_each, lambda texts: [restore.value(texts)], "restored string", keep=["label"])
+    restored = checkpoint(
+        map_texts(_one_text_each(labelled), lambda texts: [restore.value(texts)], "text string", ["doc_id", "label"])
+    )
+    # Equal texts are found by their digests. Only ids are broadcast, and never more than ``sample_rows``.
+    firsts = restored.groupBy("label", digest("text")).agg(F.min("doc_id").alias("doc_id"))
+    distinct = restored.join(F.broadcast(firsts), "doc_id", "left_semi").select("label", "text")
+    # The examples may lie in as many files as the corpus has splits, and every task that reads them sends a tally.
+    files = sample_rows // training.rows_per_task + 1
     sample, (size, toxic) = checkpoint_measuring(
-        restored.toDF("label", "text").distinct(), F.struct(F.count("*"), F.count_if(F.col("label") == 1))
+        distinct.coalesce(files), F.struct(F.count("*"), F.count_if(F.col("label") == 1))
     )
+    release(restored)
 
     lexicon = _learn_lexicon(sample, size - toxic, toxic)
     shared = share(spark, lexicon)
@@ -107,6 +115,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, lambda texts: [shared.value(texts)], "score double")
 
 
+def _one_text_each(labelled: DataFrame) -> DataFrame:
+    """The row with the least text of each id. The ids are counted first, so texts are shuffled only if one repeats."""
+    if labelled.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return labelled
+    return top_per_group(labelled, ["doc_id"], ["text"], 1).drop("place")
+
+
 def _hashed_cues(words: Words) -> np.ndarray:
     """A row for the words themselves and one per length of stem, with a column per word."""
     stems = [(words.stems(size) + np.uint64(size << 60)) * GOLDEN_RATIO for size in _STEM_BYTES]

@@ -62,6 +62,33 @@ def test_the_query_never_sees_the_labels_of_the_held_out_fifth(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(*entry, 0.0, 0) for entry in is_held_out.items()]
 
 
+@pytest.mark.parametrize("repeated", [[], [(1, "zebra"), (1, "apple"), (5, "plum")]])
+def test_the_sample_has_one_text_per_id_and_equal_examples_once(spark, monkeypatch, repeated):
+    texts = [(1, "apple"), (2, "APPLE"), (3, "apple"), (4, ""), (5, None), (6, "pear"), (7, "fig"), (None, "lime")]
+    labels = [(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (5, 0), (6, 1), (7, None), (None, 1), (8, 1)]
+    seen, learn = [], toxicity._learn_lexicon
+
+    def watched(sample, clean, toxic):
+        seen.append((sorted(map(tuple, sample.collect())), clean, toxic))
+        return learn(sample, clean, toxic)
+
+    monkeypatch.setattr(toxicity, "_learn_lexicon", watched)
+    train_toxicity(frame(spark, repeated + texts), frame(spark, labels, LABELS))
+    assert seen == [([(0, ""), (0, "apple"), (1, "apple"), (1, "pear")], 2, 2)]
+
+
+def test_drawing_the_sample_shuffles_no_text_if_no_id_repeats(spark, monkeypatch):
+    plans = []
+
+    def watching(store):
+        return lambda rows, *measure: plans.append(plan_of(rows)) or store(rows, *measure)
+
+    for name in ("checkpoint", "checkpoint_measuring"):
+        monkeypatch.setattr(toxicity, name, watching(getattr(toxicity, name)))
+    train_toxicity(frame(spark, [(1, "apple"), (2, "apple")]), frame(spark, [(1, 0), (2, 0)], LABELS))
+    assert plans and not re.search(r"Window|hashpartitioning\([^)]*text#", "\n".join(plans))
+
+
 def test_epochs_shuffle_no_text_and_learn_as_a_plain_loop_does(spark, model, monkeypatch):
     lexicon, training = model.lexicon, replace(TRAINING, epochs=2, rows_per_task=20)
     rows = [(f"{prose(n, n)} {'nitwit ' * (n % 3)}", int(n % 3 > 0)) for n in range(59)] + [("", 0)]
